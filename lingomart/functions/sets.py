@@ -1,0 +1,20 @@
+"""Arrays used as sets."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def subsets(items: Column | str, max_size: int) -> Column:
+    """All subsets of an array of text up to a size, the empty one included, in the array's order."""
+
+    def extend(found: Column, item: Column) -> Column:
+        with_room = F.filter(found, lambda subset: F.size(subset) < max_size)
+        return F.concat(found, F.transform(with_room, lambda subset: F.array_append(subset, item)))
+
+    return F.aggregate(items, F.array(F.array()).cast("array<array<string>>"), extend)
+
+
+def jaccard(one: Column | str, other: Column | str) -> Column:
+    """Shared items divided by the items of either; null if both sets are empty."""
+    shared = F.size(F.array_intersect(one, other))
+    return F.try_divide(shared, F.size(one) + F.size(other) - shared)
