@@ -4,13 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lingomart.schemas import (
-    DIMENSION_SCHEMA,
-    FACT_SCHEMA,
-    LISTING_FIELDS,
-    PAGE_SCHEMA,
-    STAGING_SCHEMA,
-)
+from lingomart import schemas
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
 from lingomart.sources.scratch import scratch_folder
@@ -24,23 +18,17 @@ FIRST_STAGED_DAY = date(2022, 6, 27)
 # The day that point-in-time queries look back to.
 PAST_DAY = date(2022, 5, 15)
 
-_ARCHIVE = "file_id bigint, file_stamp date, uri string, landed_at timestamp, body {}"
 SCHEMAS = {
-    "staged_listings": STAGING_SCHEMA,
-    "dim_members": DIMENSION_SCHEMA,
-    "fct_logins": FACT_SCHEMA,
-    "scraped_records": "file_stamp date, " + ", ".join(f"{it} string" for it in LISTING_FIELDS),
-    "landing_files": _ARCHIVE.format("string"),
-    "gzip_files": _ARCHIVE.format("binary"),
-    "result_pages": PAGE_SCHEMA,
-    "search_forms": (
-        "form_id bigint, file_stamp date, url string, fetched_at timestamp, html string"
-    ),
-    "crawl_runs": (
-        "run_id bigint, interval_start timestamp, attempt int, started_at timestamp, "
-        "export_uri string"
-    ),
-    "pages": "page_id bigint, url string, html string",
+    "crawl_runs": schemas.RUN_SCHEMA,
+    "search_forms": schemas.FORM_SCHEMA,
+    "result_pages": schemas.PAGE_SCHEMA,
+    "pages": schemas.WEB_PAGE_SCHEMA,
+    "scraped_records": schemas.SCRAPED_SCHEMA,
+    "landing_files": schemas.TEXT_ARCHIVE_SCHEMA,
+    "gzip_files": schemas.GZIP_ARCHIVE_SCHEMA,
+    "staged_listings": schemas.STAGING_SCHEMA,
+    "dim_members": schemas.DIMENSION_SCHEMA,
+    "fct_logins": schemas.FACT_SCHEMA,
 }
 
 _ROW_GROUP_BYTES = 128 * 2**20

@@ -143,7 +143,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after adding late logins, with the added ones marked."""
     warehouse = dataset.warehouse_copy(spark, data_dir)
     maintenance.add_late_logins(warehouse, dataset.listings(spark, data_dir), LAST_LOADED_DAY)
-    given = dataset.facts(spark, data_dir).withColumn("is_new", F.lit(False))
+    given = dataset.facts(spark, data_dir).distinct().withColumn("is_new", F.lit(False))
     return warehouse.facts().join(given, FACT_SCHEMA.names, "left").fillna({"is_new": True})
 
 

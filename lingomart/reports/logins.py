@@ -46,9 +46,16 @@ def logins_by_language(facts: DataFrame, dim: DataFrame) -> DataFrame:
 def login_cube(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Logins and distinct members by week and country. Null marks a subtotal."""
     logins = country_logins(facts, dim).withColumn("week_start", week_start("login_date"))
-    return logins.cube("week_start", "country").agg(
+    cells = logins.cube("week_start", "country").agg(
         F.count("*").alias("n_logins"), F.count_distinct("user_id").alias("n_members")
     )
+    # A cube over no rows has no grand total.
+    zero_total = facts.sparkSession.sql("VALUES (NULL, NULL, 0, 0)")
+    return (
+        cells.union(zero_total)
+        .groupBy("week_start", "country")
+        .agg(F.sum("n_logins").alias("n_logins"), F.sum("n_members").alias("n_members"))
+    )
 
 
 def active_members(facts: DataFrame, dim: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Columns and schemas of the listings and of the two warehouse tables."""
+"""The columns and schemas of all tables, from fetched pages to the warehouse."""
 
 from datetime import date
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
+    DataType,
     DateType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -34,28 +37,39 @@ CARRIED_FIELDS = ("description", "image_url")
 OPEN_END = date(9999, 12, 31)
 
 _NON_TEXT_TYPES = {
-    "id": LongType(),
-    "user_id": LongType(),
-    "page_id": LongType(),
-    "search_id": LongType(),
-    "file_stamp": DateType(),
-    "last_login": DateType(),
-    "login_date": DateType(),
-    "effective_date": DateType(),
-    "expiration_date": DateType(),
-    "fetched_at": TimestampType(),
+    **dict.fromkeys(
+        ("id", "user_id", "page_id", "search_id", "form_id", "file_id", "run_id"), LongType()
+    ),
+    **dict.fromkeys(
+        ("file_stamp", "last_login", "login_date", "effective_date", "expiration_date"), DateType()
+    ),
+    **dict.fromkeys(("fetched_at", "landed_at", "interval_start", "started_at"), TimestampType()),
+    "attempt": IntegerType(),
     "is_current": BooleanType(),
 }
 
 
-def _schema(*names: str) -> StructType:
-    return StructType(
-        [StructField(name, _NON_TEXT_TYPES.get(name, StringType())) for name in names]
-    )
+def _schema(*names: str, **overrides: DataType) -> StructType:
+    types = {**_NON_TEXT_TYPES, **overrides}
+    return StructType([StructField(name, types.get(name, StringType())) for name in names])
 
 
+# What the scheduler and the fetcher deliver.
+RUN_SCHEMA = _schema("run_id", "interval_start", "attempt", "started_at", "export_uri")
+FORM_SCHEMA = _schema("form_id", "file_stamp", "url", "fetched_at", "html")
 PAGE_SCHEMA = _schema("page_id", "file_stamp", "search_id", "url", "fetched_at", "html")
+WEB_PAGE_SCHEMA = _schema("page_id", "url", "html")
+
+# Landing files that are archived as the rows of a table.
+_ARCHIVE_COLUMNS = ("file_id", "file_stamp", "uri", "landed_at", "body")
+TEXT_ARCHIVE_SCHEMA = _schema(*_ARCHIVE_COLUMNS)
+GZIP_ARCHIVE_SCHEMA = _schema(*_ARCHIVE_COLUMNS, body=BinaryType())
+
+# Listings before and after typing.
+SCRAPED_SCHEMA = _schema("file_stamp", *LISTING_FIELDS, last_login=StringType(), user_id=StringType())
 STAGING_SCHEMA = _schema("file_stamp", *LISTING_FIELDS)
+
+# The warehouse.
 DIMENSION_SCHEMA = _schema(
     "id",
     "user_id",

@@ -63,23 +63,18 @@ def gzip_records(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 def large_file_records(lines: DataFrame) -> DataFrame:
     """The records of plain files that the text source has split into blocks of lines.
 
+    ``lines`` comes straight from the scan, with each line's ``value`` and the offset ``block``.
     A line starts a record if an even number of quotes precedes it in the file. Each block counts
     its own quotes and record starts, and a running sum over the blocks completes both counts.
     """
-    identity = [*lines.drop("value").columns, "file"]
+    identity = lines.drop("block", "value").columns
     block = [*identity, "block"]
     lines_so_far = _rows_so_far(block, "line_no")
     blocks_so_far = _rows_so_far(identity, "block")
 
     lines = (
-        lines.withColumns(
-            {
-                "file": F.col("_metadata.file_path"),
-                "block": F.col("_metadata.file_block_start"),
-                "line_no": F.monotonically_increasing_id(),
-                "flips": quote_parity("value"),
-            }
-        )
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .withColumn("flips", quote_parity("value"))
         .withColumn("parity", (F.sum("flips").over(lines_so_far) - F.col("flips")) % 2)
         .withColumns(
             {

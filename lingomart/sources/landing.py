@@ -9,7 +9,7 @@ from datetime import date
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lingomart.functions.casts import format_login_date
@@ -18,9 +18,7 @@ from lingomart.sources.csv_records import gzip_records, large_file_records, text
 from lingomart.sources.folders import Folder
 from lingomart.sources.tables import replace_partitions
 
-_FILE_SCHEMA = (
-    "path string, modificationTime timestamp, length bigint, content binary, file_stamp date"
-)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -59,18 +57,16 @@ class Landing:
 
         See ``csv_records`` for the other columns. Headers and faulty records are included.
         """
-        spark = self.folder.spark
         wanted = self.stamps() if stamps is None else stamps
         folders = [folder for folder in map(self.location, wanted) if folder.exists()]
         paths = [folder.path for folder in folders]
-        files = spark.read.load(paths, "binaryFile", _FILE_SCHEMA, basePath=self.folder.path)
-        records = self._whole_file_records(files)
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
+        records = self._whole_file_records(reader.load(paths, "binaryFile", _FILE_SCHEMA))
         if self.gzip or all(folder.size() <= self.whole_file_bytes for folder in folders):
             return records
-        lines = spark.read.load(
-            paths, "text", "value string, file_stamp date", basePath=self.folder.path, lineSep="\n"
-        ).where(F.col("_metadata.file_size") > self.whole_file_bytes)
-        return records.unionByName(large_file_records(lines))
+        lines = reader.load(paths, "text", "value string", lineSep="\n").where(self._is_large())
+        block = F.col("_metadata.file_block_start").alias("block")
+        return records.unionByName(large_file_records(lines.select(*_identity(), block, "value")))
 
     def stream_records(self) -> DataFrame:
         """``records`` as a stream, for the files that are small enough to be read whole."""
@@ -78,8 +74,7 @@ class Landing:
 
     def stream_large_files(self) -> DataFrame:
         """``file_stamp`` and ``file`` of the arrivals that ``stream_records`` leaves out."""
-        large = F.lit(not self.gzip) & (F.col("length") > self.whole_file_bytes)
-        return self._stream_files().where(large).select("file_stamp", F.col("path").alias("file"))
+        return self._stream_files().where(self._is_large()).select(*_identity())
 
     def restore(self, archive: DataFrame) -> None:
         """Lay out a table of archived files (``file_id``, ``file_stamp``, ``body``) as files.
@@ -97,14 +92,15 @@ class Landing:
         written.write.format("noop").mode("append").save()
 
     def _stream_files(self) -> DataFrame:
-        reader = self.folder.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return reader.load(self.folder.path)
+        reader = self.folder.spark.readStream.option("recursiveFileLookup", True)
+        return reader.load((self.folder / "file_stamp=*").path, "binaryFile", _FILE_SCHEMA)
+
+    def _is_large(self) -> Column:
+        return F.lit(not self.gzip) & (F.col("_metadata.file_size") > self.whole_file_bytes)
 
     def _whole_file_records(self, files: DataFrame) -> DataFrame:
-        columns = ("file_stamp", F.col("path").alias("file"), F.col("content").alias("body"))
-        if self.gzip:
-            return gzip_records(files.select(*columns))
-        return text_records(files.where(F.col("length") <= self.whole_file_bytes).select(*columns))
+        bodies = files.where(~self._is_large()).select(*_identity(), F.col("content").alias("body"))
+        return gzip_records(bodies) if self.gzip else text_records(bodies)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(
@@ -118,6 +114,14 @@ class Landing:
         )
 
 
+def _identity() -> tuple[Column, Column]:
+    """``file_stamp`` and ``file``. Filters on them skip whole files, and unlike a partition
+    column they exist even while the folder is still empty."""
+    file = F.col("_metadata.file_path")
+    stamp = F.regexp_extract(file, ".*/file_stamp=([0-9-]+)/", 1).cast("date")
+    return stamp.alias("file_stamp"), file.alias("file")
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(root_uri)
     for batch in batches:
