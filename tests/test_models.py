@@ -69,10 +69,13 @@ def test_every_known_country_gets_a_forecast_for_every_day(spark, tables):
     assert all(0 <= row["forecast"] < float("inf") for row in dicts(result))
 
 
-def test_the_forecast_is_no_worse_than_the_recent_mean(spark, large_sample):
-    forecasts = activity.forecast_logins(*warehouse(spark, large_sample), FORECAST_CUT)
-    report = activity.forecast_report(forecasts).first()
-    assert report.error <= report.baseline_error
+def test_the_forecast_beats_the_recent_mean_over_six_weeks(spark, large_sample):
+    # Daily counts are mostly noise, so a single week can go either way by a little.
+    cuts = [FORECAST_CUT - weeks * activity.WEEK for weeks in range(6)]
+    facts, dim = warehouse(spark, large_sample)
+    weeks = [activity.forecast_report(activity.forecast_logins(facts, dim, it)).first() for it in cuts]
+    assert sum(week.error for week in weeks) < sum(week.baseline_error for week in weeks)
+    assert all(week.error <= 1.1 * week.baseline_error for week in weeks)
 
 
 @pytest.mark.parametrize(
