@@ -1,7 +1,13 @@
-"""A forgiving element tree for pages that are too irregular for Spark's ``xpath`` functions."""
+"""A forgiving element tree for pages that are too irregular for Spark's ``xpath`` functions.
 
+Parsing is nearly the whole cost of extraction. Splitting a page with one pattern and reading each
+distinct tag once is several times faster than ``html.parser``, whose treatment of broken markup
+also differs between Python versions.
+"""
+
+import re
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
 from xml.etree.ElementTree import Element, SubElement
 
 _TEXT = "#text"
@@ -21,13 +27,49 @@ _ENDED_BY = {
     **dict.fromkeys(_ROW_GROUPS, (*_ROW_GROUPS, "tr", *_CELLS)),
 }
 
+# A comment, a script or style with its content, a tag or a declaration. Each may be cut off.
+_MARKUP = re.compile(
+    r"""(<(?:
+        !--.*?(?:-->|\Z)
+        | (?i:script[\s/>].*?(?:</script\s*>|\Z) | style[\s/>].*?(?:</style\s*>|\Z))
+        | /?[a-zA-Z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?
+        | [!?/][^>]*+>?
+    ))""",
+    re.DOTALL | re.VERBOSE,
+)
+_TAG = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+)>"""
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
+# Pages of one site repeat the same few tags. (An lru_cache could not travel to the executors.)
+_KNOWN_TAGS: dict[str, tuple] = {}
+_MAX_KNOWN_TAGS = 5000
+
 
 def parse_html(html: str) -> Element:
     """The page as a tree. No element is implied, and a page that was cut off simply ends."""
-    builder = _TreeBuilder()
-    # The closing comment flushes trailing text, while a tag that was cut in two stays unread.
-    builder.feed(html + "<!--")
-    return builder.root
+    pieces = ["", *_MARKUP.split(html)]
+    markup, texts = pieces[::2], pieces[1::2]
+    if len(_KNOWN_TAGS) > _MAX_KNOWN_TAGS:
+        _KNOWN_TAGS.clear()
+    stack = [Element("#document")]
+    for source, text in zip(markup, texts):
+        tag = _KNOWN_TAGS.get(source) or _KNOWN_TAGS.setdefault(source, _read_tag(source))
+        ended, name, attributes = tag
+        if name:
+            if ended:
+                _end_elements(stack, ended)
+            element = SubElement(stack[-1], name, attributes)
+            if name not in _VOID:
+                stack.append(element)
+        elif stack[-1].tag in ended:
+            stack.pop()
+        elif ended:
+            _end_elements(stack, ended, innermost_only=True)
+        if text:
+            SubElement(stack[-1], _TEXT).text = unescape(text) if "&" in text else text
+    return stack[0]
 
 
 def having(scope: Element, tag: str, attribute: str, part: str) -> list[Element]:
@@ -37,7 +79,10 @@ def having(scope: Element, tag: str, attribute: str, part: str) -> list[Element]
 
 def children(scope: Element, parents: Iterable[Element], tag: str) -> list[Element]:
     """The direct ``tag`` children of some elements of ``scope``, in document order."""
-    wanted = {child for parent in parents for child in parent}
+    parents = list(parents)
+    if len(parents) == 1:
+        return parents[0].findall(tag)
+    wanted = set().union(*parents)
     return [element for element in scope.iter(tag) if element in wanted]
 
 
@@ -51,39 +96,24 @@ def attribute_values(elements: Iterable[Element], attribute: str) -> list[str]:
     return [element.get(attribute) for element in elements if attribute in element.attrib]
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self.root = Element("#document")
-        self._open = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        for ended in _ENDED_BY.get(tag, ()):
-            self.handle_endtag(ended)
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        element = SubElement(self._open[-1], tag, attributes)
-        if tag not in _VOID:
-            self._open.append(element)
-
-    def handle_endtag(self, tag):
-        """End the innermost open ``tag``. A stray end tag never reaches out of a table."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            name = self._open[depth].tag
-            if name == tag:
-                del self._open[depth:]
-            if name == tag or name == "table":
-                return
-
-    def handle_data(self, data):
-        parent = self._open[-1]
-        if len(parent) and parent[-1].tag == _TEXT:
-            parent[-1].text += data
-        else:
-            SubElement(parent, _TEXT).text = data
-
-    def handle_comment(self, data):
-        SubElement(self._open[-1], "#comment")
-
-    def parse_marked_section(self, i, report=1):
-        """Read ``<![...>`` as a comment, as browsers do; the base class raises on most of them."""
-        return self.parse_bogus_comment(i, report)
+def _read_tag(source: str) -> tuple[tuple[str, ...], str | None, dict[str, str]]:
+    """The elements that a piece of markup ends, and the name and attributes of one it starts."""
+    tag = _TAG.fullmatch(source)
+    if not tag:
+        return (), None, {}
+    is_end, name = tag[1], tag[2].lower()
+    if is_end:
+        return (name,), None, {}
+    found = reversed(_ATTRIBUTE.findall(tag[3]))
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in found}
+    return _ENDED_BY.get(name, ()), name, attributes
+
+
+def _end_elements(stack: list[Element], names: tuple[str, ...], innermost_only: bool = False) -> None:
+    """End the open elements with these names. A stray tag never reaches out of a table."""
+    for depth in range(len(stack) - 1, 0, -1):
+        name = stack[depth].tag
+        if name in names:
+            del stack[depth:]
+        if name == "table" or (innermost_only and name in names):
+            return

@@ -123,7 +123,9 @@ def _row_parts(row: Element) -> dict[str, list[str]]:
             parts["link_texts"] += text_nodes(cell, links)
             parts["logins"] += text_nodes(cell, children(cell, cell.iter("small"), "font"))
             parts["images"] += attribute_values(cell.iter("img"), "src")
-        heading = cell.get("data-th", "")
+        heading = cell.get("data-th")
+        if not heading:
+            continue
         if DESCRIPTION_HEADING in heading:
             parts["descriptions"] += text_nodes(cell, cell.iter("span"))
         for part, list_heading in LIST_HEADINGS.items():

@@ -27,8 +27,9 @@ def split_fields(record: Column | str) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of a field: null if it is empty, but ``''`` if it is an empty pair of quotes."""
-    unquoted = F.replace(F.regexp_replace(field, _QUOTED_CONTENT, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.contains('"'), unquoted).when(field != "", field)
+    quote, doubled = F.lit('"'), F.lit('""')
+    unescaped = F.replace(F.regexp_replace(field, _QUOTED_CONTENT, "$1"), doubled, quote)
+    return F.when(field.contains(doubled), unescaped).when(field != "", F.replace(field, quote))
 
 
 def quote_parity(text: Column | str) -> Column:

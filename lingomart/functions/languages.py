@@ -13,5 +13,5 @@ def join_languages(lines: Column | str) -> Column:
 
 def language_set(text: Column | str) -> Column:
     """The distinct, non-blank languages of a stored list, sorted. Null is the empty set."""
-    items = F.transform(F.split(empty_if_null(text), ","), lambda item: F.trim(item))
-    return F.sort_array(F.array_distinct(F.array_remove(items, "")))
+    items = F.regexp_extract_all(empty_if_null(text), F.lit("[^, ](?:[^,]*[^, ])?"), 0)
+    return F.sort_array(F.array_distinct(items))

@@ -45,7 +45,9 @@ def shortlist(
     offers: DataFrame, on: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
     """The offers that can be among anyone's best ``k``: one more, since a seeker may be one."""
-    return keep_top(offers, on, order, k + 1).drop("rank")
+    # With a hash in front, sorting seldom has to compare the texts of the key.
+    hashed = offers.withColumn("_hash", F.xxhash64(*on))
+    return keep_top(hashed, ["_hash", *on], order, k + 1).drop("_hash", "rank")
 
 
 def best_partners(

@@ -19,9 +19,13 @@ class LogisticModel:
     intercept: float
     weights: Mapping[str, float]
 
+    def log_odds(self, features: Features) -> Column:
+        """The intercept plus the terms of the given features, which may be only some of them."""
+        terms = (value.cast("double") * self.weights[name] for name, value in features.items())
+        return sum(terms, F.lit(self.intercept))
+
     def probability(self, features: Features) -> Column:
-        terms = (features[name].cast("double") * weight for name, weight in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return 1 / (1 + F.exp(-self.log_odds(features)))
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LogisticModel:
@@ -36,7 +40,8 @@ def fit_logistic(rows: DataFrame, features: Features, label: Column) -> Logistic
     counts = (F.count_if(F.col("label") == outcome) for outcome in (1, 0))
     positives, negatives = examples.agg(*counts).collect()[0]
     if not positives or not negatives:
-        return LogisticModel(math.log((positives + 1) / (negatives + 1)), {})
+        odds = (positives + 1) / (negatives + 1)
+        return LogisticModel(math.log(odds), dict.fromkeys(features, 0.0))
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
     fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("values"))))
     return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))

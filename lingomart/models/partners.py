@@ -2,16 +2,20 @@
 
 The warehouse holds no messages, so the model learns the closest thing that it does record:
 whether two candidates were online on the same day during the following week.
+
+Its score has three parts: one for the member, one for the partner, and a bonus for each tie
+between them. No bonus is negative. A member's best partners are therefore on the shortlist for
+their language pair and the ties they share, and the ranking is exact over all candidates.
 """
 
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lingomart.functions.sets import jaccard
-from lingomart.functions.text import null_if_empty
+from lingomart.functions.text import empty_if_null
 from lingomart.matching.interests import with_interests
 from lingomart.matching.pairs import (
     LANGUAGE_FIELDS,
@@ -23,10 +27,8 @@ from lingomart.matching.pairs import (
     with_language_sets,
 )
 from lingomart.matching.recent import DEFAULT_PARTNERS
-from lingomart.matching.weekdays import weekday_bit
 from lingomart.models.activity import BASELINE_DAYS, WEEK
 from lingomart.models.logistic import Features, LogisticModel, fit_logistic
-from lingomart.models.naive_bayes import cues
 from lingomart.operators.facts import member_facts
 from lingomart.operators.history import current_profiles, profiles_on
 from lingomart.operators.skew import join_summary
@@ -36,6 +38,8 @@ from lingomart.sources.scratch import materialize
 HOLD_OUT_EVERY = 5
 
 _PROFILE_FIELDS = (*LANGUAGE_FIELDS, "country", "description")
+_TRAITS = ("n_logins", "days_absent", "n_languages", "n_words")
+_TIES = ("first_language", "same_country", "shared_interest")
 
 
 class PartnerRanking(NamedTuple):
@@ -47,29 +51,28 @@ class PartnerRanking(NamedTuple):
 def learn_partner_ranking(
     dim: DataFrame, facts: DataFrame, today: date, k: int = DEFAULT_PARTNERS
 ) -> PartnerRanking:
-    """Rank candidates by languages, activity, country and self-introduction together.
+    """Train on the state of a week before ``today``, then rank the current profiles.
 
-    Ranking has two stages. Shortlists retrieve the most active candidates overall, from the same
-    country and with each shared interest. A logistic model, trained on the state of a week before
-    ``today``, then gives each of them a ``score``. The report tells how often held-out members met
-    the model's first choice, and how often the candidate who had logged in last.
+    The report tells how often held-out members met the model's first choice among a few random
+    candidates, and how often they met the one who had logged in last.
     """
     cut = today - WEEK
-    features = _pair_features()
-    past = _candidates(_members(profiles_on(dim, cut, *_PROFILE_FIELDS), dim, facts, cut), k)
-    met = F.col("me.next_weekdays").bitwiseAND(F.col("partner.next_weekdays")) != 0
-    held_out = F.pmod(F.xxhash64("user_id"), F.lit(HOLD_OUT_EVERY)) == 0
-    model = fit_logistic(past.where(~held_out), features, met)
-    score = model.probability(features)
+    past = describe_members(profiles_on(dim, cut, *_PROFILE_FIELDS), dim, facts, cut)
+    examples = materialize(_shortlisted_pairs(past, F.xxhash64("partner_id"), k=1), "examples")
+    met = F.col("me.next_week").bitwiseAND(F.col("partner.next_week")) != 0
+    held_out = F.pmod(F.hash("user_id"), F.lit(HOLD_OUT_EVERY)) == 0
+    model = fit_logistic(examples.where(~held_out), _features(), met)
+    bonuses = {tie: max(model.weights[tie], 0.0) for tie in _TIES}
+    model = replace(model, weights={**model.weights, **bonuses})
 
     def first_choice_met(preference: Column) -> Column:
         return F.max_by(met.cast("int"), F.struct(preference, "partner_id"))
 
     report = (
-        past.where(held_out)
+        examples.where(held_out)
         .groupBy("user_id")
         .agg(
-            first_choice_met(score).alias("model"),
+            first_choice_met(model.log_odds(_features())).alias("model"),
             first_choice_met(-F.col("partner.days_absent")).alias("baseline"),
         )
         .agg(
@@ -78,62 +81,76 @@ def learn_partner_ranking(
             F.avg("baseline").alias("baseline_met_share"),
         )
     )
-    present = _candidates(_members(current_profiles(dim, *_PROFILE_FIELDS), dim, facts, today), k)
-    scored = present.withColumn("score", score)
-    partners = rank_partners(scored, [F.desc("score"), "partner_id"], k, ["score"])
-    return PartnerRanking(partners, model, report)
+    present = describe_members(current_profiles(dim, *_PROFILE_FIELDS), dim, facts, today)
+    return PartnerRanking(rank_by_model(present, model, k), model, report)
+
+
+def rank_by_model(members: DataFrame, model: LogisticModel, k: int) -> DataFrame:
+    """The ``k`` candidates with the highest ``score`` for each of ``describe_members``."""
+    pairs = _shortlisted_pairs(members, model.log_odds(_traits_of("partner")), k)
+    scored = pairs.withColumn("score", model.probability(_features()))
+    return rank_partners(scored, [F.desc("score"), "partner_id"], k, ["score"])
+
 
+def describe_members(profiles: DataFrame, dim: DataFrame, facts: DataFrame, cut: date) -> DataFrame:
+    """Profiles with their interests and ``traits``, as of the end of ``cut``.
 
-def _members(profiles: DataFrame, dim: DataFrame, facts: DataFrame, cut: date) -> DataFrame:
-    """Profiles with their activity in the weeks up to ``cut`` and the weekdays of the week after."""
+    Only ``traits.next_week``, the days online in the week after as bits, looks further.
+    """
     age = F.datediff(F.lit(cut), "login_date")
-    known, weekday = age >= 0, weekday_bit("login_date")
-    day_bit = F.call_function("shiftleft", F.lit(1), age)
+    day_bit = F.call_function("shiftleft", F.lit(1), F.abs(age))
     nearby = F.col("login_date").between(F.date_sub(F.lit(cut), BASELINE_DAYS - 1), cut + WEEK)
     activity = (
         member_facts(facts.where(nearby), dim)
         .groupBy("user_id")
         .agg(
-            F.bit_count(F.bit_or(F.when(known, day_bit))).alias("n_logins"),
-            F.min(F.when(known, age)).alias("days_absent"),
-            F.bit_or(F.when(known, weekday)).alias("weekdays"),
-            F.bit_or(F.when(~known, weekday)).alias("next_weekdays"),
+            F.bit_count(F.bit_or(F.when(age >= 0, day_bit))).alias("n_logins"),
+            F.min(F.when(age >= 0, age)).alias("days_absent"),
+            F.bit_or(F.when(age < 0, day_bit)).alias("next_week"),
         )
     )
-    members = with_language_sets(profiles).join(activity, "user_id", "left")
-    idle = {"n_logins": 0, "days_absent": BASELINE_DAYS, "weekdays": 0, "next_weekdays": 0}
-    return with_interests(members.fillna(idle).withColumn("country", null_if_empty("country")))
+    first_listed = F.trim(F.substring_index("practicing_language", ",", 1))
+    members = with_language_sets(profiles.withColumn("first_listed", first_listed))
+    idle = {"n_logins": 0, "days_absent": BASELINE_DAYS, "next_week": 0}
+    traits = F.struct(
+        *idle, F.size("practises").alias("n_languages"), F.size("words").alias("n_words")
+    )
+    described = with_interests(members.join(activity, "user_id", "left").fillna(idle))
+    return described.select(
+        "user_id", "natives", "practises", "first_listed", "country", "words", traits.alias("traits")
+    )
 
 
-def _candidates(members: DataFrame, k: int) -> DataFrame:
-    """``user_id`` and ``partner_id`` of the retrieved pairs, with the structs ``me`` and ``partner``."""
-    ties = cues(
-        anyone=F.array(F.lit("")), country=F.array_compact(F.array("country")), word=F.col("words")
+def _shortlisted_pairs(members: DataFrame, appeal: Column, k: int) -> DataFrame:
+    """Pair each member with the most appealing candidates for every combination of ties.
+
+    ``''`` stands for any country or word. Whoever is on a wide list is also on the narrower
+    lists that they belong to, so all ties of a pair come to light.
+    """
+    countries = F.array_distinct(F.array(F.lit(""), empty_if_null("country")))
+    tied = (
+        members.withColumn("country", F.explode(countries))
+        .withColumn("word", F.explode(F.array_append("words", "")))
+        .drop("words")
     )
-    tied = members.select("user_id", "natives", "practises", "n_logins", F.explode(ties).alias("tie"))
-    key = (*PAIR, "tie")
-    lists = shortlist(as_offers(tied), key, [F.desc("n_logins"), "partner_id"], k)
+    key = (*PAIR, "country", "word")
+    offers = as_offers(tied).select(*key, "partner_id", F.col("traits").alias("partner"))
+    lists = shortlist(offers, key, [appeal.desc(), "partner_id"], k)
     pairs = (
-        join_summary(as_seekers(tied), lists.select(*key, "partner_id"), key)
+        join_summary(as_seekers(tied), lists, key)
         .where(F.col("user_id") != F.col("partner_id"))
-        .select("user_id", "partner_id")
-        .distinct()
+        .groupBy("user_id", "partner_id", F.col("traits").alias("me"), "partner")
     )
-    partners = members.select(F.col("user_id").alias("partner_id"), F.struct("*").alias("partner"))
-    seekers = members.select("user_id", F.struct("*").alias("me"))
-    return materialize(pairs, "candidates").join(partners, "partner_id").join(seekers, "user_id")
-
-
-def _pair_features() -> Features:
-    me, partner = F.col("me"), F.col("partner")
-    return {
-        "languages_learned": F.size(F.array_intersect(me["practises"], partner["natives"])),
-        "languages_taught": F.size(F.array_intersect(me["natives"], partner["practises"])),
-        "own_logins": F.log1p(me["n_logins"]),
-        "own_absence": F.log1p(me["days_absent"]),
-        "partner_logins": F.log1p(partner["n_logins"]),
-        "partner_absence": F.log1p(partner["days_absent"]),
-        "shared_weekdays": F.bit_count(me["weekdays"].bitwiseAND(partner["weekdays"])),
-        "same_country": (me["country"] == partner["country"]).eqNullSafe(True),
-        "shared_interests": F.coalesce(jaccard(me["words"], partner["words"]), F.lit(0.0)),
-    }
+    return pairs.agg(
+        F.max(F.col("practised") == F.col("first_listed")).alias("first_language"),
+        F.max(F.col("country") != "").alias("same_country"),
+        F.max(F.col("word") != "").alias("shared_interest"),
+    )
+
+
+def _traits_of(side: str) -> Features:
+    return {f"{side}.{trait}": F.log1p(f"{side}.{trait}") for trait in _TRAITS}
+
+
+def _features() -> Features:
+    return {**_traits_of("me"), **_traits_of("partner"), **{tie: F.col(tie) for tie in _TIES}}

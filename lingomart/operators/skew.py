@@ -13,6 +13,8 @@ BROADCAST_BYTES = 16 * 2**20
 # The most copies that are made of a lookup that is too large to broadcast.
 MAX_SALTS = 256
 
+_ALL_PARTITIONS = 2**24
+
 
 class Lookup:
     """A table for joining to far more rows, on keys as uneven as languages or countries.
@@ -52,9 +54,10 @@ def join_summary(
     """Join rows to an aggregate with one row per key, which may be as large as they are.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. A join
-    on an aggregate's own keys would skip that shuffle; rebalancing brings it back.
+    on an aggregate's own keys would skip that shuffle, so a ``coalesce`` that merges nothing
+    hides how the aggregate is partitioned.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    return rows.join(summary.coalesce(_ALL_PARTITIONS), list(on), how)
 
 
 def first_row(columns: Sequence[str], by: Sequence[str], newest: Sequence[str] = ()) -> Column:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A load runs the same few dozen plans for every stamp; the default keeps too few compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,6 +19,7 @@ from lingomart.sources.folders import Folder
 from lingomart.sources.tables import replace_partitions
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TASK_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -60,21 +61,26 @@ class Landing:
         wanted = self.stamps() if stamps is None else stamps
         folders = [folder for folder in map(self.location, wanted) if folder.exists()]
         paths = [folder.path for folder in folders]
-        reader = self.folder.spark.read.option("recursiveFileLookup", True)
-        records = self._whole_file_records(reader.load(paths, "binaryFile", _FILE_SCHEMA))
-        if self.gzip or all(folder.size() <= self.whole_file_bytes for folder in folders):
+        n_bytes = sum(folder.size() for folder in folders)
+        spark = self.folder.spark
+        reader = spark.read.option("recursiveFileLookup", True)
+        # Left alone, Spark starts a task, and so an output file, for every few dozen small files.
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+        bodies = self._whole_files(reader.load(paths, "binaryFile", _FILE_SCHEMA))
+        records = self._records_of(bodies.coalesce(n_tasks))
+        if self.gzip or n_bytes <= self.whole_file_bytes:
             return records
         lines = reader.load(paths, "text", "value string", lineSep="\n").where(self._is_large())
         block = F.col("_metadata.file_block_start").alias("block")
         return records.unionByName(large_file_records(lines.select(*_identity(), block, "value")))
 
     def stream_records(self) -> DataFrame:
-        """``records`` as a stream, for the files that are small enough to be read whole."""
-        return self._whole_file_records(self._stream_files())
-
-    def stream_large_files(self) -> DataFrame:
-        """``file_stamp`` and ``file`` of the arrivals that ``stream_records`` leaves out."""
-        return self._stream_files().where(self._is_large()).select(*_identity())
+        """``records`` as a stream. A file that ``is_large`` is not read and has a single row."""
+        reader = self.folder.spark.readStream.option("recursiveFileLookup", True)
+        files = reader.load((self.folder / "file_stamp=*").path, "binaryFile", _FILE_SCHEMA)
+        large = files.where(self._is_large()).select(*_identity(), F.lit(True).alias("is_large"))
+        records = self._records_of(self._whole_files(files))
+        return records.unionByName(large, allowMissingColumns=True)
 
     def restore(self, archive: DataFrame) -> None:
         """Lay out a table of archived files (``file_id``, ``file_stamp``, ``body``) as files.
@@ -91,15 +97,13 @@ class Landing:
         written = files.mapInArrow(lambda batches: _write_files(batches, root_uri), "name string")
         written.write.format("noop").mode("append").save()
 
-    def _stream_files(self) -> DataFrame:
-        reader = self.folder.spark.readStream.option("recursiveFileLookup", True)
-        return reader.load((self.folder / "file_stamp=*").path, "binaryFile", _FILE_SCHEMA)
-
     def _is_large(self) -> Column:
         return F.lit(not self.gzip) & (F.col("_metadata.file_size") > self.whole_file_bytes)
 
-    def _whole_file_records(self, files: DataFrame) -> DataFrame:
-        bodies = files.where(~self._is_large()).select(*_identity(), F.col("content").alias("body"))
+    def _whole_files(self, files: DataFrame) -> DataFrame:
+        return files.where(~self._is_large()).select(*_identity(), F.col("content").alias("body"))
+
+    def _records_of(self, bodies: DataFrame) -> DataFrame:
         return gzip_records(bodies) if self.gzip else text_records(bodies)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -66,9 +66,5 @@ def watch_landing(landing: Landing, load: DailyLoad) -> DataStreamWriter:
         load.load_stamps(records, stamps)
 
     landing.folder.create()
-    large_files = landing.stream_large_files().withColumn("is_large", F.lit(True))
-    arrivals = landing.stream_records().unionByName(large_files, allowMissingColumns=True)
-    checkpoint = load.warehouse.folder / "landing_checkpoint"
-    return arrivals.writeStream.foreachBatch(load_batch).option(
-        "checkpointLocation", checkpoint.path
-    )
+    job = landing.stream_records().writeStream.foreachBatch(load_batch)
+    return job.option("checkpointLocation", (load.warehouse.folder / "landing_checkpoint").path)

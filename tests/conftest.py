@@ -1,4 +1,5 @@
 import os
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from lingomart.session import build_session
 from lingomart.sources.folders import Folder
 from tests.support import awkward
+from tests.support.results import Results
 from tests.support.tables import Tables, write_tables
 
 TABLE_SETS = ("sample", "awkward", "empty")
@@ -73,9 +75,16 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def tables(request):
     """Each set of input tables in turn."""
     if request.param in TABLE_SETS:
         return request.getfixturevalue(request.param)
     return Tables(Path(request.param))
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables, request):
+    """The results of the test module's ``QUERIES`` on ``tables``."""
+    with closing(Results(spark, tables, request.module.QUERIES)) as running:
+        yield running

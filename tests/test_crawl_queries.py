@@ -7,9 +7,29 @@ from lingomart.schemas import LISTING_FIELDS
 from tests.support import plain_crawl as plain
 from tests.support.tables import assert_same_rows, dicts
 
+QUERIES = [
+    crawl.extract_profiles,
+    streams.stream_page_extraction,
+    crawl.id_from_link,
+    crawl.split_location,
+    crawl.join_languages,
+    crawl.page_tail_login,
+    crawl.next_page_links,
+    crawl.pages_within_cutoff,
+    crawl.crawl_reachability,
+    crawl.crawl_to_landing,
+    crawl.crawl_completeness,
+    crawl.form_options,
+    crawl.drop_placeholder_options,
+    crawl.option_dictionary,
+    crawl.search_frontier,
+    crawl.page_country_lookup,
+    crawl.custom_extractor,
+]
+
 
 def assert_columns_match(result, expected):
-    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
+    assert_same_rows(result, [{name: row[name] for name in result.column_names} for row in expected])
 
 
 def extracted(tables):
@@ -24,18 +44,18 @@ def latest_forms(tables):
     return plain.latest(tables.rows("search_forms"), "file_stamp", tie_break="form_id")
 
 
-def test_extract_profiles(spark, tables):
-    assert_columns_match(crawl.extract_profiles(spark, tables.path), extracted(tables))
+def test_extract_profiles(results, tables):
+    assert_columns_match(results[crawl.extract_profiles], extracted(tables))
 
 
-def test_stream_page_extraction(spark, tables):
+def test_stream_page_extraction(results, tables):
     readable = [row for row in extracted(tables) if not row["is_bad"]]
-    assert_columns_match(streams.stream_page_extraction(spark, tables.path), readable)
+    assert_columns_match(results[streams.stream_page_extraction], readable)
 
 
 @pytest.mark.parametrize("query", [crawl.id_from_link, crawl.split_location, crawl.join_languages])
-def test_single_field_rules_agree_with_whole_records(spark, tables, query):
-    rows = {(row["page_id"], row["row_pos"]): row for row in dicts(query(spark, tables.path))}
+def test_single_field_rules_agree_with_whole_records(results, tables, query):
+    rows = {(row["page_id"], row["row_pos"]): row for row in dicts(results[query])}
     records = extracted(tables)
     assert len(rows) == len(records)
     for record in (record for record in records if not record["is_bad"]):
@@ -43,10 +63,10 @@ def test_single_field_rules_agree_with_whole_records(spark, tables, query):
         assert all(row[name] == record[name] for name in row.keys() & LISTING_FIELDS)
 
 
-def test_page_tail_login(spark, tables):
+def test_page_tail_login(results, tables):
     pages = plain.summaries(tables.rows("result_pages"))
     expected = [{**page, "n_rows": len(page["rows"])} for page in pages]
-    assert_columns_match(crawl.page_tail_login(spark, tables.path), expected)
+    assert_columns_match(results[crawl.page_tail_login], expected)
 
 
 @pytest.mark.parametrize(
@@ -58,11 +78,11 @@ def test_page_tail_login(spark, tables):
         (crawl.crawl_to_landing, plain.landed),
     ],
 )
-def test_paging(spark, tables, query, plain_version):
-    assert_columns_match(query(spark, tables.path), plain_version(tables.rows("result_pages")))
+def test_paging(results, tables, query, plain_version):
+    assert_columns_match(results[query], plain_version(tables.rows("result_pages")))
 
 
-def test_crawl_completeness(spark, tables):
+def test_crawl_completeness(results, tables):
     expected = []
     for fetches in plain.searches(tables.rows("result_pages")):
         pages = plain.latest(fetches, "page_no")
@@ -81,26 +101,26 @@ def test_crawl_completeness(spark, tables):
                 "reached_cutoff": any(page["is_stale"] for page in pages),
             }
         )
-    assert_columns_match(crawl.crawl_completeness(spark, tables.path), expected)
+    assert_columns_match(results[crawl.crawl_completeness], expected)
 
 
-def test_form_options(spark, tables):
+def test_form_options(results, tables):
     options = [
         {**form, "control": control, "pos": pos, "option_label": label, "option_value": value}
         for form in tables.rows("search_forms")
         for control, pairs in plain.options(form["html"]).items()
         for pos, (label, value) in enumerate(pairs, start=1)
     ]
-    assert_columns_match(crawl.form_options(spark, tables.path), options)
+    assert_columns_match(results[crawl.form_options], options)
     real = [
         it
         for it in options
         if it["control"] == "sort" or (it["option_label"] != "- All -" and it["option_value"] != "null")
     ]
-    assert_columns_match(crawl.drop_placeholder_options(spark, tables.path), real)
+    assert_columns_match(results[crawl.drop_placeholder_options], real)
 
 
-def test_option_dictionary(spark, tables):
+def test_option_dictionary(results, tables):
     expected = []
     for form in tables.rows("search_forms"):
         by_label, by_code = plain.dictionaries(form["html"])
@@ -118,10 +138,10 @@ def test_option_dictionary(spark, tables):
                         "n_entries": len(entries),
                     }
                 )
-    assert_same_rows(crawl.option_dictionary(spark, tables.path), expected)
+    assert_same_rows(results[crawl.option_dictionary], expected)
 
 
-def test_search_frontier(spark, tables):
+def test_search_frontier(results, tables):
     expected = []
     for form in latest_forms(tables):
         by_label, _ = plain.dictionaries(form["html"])
@@ -130,10 +150,10 @@ def test_search_frontier(spark, tables):
             if label != "- All -" and None not in (value, order):
                 url = f"{form['url'].split('?')[0]}?selCountry={value}&selOrder={order}&nRows=250"
                 expected.append({"file_stamp": form["file_stamp"], "country": label, "url": url})
-    assert_same_rows(crawl.search_frontier(spark, tables.path), expected)
+    assert_same_rows(results[crawl.search_frontier], expected)
 
 
-def test_page_country_lookup(spark, tables):
+def test_page_country_lookup(results, tables):
     labels = {it["file_stamp"]: plain.dictionaries(it["html"])[1] for it in latest_forms(tables)}
     expected = [
         {
@@ -145,13 +165,13 @@ def test_page_country_lookup(spark, tables):
         }
         for page in tables.rows("result_pages")
     ]
-    assert_same_rows(crawl.page_country_lookup(spark, tables.path), expected)
+    assert_same_rows(results[crawl.page_country_lookup], expected)
 
 
-def test_custom_extractor(spark, tables):
+def test_custom_extractor(results, tables):
     expected = [
         {"page_id": page["page_id"], "pos": pos, "href": href}
         for page in tables.rows("pages")
         for pos, href in enumerate(plain.links(page["html"]), start=1)
     ]
-    assert_same_rows(crawl.custom_extractor(spark, tables.path), expected)
+    assert_same_rows(results[crawl.custom_extractor], expected)

@@ -10,6 +10,26 @@ from tests.support import plain_loads as plain
 from tests.support.plain_loads import DAY, PlainWarehouse
 from tests.support.tables import assert_same_rows, dicts
 
+QUERIES = [
+    files.csv_ingest,
+    files.csv_gzip_ingest,
+    files.landing_preview,
+    files.landing_file_audit,
+    warehouse.scd2_merge_day,
+    warehouse.scd2_merge,
+    warehouse.scd2_merge_backlog,
+    warehouse.scd2_backfill,
+    warehouse.scd2_insert,
+    loads.warehouse_rebuild,
+    loads.gzip_first_load,
+    loads.warehouse_init,
+    loads.daily_load,
+    loads.catch_up_load,
+    loads.rerun_loaded_day,
+    streams.stream_daily_load,
+    loads.crawl_to_warehouse,
+]
+
 
 @pytest.fixture
 def model(tables):
@@ -42,22 +62,22 @@ def one_row_per_fact(model):
 @pytest.mark.parametrize(
     "query, table", [(files.csv_ingest, "landing_files"), (files.csv_gzip_ingest, "gzip_files")]
 )
-def test_ingest(spark, tables, query, table):
+def test_ingest(results, tables, query, table):
     runs = plain.ingest(tables.rows(table)).values()
-    assert_same_rows(query(spark, tables.path), [row for rows in runs for row in rows or []])
+    assert_same_rows(results[query], [row for rows in runs for row in rows or []])
 
 
-def test_landing_preview(spark, tables):
+def test_landing_preview(results, tables):
     expected = []
     for file in tables.rows("gzip_files"):
         records = plain.read_csv(plain.file_text(file["body"]) or "")
         for position, (fields, _) in enumerate(records[1:6], start=1):
             values = dict(zip(LISTING_FIELDS, [field or None for field in fields] + [None] * 9))
             expected.append({"file_id": file["file_id"], "row_pos": position, **values})
-    assert_same_rows(files.landing_preview(spark, tables.path), expected)
+    assert_same_rows(results[files.landing_preview], expected)
 
 
-def test_landing_file_audit(spark, tables):
+def test_landing_file_audit(results, tables):
     expected = []
     for file in tables.rows("landing_files"):
         records = plain.read_csv(file["body"])
@@ -72,25 +92,25 @@ def test_landing_file_audit(spark, tables):
                 "loadable": not faults,
             }
         )
-    assert_same_rows(files.landing_file_audit(spark, tables.path), expected)
+    assert_same_rows(results[files.landing_file_audit], expected)
 
 
 @pytest.mark.parametrize(
     "query, day",
     [(warehouse.scd2_merge_day, FIRST_STAGED_DAY), (warehouse.scd2_merge, LAST_LOADED_DAY)],
 )
-def test_merge_day(spark, tables, model, query, day):
+def test_merge_day(results, tables, model, query, day):
     model.merge(day, plain.staged_runs(tables.rows("staged_listings")).get(day + DAY, []))
-    actual = without_new_ids(query(spark, tables.path), model)
+    actual = without_new_ids(results[query], model)
     assert_same_rows(actual, [version for version, _ in model.versions()])
 
 
-def test_backlog_equals_daily_merges(spark, tables, model):
+def test_backlog_equals_daily_merges(results, tables, model):
     model.merge(FIRST_STAGED_DAY, [])
     for stamp, rows in plain.staged_runs(tables.rows("staged_listings")).items():
         if stamp > FIRST_STAGED_DAY:
             model.merge(stamp - DAY, rows)
-    actual = without_new_ids(warehouse.scd2_merge_backlog(spark, tables.path), model)
+    actual = without_new_ids(results[warehouse.scd2_merge_backlog], model)
     assert_same_rows(actual, [version for version, _ in model.versions()])
 
 
@@ -102,67 +122,67 @@ def test_backlog_equals_daily_merges(spark, tables, model):
     ],
     ids=["backfill", "insert"],
 )
-def test_new_versions(spark, tables, query, statement):
-    actual = without_new_ids(query(spark, tables.path), PlainWarehouse())
+def test_new_versions(results, tables, query, statement):
+    actual = without_new_ids(results[query], PlainWarehouse())
     assert_same_rows(actual, tables.sql(statement))
 
 
-def test_rebuild_equals_daily_loads(spark, tables):
+def test_rebuild_equals_daily_loads(results, tables):
     model = PlainWarehouse()
     for stamp, rows in plain.staged_runs(tables.rows("staged_listings")).items():
         model.load(stamp, rows, checked=False)
-    actual = without_new_ids(loads.warehouse_rebuild(spark, tables.path), model)
+    actual = without_new_ids(results[loads.warehouse_rebuild], model)
     assert_same_rows(actual, one_row_per_fact(model))
 
 
-def test_gzip_first_load(spark, tables):
+def test_gzip_first_load(results, tables):
     model = PlainWarehouse()
     for stamp, rows in plain.ingest(tables.rows("gzip_files")).items():
         model.load(stamp, rows, checked=False)
-    actual = without_new_ids(loads.gzip_first_load(spark, tables.path), model)
+    actual = without_new_ids(results[loads.gzip_first_load], model)
     assert_same_rows(actual, one_row_per_fact(model))
 
 
-def test_warehouse_init_keeps_the_table_that_exists(spark, tables):
+def test_warehouse_init_keeps_the_table_that_exists(results, tables):
     expected = [{**version, "n_facts": 0} for version in tables.rows("dim_members")]
-    assert_same_rows(loads.warehouse_init(spark, tables.path), expected)
+    assert_same_rows(results[loads.warehouse_init], expected)
 
 
-def test_daily_load(spark, tables, model):
+def test_daily_load(results, tables, model):
     day = LAST_LOADED_DAY + DAY
     model.load(day + DAY, plain.ingest(tables.rows("landing_files")).get(day + DAY, []))
-    actual = without_new_ids(loads.daily_load(spark, tables.path), model, tables.rows("fct_logins"))
+    actual = without_new_ids(results[loads.daily_load], model, tables.rows("fct_logins"))
     assert_same_rows(actual, with_logged_in(model, day))
 
 
-def test_catch_up_load(spark, tables, model):
+def test_catch_up_load(results, tables, model):
     expected = [model.load(*run) for run in plain.ingest(tables.rows("landing_files")).items()]
-    assert_same_rows(loads.catch_up_load(spark, tables.path), expected)
+    assert_same_rows(results[loads.catch_up_load], expected)
 
 
-def test_rerun_loaded_day(spark, tables, model):
+def test_rerun_loaded_day(results, tables, model):
     stamp = LAST_LOADED_DAY + DAY
     rows = plain.staged_runs(tables.rows("staged_listings")).get(stamp, [])
     if model.load(stamp, rows)["status"] != "fail":
         model.facts = [fact for fact in model.facts if fact[1] <= LAST_LOADED_DAY]
-    result = loads.rerun_loaded_day(spark, tables.path)
+    result = results[loads.rerun_loaded_day]
     actual = without_new_ids(result, model, tables.rows("fct_logins"))
     assert_same_rows(actual, with_logged_in(model, LAST_LOADED_DAY))
 
 
-def test_stream_daily_load(spark, tables, model):
+def test_stream_daily_load(results, tables, model):
     for run in plain.ingest(tables.rows("landing_files")).items():
         model.load(*run)
-    result = streams.stream_daily_load(spark, tables.path)
+    result = results[streams.stream_daily_load]
     known = {version["id"] for version in model.dim}
     orphans = [{"id": key, "login_date": day} for key, day in model.facts if key not in known]
     expected = [
-        {name: row.get(name) for name in result.columns} for row in one_row_per_fact(model) + orphans
+        {name: row.get(name) for name in result.column_names} for row in one_row_per_fact(model) + orphans
     ]
     assert_same_rows(without_new_ids(result, model, tables.rows("fct_logins")), expected)
 
 
-def test_crawl_to_warehouse(spark, tables, model):
+def test_crawl_to_warehouse(results, tables, model):
     pages = tables.rows("result_pages")
     landed = plain.grouped(plain_crawl.landed(pages), "file_stamp")
     for stamp in sorted({page["file_stamp"] for page in pages}):
@@ -172,5 +192,5 @@ def test_crawl_to_warehouse(spark, tables, model):
         {**version, "n_facts": len(days), "last_fact": max(days, default=None)}
         for version, days in model.versions()
     ]
-    result = loads.crawl_to_warehouse(spark, tables.path)
+    result = results[loads.crawl_to_warehouse]
     assert_same_rows(without_new_ids(result, model, tables.rows("fct_logins")), expected)

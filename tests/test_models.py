@@ -1,10 +1,16 @@
 """The models: complete output on any input, held-out quality, and no sight of the future."""
 
+import heapq
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lingomart.matching.pairs import LANGUAGE_FIELDS
 from lingomart.models import activity, languages, partners
+from lingomart.models.logistic import LogisticModel
+from lingomart.operators.history import current_profiles
 from lingomart.queries import dataset, models
 from lingomart.queries.dataset import LAST_LOADED_DAY, PAST_DAY
 from lingomart.queries.matching_sql import CANDIDATE_PAIRS, PARTNER_MATCH
@@ -150,6 +156,33 @@ def test_the_learned_ranking_fills_every_rank_with_a_candidate(spark, tables):
     assert set(tuples(result, *pair)) <= set(tuples(tables.sql(CANDIDATE_PAIRS), *pair))
 
 
+def test_ranking_by_a_model_equals_scoring_every_candidate(spark, sample):
+    traits = {"n_logins": 0.5, "days_absent": -0.3, "n_languages": 0.1, "n_words": -0.2}
+    ties = {"first_language": 0.4, "same_country": 0.9, "shared_interest": 0.7}
+    sides = {f"{side}.{name}": traits[name] for side in ("me", "partner") for name in traits}
+    facts, dim = warehouse(spark, sample)
+    profiles = current_profiles(dim, *LANGUAGE_FIELDS, "country", "description")
+    described = partners.describe_members(profiles, dim, facts, LAST_LOADED_DAY)
+    people = {row["user_id"]: row for row in dicts(described)}
+
+    def score(me, partner):
+        tied = {
+            "first_language": me["first_listed"] in partner["natives"],
+            "same_country": bool(me["country"]) and me["country"] == partner["country"],
+            "shared_interest": not set(me["words"]).isdisjoint(partner["words"]),
+        }
+        terms = [traits[it] * math.log1p(one["traits"][it]) for one in (me, partner) for it in traits]
+        return 1 / (1 + math.exp(1 - sum(terms) - sum(ties[it] * tied[it] for it in ties)))
+
+    expected = []
+    for (user_id,), pairs in grouped(dicts(sample.sql(CANDIDATE_PAIRS)), "user_id").items():
+        scores = heapq.nlargest(3, (score(people[user_id], people[it["partner_id"]]) for it in pairs))
+        for rank, value in enumerate(scores, start=1):
+            expected.append({"user_id": user_id, "partner_rank": rank, "score": value})
+    ranked = partners.rank_by_model(described, LogisticModel(-1.0, {**sides, **ties}), k=3)
+    assert_same_rows(ranked.drop("partner_id"), expected)
+
+
 def test_members_meet_the_learned_choice_more_often_than_the_latest_login(spark, large_sample):
     facts, dim = warehouse(spark, large_sample)
     report = partners.learn_partner_ranking(dim, facts, LAST_LOADED_DAY).report.first()

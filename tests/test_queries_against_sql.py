@@ -86,11 +86,12 @@ CASES = [
     (streams.stream_profile_changes, streams_sql.PROFILE_CHANGES),
     (streams.stream_new_member_matches, streams_sql.NEWCOMER_MATCHES),
 ]
+QUERIES = [query for query, _ in CASES]
 
 
-@pytest.mark.parametrize("query, statement", CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_equals_its_sql(spark, tables, query, statement):
-    actual, expected = query(spark, tables.path).toArrow(), tables.sql(statement)
+@pytest.mark.parametrize("query, statement", CASES, ids=[query.__name__ for query in QUERIES])
+def test_query_equals_its_sql(results, tables, query, statement):
+    actual, expected = results[query], tables.sql(statement)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
