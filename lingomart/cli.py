@@ -72,7 +72,8 @@ def plan_searches(args: argparse.Namespace) -> bool:
 def load_pages(args: argparse.Namespace) -> bool:
     """Land fetched pages as CSV and load them."""
     pages, warehouse = read_table(args.pages, PAGE_SCHEMA), Warehouse(args.warehouse)
-    return _any_refused(crawl.crawl_to_warehouse(pages, Landing(args.landing), warehouse, args.stamp))
+    outcomes = crawl.crawl_to_warehouse(pages, Landing(args.landing), warehouse, args.stamp)
+    return _any_refused(outcomes)
 
 
 def load(args: argparse.Namespace) -> bool:
@@ -184,7 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         for argument in arguments:
-            subparser.add_argument(argument, **(_OPTIONS.get(argument) or {"help": _PATHS[argument]}))
+            settings = _OPTIONS.get(argument) or {"help": _PATHS[argument]}
+            subparser.add_argument(argument, **settings)
     return parser
 
 

@@ -109,7 +109,9 @@ def _read_tag(source: str) -> tuple[tuple[str, ...], str | None, dict[str, str]]
     return _ENDED_BY.get(name, ()), name, attributes
 
 
-def _end_elements(stack: list[Element], names: tuple[str, ...], innermost_only: bool = False) -> None:
+def _end_elements(
+    stack: list[Element], names: tuple[str, ...], innermost_only: bool = False
+) -> None:
     """End the open elements with these names. A stray tag never reaches out of a table."""
     for depth in range(len(stack) - 1, 0, -1):
         name = stack[depth].tag

@@ -1,6 +1,6 @@
 """The search form: its options, the searches that they lead to and the labels of result pages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lingomart.crawl.dom import children, having, parse_html, text_nodes
@@ -40,9 +40,8 @@ def form_options(forms: DataFrame) -> DataFrame:
 
 def real_options(options: DataFrame) -> DataFrame:
     """The options without the "any country" placeholder, whether known by label or by value."""
-    placeholder = F.col("option_label").eqNullSafe(PLACEHOLDER_LABEL) | F.col(
-        "option_value"
-    ).eqNullSafe(PLACEHOLDER_VALUE)
+    label, value = F.col("option_label"), F.col("option_value")
+    placeholder = label.eqNullSafe(PLACEHOLDER_LABEL) | value.eqNullSafe(PLACEHOLDER_VALUE)
     return options.where((F.col("control") != COUNTRY) | ~placeholder)
 
 
@@ -101,12 +100,16 @@ def search_frontier(forms: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> Dat
 
 def url_parameters(pages: DataFrame) -> DataFrame:
     """The country ``code``, page number and page size that each page's URL names."""
+
+    def parameter(name: str, default: str) -> Column:
+        return F.coalesce(query_parameter("url", name), F.lit(default))
+
     return pages.select(
         "page_id",
         "file_stamp",
         parse_code(query_parameter("url", COUNTRY_PARAMETER)).alias("code"),
-        F.coalesce(query_parameter("url", PAGE_PARAMETER), F.lit("1")).alias("page_text"),
-        F.coalesce(query_parameter("url", PAGE_SIZE_PARAMETER), F.lit(UNDEFINED)).alias("rows_text"),
+        parameter(PAGE_PARAMETER, default="1").alias("page_text"),
+        parameter(PAGE_SIZE_PARAMETER, default=UNDEFINED).alias("rows_text"),
     )
 
 

@@ -46,7 +46,7 @@ def kept_pages(parsed: DataFrame) -> DataFrame:
 
 
 def crawl_completeness(parsed: DataFrame) -> DataFrame:
-    """Per search: pages that are missing or empty, unreadable rows, and whether it ran its course."""
+    """Per search: missing and empty pages, unreadable rows, and whether it reached the cutoff."""
     last_page = F.max("page_no")
     searches = _latest_fetches(parsed, "n_rows", "n_bad").groupBy(*SEARCH)
     return searches.agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def subsets(items: Column | str, max_size: int) -> Column:
-    """All subsets of an array of text up to a size, the empty one included, in the array's order."""
+    """The subsets of a text array up to a size, the empty one too, each in the array's order."""
 
     def extend(found: Column, item: Column) -> Column:
         with_room = F.filter(found, lambda subset: F.size(subset) < max_size)

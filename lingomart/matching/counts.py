@@ -17,7 +17,7 @@ _PROFILE = ("natives", "practises")
 
 
 def supply_and_demand(dim: DataFrame) -> DataFrame:
-    """Per pair of different languages, the members who hold it against those who hold its reverse."""
+    """Per pair of different languages, the members who hold it and those who hold its reverse."""
     pairs = as_seekers(current_members(dim)).where(F.col("native") != F.col("practised"))
     both_ways = F.array(
         F.struct("native", "practised", F.lit(True).alias("seeks")),
@@ -30,7 +30,10 @@ def supply_and_demand(dim: DataFrame) -> DataFrame:
     return (
         pairs.select(F.inline(both_ways))
         .groupBy(*PAIR)
-        .agg(F.count_if("seeks").alias("n_seeking"), F.count_if(~F.col("seeks")).alias("n_offering"))
+        .agg(
+            F.count_if("seeks").alias("n_seeking"),
+            F.count_if(~F.col("seeks")).alias("n_offering"),
+        )
         .where(F.col("n_seeking") > 0)
         .withColumn("offer_ratio", F.col("n_offering") / F.col("n_seeking"))
     )

@@ -39,7 +39,8 @@ def with_interests(members: DataFrame) -> DataFrame:
         .where(F.col("count") * COMMON_WORD_RATIO > worded.count())
         .agg(F.collect_list("word"))
     )
-    return materialize(worded.withColumn("words", F.array_except("words", common.scalar())), "words")
+    telling = F.array_except("words", common.scalar())
+    return materialize(worded.withColumn("words", telling), "words")
 
 
 def match_by_interests(dim: DataFrame, k: int = DEFAULT_PARTNERS) -> DataFrame:

@@ -50,7 +50,7 @@ def match_partners_on(
 def match_churn(
     dim: DataFrame, facts: DataFrame, day: date, k: int = DEFAULT_PARTNERS
 ) -> DataFrame:
-    """The matches that were kept, lost or gained since ``day``, and whether each pair still fits."""
+    """The matches kept, lost or gained since ``day``, and whether each pair still fits."""
 
     def ranks(matches: DataFrame, name: str) -> DataFrame:
         return matches.select("user_id", "partner_id", F.col("partner_rank").alias(name))
@@ -144,7 +144,7 @@ def _spells(periods: DataFrame, logins: DataFrame, last_day: int) -> DataFrame:
 
 
 def _aligned_blocks(spells: DataFrame) -> DataFrame:
-    """Tile each spell with the fewest blocks; ``block`` holds the days whose number >> ``level``."""
+    """Tile each spell with the fewest blocks. Day ``n`` lies in the block ``n >> level``."""
     top_level = F.length(F.bin(F.col("stop") - F.col("start"))) - 1
     level = F.col("level")
     lowest = -_shift(-F.col("start"), level)

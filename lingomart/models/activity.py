@@ -29,7 +29,8 @@ def predict_returns(facts: DataFrame, dim: DataFrame, cut: date) -> DataFrame:
     The model learns from the same question asked one week earlier. ``returned``, what really
     happened, and ``logins_28d``, the baseline, are there for ``return_report``.
     """
-    logins = materialize(member_logins(facts.where(F.col("login_date") <= cut + WEEK), dim), "logins")
+    relevant = facts.where(F.col("login_date") <= cut + WEEK)
+    logins = materialize(member_logins(relevant, dim), "logins")
     features = _return_features()
     model = fit_logistic(_activity_at(logins, cut - WEEK), features, F.col("returned"))
     return _activity_at(logins, cut).select(
@@ -41,7 +42,7 @@ def predict_returns(facts: DataFrame, dim: DataFrame, cut: date) -> DataFrame:
 
 
 def return_report(predictions: DataFrame) -> DataFrame:
-    """Area under the ROC curve against ranking by recent logins; squared error against a constant."""
+    """ROC area against ranking by recent logins, and squared error against the best constant."""
     outcome = F.col("returned").cast("double")
 
     def area_under_roc(score: str) -> Column:
@@ -139,7 +140,7 @@ def forecast_report(forecasts: DataFrame) -> DataFrame:
 
 
 def _activity_at(logins: DataFrame, cut: date) -> DataFrame:
-    """What was known about each member at the end of ``cut``, and whether they then ``returned``."""
+    """What was known of each member at the end of ``cut``, and whether they then ``returned``."""
     age = F.datediff(F.lit(cut), "login_date")
     known_age = F.when(age >= 0, age)
     members = logins.groupBy("user_id").agg(
@@ -153,7 +154,8 @@ def _activity_at(logins: DataFrame, cut: date) -> DataFrame:
 
 
 def _return_features() -> Features:
-    counts = (*(f"logins_{days}d" for days in RECENT_PERIODS), "logins", "days_absent", "days_known")
+    recent = (f"logins_{days}d" for days in RECENT_PERIODS)
+    counts = (*recent, "logins", "days_absent", "days_known")
     # How many logins a member's own rate would have brought since the last one.
     overdue = F.col("days_absent") * F.col("logins") / F.col("days_known")
     return {**{name: F.log1p(name) for name in counts}, "overdue": F.log1p(overdue)}

@@ -116,9 +116,8 @@ def describe_members(profiles: DataFrame, dim: DataFrame, facts: DataFrame, cut:
         *idle, F.size("practises").alias("n_languages"), F.size("words").alias("n_words")
     )
     described = with_interests(members.join(activity, "user_id", "left").fillna(idle))
-    return described.select(
-        "user_id", "natives", "practises", "first_listed", "country", "words", traits.alias("traits")
-    )
+    kept = ("user_id", "natives", "practises", "first_listed", "country", "words")
+    return described.select(*kept, traits.alias("traits"))
 
 
 def _shortlisted_pairs(members: DataFrame, appeal: Column, k: int) -> DataFrame:

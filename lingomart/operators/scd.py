@@ -164,10 +164,11 @@ def versions_to_expire(dim: DataFrame, changes: DataFrame, spec: Dimension = MEM
 def expire_versions(dim: DataFrame, changes: DataFrame, spec: Dimension = MEMBERS) -> DataFrame:
     """The dimension with each changed key's current versions closed before its first change."""
     first_changes = changes.groupBy(spec.key).agg(F.min("changed_date").alias("_changed"))
-    marked = join_summary(dim, first_changes, [spec.key], "left")
-    replaced = F.col("is_current") & F.col("_changed").isNotNull()
-    closed = _set_validity(marked, replaced, F.date_sub("_changed", 1), is_current=False)
-    return closed.select(*dim.columns)
+    marked = join_summary(current_versions(dim), first_changes, [spec.key], "left")
+    replaced = F.col("_changed").isNotNull()
+    updated = _set_validity(marked, replaced, F.date_sub("_changed", 1), is_current=False)
+    # Closed versions bypass the join, so the history is never shuffled.
+    return updated.select(*dim.columns).union(dim.where(~F.col("is_current").eqNullSafe(True)))
 
 
 def new_versions(changes: DataFrame, after_id: int = 0, spec: Dimension = MEMBERS) -> DataFrame:

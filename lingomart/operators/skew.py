@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lingomart.sources.scratch import scratch_folder
-from lingomart.sources.tables import replace_table
+from lingomart.sources.tables import create_table
 
 # The largest lookup that is broadcast, in bytes of Parquet.
-BROADCAST_BYTES = 16 * 2**20
-# The most copies that are made of a lookup that is too large to broadcast.
-MAX_SALTS = 256
+BROADCAST_BYTES = 10 * 2**20
+# Limits on the copies of a larger lookup: their number, and their size all together.
+MAX_COPIES = 256
+MAX_COPIED_BYTES = 32 * 2**30
 
 _ALL_PARTITIONS = 2**24
 
@@ -20,21 +21,23 @@ class Lookup:
     """A table for joining to far more rows, on keys as uneven as languages or countries.
 
     It is stored and measured once. A small one is broadcast, so the rows do not move. A large one
-    is copied once per salt, and the rows of each key are dealt out among the copies.
+    is copied once per salt, and the rows of each key are dealt out among the copies. Where few
+    copies can be afforded, adaptive execution splits what is left of a hot key.
     """
 
     def __init__(self, table: DataFrame) -> None:
         folder = scratch_folder(table.sparkSession, "lookup")
-        self._table = replace_table(table, folder)
-        self._is_small = folder.size() <= BROADCAST_BYTES
+        self._table = create_table(table, folder)
+        self._n_bytes = folder.size()
 
     def join(
         self, rows: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
     ) -> DataFrame:
-        """An inner or left join from ``rows``. ``spread_by`` is a column that varies within keys."""
-        if self._is_small:
+        """An inner or left join from ``rows``, whose column ``spread_by`` varies within a key."""
+        if self._n_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self._table), list(on), how)
-        n_salts = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_salts = max(1, min(cores, MAX_COPIES, MAX_COPIED_BYTES // self._n_bytes))
         salts = F.sequence(F.lit(0), F.lit(n_salts - 1))
         dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
         copies = self._table.withColumn("_salt", F.explode(salts))

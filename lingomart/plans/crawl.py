@@ -19,7 +19,7 @@ from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
 from lingomart.sources.load_log import Outcome
 from lingomart.sources.scratch import materialize
-from lingomart.sources.tables import read_table, replace_partitions, replace_table
+from lingomart.sources.tables import RevisedTable, read_table, replace_partitions
 from lingomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -75,5 +75,6 @@ def run_extractor(
 ) -> DataFrame:
     """Apply your own extractor to every page, and store the pages it fails on in ``quarantine``."""
     extracted = materialize(extract_pages(pages, extractor, record_schema), "extracted")
-    replace_table(failed_pages(extracted), quarantine)
+    failed = failed_pages(extracted)
+    RevisedTable(quarantine, failed.schema).replace(failed)
     return page_records(extracted)

@@ -1,7 +1,7 @@
 """The daily load: validate a run's files, stage them, check their volume, then store the day."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -74,7 +74,7 @@ class DailyLoad:
             elif stamp in rejections:
                 outcome = Outcome(stamp, REJECTED, detail=str(rejections[stamp]))
             else:
-                outcome = self._check_and_store(listings, stamp, [business_day(stamp)])
+                outcome = self._load(listings, business_day(stamp))
             outcomes.append(self._finish(outcome, sizes))
         return outcomes
 
@@ -83,22 +83,29 @@ class DailyLoad:
 
         If the volume check passes, all later days are undone as well and wait to be loaded again.
         """
-        later_days = [loaded for loaded in self.warehouse.fact_days() if loaded > day]
-        outcome = self._check_and_store(listings, stamp_for(day), [day, *later_days])
+        outcome = self._load(listings, day, undo_later_days=True)
         return self._finish(outcome, _TableSizes(self.warehouse))
 
-    def _check_and_store(
-        self, listings: DataFrame, stamp: date, fact_days: Sequence[date]
-    ) -> Outcome:
-        staged = refresh_staging(listings, stamp, self.warehouse.staging)
+    def _load(self, listings: DataFrame, day: date, undo_later_days: bool = False) -> Outcome:
+        warehouse, stamp = self.warehouse, stamp_for(day)
+        staged = refresh_staging(listings, stamp, warehouse.staging)
+        before = scd.rollback(warehouse.dimension(), day)
+        changes = scd.day_changes(before, staged.listings, day)
+        changes = replace_table(changes, warehouse.staging, "changes")
+
         outcome = self._check_volume(staged, stamp)
-        if outcome.loaded:
-            if len(fact_days) > 1:
-                self.warehouse.log.undo_from(stamp + ONE_DAY)
-            self.warehouse.log.append(outcome)
-            dim = self._store_dimension(staged, business_day(stamp))
-            facts = key_by_current_version(observed_logins(staged.logins), dim)
-            self.warehouse.replace_facts(facts, fact_days)
+        if not outcome.loaded:
+            return outcome
+
+        replaced_days = [day]
+        if undo_later_days:
+            warehouse.log.undo_from(stamp + ONE_DAY)
+            replaced_days += [later for later in warehouse.fact_days() if later > day]
+        warehouse.log.append(outcome)
+        merged = scd.apply_changes(before, changes, reserved_id=warehouse.reserved_id())
+        dim = warehouse.dim_table.replace(merged)
+        facts = key_by_current_version(observed_logins(staged.logins), dim)
+        warehouse.replace_facts(facts, replaced_days)
         return outcome
 
     def _check_volume(self, staged: StagedRun, stamp: date) -> Outcome:
@@ -110,14 +117,6 @@ class DailyLoad:
         admitted = gate.status == PASS or (gate.status == NO_BASELINE and not self.strict)
         return Outcome(stamp, gate.status, gate.batch_rows, gate.baseline, loaded=admitted)
 
-    def _store_dimension(self, staged: StagedRun, day: date) -> DataFrame:
-        warehouse = self.warehouse
-        before = scd.rollback(warehouse.dimension(), day)
-        changes = scd.day_changes(before, staged.listings, day)
-        changes = replace_table(changes, warehouse.staging / "changes")
-        merged = scd.apply_changes(before, changes, reserved_id=warehouse.reserved_id())
-        return warehouse.dim_table.replace(merged)
-
     def _finish(self, outcome: Outcome, sizes: "_TableSizes") -> Outcome:
         finished = replace(outcome, finished=True, **sizes.after(outcome))
         self.warehouse.log.append(finished)

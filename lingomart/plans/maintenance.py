@@ -14,6 +14,7 @@ from lingomart.operators.audits import key_violations
 from lingomart.operators.listings import daily_batches, logged_in_on
 from lingomart.schemas import FACT_SCHEMA
 from lingomart.sources.folders import Folder
+from lingomart.sources.load_log import REBUILT, Outcome
 from lingomart.sources.scratch import materialize
 from lingomart.sources.tables import RevisedTable, empty_table, replace_table
 from lingomart.sources.warehouse import Warehouse, WarehouseDraft
@@ -45,7 +46,7 @@ def merge_day(
     rows without a key are stored in ``quarantine`` and counted.
     """
     keyless = rows.where((F.col(spec.observed_on) == day) & F.col(spec.key).isNull())
-    n_without_key = replace_table(keyless, quarantine.partition("day", day)).count()
+    n_without_key = replace_table(keyless, quarantine, f"day={day}").count()
     if n_without_key:
         logger.warning("%d rows of %s have no %s and are set aside.", n_without_key, day, spec.key)
     before = scd.rollback(dim, day)
@@ -100,7 +101,10 @@ def rebuild(listings: DataFrame, warehouse: Warehouse) -> None:
     draft.write_facts(fact_ops.key_by_period(logins, fact_ops.sound_periods(dim)))
     _require_key(dim, ["id"])
     _require_key(draft.facts(), FACT_SCHEMA.names)
+    warehouse.log.undo_from(date.min)
     draft.publish()
+    if days := warehouse.fact_days():
+        warehouse.log.append(Outcome(stamp_for(days[-1]), REBUILT, loaded=True, finished=True))
 
 
 def repair_history(dim: DataFrame, facts: DataFrame, warehouse: Warehouse) -> None:

@@ -31,8 +31,8 @@ class Ingested(NamedTuple):
 
 def refresh_staging(listings: DataFrame, stamp: date, staging: Folder) -> StagedRun:
     """Replace the raw staging table and its login slice by those of one run."""
-    raw = replace_table(listings.where(F.col("file_stamp") == stamp), staging / "listings")
-    return StagedRun(raw, replace_table(login_slice(raw, business_day(stamp)), staging / "logins"))
+    raw = replace_table(listings.where(F.col("file_stamp") == stamp), staging, "listings")
+    return StagedRun(raw, replace_table(login_slice(raw, business_day(stamp)), staging, "logins"))
 
 
 def ingest_landing(

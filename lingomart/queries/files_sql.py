@@ -59,10 +59,13 @@ FROM scraped_records
 
 BUSINESS_DAY_FILTER = f"SELECT * FROM {DAILY_BATCHES}"
 
-LOGIN_SLICE = f"SELECT user_id, last_login FROM staged_listings WHERE last_login = {FIRST_STAGED_DAY}"
+LOGIN_SLICE = f"""
+SELECT user_id, last_login FROM staged_listings WHERE last_login = {FIRST_STAGED_DAY}
+"""
 
 DEDUPE_OBSERVATIONS = f"""
-SELECT * EXCLUDE file_stamp, count(*) OVER login AS n_rows, min(file_stamp) OVER login AS first_stamp
+SELECT * EXCLUDE file_stamp, count(*) OVER login AS n_rows,
+    min(file_stamp) OVER login AS first_stamp
 FROM {IDENTIFIED}
 WINDOW login AS (PARTITION BY user_id, last_login)
 QUALIFY row_number() OVER (login ORDER BY {TIE_BREAK}) = 1

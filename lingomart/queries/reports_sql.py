@@ -68,7 +68,8 @@ GROUP BY g.cohort_week, week_no, cohort_size
 
 LOGIN_STREAKS = f"""
 WITH islands AS (
-    SELECT *, login_date - (row_number() OVER (PARTITION BY user_id ORDER BY login_date))::INT AS island
+    SELECT *,
+        login_date - (row_number() OVER (PARTITION BY user_id ORDER BY login_date))::INT AS island
     FROM {LOGINS}
 ), streaks AS (
     SELECT user_id, min(login_date) AS first_day, max(login_date) AS last_day, count(*) AS n,
@@ -136,7 +137,8 @@ WITH versions AS (
     SELECT *, n - row_number() OVER (PARTITION BY user_id, from_lang ORDER BY n) AS island
     FROM versions, unnest(langs) x(from_lang)
 ), listed AS (
-    SELECT *, min(effective_date) OVER (PARTITION BY user_id, from_lang, island) AS since FROM islands
+    SELECT *, min(effective_date) OVER (PARTITION BY user_id, from_lang, island) AS since
+    FROM islands
 )
 SELECT from_lang, to_lang, count(*) AS n_switches, count(DISTINCT a.user_id) AS n_members,
     avg(b.effective_date - since) AS mean_days
@@ -149,7 +151,9 @@ WITH profiles AS (
     FROM (SELECT {days(f"({FIRST_LOADED_DAY} - 1)", LAST_LOADED_DAY)} AS day)
     JOIN dim_members ON {valid_on("day")} WHERE user_id IS NOT NULL
     QUALIFY id = max(id) OVER (PARTITION BY user_id, day)
-), learners AS (SELECT day, user_id, unnest({languages("practicing_language")}) AS lang FROM profiles)
+), learners AS (
+    SELECT day, user_id, unnest({languages("practicing_language")}) AS lang FROM profiles
+)
 SELECT a.day AS as_of, a.lang, count(*) AS n_learners, count(*) - count(b.day) AS n_started
 FROM learners a
 LEFT JOIN learners b ON b.user_id = a.user_id AND b.lang = a.lang AND b.day = a.day - 1
@@ -159,7 +163,9 @@ WHERE a.day >= {FIRST_LOADED_DAY} GROUP BY ALL
 FREQUENT_VALUES = """
 SELECT field_name, field_value, count(*) AS est_rows
 FROM (
-    UNPIVOT (SELECT user_id::VARCHAR AS user_id, name, city, image_url, description FROM staged_listings)
+    UNPIVOT (
+        SELECT user_id::VARCHAR AS user_id, name, city, image_url, description FROM staged_listings
+    )
     ON COLUMNS(*) INTO NAME field_name VALUE field_value
 )
 GROUP BY ALL HAVING est_rows >= 0.002 * (SELECT count(*) FROM staged_listings)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lingomart.plans.daily_load import DailyLoad
 from lingomart.queries import dataset
+from lingomart.session import tuned_for_streams
 from lingomart.sources.scratch import scratch_folder
 from lingomart.streaming.feeds import drain, replay
 from lingomart.streaming.ingest import ExtractedRecords, watch_landing
@@ -61,5 +62,6 @@ def stream_new_member_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(rows: DataFrame, output_type: type, *arguments: object) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "stream")
     output = output_type(folder / "output", *arguments)
-    replay(rows, folder / "feed", output.job)
+    with tuned_for_streams(rows.sparkSession):
+        replay(rows, folder / "feed", output.job)
     return output.read()

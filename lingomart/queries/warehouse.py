@@ -35,10 +35,10 @@ def change_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the last loaded day's rows that differ from the versions of the day before."""
+    """The stored change set of the last loaded day, against the versions of the day before."""
     batch = day_batch(dataset.listings(spark, data_dir), LAST_LOADED_DAY)
     changes = scd.detect_changes(dataset.dimension(spark, data_dir), batch, LAST_LOADED_DAY)
-    return replace_table(changes, scratch_folder(spark, "changes"))
+    return replace_table(changes, scratch_folder(spark, "staging"), "changes")
 
 
 def versions_to_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,4 +157,5 @@ def _merge(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     warehouse = dataset.new_warehouse(spark)
     dim = dataset.dimension(spark, data_dir)
     batch = day_batch(dataset.listings(spark, data_dir), day)
-    return maintenance.merge_day(dim, batch, day, warehouse.dim_table, warehouse.quarantine).dimension
+    keyless = warehouse.quarantine / "keyless_rows"
+    return maintenance.merge_day(dim, batch, day, warehouse.dim_table, keyless).dimension

@@ -30,7 +30,8 @@ _FIRST_STAGED_CHANGES = f"""(
     FROM {first_per_day(batch(FIRST_STAGED_DAY))} s
     WHERE NOT EXISTS (
         FROM dim_members v
-        WHERE v.is_current AND v.user_id = s.user_id AND {tracked_values("v")} = {tracked_values("s")}
+        WHERE v.is_current AND v.user_id = s.user_id
+            AND {tracked_values("v")} = {tracked_values("s")}
     )
 )"""
 _IS_REPLACED = f"is_current AND user_id IN (SELECT user_id FROM {_FIRST_STAGED_CHANGES})"
@@ -116,7 +117,9 @@ FROM points
 
 SCD2_HISTORY_REPAIR = f"""
 WITH survivors AS (FROM {DATED_VERSIONS} v QUALIFY {_differs_from_previous("v", "effective_date")}),
-repaired AS (SELECT id, user_id, {TRACKED}, description, image_url, {CHAINED_VALIDITY} FROM survivors)
+repaired AS (
+    SELECT id, user_id, {TRACKED}, description, image_url, {CHAINED_VALIDITY} FROM survivors
+)
 SELECT *, (
     SELECT count(*) FROM {LOGINS} l WHERE l.user_id = v.user_id AND {valid_on("login_date")}
 ) AS n_facts
@@ -142,7 +145,8 @@ WITH kept AS (
     SELECT * EXCLUDE last_login, min(last_login) AS effective_date, count(*) AS n_days
     FROM islands GROUP BY ALL
 )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY effective_date))::INT AS version_no,
+SELECT user_id,
+    (row_number() OVER (PARTITION BY user_id ORDER BY effective_date))::INT AS version_no,
     city, description, image_url, effective_date,
     coalesce({NEXT_START} - 1, {OPEN_END}) AS expiration_date, n_days
 FROM runs

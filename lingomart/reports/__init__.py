@@ -1 +1 @@
-"""Reports on the warehouse: who logs in, how profiles change, and estimates from small summaries."""
+"""Reports on who logs in and how profiles change, exact or estimated from small summaries."""

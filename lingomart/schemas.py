@@ -66,7 +66,9 @@ TEXT_ARCHIVE_SCHEMA = _schema(*_ARCHIVE_COLUMNS)
 GZIP_ARCHIVE_SCHEMA = _schema(*_ARCHIVE_COLUMNS, body=BinaryType())
 
 # Listings before and after typing.
-SCRAPED_SCHEMA = _schema("file_stamp", *LISTING_FIELDS, last_login=StringType(), user_id=StringType())
+SCRAPED_SCHEMA = _schema(
+    "file_stamp", *LISTING_FIELDS, last_login=StringType(), user_id=StringType()
+)
 STAGING_SCHEMA = _schema("file_stamp", *LISTING_FIELDS)
 
 # The warehouse.

@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +16,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark's defaults assume a remote file system, where listings are slow and renames are cheap.
-LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+# Eviction can wait for the next batch with data; no job here emits rows when the watermark moves.
+STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# On a local disk, the default checkpoint manager starts several processes for every file.
+LOCAL_STREAM_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
+}
+LOCAL_SETTINGS = {
+    **LOCAL_STREAM_SETTINGS,
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -30,7 +38,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("lingomart").config(map=SETTINGS)
+    builder = SparkSession.builder.appName("lingomart").config(map=SETTINGS | STREAM_SETTINGS)
     if master:
         builder = builder.master(master)
     if master and is_local(master):
@@ -38,6 +46,21 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def tuned_for_streams(spark: SparkSession) -> Iterator[None]:
+    """Lend a session from elsewhere the stream settings that it has not chosen itself."""
+    local = LOCAL_STREAM_SETTINGS if is_local(spark.sparkContext.master) else {}
+    wanted = STREAM_SETTINGS | local
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(master: str) -> bool:
     """Whether all tasks run in this process."""
     return master.partition("[")[0] == "local"

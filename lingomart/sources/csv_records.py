@@ -41,8 +41,14 @@ def text_records(files: DataFrame) -> DataFrame:
     return _chunk_records(chunks.drop("body"))
 
 
-def gzip_records(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The records of gzip files, which are unpacked in chunks so that none has to fit in memory."""
+def gzip_records(
+    files: DataFrame, chunk_bytes: int = CHUNK_BYTES, spread: bool = False
+) -> DataFrame:
+    """The records of gzip files, which are unpacked in chunks so that none has to fit in memory.
+
+    Only one task can unpack a file. With ``spread``, the chunks are dealt out to all tasks for the
+    much slower splitting.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +63,8 @@ def gzip_records(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
     schema = StructType(list(files.drop("body").schema))
     schema.add("first_record", "long").add("text", "string")
-    return _chunk_records(files.mapInArrow(unpack, schema))
+    chunks = files.mapInArrow(unpack, schema)
+    return _chunk_records(chunks.repartition(*chunks.drop("text").columns) if spread else chunks)
 
 
 def large_file_records(lines: DataFrame) -> DataFrame:

@@ -45,9 +45,6 @@ class Folder:
         matches = self._glob(pattern)
         return matches[0].getPath().getName() if matches else None
 
-    def count(self, pattern: str) -> int:
-        return len(self._glob(pattern))
-
     def partition(self, column: str, value: object) -> Folder:
         return self / f"{column}={value}"
 

@@ -26,8 +26,8 @@ _TASK_BYTES = 16 * 2**20
 class Landing:
     """A landing folder of plain or of gzip files.
 
-    Plain files of up to ``whole_file_bytes`` are read by one task each, without a shuffle.
-    Larger ones are split among tasks.
+    Files of up to ``whole_file_bytes`` are read by one task each, without a shuffle. Larger ones
+    are split among tasks.
     """
 
     folder: Folder
@@ -66,20 +66,24 @@ class Landing:
         reader = spark.read.option("recursiveFileLookup", True)
         # Left alone, Spark starts a task, and so an output file, for every few dozen small files.
         n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
-        bodies = self._whole_files(reader.load(paths, "binaryFile", _FILE_SCHEMA))
-        records = self._records_of(bodies.coalesce(n_tasks))
-        if self.gzip or n_bytes <= self.whole_file_bytes:
-            return records
-        lines = reader.load(paths, "text", "value string", lineSep="\n").where(self._is_large())
-        block = F.col("_metadata.file_block_start").alias("block")
-        return records.unionByName(large_file_records(lines.select(*_identity(), block, "value")))
+        files = reader.load(paths, "binaryFile", _FILE_SCHEMA)
+        small = self._records_of(_bodies(files.where(~self._is_large())).coalesce(n_tasks))
+        if n_bytes <= self.whole_file_bytes:
+            return small
+        if self.gzip:
+            large = gzip_records(_bodies(files.where(self._is_large())), spread=True)
+        else:
+            lines = reader.load(paths, "text", "value string", lineSep="\n").where(self._is_large())
+            block = F.col("_metadata.file_block_start").alias("block")
+            large = large_file_records(lines.select(*_identity(), block, "value"))
+        return small.unionByName(large)
 
     def stream_records(self) -> DataFrame:
         """``records`` as a stream. A file that ``is_large`` is not read and has a single row."""
         reader = self.folder.spark.readStream.option("recursiveFileLookup", True)
         files = reader.load((self.folder / "file_stamp=*").path, "binaryFile", _FILE_SCHEMA)
         large = files.where(self._is_large()).select(*_identity(), F.lit(True).alias("is_large"))
-        records = self._records_of(self._whole_files(files))
+        records = self._records_of(_bodies(files.where(~self._is_large())))
         return records.unionByName(large, allowMissingColumns=True)
 
     def restore(self, archive: DataFrame) -> None:
@@ -98,10 +102,7 @@ class Landing:
         written.write.format("noop").mode("append").save()
 
     def _is_large(self) -> Column:
-        return F.lit(not self.gzip) & (F.col("_metadata.file_size") > self.whole_file_bytes)
-
-    def _whole_files(self, files: DataFrame) -> DataFrame:
-        return files.where(~self._is_large()).select(*_identity(), F.col("content").alias("body"))
+        return F.col("_metadata.file_size") > self.whole_file_bytes
 
     def _records_of(self, bodies: DataFrame) -> DataFrame:
         return gzip_records(bodies) if self.gzip else text_records(bodies)
@@ -126,6 +127,10 @@ def _identity() -> tuple[Column, Column]:
     return stamp.alias("file_stamp"), file.alias("file")
 
 
+def _bodies(files: DataFrame) -> DataFrame:
+    return files.select(*_identity(), F.col("content").alias("body"))
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(root_uri)
     for batch in batches:

@@ -14,6 +14,7 @@ REJECTED = "rejected"
 UNCHECKED = "unchecked"
 SKIPPED = "skipped"
 UNDONE = "undone"
+REBUILT = "rebuilt"
 
 _SCHEMA = """
     entry_no bigint, file_stamp date, status string, batch_rows bigint, baseline bigint,
@@ -50,7 +51,7 @@ class LoadLog:
     folder: Folder
 
     def append(self, outcome: Outcome) -> None:
-        entry_no = self.folder.count("*.json") + 1
+        entry_no = max(self._entry_numbers(), default=0) + 1
         entry = json.dumps({"entry_no": entry_no, **asdict(outcome)}, default=str)
         self.folder.write_note(f"{entry_no:08}.json", entry)
 
@@ -74,6 +75,9 @@ class LoadLog:
 
     def outcomes(self) -> list[Outcome]:
         """The rows of ``report``, oldest stamp first."""
-        if not self.folder.count("*.json"):
+        if not self._entry_numbers():
             return []
         return [Outcome(*row) for row in sorted(self.report().collect())]
+
+    def _entry_numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self.folder.names("*.json")]

@@ -6,12 +6,14 @@ planner a true size and let later steps read only the columns they need.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lingomart.session import is_local
 from lingomart.sources.folders import Folder
-from lingomart.sources.tables import replace_table
+from lingomart.sources.tables import create_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +26,17 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them with their lineage cut."""
-    return replace_table(rows, scratch_folder(rows.sparkSession, label))
+    return create_table(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for several reads. A stream would fill the folder with stored ones."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -36,12 +36,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Create or replace a table, and return it as stored."""
-    rows.write.mode("overwrite").parquet(folder.path)
+def create_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write a table into a folder that must not exist yet, and return it as stored."""
+    rows.write.parquet(folder.path)
     return read_table(folder, rows.schema)
 
 
+def replace_table(rows: DataFrame, parent: Folder, name: str) -> DataFrame:
+    """Create or replace the table ``name`` in a folder, and return it as stored."""
+    rows.write.mode("overwrite").parquet((parent / name).path)
+    return read_table(parent / name, rows.schema)
+
+
 def replace_partitions(
     rows: DataFrame,
     folder: Folder,

@@ -4,8 +4,8 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from lingomart.operators.scd import highest_id
 from lingomart.schemas import DIMENSION_SCHEMA, FACT_SCHEMA
 from lingomart.sources.folders import Folder
 from lingomart.sources.load_log import LoadLog
@@ -49,7 +49,7 @@ class Warehouse:
         draft = WarehouseDraft(self)
         draft.write_dimension(dim)
         draft.write_facts(facts)
-        draft.reserve_ids(highest_id(facts))
+        draft.reserve_ids(facts.agg(F.max("id")).collect()[0][0] or 0)
         draft.publish()
 
     def dimension(self) -> DataFrame:

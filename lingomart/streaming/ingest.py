@@ -10,7 +10,7 @@ from lingomart.plans.daily_load import DailyLoad
 from lingomart.schemas import LISTING_FIELDS
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
-from lingomart.sources.scratch import materialize
+from lingomart.sources.scratch import cached
 from lingomart.sources.tables import read_table
 
 
@@ -57,13 +57,12 @@ def watch_landing(landing: Landing, load: DailyLoad) -> DataStreamWriter:
     """
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        records = materialize(batch, "records")
-        has_large_file = dict(records.groupBy("file_stamp").agg(F.max("is_large")).collect())
-        stamps = list(has_large_file)
-        seen = {outcome.file_stamp for outcome in load.warehouse.log.outcomes()}
-        if any(has_large_file.values()) or seen.intersection(stamps):
-            records = landing.records(stamps)
-        load.load_stamps(records, stamps)
+        with cached(batch) as records:
+            is_large = dict(records.groupBy("file_stamp").agg(F.max("is_large")).collect())
+            stamps = list(is_large)
+            seen = {outcome.file_stamp for outcome in load.warehouse.log.outcomes()}
+            is_complete = seen.isdisjoint(stamps) and not any(is_large.values())
+            load.load_stamps(records if is_complete else landing.records(stamps), stamps)
 
     landing.folder.create()
     job = landing.stream_records().writeStream.foreachBatch(load_batch)

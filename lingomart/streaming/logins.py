@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from lingomart.functions.dates import LOOKBACK_DAYS
 from lingomart.functions.text import empty_if_null
 from lingomart.sources.folders import Folder
-from lingomart.sources.scratch import materialize
 from lingomart.sources.tables import read_table
 from lingomart.streaming.table import StreamTable
 
@@ -100,14 +99,15 @@ class ActivitySpells:
         return self._table.read()
 
     def _merge(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        pieces = self._table.live(batch_id).unionByName(materialize(arrived, "logins"))
+        open_spells = self._table.live(batch_id)
         in_order = Window.partitionBy("user_id").orderBy("spell_start")
         covered_until = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.datediff("spell_start", covered_until) <= self._max_gap_days
-        newest_login = pieces.agg(F.max("spell_end")).scalar()
+        newest_login = open_spells.agg(F.max("spell_end")).scalar()
         out_of_reach = F.datediff(newest_login, "spell_end") > MAX_DELAY_DAYS + self._max_gap_days
         return (
-            pieces.withColumn("opens", ~continues.eqNullSafe(True))
+            open_spells.unionByName(arrived)
+            .withColumn("opens", ~continues.eqNullSafe(True))
             .withColumn("spell_no", F.count_if("opens").over(in_order))
             .groupBy("user_id", "spell_no")
             .agg(
@@ -115,7 +115,7 @@ class ActivitySpells:
                 F.max("spell_end").alias("spell_end"),
                 F.sum("n_days").alias("n_days"),
             )
-            .withColumn("settled", out_of_reach)
+            .withColumn("settled", out_of_reach.eqNullSafe(True))
         )
 
 

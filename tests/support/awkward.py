@@ -28,7 +28,7 @@ TEXTS = [
     "😀",
 ]
 COUNTRIES = [None, "", "Oz", "Oz", "oz", "Narnia, Upper"]
-ID_TEXTS = ["7", " 8 ", "+9", "-3", "007", "", " ", "1.0", "1e3", "abc", "\t4", "5\n", "٣", "9" * 19]
+ID_TEXTS = ["7", " 8 ", "+9", "-3", "007", "", " ", "1.0", "1e3", "x", "\t4", "5\n", "٣", "9" * 19]
 DATE_TEXTS = [
     None,
     "",

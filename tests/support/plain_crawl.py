@@ -98,7 +98,8 @@ def options(html):
         found[control] = []
         for option in re.finditer('<option(?: value="([^"]*)")?>([^<]*)', select):
             label = unescape(option[2])
-            found[control].append((_collapse(label) if control == "sort" else label or None, option[1]))
+            label = _collapse(label) if control == "sort" else label or None
+            found[control].append((label, option[1]))
     return found
 
 

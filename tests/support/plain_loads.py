@@ -71,7 +71,9 @@ def faults(fields, is_closed=True):
         return {"shape"}
     row = dict(zip(LISTING_FIELDS, fields))
     checks = {"id": (row["user_id"], read_id), "date": (row["last_login"], read_date)}
-    return {name for name, (text, read) in checks.items() if text is not None and read(text) is None}
+    return {
+        name for name, (text, read) in checks.items() if text is not None and read(text) is None
+    }
 
 
 def typed_run(stamp, records):

@@ -94,7 +94,7 @@ def assert_same_rows(actual, expected):
     found, wanted = (Counter(map(_hashable, dicts(rows))) for rows in (actual, expected))
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())
     assert not (surplus or missing), (
-        f"{len(surplus)} surplus, such as {surplus[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{len(surplus)} surplus, like {surplus[:2]}; {len(missing)} missing, like {missing[:2]}"
     )
 
 

@@ -29,7 +29,8 @@ QUERIES = [
 
 
 def assert_columns_match(result, expected):
-    assert_same_rows(result, [{name: row[name] for name in result.column_names} for row in expected])
+    names = result.column_names
+    assert_same_rows(result, [{name: row[name] for name in names} for row in expected])
 
 
 def extracted(tables):
@@ -115,7 +116,8 @@ def test_form_options(results, tables):
     real = [
         it
         for it in options
-        if it["control"] == "sort" or (it["option_label"] != "- All -" and it["option_value"] != "null")
+        if it["control"] == "sort"
+        or (it["option_label"] != "- All -" and it["option_value"] != "null")
     ]
     assert_columns_match(results[crawl.drop_placeholder_options], real)
 

@@ -83,7 +83,8 @@ def test_catch_up_resumes_after_a_stop_at_any_step(new_warehouse, landing, monke
 
     warehouse = new_warehouse("stopped")
     untouched = contents(warehouse)
-    for owner, step in [(RevisedTable, "publish"), (Warehouse, "replace_facts"), (DailyLoad, "_finish")]:
+    steps = [(RevisedTable, "publish"), (Warehouse, "replace_facts"), (DailyLoad, "_finish")]
+    for owner, step in steps:
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(owner, step, stop)
             DailyLoad(warehouse).catch_up(landing)
@@ -107,6 +108,13 @@ def test_an_older_day_is_refused_until_it_is_rolled_back(new_warehouse, landing)
     assert contents(warehouse) == loaded
 
 
+def test_daily_loads_carry_on_where_a_rebuild_ends(spark, folder, landing):
+    warehouse = Warehouse(folder / "rebuilt")
+    maintenance.rebuild(staging_frame(spark, listing(1, june(3))), warehouse)
+    with pytest.raises(StaleDayError):
+        DailyLoad(warehouse).load_day(landing, june(2))
+
+
 def test_a_failed_check_changes_nothing(new_warehouse, landing):
     warehouse = new_warehouse()
     before = contents(warehouse)

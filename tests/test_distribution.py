@@ -90,7 +90,8 @@ def test_connected_components_of_long_paths_and_random_graphs(spark):
 
 
 def test_hops_along_a_long_chain_with_a_cycle_and_a_second_start(spark):
-    successors = {n: n + 1 for n in range(300)} | {300: 100, 400: 250, 500: 501, 501: 500, 600: None}
+    successors = {n: n + 1 for n in range(300)}
+    successors |= {300: 100, 400: 250, 500: 501, 501: 500, 600: None}
     nodes = pa.table(
         {
             "node": list(successors),

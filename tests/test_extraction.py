@@ -33,20 +33,22 @@ def extract(spark, *htmls):
 
 def test_all_nine_fields(spark):
     html = """<TABLE CLASS=TblSrchResults><tr>
-    <td class="userdata gold"><a href="MemberInfo.asp?id=123"> <img src="/img/123.jpg"></a
-    ><a href="MemberInfo.asp?id=9">&nbsp;Ren&eacute; </a><small><font> May 1, 2022</font></small></td>
+    <td class="userdata gold"><a href="MemberInfo.asp?id=123"> <img src="/123.jpg"></a
+    ><a href="MemberInfo.asp?id=9">&nbsp;Ren&eacute; </a>
+    <small><font> May 1, 2022</font></small></td>
     <td data-th="Country(City)"><div>not nested</div><table><tr><td><div> Oz <br> Emerald </div>
     </td></tr></table></td>
     <td data-th="Practicing Language"><table><tr><td><div>A<br> <b>bold</b>B<!-- c -->C</div>
     </td></tr></table></td>
     <td data-th="Description"><span> 1 <  2,\n "so" <br>dropped</span></td></tr></table>"""
     assert tuples(extract(spark, html), *LISTING_FIELDS) == [
-        ("Emerald", "Oz", '1 < 2, "so"', "/img/123.jpg", " May 1, 2022", "René", "", "A,,B,C", "123")
+        ("Emerald", "Oz", '1 < 2, "so"', "/123.jpg", " May 1, 2022", "René", "", "A,,B,C", "123")
     ]
 
 
 def test_a_bad_row_keeps_its_position_and_spares_the_others(spark):
-    rows = [result_row("1"), "<tr><td>advert</td></tr>", result_row("3", location=()), result_row("4")]
+    advert = "<tr><td>advert</td></tr>"
+    rows = [result_row("1"), advert, result_row("3", location=()), result_row("4")]
     assert tuples(extract(spark, result_page(rows)), "row_pos", "user_id", "reason") == [
         (1, "1", None),
         (2, None, "no_name"),
@@ -65,7 +67,8 @@ def test_only_direct_visible_rows_count(spark):
 def test_missing_and_stray_end_tags(spark):
     unclosed = result_row("1").replace("</td>", "").replace("</tr>", "")
     stray = result_row("2").replace("</div>", "</div></div></td></p>")
-    cut_off = result_page([unclosed, stray, result_row("3", description="half way")]).split(" way")[0]
+    whole = result_page([unclosed, stray, result_row("3", description="half way")])
+    cut_off = whole[: whole.index(" way")]
     assert tuples(extract(spark, cut_off), "user_id", "native_language", "description") == [
         ("1", "Elvish", "Hi"),
         ("2", "Elvish", "Hi"),

@@ -25,8 +25,8 @@ def test_strip_removes_unicode_white_space_at_the_ends_only(check):
     check(
         text.strip,
         [
-            (" \t a 　b\r\n\u0085", "a 　b"),
-            ("​a​", "​a​"),
+            ("\u00a0\t a \u3000b\r\n\u0085", "a \u3000b"),
+            ("\u200ba\u200b", "\u200ba\u200b"),
             (" \n", ""),
             (None, None),
             ("a" + " " * 200_000 + "b ", "a" + " " * 200_000 + "b"),
@@ -35,7 +35,7 @@ def test_strip_removes_unicode_white_space_at_the_ends_only(check):
 
 
 def test_collapse_spaces_leaves_other_white_space(check):
-    check(text.collapse_spaces, [(" a\t\r\n b  ", "a b "), ("\n", ""), (None, None)])
+    check(text.collapse_spaces, [(" a\t\r\n b\u00a0 ", "a b\u00a0"), ("\n", ""), (None, None)])
 
 
 def test_listing_field_rules(check):

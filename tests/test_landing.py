@@ -69,12 +69,13 @@ def test_gzip_chunks_may_end_anywhere(spark, chunk_bytes):
     assert list(found_records(records)) == list(expected_records(texts))
 
 
-def test_large_files_may_be_split_anywhere(folder, tmp_path, configure):
+@pytest.mark.parametrize("compress", [False, True])
+def test_large_files_may_be_split_anywhere(folder, tmp_path, configure, compress):
     configure({"spark.sql.files.maxPartitionBytes": 40, "spark.sql.files.openCostInBytes": 0})
     texts = random_files(30)
     for number, text in enumerate(texts):
-        land(tmp_path, june(1), f"{number}.csv", text)
-    records = Landing(folder, whole_file_bytes=60).records()
+        land(tmp_path, june(1), f"{number}.csv", gzip.compress(text.encode()) if compress else text)
+    records = Landing(folder, compress, whole_file_bytes=60).records()
     numbered = records.withColumn("file_id", F.regexp_extract("file", r"(\d+).csv", 1).cast("int"))
     assert list(found_records(numbered)) == list(expected_records(texts))
 
@@ -147,6 +148,7 @@ def test_faulty_scraped_records_are_quarantined_unchanged(spark, folder):
     ]
     stage_scraped(frame(spark, rows, SCRAPED_SCHEMA), folder / "staging", folder / "quarantine")
     columns = ("name", "user_id", "last_login")
-    assert tuples(spark.read.parquet((folder / "staging").path), *columns) == [("sound", 7, june(1))]
+    staged = spark.read.parquet((folder / "staging").path)
+    assert tuples(staged, *columns) == [("sound", 7, june(1))]
     quarantined = spark.read.parquet((folder / "quarantine").path)
     assert tuples(quarantined, *columns, "reason") == [("faulty", " 8", "Today", "bad_date")]

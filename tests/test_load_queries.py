@@ -176,9 +176,8 @@ def test_stream_daily_load(results, tables, model):
     result = results[streams.stream_daily_load]
     known = {version["id"] for version in model.dim}
     orphans = [{"id": key, "login_date": day} for key, day in model.facts if key not in known]
-    expected = [
-        {name: row.get(name) for name in result.column_names} for row in one_row_per_fact(model) + orphans
-    ]
+    facts = one_row_per_fact(model) + orphans
+    expected = [{name: fact.get(name) for name in result.column_names} for fact in facts]
     assert_same_rows(without_new_ids(result, model, tables.rows("fct_logins")), expected)
 
 

@@ -2,14 +2,12 @@
 
 from collections import Counter
 
-import pytest
-
 from lingomart.matching.circles import pair_one_to_one
 from lingomart.queries import dataset, matching
 from lingomart.queries.matching_sql import CANDIDATE_PAIRS, INTEREST_SIMILARITIES
 from lingomart.queries.shared_sql import members
 from tests.support.plain_loads import grouped
-from tests.support.tables import dicts, tuples
+from tests.support.tables import assert_same_rows, dicts, tuples
 
 
 def member_ids(tables):
@@ -37,7 +35,7 @@ def test_pairing_at_several_tables_is_lawful_and_repeatable(spark, awkward):
     dim = dataset.dimension(spark, awkward.path)
     pairing = pair_one_to_one(dim, table_size=4)
     assert_lawful_pairing(pairing, awkward)
-    assert set(pair_one_to_one(dim.repartition(3), table_size=4).collect()) == set(pairing.collect())
+    assert_same_rows(pair_one_to_one(dim.repartition(3), table_size=4), pairing)
 
 
 def test_communities_are_the_components_of_the_candidate_graph(spark, tables):
@@ -48,7 +46,8 @@ def test_communities_are_the_components_of_the_candidate_graph(spark, tables):
             least[one] = least[other] = min(least[one], least[other])
     sizes = Counter(least.values())
     result = matching.match_communities(spark, tables.path)
-    assert tuples(result, *result.columns) == [(it, root, sizes[root]) for it, root in least.items()]
+    expected = [(user_id, root, sizes[root]) for user_id, root in least.items()]
+    assert tuples(result, *result.columns) == expected
 
 
 def assert_good_interest_partners(spark, tables):

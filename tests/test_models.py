@@ -79,7 +79,8 @@ def test_the_forecast_beats_the_recent_mean_over_six_weeks(spark, large_sample):
     # Daily counts are mostly noise, so a single week can go either way by a little.
     cuts = [FORECAST_CUT - weeks * activity.WEEK for weeks in range(6)]
     facts, dim = warehouse(spark, large_sample)
-    weeks = [activity.forecast_report(activity.forecast_logins(facts, dim, it)).first() for it in cuts]
+    forecasts = (activity.forecast_logins(facts, dim, cut) for cut in cuts)
+    weeks = [activity.forecast_report(forecast).first() for forecast in forecasts]
     assert sum(week.error for week in weeks) < sum(week.baseline_error for week in weeks)
     assert all(week.error <= 1.1 * week.baseline_error for week in weeks)
 
@@ -171,12 +172,14 @@ def test_ranking_by_a_model_equals_scoring_every_candidate(spark, sample):
             "same_country": bool(me["country"]) and me["country"] == partner["country"],
             "shared_interest": not set(me["words"]).isdisjoint(partner["words"]),
         }
-        terms = [traits[it] * math.log1p(one["traits"][it]) for one in (me, partner) for it in traits]
+        both = (me["traits"], partner["traits"])
+        terms = [traits[name] * math.log1p(one[name]) for one in both for name in traits]
         return 1 / (1 + math.exp(1 - sum(terms) - sum(ties[it] * tied[it] for it in ties)))
 
     expected = []
     for (user_id,), pairs in grouped(dicts(sample.sql(CANDIDATE_PAIRS)), "user_id").items():
-        scores = heapq.nlargest(3, (score(people[user_id], people[it["partner_id"]]) for it in pairs))
+        candidates = (people[pair["partner_id"]] for pair in pairs)
+        scores = heapq.nlargest(3, (score(people[user_id], other) for other in candidates))
         for rank, value in enumerate(scores, start=1):
             expected.append({"user_id": user_id, "partner_rank": rank, "score": value})
     ranked = partners.rank_by_model(described, LogisticModel(-1.0, {**sides, **ties}), k=3)

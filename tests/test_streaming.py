@@ -40,15 +40,12 @@ def lose_last_commit(checkpoint):
         ]
     ],
 )
-def test_every_batch_may_run_twice(
-    spark, awkward, folder, configure, monkeypatch, output_type, statement
-):
+def test_every_batch_may_run_twice(spark, awkward, folder, monkeypatch, output_type, statement):
     def drain_twice(job):
         drain(job)
         lose_last_commit(folder / "output" / "checkpoint")
         drain(job)
 
-    configure({"spark.sql.streaming.noDataMicroBatches.enabled": False})
     monkeypatch.setattr(feeds, "drain", drain_twice)
     warehouse = (dataset.dimension(spark, awkward.path), dataset.facts(spark, awkward.path))
     output = output_type(folder / "output", *(warehouse if output_type is NewcomerMatches else ()))
@@ -70,10 +67,11 @@ def test_a_late_login_joins_two_spells(spark, folder):
     assert seen[2] == [(june(1), june(7), 3)]
 
 
-def test_old_logins_leave_the_state(spark, folder):
+def test_old_logins_leave_the_state_with_the_next_batch(spark, folder):
     rows = staging_frame(spark, *(listing(1, june(day)) for day in range(1, 21)))
     logins = DistinctLogins(folder / "output")
-    replay(rows, folder / "feed", logins.job, n_deliveries=1)
+    for arrivals in (rows, staging_frame(spark, listing(1, june(20)))):
+        replay(arrivals, folder / "feed", logins.job, n_deliveries=1)
     state = spark.read.load((folder / "output" / "checkpoint").path, "statestore")
     assert (logins.read().count(), state.count()) == (20, 4)
 
