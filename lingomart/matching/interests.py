@@ -40,7 +40,7 @@ def with_interests(members: DataFrame) -> DataFrame:
         .agg(F.collect_list("word"))
     )
     telling = F.array_except("words", common.scalar())
-    return materialize(worded.withColumn("words", telling), "words")
+    return materialize(worded.withColumn("words", telling), "words", spread_by="user_id")
 
 
 def match_by_interests(dim: DataFrame, k: int = DEFAULT_PARTNERS) -> DataFrame:

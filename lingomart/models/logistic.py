@@ -4,12 +4,12 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lingomart.sources.scratch import materialize
+from lingomart.sources.scratch import cached
 
 Features = Mapping[str, Column]
 
@@ -29,19 +29,14 @@ class LogisticModel:
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LogisticModel:
-    """Fit by reweighted least squares, which needs only a handful of passes over the rows.
-
-    Without examples of both outcomes the model is a constant.
-    """
+    """Fit a boolean ``label``. Without examples of both outcomes the model is a constant."""
     values = F.array(*(feature.cast("double") for feature in features.values()))
-    examples = materialize(
-        rows.select(values.alias("values"), label.cast("double").alias("label")), "examples"
-    )
-    counts = (F.count_if(F.col("label") == outcome) for outcome in (1, 0))
-    positives, negatives = examples.agg(*counts).collect()[0]
-    if not positives or not negatives:
-        odds = (positives + 1) / (negatives + 1)
-        return LogisticModel(math.log(odds), dict.fromkeys(features, 0.0))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-    fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("values"))))
+    columns = (array_to_vector(values).alias("features"), label.cast("double").alias("label"))
+    with cached(rows.select(*columns)) as examples:
+        counts = (F.count_if(F.col("label") == outcome) for outcome in (1, 0))
+        positives, negatives = examples.agg(*counts).collect()[0]
+        if not positives or not negatives:
+            odds = (positives + 1) / (negatives + 1)
+            return LogisticModel(math.log(odds), dict.fromkeys(features, 0.0))
+        fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
     return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))

@@ -41,7 +41,7 @@ def likeliest_labels(examples: DataFrame, cases: DataFrame, k: int) -> DataFrame
         "counts",
     )
     kind = ("cues", "ruled_out")
-    kinds = materialize(cases.select(*kind).distinct(), "kinds")
+    kinds = materialize(cases.select(*kind).distinct(), "kinds", spread_by="ruled_out")
     most_ruled_out = kinds.agg(F.max(F.size("ruled_out"))).collect()[0][0] or 0
 
     weights = _weights(counts, n_fallbacks=k + most_ruled_out)

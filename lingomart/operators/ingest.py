@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from lingomart.functions.casts import parse_id, parse_login_date
 from lingomart.functions.text import collapse_spaces, null_if_empty, strip
-from lingomart.schemas import LISTING_FIELDS
-from lingomart.sources.csv_records import listings_as_text
+from lingomart.schemas import LISTING_FIELDS, STAGING_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -27,23 +26,22 @@ class Rejection:
         return f"{self.n_faults} fault(s), first {self.reason} in {self.file}{place}"
 
 
-def record_faults(records: DataFrame) -> DataFrame:
-    """One row for each CSV record or file that would fail a load, with the ``reason``."""
+def check_records(records: DataFrame) -> DataFrame:
+    """Type CSV records, and give a ``reason`` to each record or file that would fail a load."""
+    typed = _with_types(records)
     reason = (
         F.when(_bad_shape(), F.col("fault"))
-        .when(_bad_id(), "bad_id")
-        .when(_bad_date(), "bad_date")
+        .when(_unreadable("user_id"), "bad_id")
+        .when(_unreadable("last_login"), "bad_date")
     )
-    # A filter would be pushed below the splitting of fields and repeat it for every test.
-    reasons = F.explode(F.array_compact(F.array(reason))).alias("reason")
-    return records.select("file_stamp", "file", "record_no", reasons)
+    return typed.select("file", "record_no", *STAGING_SCHEMA.names, reason.alias("reason"))
 
 
-def find_rejections(records: DataFrame) -> dict[date, Rejection]:
-    """Validate every record. One fault rejects its whole stamp."""
+def find_rejections(checked: DataFrame) -> dict[date, Rejection]:
+    """The stamps that ``check_records`` found fault with. One fault rejects a whole stamp."""
     first_fault = F.min(F.struct("file", "record_no", "reason"))
     per_stamp = (
-        record_faults(records)
+        checked.where(F.col("reason").isNotNull())
         .groupBy("file_stamp")
         .agg(F.count("*").alias("n_faults"), first_fault.alias("first"))
         .select("file_stamp", "n_faults", "first.*")
@@ -51,11 +49,6 @@ def find_rejections(records: DataFrame) -> dict[date, Rejection]:
     return {row.file_stamp: Rejection(*row) for row in per_stamp.collect()}
 
 
-def typed_listings(records: DataFrame) -> DataFrame:
-    """Staging rows from CSV records that have passed validation."""
-    return _with_types(listings_as_text(records))
-
-
 def audit_files(records: DataFrame) -> DataFrame:
     """Per file, count the records that would fail a load, by cause."""
     identity = records.drop("record_no", "fault", *LISTING_FIELDS).columns
@@ -64,12 +57,13 @@ def audit_files(records: DataFrame) -> DataFrame:
         & F.col("fault").isNull()
         & (F.array(*LISTING_FIELDS) == F.lit(list(LISTING_FIELDS)))
     )
-    counts = records.groupBy(*identity).agg(
+    files = _with_types(records).groupBy(*identity)
+    counts = files.agg(
         (F.count_if(proper_header) > 0).alias("header_ok"),
         F.count_if(F.col("record_no") > 0).alias("n_records"),
         F.count_if(_bad_shape()).alias("n_bad_shape"),
-        F.count_if(_bad_id()).alias("n_bad_id"),
-        F.count_if(_bad_date()).alias("n_bad_date"),
+        F.count_if(_unreadable("user_id")).alias("n_bad_id"),
+        F.count_if(_unreadable("last_login")).alias("n_bad_date"),
     )
     return counts.withColumn("loadable", F.greatest("n_bad_shape", "n_bad_id", "n_bad_date") == 0)
 
@@ -89,15 +83,10 @@ def cast_scraped(scraped: DataFrame) -> DataFrame:
 
     The original texts stay in ``user_id_text`` and ``last_login_text``. Missing text is no fault.
     """
-    typed = _with_types(
-        scraped.withColumns(
-            {"user_id_text": F.col("user_id"), "last_login_text": F.col("last_login")}
-        )
-    )
     bad_id = (F.col("user_id_text") != "") & F.col("user_id").isNull()
     bad_date = (F.col("last_login_text") != "") & F.col("last_login").isNull()
     reason = F.when(bad_id & bad_date, "bad_both").when(bad_id, "bad_id").when(bad_date, "bad_date")
-    return typed.withColumn("reason", reason)
+    return _with_types(scraped).withColumn("reason", reason)
 
 
 def clean_whitespace(listings: DataFrame) -> DataFrame:
@@ -107,8 +96,14 @@ def clean_whitespace(listings: DataFrame) -> DataFrame:
 
 
 def _with_types(listings: DataFrame) -> DataFrame:
+    user_id, last_login = F.col("user_id"), F.col("last_login")
     return listings.withColumns(
-        {"user_id": parse_id(F.col("user_id")), "last_login": parse_login_date(F.col("last_login"))}
+        {
+            "user_id": parse_id(user_id),
+            "last_login": parse_login_date(last_login),
+            "user_id_text": user_id,
+            "last_login_text": last_login,
+        }
     )
 
 
@@ -116,14 +111,6 @@ def _bad_shape() -> Column:
     return F.col("fault").isNotNull() & ~F.col("record_no").eqNullSafe(0)
 
 
-def _bad_id() -> Column:
-    return _unreadable("user_id", parse_id(F.col("user_id")))
-
-
-def _bad_date() -> Column:
-    return _unreadable("last_login", parse_login_date(F.col("last_login")))
-
-
-def _unreadable(field: str, parsed: Column) -> Column:
+def _unreadable(field: str) -> Column:
     well_shaped = (F.col("record_no") > 0) & F.col("fault").isNull()
-    return well_shaped & F.col(field).isNotNull() & parsed.isNull()
+    return well_shaped & F.col(f"{field}_text").isNotNull() & F.col(field).isNull()

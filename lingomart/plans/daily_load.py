@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from lingomart.functions.dates import ONE_DAY, business_day, stamp_for
 from lingomart.operators import scd
 from lingomart.operators.facts import key_by_current_version, observed_logins
-from lingomart.operators.ingest import find_rejections, typed_listings
 from lingomart.operators.volume import DEFAULT_BAND, NO_BASELINE, PASS, Band, volume_gate
-from lingomart.plans.staging import StagedRun, refresh_staging
+from lingomart.plans.staging import StagedRun, refresh_staging, validate
 from lingomart.sources.landing import Landing
 from lingomart.sources.load_log import REJECTED, SKIPPED, UNCHECKED, Outcome
 from lingomart.sources.tables import replace_table
@@ -64,8 +63,7 @@ class DailyLoad:
         """
         self.warehouse.create()
         newest = self._newest_loaded_stamp()
-        rejections = find_rejections(records)
-        listings = typed_listings(records)
+        listings, rejections = validate(records, self.warehouse.folder)
         sizes = _TableSizes(self.warehouse)
         outcomes = []
         for stamp in sorted(stamps):

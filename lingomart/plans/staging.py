@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lingomart.functions.dates import business_day
-from lingomart.operators.ingest import Rejection, cast_scraped, find_rejections, typed_listings
+from lingomart.operators.ingest import Rejection, cast_scraped, check_records, find_rejections
 from lingomart.operators.listings import login_slice, stamps_of
 from lingomart.schemas import STAGING_SCHEMA
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
+from lingomart.sources.scratch import scratch_folder
 from lingomart.sources.tables import read_partitions, replace_partitions, replace_table
 
 logger = logging.getLogger(__name__)
@@ -26,7 +27,18 @@ class StagedRun(NamedTuple):
 
 class Ingested(NamedTuple):
     listings: DataFrame
-    rejections: list[Rejection]
+    rejections: dict[date, Rejection]
+
+
+def validate(records: DataFrame, workspace: Folder) -> Ingested:
+    """The typed listings of the stamps without a fault, and why the others are rejected.
+
+    The files are parsed once, into ``checked_records``, which also lists every fault.
+    """
+    checked = replace_table(check_records(records), workspace, "checked_records")
+    rejections = find_rejections(checked)
+    accepted = checked.where((F.col("record_no") > 0) & ~F.col("file_stamp").isin(*rejections))
+    return Ingested(accepted.select(*STAGING_SCHEMA.names), rejections)
 
 
 def refresh_staging(listings: DataFrame, stamp: date, staging: Folder) -> StagedRun:
@@ -43,15 +55,13 @@ def ingest_landing(
     A rejected stamp stages nothing and leaves an earlier attempt as it was.
     """
     stamps = landing.stamps() if stamps is None else stamps
-    records = landing.records(stamps)
-    rejections = find_rejections(records)
+    workspace = scratch_folder(staging.spark, "validation")
+    listings, rejections = validate(landing.records(stamps), workspace)
     for stamp, rejection in rejections.items():
         logger.warning("Stamp %s is rejected: %s", stamp, rejection)
     accepted = [stamp for stamp in stamps if stamp not in rejections]
-    listings = typed_listings(records.where(F.col("file_stamp").isin(accepted)))
     replace_partitions(listings, staging, "file_stamp", accepted)
-    staged = read_partitions(staging, STAGING_SCHEMA, "file_stamp", accepted)
-    return Ingested(staged, list(rejections.values()))
+    return Ingested(read_partitions(staging, STAGING_SCHEMA, "file_stamp", accepted), rejections)
 
 
 def stage_scraped(scraped: DataFrame, staging: Folder, quarantine: Folder) -> DataFrame:

@@ -9,7 +9,6 @@ from lingomart.crawl.runs import run_calendar
 from lingomart.functions import languages, text
 from lingomart.plans.crawl import land_pages, plan_searches, run_extractor
 from lingomart.queries import dataset
-from lingomart.sources.csv_records import listings_as_text
 from lingomart.sources.landing import Landing
 from lingomart.sources.scratch import materialize, scratch_folder
 
@@ -19,7 +18,7 @@ def crawl_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "crawl")
     landing = Landing(output / "landing")
     land_pages(dataset.documents(spark, data_dir, "result_pages"), landing, output / "quarantine")
-    return listings_as_text(landing.records())
+    return landing.read_text()
 
 
 def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

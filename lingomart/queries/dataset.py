@@ -8,6 +8,7 @@ from lingomart import schemas
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
 from lingomart.sources.scratch import scratch_folder
+from lingomart.sources.tables import occupy_all_cores
 from lingomart.sources.warehouse import Warehouse
 
 # The days that the given dimension and facts cover.
@@ -31,8 +32,6 @@ SCHEMAS = {
     "fct_logins": schemas.FACT_SCHEMA,
 }
 
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
@@ -40,13 +39,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of pages or files. Parsing costs far more than reading, so a table with too few
-    row groups to occupy every core is spread over them first."""
+    """A table of pages or files, ready to be parsed on all cores."""
     rows = table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if _location(spark, data_dir, name).size() < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    return occupy_all_cores(rows, _location(spark, data_dir, name), by=rows.columns[0])
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:

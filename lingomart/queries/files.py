@@ -9,7 +9,7 @@ from lingomart.operators import ingest, listings
 from lingomart.plans.staging import ingest_landing, refresh_staging, stage_scraped
 from lingomart.queries import dataset
 from lingomart.queries.dataset import FIRST_STAGED_DAY, LAST_LOADED_DAY
-from lingomart.sources.csv_records import gzip_records, listings_as_text, text_records
+from lingomart.sources.csv_records import gzip_records, text_records
 from lingomart.sources.landing import Landing
 from lingomart.sources.scratch import scratch_folder
 
@@ -30,14 +30,14 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land scraped records as CSV and read them back."""
     landing = Landing(scratch_folder(spark, "landing"))
     landing.write(dataset.table(spark, data_dir, "scraped_records"))
-    return listings_as_text(landing.records())
+    return landing.read_text()
 
 
 def csv_gzip_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive typed staging as gzip landing files and read them back."""
     landing = Landing(scratch_folder(spark, "archive"), gzip=True)
     landing.write_typed(dataset.listings(spark, data_dir))
-    return listings_as_text(landing.records())
+    return landing.read_text()
 
 
 def landing_preview(spark: SparkSession, data_dir: str) -> DataFrame:

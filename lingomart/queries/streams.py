@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lingomart.matching.pairs import LANGUAGE_FIELDS
 from lingomart.plans.daily_load import DailyLoad
 from lingomart.queries import dataset
 from lingomart.session import tuned_for_streams
@@ -30,17 +31,17 @@ def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overlap_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely login once."""
-    return _replayed(dataset.listings(spark, data_dir), DistinctLogins)
+    return _replayed(_logins(spark, data_dir), DistinctLogins)
 
 
 def stream_country_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and members per login date and country."""
-    return _replayed(dataset.listings(spark, data_dir), CountryVolume)
+    return _replayed(_logins(spark, data_dir, "country"), CountryVolume)
 
 
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's spells of activity."""
-    return _replayed(dataset.listings(spark, data_dir), ActivitySpells)
+    return _replayed(_logins(spark, data_dir), ActivitySpells)
 
 
 def stream_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,11 @@ def stream_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_member_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three partners for each member who is new to the warehouse."""
     dim, facts = dataset.dimension(spark, data_dir), dataset.facts(spark, data_dir)
-    return _replayed(dataset.listings(spark, data_dir), NewcomerMatches, dim, facts)
+    return _replayed(_logins(spark, data_dir, *LANGUAGE_FIELDS), NewcomerMatches, dim, facts)
+
+
+def _logins(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return dataset.listings(spark, data_dir).select("file_stamp", "user_id", "last_login", *fields)
 
 
 def _replayed(rows: DataFrame, output_type: type, *arguments: object) -> DataFrame:

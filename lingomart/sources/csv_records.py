@@ -125,11 +125,6 @@ def large_file_records(lines: DataFrame) -> DataFrame:
     return _bind_fields(records.withColumn("damaged", F.col("record").isNull()))
 
 
-def listings_as_text(records: DataFrame) -> DataFrame:
-    """``file_stamp`` and the nine text fields of every record but the headers."""
-    return records.where(F.col("record_no") > 0).select("file_stamp", *LISTING_FIELDS)
-
-
 def _rows_so_far(partition: list[str], order: str):
     window = Window.partitionBy(*partition).orderBy(order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,13 +13,22 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lingomart.functions.casts import format_login_date
-from lingomart.schemas import LISTING_FIELDS
+from lingomart.schemas import LISTING_FIELDS, SCRAPED_SCHEMA
 from lingomart.sources.csv_records import gzip_records, large_file_records, text_records
 from lingomart.sources.folders import Folder
 from lingomart.sources.tables import replace_partitions
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TASK_BYTES = 16 * 2**20
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    # Left unset, the reader takes a NUL inside quotes for an escape character.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)
@@ -53,6 +62,15 @@ class Landing:
         """Land typed staging rows, with login dates spelled as the site spells them."""
         self.write(staging.withColumn("last_login", format_login_date("last_login")))
 
+    def read_text(self) -> DataFrame:
+        """The listings as text, with null for empty fields, from files that ``write`` has made.
+
+        This uses Spark's own reader, which is faster than ``records`` but notices no faults.
+        """
+        self.folder.create()
+        reader = self.folder.spark.read.options(multiLine=True, **_CSV_OPTIONS)
+        return reader.csv(self.folder.path, SCRAPED_SCHEMA).select(*SCRAPED_SCHEMA.names)
+
     def records(self, stamps: Sequence[date] | None = None) -> DataFrame:
         """Every record of the given stamps, or of all, with its ``file_stamp`` and ``file``.
 
@@ -108,15 +126,9 @@ class Landing:
         return gzip_records(bodies) if self.gzip else text_records(bodies)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(
-            header=True,
-            escape='"',
-            emptyValue="",
-            lineSep="\n",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            compression="gzip" if self.gzip else "none",
-        )
+        compression = "gzip" if self.gzip else "none"
+        writer = rows.write.format("csv")
+        return writer.options(emptyValue="", compression=compression, **_CSV_OPTIONS)
 
 
 def _identity() -> tuple[Column, Column]:

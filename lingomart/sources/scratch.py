@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lingomart.session import is_local
 from lingomart.sources.folders import Folder
-from lingomart.sources.tables import create_table
+from lingomart.sources.tables import create_table, occupy_all_cores
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,14 +24,19 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return application / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and return them with their lineage cut."""
-    return create_table(rows, scratch_folder(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str, spread_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them with their lineage cut.
+
+    Name a varied column in ``spread_by`` if each row is about to be multiplied.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    stored = create_table(rows, folder)
+    return occupy_all_cores(stored, folder, spread_by) if spread_by else stored
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for several reads. A stream would fill the folder with stored ones."""
+    """Keep rows for a few reads in a row. Unlike ``materialize``, this leaves no files behind."""
     rows.persist()
     try:
         yield rows

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from lingomart.sources.folders import Folder
 
 _PUBLISHED = "_PUBLISHED"
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(folder: Folder, schema: StructType) -> DataFrame:
@@ -30,6 +31,15 @@ def read_partitions(
     return reader.parquet(*paths).select(*schema.names)
 
 
+def occupy_all_cores(rows: DataFrame, folder: Folder, by: str) -> DataFrame:
+    """Prepare the table in ``folder`` for work that costs far more than reading it.
+
+    A table with fewer row groups than there are cores is spread over them; others stay as they are.
+    """
+    cores = folder.spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if folder.size() < cores * _ROW_GROUP_BYTES else rows
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the planner knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

@@ -9,7 +9,6 @@ from lingomart.crawl.forms import form_options
 from lingomart.crawl.results import member_records, parse_result_pages
 from lingomart.plans.crawl import land_pages, plan_searches, run_extractor
 from lingomart.schemas import FORM_SCHEMA, LISTING_FIELDS, PAGE_SCHEMA
-from lingomart.sources.csv_records import listings_as_text
 from lingomart.sources.landing import Landing
 from tests.support.markup import SEARCH_URL, result_page, result_row, search_form
 from tests.support.tables import frame, tuples
@@ -122,7 +121,7 @@ def test_landing_reports_its_location_and_sets_bad_rows_aside(spark, folder):
     assert set_aside == [(0, 2, "no_name")]
 
     land_pages(pages(spark, result_page([result_row("3")])), landing, quarantine)
-    assert tuples(listings_as_text(landing.records()), "user_id") == [("3",)]
+    assert tuples(landing.read_text(), "user_id") == [("3",)]
     assert spark.read.parquet(quarantine.path).count() == 0
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lingomart.plans.staging import ingest_landing, refresh_staging, stage_scraped
 from lingomart.schemas import GZIP_ARCHIVE_SCHEMA, LISTING_FIELDS, SCRAPED_SCHEMA, STAGING_SCHEMA
-from lingomart.sources.csv_records import gzip_records, listings_as_text, text_records
+from lingomart.sources.csv_records import gzip_records, text_records
 from lingomart.sources.landing import Landing
 from tests.support import plain_loads as plain
 from tests.support.markup import HEADER, landing_file
@@ -50,6 +51,10 @@ def bodies(spark, contents):
     return frame(spark, rows, GZIP_ARCHIVE_SCHEMA).select("file_id", "body")
 
 
+def read_strictly(landing):
+    return landing.records().where("record_no > 0").select(*SCRAPED_SCHEMA.names)
+
+
 def land(root, stamp, name, content):
     folder = root / f"file_stamp={stamp}"
     folder.mkdir(parents=True, exist_ok=True)
@@ -96,7 +101,17 @@ def test_any_text_survives_a_round_trip(spark, folder, compress, values):
 
     landing = Landing(folder, compress)
     landing.write(frame(spark, records(values), SCRAPED_SCHEMA))
-    assert_same_rows(listings_as_text(landing.records()), records(it or None for it in values))
+    for read_back in (landing.read_text(), read_strictly(landing)):
+        assert_same_rows(read_back, records(it or None for it in values))
+
+
+def test_every_short_mix_of_special_characters_survives(spark, folder):
+    mixes = ("".join(mix) for size in range(1, 6) for mix in product('",\\\r\n a\0', repeat=size))
+    rows = [{"file_stamp": june(1), **dict.fromkeys(LISTING_FIELDS, mix)} for mix in mixes]
+    landing = Landing(folder)
+    landing.write(frame(spark, rows, SCRAPED_SCHEMA))
+    assert_same_rows(landing.read_text(), rows)
+    assert_same_rows(read_strictly(landing), rows)
 
 
 def test_a_retry_replaces_its_own_stamps_only(spark, folder):
@@ -107,7 +122,7 @@ def test_a_retry_replaces_its_own_stamps_only(spark, folder):
     landing = Landing(folder)
     landing.write(records((1, "old"), (2, "old"), (3, "old")))
     landing.write(records((2, "new")), stamps=[june(2), june(3), june(4)])
-    landed = tuples(listings_as_text(landing.records()), "file_stamp", "name")
+    landed = tuples(read_strictly(landing), "file_stamp", "name")
     assert landed == [(june(1), "old"), (june(2), "new")]
     assert landing.stamps() == [june(1), june(2), june(3), june(4)]
 
@@ -124,7 +139,7 @@ def test_one_fault_rejects_its_stamp_and_is_reported(folder, tmp_path):
         assert tuples(staged, "file_stamp", "user_id") == [(june(1), 1)]
     reported = sorted(
         (it.file_stamp, it.n_faults, it.file.split("/")[-1], it.record_no, it.reason)
-        for it in rejections
+        for it in rejections.values()
     )
     assert reported == [
         (june(2), 2, "bad.csv", 2, "bad_id"),
