@@ -26,7 +26,7 @@ from lingomart.schemas import (
 )
 from lingomart.session import build_session
 from lingomart.sources.folders import Folder
-from lingomart.sources.landing import Landing
+from lingomart.sources.landing import RUN_FOLDER, Landing
 from lingomart.sources.load_log import SKIPPED, Outcome
 from lingomart.sources.tables import read_table
 from lingomart.sources.warehouse import Warehouse
@@ -54,6 +54,7 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "use the profiles and logins of a past day"},
     "--stamp": {"type": date.fromisoformat, "action": "append", "help": "only this run"},
     "--gzip": {"action": "store_true", "help": "the landed files are compressed"},
+    "--run-name": {"default": RUN_FOLDER, "help": "a run's folder or file, with {} for the stamp"},
     "--band": {"type": int, "default": 10, "help": "accepted change in volume, in percent"},
     "--no-check": {"action": "store_true", "help": "load whatever the volume"},
     "--strict": {"action": "store_true", "help": "refuse a day that has no baseline"},
@@ -78,13 +79,13 @@ def load_pages(args: argparse.Namespace) -> bool:
 
 def load(args: argparse.Namespace) -> bool:
     """Load all waiting runs of a landing folder, or one day."""
-    job, landing = _daily_load(args), Landing(args.landing, args.gzip)
+    job, landing = _daily_load(args), Landing(args.landing, args.gzip, args.run_name)
     return _any_refused([job.load_day(landing, args.day)] if args.day else job.catch_up(landing))
 
 
 def watch(args: argparse.Namespace) -> None:
     """Load runs as their files arrive."""
-    job = watch_landing(Landing(args.landing, args.gzip), _daily_load(args))
+    job = watch_landing(Landing(args.landing, args.gzip, args.run_name), _daily_load(args))
     if args.once:
         drain(job)
     else:
@@ -155,8 +156,8 @@ def query(args: argparse.Namespace) -> None:
 COMMANDS: dict[Command, Sequence[str]] = {
     plan_searches: ("forms", "frontier"),
     load_pages: ("pages", "landing", "warehouse", "--stamp"),
-    load: ("landing", "warehouse", "--day", "--gzip", *_CHECK_OPTIONS),
-    watch: ("landing", "warehouse", "--once", "--gzip", *_CHECK_OPTIONS),
+    load: ("landing", "warehouse", "--day", "--gzip", "--run-name", *_CHECK_OPTIONS),
+    watch: ("landing", "warehouse", "--once", "--gzip", "--run-name", *_CHECK_OPTIONS),
     reload: ("listings", "warehouse", "day", *_CHECK_OPTIONS),
     roll_back: ("warehouse", "day"),
     import_tables: ("dimension", "facts", "warehouse"),

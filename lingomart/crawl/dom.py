@@ -19,7 +19,6 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CELLS = ("td", "th")
 _ROW_GROUPS = ("thead", "tbody", "tfoot")
 _ENDED_BY = {
-    "a": ("a",),
     "option": ("option",),
     "optgroup": ("optgroup", "option"),
     "tr": ("tr", *_CELLS),

@@ -47,8 +47,11 @@ def candidate_counts(dim: DataFrame) -> DataFrame:
     )
     is_usual = (F.size("natives") <= USUAL_NATIVES) & (F.size("practises") <= USUAL_PRACTISED)
     usual, unusual = profiles.where(is_usual), profiles.where(~is_usual)
-    terms = _count_by_subsets(usual)
-    if not unusual.isEmpty():
+    most_natives, n_unusual = profiles.agg(
+        F.max(F.when(is_usual, F.size("natives"))), F.count_if(~is_usual)
+    ).collect()[0]
+    terms = _count_by_subsets(usual, most_natives or 0)
+    if n_unusual:
         terms = terms.unionByName(_count_directly(unusual, profiles))
         terms = terms.unionByName(_count_directly(usual, unusual))
 
@@ -60,19 +63,20 @@ def candidate_counts(dim: DataFrame) -> DataFrame:
     )
 
 
-def _count_by_subsets(profiles: DataFrame) -> DataFrame:
+def _count_by_subsets(profiles: DataFrame, most_natives: int) -> DataFrame:
     """Signed terms that add up to each profile's counts, by inclusion and exclusion.
 
     Those who fit through one language pair are added, those who fit through two at once are taken
     away again, and so on. Each term is the number of members who are native in all of ``taught``
-    and practise all of ``learned``; the terms with nothing ``learned`` count the teachers.
+    and practise all of ``learned``; the terms with nothing ``learned`` count the teachers. Both
+    sets lie within someone's native languages, which limits their size.
     """
 
     def subset_pairs(taught: str, learned: str) -> DataFrame:
         return (
-            profiles.withColumn("taught", F.explode(subsets(taught, USUAL_NATIVES)))
+            profiles.withColumn("taught", F.explode(subsets(taught, most_natives)))
             .where(F.size("taught") > 0)
-            .withColumn("learned", F.explode(subsets(learned, USUAL_NATIVES)))
+            .withColumn("learned", F.explode(subsets(learned, most_natives)))
         )
 
     key = ("taught", "learned")

@@ -57,9 +57,9 @@ def audit_files(records: DataFrame) -> DataFrame:
         & F.col("fault").isNull()
         & (F.array(*LISTING_FIELDS) == F.lit(list(LISTING_FIELDS)))
     )
-    files = _with_types(records).groupBy(*identity)
+    files = _with_types(records.withColumn("header_ok", proper_header)).groupBy(*identity)
     counts = files.agg(
-        (F.count_if(proper_header) > 0).alias("header_ok"),
+        (F.count_if("header_ok") > 0).alias("header_ok"),
         F.count_if(F.col("record_no") > 0).alias("n_records"),
         F.count_if(_bad_shape()).alias("n_bad_shape"),
         F.count_if(_unreadable("user_id")).alias("n_bad_id"),

@@ -18,6 +18,9 @@ from lingomart.sources.csv_records import gzip_records, large_file_records, text
 from lingomart.sources.folders import Folder
 from lingomart.sources.tables import replace_partitions
 
+RUN_FOLDER = "file_stamp={}"
+
+_STAMP_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TASK_BYTES = 16 * 2**20
 _CSV_OPTIONS = {
@@ -35,26 +38,34 @@ _CSV_OPTIONS = {
 class Landing:
     """A landing folder of plain or of gzip files.
 
+    ``run_name`` is the name of a run's folder or single file, with ``{}`` for the stamp. Change it
+    to read what other tools have landed, such as ``members_{}.csv``.
+
     Files of up to ``whole_file_bytes`` are read by one task each, without a shuffle. Larger ones
     are split among tasks.
     """
 
     folder: Folder
     gzip: bool = False
+    run_name: str = RUN_FOLDER
     whole_file_bytes: int = 64 * 2**20
 
     def stamps(self) -> list[date]:
         """The stamps that have a folder, oldest first."""
-        return self.folder.partition_dates("file_stamp")
+        prefix, suffix = self.run_name.split("{}")
+        names = self.folder.names(self.run_name.format(_STAMP_GLOB))
+        return [date.fromisoformat(it.removeprefix(prefix).removesuffix(suffix)) for it in names]
 
     def location(self, stamp: date) -> Folder:
-        return self.folder.partition("file_stamp", stamp)
+        return self.folder / self.run_name.format(stamp)
 
     def write(self, records: DataFrame, stamps: Iterable[date] = ()) -> None:
         """Land text records under their ``file_stamp``, replacing earlier attempts.
 
         Each of ``stamps`` is replaced even if it has no records. Other stamps are left alone.
         """
+        if self.run_name != RUN_FOLDER:
+            raise ValueError(f"Runs can be written only as {RUN_FOLDER}.")
         rows = records.select("file_stamp", *LISTING_FIELDS)
         replace_partitions(rows, self.folder, "file_stamp", stamps, self._writer)
 
@@ -85,24 +96,25 @@ class Landing:
         # Left alone, Spark starts a task, and so an output file, for every few dozen small files.
         n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
         files = reader.load(paths, "binaryFile", _FILE_SCHEMA)
-        small = self._records_of(_bodies(files.where(~self._is_large())).coalesce(n_tasks))
+        small = self._records_of(self._bodies(files, large=False).coalesce(n_tasks))
         if n_bytes <= self.whole_file_bytes:
             return small
         if self.gzip:
-            large = gzip_records(_bodies(files.where(self._is_large())), spread=True)
+            large = gzip_records(self._bodies(files, large=True), spread=True)
         else:
             lines = reader.load(paths, "text", "value string", lineSep="\n").where(self._is_large())
             block = F.col("_metadata.file_block_start").alias("block")
-            large = large_file_records(lines.select(*_identity(), block, "value"))
+            large = large_file_records(lines.select(*self._identity(), block, "value"))
         return small.unionByName(large)
 
     def stream_records(self) -> DataFrame:
         """``records`` as a stream. A file that ``is_large`` is not read and has a single row."""
         reader = self.folder.spark.readStream.option("recursiveFileLookup", True)
-        files = reader.load((self.folder / "file_stamp=*").path, "binaryFile", _FILE_SCHEMA)
-        large = files.where(self._is_large()).select(*_identity(), F.lit(True).alias("is_large"))
-        records = self._records_of(_bodies(files.where(~self._is_large())))
-        return records.unionByName(large, allowMissingColumns=True)
+        runs = self.folder / self.run_name.format(_STAMP_GLOB)
+        files = reader.load(runs.path, "binaryFile", _FILE_SCHEMA)
+        small = self._records_of(self._bodies(files, large=False))
+        large = self._bodies(files, large=True).drop("body").withColumn("is_large", F.lit(True))
+        return small.unionByName(large, allowMissingColumns=True)
 
     def restore(self, archive: DataFrame) -> None:
         """Lay out a table of archived files (``file_id``, ``file_stamp``, ``body``) as files.
@@ -111,7 +123,7 @@ class Landing:
         """
         self.folder.create()
         root_uri = re.sub(r"\As3[an]:", "s3:", self.folder.uri())
-        name = "file_stamp=%s/%d.csv.gz" if self.gzip else "file_stamp=%s/%d.csv"
+        name = self.run_name.format("%s") + ("/%d.csv.gz" if self.gzip else "/%d.csv")
         files = archive.select(
             F.format_string(name, F.col("file_stamp").cast("string"), "file_id").alias("name"),
             F.col("body").cast("binary"),
@@ -122,6 +134,21 @@ class Landing:
     def _is_large(self) -> Column:
         return F.col("_metadata.file_size") > self.whole_file_bytes
 
+    def _identity(self) -> tuple[Column, Column]:
+        """``file_stamp`` and ``file``, taken from the path.
+
+        Filters on them skip whole files, and unlike a partition column they exist even while the
+        folder is still empty.
+        """
+        file = F.col("_metadata.file_path")
+        run = f"({_STAMP_GLOB})".join(map(re.escape, self.run_name.split("{}")))
+        stamp = F.regexp_extract(file, rf".*/{run}(?:/|\z)", 1).cast("date")
+        return stamp.alias("file_stamp"), file.alias("file")
+
+    def _bodies(self, files: DataFrame, large: bool) -> DataFrame:
+        chosen = files.where(self._is_large() == large)
+        return chosen.select(*self._identity(), F.col("content").alias("body"))
+
     def _records_of(self, bodies: DataFrame) -> DataFrame:
         return gzip_records(bodies) if self.gzip else text_records(bodies)
 
@@ -131,18 +158,6 @@ class Landing:
         return writer.options(emptyValue="", compression=compression, **_CSV_OPTIONS)
 
 
-def _identity() -> tuple[Column, Column]:
-    """``file_stamp`` and ``file``. Filters on them skip whole files, and unlike a partition
-    column they exist even while the folder is still empty."""
-    file = F.col("_metadata.file_path")
-    stamp = F.regexp_extract(file, ".*/file_stamp=([0-9-]+)/", 1).cast("date")
-    return stamp.alias("file_stamp"), file.alias("file")
-
-
-def _bodies(files: DataFrame) -> DataFrame:
-    return files.select(*_identity(), F.col("content").alias("body"))
-
-
 def _write_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(root_uri)
     for batch in batches:

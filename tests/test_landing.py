@@ -147,6 +147,13 @@ def test_one_fault_rejects_its_stamp_and_is_reported(folder, tmp_path):
     ]
 
 
+def test_runs_may_be_single_files_with_the_stamp_in_their_name(folder, tmp_path):
+    for name in ("members_2022-06-02.csv", "members_2022-06-03.csv.tmp", "notes.txt"):
+        (tmp_path / name).write_bytes(landing_file([listing(1, june(1))]).encode())
+    staged, _ = ingest_landing(Landing(folder, run_name="members_{}.csv"), folder / "staging")
+    assert tuples(staged, "file_stamp", "user_id") == [(june(2), 1)]
+
+
 def test_refreshing_with_an_empty_run_leaves_empty_tables(spark, folder):
     runs = staging_frame(spark, listing(1, june(1)))
     assert refresh_staging(runs, june(2), folder).logins.count() == 1

@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from lingomart.operators import scd
@@ -60,6 +62,24 @@ def test_any_table_can_be_versioned(spark, folder):
     assert_same_rows(dim.drop("id"), backfilled.drop("id"))
 
 
+@settings(max_examples=4, deadline=None, database=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(1, 9), st.integers(1, 6), st.sampled_from(["A", "B", "", None])),
+        min_size=30,
+        max_size=60,
+    )
+)
+def test_a_backfill_may_be_cut_at_any_day_and_finished_by_merging(spark, sightings):
+    rows = staging_frame(spark, *(listing(n, june(day), name=it) for n, day, it in sightings))
+    whole, day = scd.backfill(rows), june(4)
+    rolled_back = scd.rollback(whole, day)
+    earlier, later = rows.where(rows.last_login < day), rows.where(rows.last_login >= day)
+    assert_same_rows(rolled_back.drop("id"), scd.backfill(earlier).drop("id"))
+    merged = scd.apply_changes(rolled_back, scd.backlog_changes(rolled_back, later))
+    assert_same_rows(merged.drop("id"), whole.drop("id"))
+
+
 @pytest.mark.parametrize("null_safe, n_changes", [(True, 0), (False, 1)])
 def test_a_null_matches_an_empty_text_unless_told_otherwise(spark, null_safe, n_changes):
     filled = dict.fromkeys(scd.MEMBERS.tracked, "")
