@@ -16,7 +16,7 @@ from lingomart.matching.recent import DEFAULT_PARTNERS, match_partners, match_pa
 from lingomart.operators.audits import fact_audit, interval_audit, key_violations
 from lingomart.operators.volume import Band
 from lingomart.plans import crawl, maintenance
-from lingomart.plans.daily_load import DailyLoad
+from lingomart.plans.daily_load import DailyLoad, StaleDayError
 from lingomart.schemas import (
     DIMENSION_SCHEMA,
     FACT_SCHEMA,
@@ -174,7 +174,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lingomart").setLevel(logging.INFO)
     _resolve_paths(args, build_session(args.master))
-    return 1 if args.command(args) else 0
+    try:
+        return 1 if args.command(args) else 0
+    except (FileNotFoundError, StaleDayError, maintenance.KeyViolationError) as refusal:
+        logging.getLogger(__name__).error("%s", refusal)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -44,6 +44,7 @@ class DailyLoad:
     def load_day(self, landing: Landing, day: date) -> Outcome:
         """Load one business day. It may be the last loaded day, but not an older one."""
         stamp = stamp_for(day)
+        landing.location(stamp).require()
         newest = self._newest_loaded_stamp()
         if stamp < newest:
             raise StaleDayError(f"Cannot load {day}: {business_day(newest)} is already loaded.")
@@ -51,6 +52,7 @@ class DailyLoad:
 
     def catch_up(self, landing: Landing) -> list[Outcome]:
         """Load every landed stamp that has not been finished yet."""
+        landing.folder.require()
         done = {entry.file_stamp for entry in self.warehouse.log.outcomes() if entry.finished}
         waiting = [stamp for stamp in landing.stamps() if stamp not in done]
         return self.load_stamps(landing.records(waiting), waiting) if waiting else []

@@ -26,6 +26,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     day = LAST_LOADED_DAY + ONE_DAY
     archive = dataset.documents(spark, data_dir, "landing_files")
     landing = dataset.restored_landing(archive.where(F.col("file_stamp") == stamp_for(day)))
+    landing.location(stamp_for(day)).create()
     warehouse = dataset.warehouse_copy(spark, data_dir)
     DailyLoad(warehouse).load_day(landing, day)
     logged_in = F.max(F.col("login_date") == day).alias("logged_in")

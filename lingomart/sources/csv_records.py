@@ -148,7 +148,7 @@ def _chunk_records(chunks: DataFrame) -> DataFrame:
 def _bind_fields(records: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("damaged"), DAMAGED_FILE)
-        .when(quote_parity("record") == 1, UNCLOSED_QUOTE)
+        .when(quote_parity(F.element_at("fields", -1)) == 1, UNCLOSED_QUOTE)
         .when(F.array_size("fields") != len(LISTING_FIELDS), FIELD_COUNT)
     )
     return records.withColumn("fields", split_fields("record")).select(

@@ -22,6 +22,11 @@ class Folder:
         file_system, path = self._hadoop()
         return file_system.exists(path)
 
+    def require(self) -> None:
+        """Fail if the path is missing, so that a typing error is not taken for an empty input."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist.")
+
     def create(self) -> None:
         file_system, path = self._hadoop()
         file_system.mkdirs(path)

@@ -23,6 +23,8 @@ RUN_FOLDER = "file_stamp={}"
 _STAMP_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TASK_BYTES = 16 * 2**20
+# Files of this many ordinary records can be read whole, which is much cheaper than splitting them.
+_RECORDS_PER_FILE = 200_000
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -153,9 +155,12 @@ class Landing:
         return gzip_records(bodies) if self.gzip else text_records(bodies)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        compression = "gzip" if self.gzip else "none"
-        writer = rows.write.format("csv")
-        return writer.options(emptyValue="", compression=compression, **_CSV_OPTIONS)
+        return rows.write.format("csv").options(
+            **_CSV_OPTIONS,
+            emptyValue="",
+            compression="gzip" if self.gzip else "none",
+            maxRecordsPerFile=_RECORDS_PER_FILE,
+        )
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:

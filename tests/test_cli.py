@@ -24,6 +24,7 @@ def test_a_refused_load_exits_with_1(folder, tmp_path):
     load = ["load", str(run.parent), str(tmp_path / "warehouse")]
     assert main([*load, "--strict"]) == 1
     assert main([*load, "--day", "2022-06-01"]) == 0
+    assert main([*load, "--day", "2022-06-09"]) == 1, "nothing has landed for that day"
     assert Warehouse(folder / "warehouse").facts().count() == 1
     assert main(["roll-back", load[-1], "2022-06-01"]) == 0
     assert Warehouse(folder / "warehouse").facts().count() == 0
