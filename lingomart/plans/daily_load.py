@@ -45,7 +45,7 @@ class DailyLoad:
         """Load one business day. It may be the last loaded day, but not an older one."""
         stamp = stamp_for(day)
         landing.location(stamp).require()
-        newest = self._newest_loaded_stamp()
+        newest = self.warehouse.log.newest_loaded()
         if stamp < newest:
             raise StaleDayError(f"Cannot load {day}: {business_day(newest)} is already loaded.")
         return self.load_stamps(landing.records([stamp]), [stamp])[0]
@@ -64,7 +64,7 @@ class DailyLoad:
         changes neither table and does not hold up the others.
         """
         self.warehouse.create()
-        newest = self._newest_loaded_stamp()
+        newest = self.warehouse.log.newest_loaded()
         listings, rejections = validate(records, self.warehouse.folder)
         sizes = _TableSizes(self.warehouse)
         outcomes = []
@@ -123,10 +123,6 @@ class DailyLoad:
         logger.log(logging.INFO if finished.loaded else logging.WARNING, "%s", finished)
         return finished
 
-    def _newest_loaded_stamp(self) -> date:
-        loaded = (entry.file_stamp for entry in self.warehouse.log.outcomes() if entry.loaded)
-        return max(loaded, default=date.min)
-
 
 class _TableSizes:
     """Row counts for the log. The facts are counted once; after that, only days that changed."""

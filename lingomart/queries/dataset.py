@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lingomart import schemas
+from lingomart.sources.archive import restore_files
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
 from lingomart.sources.scratch import scratch_folder
@@ -70,7 +71,7 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 def restored_landing(archive: DataFrame, gzip: bool = False) -> Landing:
     """A new landing folder that holds the files of an archive table."""
     landing = Landing(scratch_folder(archive.sparkSession, "landing"), gzip)
-    landing.restore(archive)
+    restore_files(archive, landing)
     return landing
 
 

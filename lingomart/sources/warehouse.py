@@ -50,6 +50,7 @@ class Warehouse:
         draft.write_dimension(dim)
         draft.write_facts(facts)
         draft.reserve_ids(facts.agg(F.max("id")).collect()[0][0] or 0)
+        self.log.undo_from(date.min)
         draft.publish()
 
     def dimension(self) -> DataFrame:

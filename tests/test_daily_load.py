@@ -22,6 +22,7 @@ from tests.support.tables import (
 )
 
 ORPHAN_ID = 50_000
+IMPOSSIBLE_BAND = Band(Decimal(2), Decimal(3))
 
 
 class Stop(Exception):
@@ -97,6 +98,7 @@ def test_an_older_day_is_refused_until_it_is_rolled_back(new_warehouse, landing)
     warehouse = new_warehouse()
     DailyLoad(warehouse).catch_up(landing)
     loaded = contents(warehouse)
+    assert not DailyLoad(warehouse, IMPOSSIBLE_BAND).load_day(landing, june(3)).loaded
     with pytest.raises(StaleDayError):
         DailyLoad(warehouse).load_day(landing, june(2))
     assert contents(warehouse) == loaded
@@ -118,7 +120,7 @@ def test_daily_loads_carry_on_where_a_rebuild_ends(spark, folder, landing):
 def test_a_failed_check_changes_nothing(new_warehouse, landing):
     warehouse = new_warehouse()
     before = contents(warehouse)
-    outcome = DailyLoad(warehouse, Band(Decimal(2), Decimal(3))).load_day(landing, june(2))
+    outcome = DailyLoad(warehouse, IMPOSSIBLE_BAND).load_day(landing, june(2))
     assert (outcome.status, outcome.loaded) == ("fail", False)
     assert contents(warehouse) == before
 
