@@ -29,7 +29,7 @@ def communities(dim: DataFrame) -> DataFrame:
     A circle with a possible pair is connected in itself, so it is enough to connect circles that
     share a member. Each circle stands in that graph under its least ``user_id``.
     """
-    members = current_members(dim)
+    members = materialize(current_members(dim), "members")
     seats = _seats(members)
     circles = _open_circles(seats).select(*_CIRCLE, "anchor")
     seated = join_lookup(seats, circles, _CIRCLE, spread_by="user_id")

@@ -21,8 +21,8 @@ from lingomart.sources.scratch import materialize
 COMMON_WORD_RATIO = 20
 
 # Combinations of up to COMBINATION_SIZE words are formed from SIGNATURE_SIZE words of a text.
-SIGNATURE_SIZE = 6
-COMBINATION_SIZE = 2
+SIGNATURE_SIZE = 5
+COMBINATION_SIZE = 3
 
 
 def with_interests(members: DataFrame) -> DataFrame:

@@ -55,9 +55,9 @@ def match_churn(
     def ranks(matches: DataFrame, name: str) -> DataFrame:
         return matches.select("user_id", "partner_id", F.col("partner_rank").alias(name))
 
+    members = materialize(current_members(dim), "members")
     old = ranks(match_partners_on(dim, facts, day, k), "old_rank")
-    new = ranks(match_partners(dim, facts, k), "new_rank")
-    members = current_members(dim)
+    new = ranks(_match(members, latest_logins(facts, dim), k), "new_rank")
     partners = members.select(
         F.col("user_id").alias("partner_id"), F.struct("natives", "practises").alias("partner")
     )
@@ -67,16 +67,15 @@ def match_churn(
         .when(F.col("new_rank").isNull(), "lost")
         .otherwise("kept")
     )
-    fits = F.arrays_overlap("natives", "partner.practises") & F.arrays_overlap(
-        "practises", "partner.natives"
-    )
+    teaches = F.arrays_overlap("natives", "partner.practises")
+    learns = F.arrays_overlap("practises", "partner.natives")
     return join_summary(pairs, partners, ["partner_id"], "left").select(
         "user_id",
         "partner_id",
         "old_rank",
         "new_rank",
         status.alias("status"),
-        fits.eqNullSafe(True).alias("still_fits"),
+        (teaches & learns).eqNullSafe(True).alias("still_fits"),
     )
 
 

@@ -14,7 +14,10 @@ from lingomart.sources.scratch import materialize, scratch_folder
 
 
 def crawl_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the records of the pages within each search's cutoff, and read them back."""
+    """Land the records of the pages within each search's cutoff, and read them back.
+
+    Refetched pages count once, and pages behind the first stale one are left out.
+    """
     output = scratch_folder(spark, "crawl")
     landing = Landing(output / "landing")
     land_pages(dataset.documents(spark, data_dir, "result_pages"), landing, output / "quarantine")
@@ -22,7 +25,10 @@ def crawl_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member record per result row, with unreadable rows flagged."""
+    """One member record per result row, with unreadable rows flagged.
+
+    Adverts and closed accounts stand among the results and must not cost the rest of a page.
+    """
     records = results.member_records(_parsed_pages(spark, data_dir))
     return records.withColumn("is_bad", F.col("reason").isNotNull()).drop("file_stamp", "reason")
 
@@ -59,29 +65,44 @@ def page_tail_login(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the crawl goes on from each page, and where to."""
+    """Whether the crawl goes on from each page, and where to.
+
+    Results are sorted by login, so a page that ends before the cutoff is the last one needed.
+    """
     return paging.next_page_links(_parsed_pages(spark, data_dir))
 
 
 def pages_within_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages of each search an incremental crawl needs."""
+    """Which pages of each search an incremental crawl needs.
+
+    The first stale page is kept, because its upper rows can still be recent.
+    """
     summaries = materialize(_parsed_pages(spark, data_dir).drop("rows"), "pages")
     return paging.pages_within_cutoff(summaries)
 
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages and rows that each search has lost."""
+    """The pages and rows that each search has lost.
+
+    A search that breaks off raises no error; only its gaps give it away.
+    """
     return paging.crawl_completeness(_parsed_pages(spark, data_dir))
 
 
 def crawl_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many next links lead to each page, and which of them lead nowhere."""
+    """How many next links lead to each page, and which of them lead nowhere.
+
+    Unreached pages and dead links show where the fetcher lost the thread.
+    """
     summaries = materialize(_parsed_pages(spark, data_dir).drop("rows"), "pages")
     return paging.crawl_reachability(summaries)
 
 
 def form_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country and sort options of every search form."""
+    """The country and sort options of every search form.
+
+    The form is the only source of the country codes that a search needs.
+    """
     return forms.form_options(dataset.documents(spark, data_dir, "search_forms"))
 
 
@@ -91,12 +112,18 @@ def drop_placeholder_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def option_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every form's labels with their values, and the label that each country code maps to."""
+    """Every form's labels with their values, and the label that each country code maps to.
+
+    Labels and codes both repeat in the form; the later entry wins.
+    """
     return forms.option_dictionary(form_options(spark, data_dir))
 
 
 def search_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the start URLs of every run for the fetcher, and read them back."""
+    """Write the start URLs of every run for the fetcher, and read them back.
+
+    One search per country lets the fetcher work on many of them side by side.
+    """
     search_forms = dataset.documents(spark, data_dir, "search_forms")
     return plan_searches(search_forms, scratch_folder(spark, "frontier")).urls
 
@@ -107,19 +134,28 @@ def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every result page with the name of its country."""
+    """Every result page with the name of its country.
+
+    Codes are looked up in the form of the page's own run, since they can change.
+    """
     search_forms = dataset.documents(spark, data_dir, "search_forms")
     return forms.label_pages(dataset.table(spark, data_dir, "result_pages"), search_forms)
 
 
 def custom_extractor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links of arbitrary web pages, found by an extractor such as a caller would write."""
+    """The links of arbitrary web pages, found by an extractor such as a caller would write.
+
+    It shows how to run your own page-to-records function with the same fault handling.
+    """
     pages = dataset.documents(spark, data_dir, "pages").select("page_id", "html")
     return run_extractor(pages, list_links, LINK_SCHEMA, scratch_folder(spark, "quarantine"))
 
 
 def business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates and storage location of every scheduled run, and whether it started on time."""
+    """The dates and storage location of every scheduled run, and whether it started on time.
+
+    A run that starts a day late cuts its searches off before the logins that it should load.
+    """
     return run_calendar(dataset.table(spark, data_dir, "crawl_runs"))
 
 

@@ -15,52 +15,76 @@ from lingomart.sources.scratch import scratch_folder
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed staging from landed CSV files, without the runs that hold a bad record."""
+    """Typed staging from landed CSV files, without the runs that hold a bad record.
+
+    Loading part of a run would look like a quiet day, so a run is taken whole or not at all.
+    """
     landing = dataset.restored_landing(dataset.documents(spark, data_dir, "landing_files"))
     return ingest_landing(landing, scratch_folder(spark, "staging")).listings
 
 
 def csv_gzip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed staging from gzip files, without the runs that hold a bad record or archive."""
+    """Typed staging from gzip files, without the runs that hold a bad record or archive.
+
+    The readable start of a truncated archive is not loaded either.
+    """
     landing = dataset.restored_landing(dataset.documents(spark, data_dir, "gzip_files"), gzip=True)
     return ingest_landing(landing, scratch_folder(spark, "staging")).listings
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land scraped records as CSV and read them back."""
+    """Land scraped records as CSV and read them back.
+
+    Nothing is cleaned on the way; only the difference between null and empty text is lost.
+    """
     landing = Landing(scratch_folder(spark, "landing"))
     landing.write(dataset.table(spark, data_dir, "scraped_records"))
     return landing.read_text()
 
 
 def csv_gzip_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive typed staging as gzip landing files and read them back."""
+    """Archive typed staging as gzip landing files and read them back.
+
+    The archive is in the landing format, so it can be loaded again like any drop.
+    """
     landing = Landing(scratch_folder(spark, "archive"), gzip=True)
     landing.write_typed(dataset.listings(spark, data_dir))
     return landing.read_text()
 
 
 def landing_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five records of every intact gzip file."""
+    """The first five records of every intact gzip file.
+
+    A quick look shows shifted columns or a wrong spelling of dates before a load does.
+    """
     files = dataset.documents(spark, data_dir, "gzip_files").select("file_id", "body")
     return ingest.preview_files(gzip_records(files))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which landed files would fail a load, and why."""
+    """Which landed files would fail a load, and why.
+
+    A load names only the first fault of a run; this counts them all, file by file.
+    """
     files = dataset.documents(spark, data_dir, "landing_files")
     return ingest.audit_files(text_records(files.select("file_id", "file_stamp", "body")))
 
 
 def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage two runs one after the other; return the login slice that remains."""
+    """Stage two runs one after the other; return the login slice that remains.
+
+    Rows left over from an earlier run would be loaded as if they were today's.
+    """
     staging, runs = scratch_folder(spark, "staging"), dataset.listings(spark, data_dir)
     refresh_staging(runs, stamp_for(LAST_LOADED_DAY), staging)
     return refresh_staging(runs, stamp_for(FIRST_STAGED_DAY), staging).logins
 
 
 def typed_casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the sound scraped records and quarantine the rest; return the verdict on each."""
+    """Stage the sound scraped records and quarantine the rest; return the verdict on each.
+
+    This is for callers who would rather lose a row than a whole run.
+    """
     output = scratch_folder(spark, "typed")
     scraped = dataset.table(spark, data_dir, "scraped_records")
     return stage_scraped(scraped, output / "staging", output / "quarantine").select(
@@ -69,7 +93,10 @@ def typed_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scraped records without stray white space."""
+    """Scraped records without stray white space.
+
+    Profiles are compared exactly, so a trailing tab would otherwise open a version.
+    """
     return ingest.clean_whitespace(dataset.table(spark, data_dir, "scraped_records"))
 
 
@@ -95,10 +122,16 @@ def login_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per member and login date from all the overlapping crawls."""
+    """One profile per member and login date from all the overlapping crawls.
+
+    Crawls overlap on purpose, and promoted members appear on page after page.
+    """
     return listings.dedupe_observations(dataset.listings(spark, data_dir))
 
 
 def recent_logins_paged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's members by latest login, in pages of 250."""
+    """Each country's members by latest login, in pages of 250.
+
+    This is the listing as the crawl asks for it, and shows how deep each search has to go.
+    """
     return listings.page_by_recent_login(dataset.listings(spark, data_dir))

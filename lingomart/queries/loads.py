@@ -14,7 +14,10 @@ from lingomart.sources.warehouse import Warehouse
 
 
 def crawl_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take fetched pages all the way into the warehouse; return each version with its facts."""
+    """Take fetched pages all the way into the warehouse; return each version with its facts.
+
+    This is the job to schedule. Runs go oldest first, and each sees what the one before stored.
+    """
     warehouse = dataset.warehouse_copy(spark, data_dir)
     landing = Landing(scratch_folder(spark, "landing"))
     crawl.crawl_to_warehouse(dataset.documents(spark, data_dir, "result_pages"), landing, warehouse)
@@ -22,7 +25,10 @@ def crawl_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the next business day from its landed files; return each version with its facts."""
+    """Load the next business day from its landed files; return each version with its facts.
+
+    A run with a bad record or an implausible volume leaves both tables as they were.
+    """
     day = LAST_LOADED_DAY + ONE_DAY
     archive = dataset.documents(spark, data_dir, "landing_files")
     landing = dataset.restored_landing(archive.where(F.col("file_stamp") == stamp_for(day)))
@@ -34,7 +40,10 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every waiting stamp in order; return what each run checked and stored."""
+    """Load every waiting stamp in order; return what each run checked and stored.
+
+    Use it after an outage. A refused run does not hold up the later ones.
+    """
     warehouse = dataset.warehouse_copy(spark, data_dir)
     landing = dataset.restored_landing(dataset.documents(spark, data_dir, "landing_files"))
     DailyLoad(warehouse).catch_up(landing)
@@ -42,7 +51,10 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_loaded_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the last day again from a second crawl; return each version with its facts."""
+    """Load the last day again from a second crawl; return each version with its facts.
+
+    What only the first crawl saw loses that day's version and fact.
+    """
     warehouse = dataset.warehouse_copy(spark, data_dir)
     DailyLoad(warehouse).reload_day(dataset.listings(spark, data_dir), LAST_LOADED_DAY)
     logged_in = F.max(F.col("login_date") == LAST_LOADED_DAY).alias("logged_in")
@@ -50,7 +62,10 @@ def rerun_loaded_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gzip_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new warehouse from gzip files, unchecked; return each fact with its version."""
+    """Fill a new warehouse from gzip files, unchecked; return each fact with its version.
+
+    A warehouse that starts empty has no volume to compare with.
+    """
     warehouse = dataset.new_warehouse(spark)
     warehouse.create()
     landing = dataset.restored_landing(dataset.documents(spark, data_dir, "gzip_files"), gzip=True)
@@ -59,7 +74,10 @@ def gzip_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build both tables from all staged runs at once; return each fact with its version."""
+    """Build both tables from all staged runs at once; return each fact with its version.
+
+    The result is that of day-by-day loads, at the cost of a single one.
+    """
     warehouse = dataset.new_warehouse(spark)
     maintenance.rebuild(dataset.listings(spark, data_dir), warehouse)
     return warehouse.dimension().join(warehouse.facts(), "id")

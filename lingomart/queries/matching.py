@@ -12,52 +12,82 @@ FIRST_HABIT_DAY = LAST_LOADED_DAY - timedelta(days=27)
 
 
 def partner_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's three most recently active candidates."""
+    """Each member's three most recently active candidates.
+
+    Someone who logged in yesterday is more likely to answer than someone last seen in spring.
+    """
     return recent.match_partners(dimension(spark, data_dir), facts(spark, data_dir))
 
 
 def partner_match_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches of a past day."""
+    """The matches of a past day.
+
+    It explains what a member was offered then, using nothing that became known later.
+    """
     return recent.match_partners_on(dimension(spark, data_dir), facts(spark, data_dir), PAST_DAY)
 
 
 def first_day_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches of each member's first day."""
+    """The matches of each member's first day.
+
+    A newcomer who finds nobody on the first day may not come back for a second.
+    """
     return recent.first_day_matches(dimension(spark, data_dir), facts(spark, data_dir))
 
 
 def match_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches of a past day against today's."""
+    """The matches of a past day against today's.
+
+    A lost match that still fits was only overtaken; one that does not was changed away.
+    """
     return recent.match_churn(dimension(spark, data_dir), facts(spark, data_dir), PAST_DAY)
 
 
 def partner_match_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's three candidates with the most weekdays online in common."""
+    """Each member's three candidates with the most weekdays online in common.
+
+    Practice needs both partners online, and habits follow the week.
+    """
     return weekdays.match_by_weekday(
         dimension(spark, data_dir), facts(spark, data_dir), FIRST_HABIT_DAY, LAST_LOADED_DAY
     )
 
 
 def approx_interest_partners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three candidates per member with similar self-introductions."""
+    """Up to three candidates per member with similar self-introductions.
+
+    Partners with a shared hobby have something to talk about.
+    """
     return interests.match_by_interests(dimension(spark, data_dir))
 
 
 def partner_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many candidates and teachers each member has."""
+    """How many candidates and teachers each member has.
+
+    Members without any candidate need a teacher, or a hint to list another language.
+    """
     return counts.candidate_counts(dimension(spark, data_dir))
 
 
 def language_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seekers against offers for each language pair."""
+    """Seekers against offers for each language pair.
+
+    A low ratio marks a pair whose seekers compete for few partners.
+    """
     return counts.supply_and_demand(dimension(spark, data_dir))
 
 
 def one_to_one_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most one partner for each member."""
+    """At most one partner for each member.
+
+    Rankings send everyone to the same few active members; a pairing shares the attention out.
+    """
     return circles.pair_one_to_one(dimension(spark, data_dir))
 
 
 def match_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of members that possible partnerships connect."""
+    """The groups of members that possible partnerships connect.
+
+    Small communities are cut off from the rest, and one departure can strand their members.
+    """
     return circles.communities(dimension(spark, data_dir))

@@ -15,7 +15,10 @@ FORECAST_CUT = LAST_LOADED_DAY - activity.WEEK
 
 
 def return_login_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each member is to log in during the last loaded week, and whether they did."""
+    """How likely each member is to log in during the last loaded week, and whether they did.
+
+    Matching can use it to prefer members who will see a message soon.
+    """
     logins, dim = facts(spark, data_dir), dimension(spark, data_dir)
     predictions = materialize(activity.predict_returns(logins, dim, FORECAST_CUT), "returns")
     _log_report("Return model", activity.return_report(predictions))
@@ -23,12 +26,18 @@ def return_login_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six groups of members by how often and on which weekdays they log in."""
+    """Six groups of members by how often and on which weekdays they log in.
+
+    The groups tell daily visitors from weekend learners and one-time guests.
+    """
     return activity.segment_members(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def login_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual logins per country for the last loaded week."""
+    """Forecast and actual logins per country for the last loaded week.
+
+    As a baseline for volume checks it is steadier than the day before.
+    """
     logins, dim = facts(spark, data_dir), dimension(spark, data_dir)
     forecasts = materialize(activity.forecast_logins(logins, dim, FORECAST_CUT), "forecasts")
     _log_report("Volume forecast", activity.forecast_report(forecasts))
@@ -36,7 +45,10 @@ def login_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def native_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A native language for members who gave none, and for those held out to check the model."""
+    """A native language for members who gave none, and for those held out to check the model.
+
+    Without a native language a member is nobody's candidate.
+    """
     dim = dimension(spark, data_dir)
     predictions = materialize(languages.infer_native_languages(dim), "natives")
     _log_report("Native language model", languages.native_language_report(predictions, dim))
@@ -44,7 +56,10 @@ def native_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_language_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three languages to learn next for each member of a past day."""
+    """Three languages to learn next for each member of a past day.
+
+    What members have taken up since that day measures the suggestions.
+    """
     dim = dimension(spark, data_dir)
     suggestions = materialize(languages.recommend_languages(dim, PAST_DAY), "suggestions")
     _log_report("Recommender", languages.recommendation_report(suggestions, dim, PAST_DAY))
@@ -52,7 +67,10 @@ def next_language_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_partner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's three candidates whom they are most likely to meet online next week."""
+    """Each member's three candidates whom they are most likely to meet online next week.
+
+    It weighs languages, activity, country and interests, where the other rankings use one each.
+    """
     dim, logins = dimension(spark, data_dir), facts(spark, data_dir)
     ranking = partners.learn_partner_ranking(dim, logins, LAST_LOADED_DAY)
     _log_report("Partner ranking", ranking.report)

@@ -18,49 +18,76 @@ def baseline_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the second crawl of the last loaded day has a plausible volume."""
+    """Whether the second crawl of the last loaded day has a plausible volume.
+
+    Too few rows mean that the crawl broke off, and too many that it went in circles.
+    """
     batch = day_batch(listings(spark, data_dir), LAST_LOADED_DAY)
     return volume.volume_gate(batch, facts(spark, data_dir), LAST_LOADED_DAY)
 
 
 def volume_gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stored days a band of 3, 10 or 20 percent would have stopped."""
+    """Which stored days a band of 3, 10 or 20 percent would have stopped.
+
+    Use it to choose a band that stops broken days and lets weekends pass.
+    """
     return volume.replay_volume_gate(facts(spark, data_dir))
 
 
 def country_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume check for each country and run."""
+    """The volume check for each country and run.
+
+    A small country can vanish altogether without moving the total by ten percent.
+    """
     return volume.country_volume_check(listings(spark, data_dir))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and repeated keys in the dimension, the facts and staging."""
+    """Null and repeated keys in the dimension, the facts and staging.
+
+    Parquet enforces no keys, so they have to be checked.
+    """
     return audits.warehouse_key_violations(
         dimension(spark, data_dir), facts(spark, data_dir), listings(spark, data_dir)
     )
 
 
 def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members with a faulty version history."""
+    """The members with a faulty version history.
+
+    Overlaps make point-in-time joins count twice, and gaps make them lose rows.
+    """
     return audits.interval_audit(dimension(spark, data_dir))
 
 
 def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that have no member, lie outside their version or count a login twice."""
+    """The facts that have no member, lie outside their version or count a login twice.
+
+    Such facts drop out of reports, or inflate them, without any error.
+    """
     return audits.fact_audit(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of the last loaded day against its second crawl."""
+    """The facts of the last loaded day against its second crawl.
+
+    Two crawls of one day should agree; this shows for whom they do not.
+    """
     dim, stored = dimension(spark, data_dir), facts(spark, data_dir)
     return audits.reconcile_day(listings(spark, data_dir), dim, stored, LAST_LOADED_DAY)
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of every field of every run."""
+    """Statistics of every field of every run.
+
+    When the site changes its layout, a field turns empty or constant long before anything fails.
+    """
     return audits.column_profile(listings(spark, data_dir))
 
 
 def missed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logins per day that the daily load's date filter loses."""
+    """The logins per day that the daily load's date filter loses.
+
+    A member who logs in again before the crawl hides their earlier login.
+    """
     return audits.missed_logins(listings(spark, data_dir))

@@ -20,72 +20,114 @@ MONTH_LATER = date(2022, 6, 15)
 
 
 def login_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every login with the profile of its time and the languages practised now."""
+    """Every login with the profile of its time and the languages practised now.
+
+    This is what the versions are kept for: a login stays with the profile of its day.
+    """
     return logins.login_history(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def daily_logins_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learners and native speakers who logged in, per day and language."""
+    """Learners and native speakers who logged in, per day and language.
+
+    It shows on which days learners of a language have someone to talk to.
+    """
     return logins.logins_by_language(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def login_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logins and members by week and country, with all subtotals."""
+    """Logins and members by week and country, with all subtotals.
+
+    Distinct members do not add up across cells, so every subtotal is counted on its own.
+    """
     return logins.login_cube(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def active_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active members over 1, 7 and 28 days, and first-time members."""
+    """Active members over 1, 7 and 28 days, and first-time members.
+
+    The gap between the windows shows how many members come only now and then.
+    """
     return logins.active_members(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retention of each weekly cohort."""
+    """The retention of each weekly cohort.
+
+    It tells growth through newcomers from growth through members who stay.
+    """
     return logins.cohort_retention(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def login_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's streaks of daily logins and longest pause."""
+    """Each member's streaks of daily logins and longest pause.
+
+    A dependable partner has long streaks and short pauses.
+    """
     return logins.login_streaks(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def approx_login_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, how many days usually pass between logins."""
+    """Per country, how many days usually pass between logins.
+
+    A member who has been away for longer than the 99th percentile has probably left.
+    """
     return logins.login_gap_percentiles(facts(spark, data_dir), dimension(spark, data_dir))
 
 
 def profile_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a tracked field."""
+    """Every change of a tracked field.
+
+    Versions say that something changed; this says what, and after how long.
+    """
     return profiles.change_log(dimension(spark, data_dir))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members added, changed or lost within a month."""
+    """The members added, changed or lost within a month.
+
+    A consumer with a copy of the earlier day needs only these rows to catch up.
+    """
     return profiles.snapshot_diff(dimension(spark, data_dir), PAST_DAY, MONTH_LATER)
 
 
 def language_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which languages are given up for which."""
+    """Which languages are given up for which.
+
+    Merely adding, dropping or reordering languages is not a switch.
+    """
     return profiles.language_switches(dimension(spark, data_dir))
 
 
 def daily_learner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learners of each language on every loaded day."""
+    """The learners of each language on every loaded day.
+
+    Unlike the login reports, it includes members who stayed away that day.
+    """
     return profiles.daily_learners(dimension(spark, data_dir), FIRST_LOADED_DAY, LAST_LOADED_DAY)
 
 
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's 28-day active members, estimated from stored daily sketches."""
+    """Each country's 28-day active members, estimated from stored daily sketches.
+
+    Any other window can be answered from the same sketches, without the facts.
+    """
     sketches = estimates.daily_member_sketches(facts(spark, data_dir), dimension(spark, data_dir))
     return estimates.rolling_active_members(materialize(sketches, "sketches"))
 
 
 def approx_crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members that any two runs have in common, estimated from one sketch per run."""
+    """The members that any two runs have in common, estimated from one sketch per run.
+
+    The faster the overlap falls with distance, the faster the listed members turn over.
+    """
     sketches = estimates.run_member_sketches(listings(spark, data_dir))
     return estimates.run_overlaps(materialize(sketches, "sketches"))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that fill at least one staged row in 500."""
+    """The values that fill at least one staged row in 500.
+
+    These are promoted accounts and placeholders, which distort counts and overload joins.
+    """
     return estimates.frequent_values(listings(spark, data_dir))

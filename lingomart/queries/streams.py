@@ -14,10 +14,14 @@ from lingomart.streaming.profiles import LatestProfiles, NewcomerMatches, Profil
 
 
 def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load stamps from a watched landing folder; return each fact with its version."""
+    """Load stamps from a watched landing folder; return each fact with its version.
+
+    No scheduler is needed, and the tables end up as batch loads would leave them.
+    """
     warehouse = dataset.warehouse_copy(spark, data_dir)
     landing = dataset.restored_landing(dataset.documents(spark, data_dir, "landing_files"))
-    drain(watch_landing(landing, DailyLoad(warehouse)))
+    with tuned_for_streams(spark):
+        drain(watch_landing(landing, DailyLoad(warehouse)))
     versions = warehouse.dimension().select(
         "id", "user_id", "practicing_language", "effective_date", "expiration_date"
     )
@@ -25,37 +29,58 @@ def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable member records of all pages."""
+    """The readable member records of all pages.
+
+    Extracting while the crawl is still running spreads the costliest step over its whole length.
+    """
     return _replayed(dataset.documents(spark, data_dir, "result_pages"), ExtractedRecords)
 
 
 def stream_overlap_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each timely login once."""
+    """Each timely login once.
+
+    It keeps logins that the daily load drops because another day's run listed them.
+    """
     return _replayed(_logins(spark, data_dir), DistinctLogins)
 
 
 def stream_country_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and members per login date and country."""
+    """Rows and members per login date and country.
+
+    A country that stops arriving shows while the crawl can still be restarted.
+    """
     return _replayed(_logins(spark, data_dir, "country"), CountryVolume)
 
 
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's spells of activity."""
+    """Each member's spells of activity.
+
+    Logins at most three days apart form a spell, and a late one can join two spells.
+    """
     return _replayed(_logins(spark, data_dir), ActivitySpells)
 
 
 def stream_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's latest listing."""
+    """Each member's latest listing.
+
+    Unlike the dimension, it follows changes of description, photo and city at once.
+    """
     return _replayed(dataset.listings(spark, data_dir), LatestProfiles)
 
 
 def stream_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of new and changed profiles."""
+    """The feed of new and changed profiles.
+
+    Search indexes and caches can follow it instead of reading the dimension again.
+    """
     return _replayed(dataset.listings(spark, data_dir), ProfileChanges)
 
 
 def stream_new_member_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three partners for each member who is new to the warehouse."""
+    """Three partners for each member who is new to the warehouse.
+
+    A newcomer need not wait for the daily load to be offered someone.
+    """
     dim, facts = dataset.dimension(spark, data_dir), dataset.facts(spark, data_dir)
     return _replayed(_logins(spark, data_dir, *LANGUAGE_FIELDS), NewcomerMatches, dim, facts)
 

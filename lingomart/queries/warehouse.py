@@ -25,7 +25,10 @@ def dim_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension as it stood on a past day."""
+    """The dimension as it stood on a past day.
+
+    Only the dates count, so a member with overlapping versions appears more than once.
+    """
     return scd.valid_on(dataset.dimension(spark, data_dir), PAST_DAY)
 
 
@@ -35,7 +38,10 @@ def change_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored change set of the last loaded day, against the versions of the day before."""
+    """The stored change set of the last loaded day, against the versions of the day before.
+
+    Comparing with the day before gives the same answer whether or not the day was loaded already.
+    """
     batch = day_batch(dataset.listings(spark, data_dir), LAST_LOADED_DAY)
     changes = scd.detect_changes(dataset.dimension(spark, data_dir), batch, LAST_LOADED_DAY)
     return replace_table(changes, scratch_folder(spark, "staging"), "changes")
@@ -68,12 +74,18 @@ def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_merge_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dimension after merging the first staged day."""
+    """The stored dimension after merging the first staged day.
+
+    Changed members get a new version. Members who were not listed stay as they are.
+    """
     return _merge(spark, data_dir, FIRST_STAGED_DAY)
 
 
 def scd2_merge_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dimension after merging all staged days in one go."""
+    """The stored dimension after merging all staged days in one go.
+
+    The result is that of one merge per day, but the dimension is written only once.
+    """
     target = RevisedTable(scratch_folder(spark, "dimension"), DIMENSION_SCHEMA)
     backlog = daily_batches(dataset.listings(spark, data_dir))
     dim = dataset.dimension(spark, data_dir)
@@ -81,26 +93,38 @@ def scd2_merge_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo the last week of loads; return each remaining version with its number of facts."""
+    """Undo the last week of loads; return each remaining version with its number of facts.
+
+    Use it when a bad crawl is noticed days later and everything since has to be loaded again.
+    """
     warehouse = dataset.warehouse_copy(spark, data_dir)
     maintenance.roll_back(warehouse, ROLLBACK_DAY)
     return versions_with_facts(warehouse)
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole dimension built from every observed login, late rows included."""
+    """A whole dimension built from every observed login, late rows included.
+
+    It knows more than daily loads do, which drop every row that is not of their own day.
+    """
     return scd.backfill(dataset.listings(spark, data_dir))
 
 
 def scd2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history with late observations spliced in."""
+    """The stored history with late observations spliced in.
+
+    A stale listing can reveal a change that the daily load never saw.
+    """
     return history.splice_late_changes(
         dataset.dimension(spark, data_dir), dataset.listings(spark, data_dir), LAST_LOADED_DAY
     )
 
 
 def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the history into a new warehouse; return each version with its number of facts."""
+    """Repair the history into a new warehouse; return each version with its number of facts.
+
+    Afterwards each member has one current version and no gaps, overlaps or doubled logins.
+    """
     warehouse = dataset.new_warehouse(spark)
     dim = dataset.dimension(spark, data_dir)
     maintenance.repair_history(dim, dataset.facts(spark, data_dir), warehouse)
@@ -108,12 +132,18 @@ def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def description_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each member's city, description and photo."""
+    """The versions of each member's city, description and photo.
+
+    The dimension updates these fields only when a tracked one changes too.
+    """
     return history.untracked_history(dataset.listings(spark, data_dir))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive ids for the staged members that the dimension does not know."""
+    """Consecutive ids for the staged members that the dimension does not know.
+
+    Loads hand out ids with gaps. This is for consumers that need an unbroken sequence.
+    """
     dim = dataset.dimension(spark, data_dir)
     return scd.first_time_keys(dim, dataset.listings(spark, data_dir))
 
@@ -125,14 +155,20 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_key_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observed login, keyed by the version that was valid on its date."""
+    """Every observed login, keyed by the version that was valid on its date.
+
+    Keying old logins by the current version would credit them to the wrong profile.
+    """
     logins = facts.observed_logins(dataset.listings(spark, data_dir))
     keyed = facts.key_by_valid_version(logins, dataset.dimension(spark, data_dir))
     return keyed.where(F.col("id").isNotNull())
 
 
 def fact_reload_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts after replacing the last loaded day from its second crawl."""
+    """The stored facts after replacing the last loaded day from its second crawl.
+
+    The dimension and all other days are left alone.
+    """
     warehouse = dataset.warehouse_copy(spark, data_dir)
     batch = day_batch(dataset.listings(spark, data_dir), LAST_LOADED_DAY)
     maintenance.reload_facts(warehouse, batch, LAST_LOADED_DAY)
@@ -140,7 +176,10 @@ def fact_reload_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts after adding late logins, with the added ones marked."""
+    """The stored facts after adding late logins, with the added ones marked.
+
+    Later crawls list logins that their own day's run missed. Adding them twice does no harm.
+    """
     warehouse = dataset.warehouse_copy(spark, data_dir)
     maintenance.add_late_logins(warehouse, dataset.listings(spark, data_dir), LAST_LOADED_DAY)
     given = dataset.facts(spark, data_dir).distinct().withColumn("is_new", F.lit(False))

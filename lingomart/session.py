@@ -19,17 +19,18 @@ SETTINGS = {
 # Eviction can wait for the next batch with data; no job here emits rows when the watermark moves.
 STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# On a local disk, the default checkpoint manager starts several processes for every file.
-LOCAL_STREAM_SETTINGS = {
+# On a local disk, listing needs no job of its own, and the default checkpoint manager would start
+# several processes for every file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
 LOCAL_SETTINGS = {
-    **LOCAL_STREAM_SETTINGS,
+    **LOCAL_DISK_SETTINGS,
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -49,7 +50,7 @@ def build_session(
 @contextmanager
 def tuned_for_streams(spark: SparkSession) -> Iterator[None]:
     """Lend a session from elsewhere the stream settings that it has not chosen itself."""
-    local = LOCAL_STREAM_SETTINGS if is_local(spark.sparkContext.master) else {}
+    local = LOCAL_DISK_SETTINGS if is_local(spark.sparkContext.master) else {}
     wanted = STREAM_SETTINGS | local
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
