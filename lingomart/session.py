@@ -30,6 +30,8 @@ LOCAL_DISK_SETTINGS = {
 }
 LOCAL_SETTINGS = {
     **LOCAL_DISK_SETTINGS,
+    # Without a checksum file beside every file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,7 +8,7 @@ class Results:
 
     def __init__(self, spark, tables, queries):
         self._run = lambda query: query(spark, tables.path).toArrow()
-        self._pool = ThreadPoolExecutor(max_workers=3)
+        self._pool = ThreadPoolExecutor(max_workers=4)
         self._futures = {query: self._pool.submit(self._run, query) for query in queries}
 
     def __getitem__(self, query):

@@ -9,6 +9,12 @@ from lingomart.queries.shared_sql import members
 from tests.support.plain_loads import grouped
 from tests.support.tables import assert_same_rows, dicts, tuples
 
+QUERIES = [
+    matching.one_to_one_pairing,
+    matching.match_communities,
+    matching.approx_interest_partners,
+]
+
 
 def member_ids(tables):
     return [user_id for (user_id,) in tuples(tables.sql(f"FROM {members()}"), "user_id")]
@@ -27,8 +33,8 @@ def assert_lawful_pairing(result, tables):
     assert all(one in partners or other in partners for one, other in candidates)
 
 
-def test_pairing_is_mutual_and_leaves_no_candidates_unpaired(spark, tables):
-    assert_lawful_pairing(matching.one_to_one_pairing(spark, tables.path), tables)
+def test_pairing_is_mutual_and_leaves_no_candidates_unpaired(results, tables):
+    assert_lawful_pairing(results[matching.one_to_one_pairing], tables)
 
 
 def test_pairing_at_several_tables_is_lawful_and_repeatable(spark, awkward):
@@ -38,22 +44,22 @@ def test_pairing_at_several_tables_is_lawful_and_repeatable(spark, awkward):
     assert_same_rows(pair_one_to_one(dim.repartition(3), table_size=4), pairing)
 
 
-def test_communities_are_the_components_of_the_candidate_graph(spark, tables):
+def test_communities_are_the_components_of_the_candidate_graph(results, tables):
     least = {user_id: user_id for user_id in member_ids(tables)}
     pairs = candidate_pairs(tables)
     while any(least[one] != least[other] for one, other in pairs):
         for one, other in pairs:
             least[one] = least[other] = min(least[one], least[other])
     sizes = Counter(least.values())
-    result = matching.match_communities(spark, tables.path)
+    result = results[matching.match_communities]
     expected = [(user_id, root, sizes[root]) for user_id, root in least.items()]
     assert tuples(result, *result.columns) == expected
 
 
-def assert_good_interest_partners(spark, tables):
+def assert_good_interest_partners(result, tables):
     exact = dicts(tables.sql(INTEREST_SIMILARITIES))
     similarity = {(row["user_id"], row["partner_id"]): row["similarity"] for row in exact}
-    found = dicts(matching.approx_interest_partners(spark, tables.path))
+    found = dicts(result)
     for rows in grouped(found, "user_id").values():
         rows.sort(key=lambda row: (-row["similarity"], row["partner_id"]))
         assert [row["partner_rank"] for row in rows] == [1, 2, 3][: len(rows)]
@@ -66,9 +72,10 @@ def assert_good_interest_partners(spark, tables):
     assert sum(row["similarity"] for row in found) >= 0.95 * best
 
 
-def test_interest_partners_come_close_to_the_best(spark, tables):
-    assert_good_interest_partners(spark, tables)
+def test_interest_partners_come_close_to_the_best(results, tables):
+    assert_good_interest_partners(results[matching.approx_interest_partners], tables)
 
 
 def test_interest_partners_stay_close_among_many_members(spark, large_sample):
-    assert_good_interest_partners(spark, large_sample)
+    result = matching.approx_interest_partners(spark, large_sample.path)
+    assert_good_interest_partners(result, large_sample)

@@ -19,6 +19,14 @@ from lingomart.queries.shared_sql import LOGINS, days, members, valid_on
 from tests.support.plain_loads import grouped
 from tests.support.tables import assert_same_rows, dicts, tuples
 
+QUERIES = [
+    models.learned_partner_ranking,
+    models.return_login_model,
+    models.login_volume_forecast,
+    models.member_segments,
+    models.native_language_model,
+    models.next_language_recommender,
+]
 CUT = f"DATE '{FORECAST_CUT}'"
 WEEKDAY_COUNTS = f"""
 SELECT user_id, [{", ".join(f"count(*) FILTER (isodow(login_date) = {n})" for n in range(1, 8))}]
@@ -39,16 +47,16 @@ def distances_to_means(habits, segments):
     return distances, distances[np.arange(len(habits)), index]
 
 
-def segmented(spark, tables):
+def segmented(result, tables):
     expected = dicts(tables.sql(WEEKDAY_COUNTS))
-    found = {row["user_id"]: row for row in dicts(models.member_segments(spark, tables.path))}
+    found = {row["user_id"]: row for row in dicts(result)}
     assert len(found) == len(expected)
     habits = np.array([row["habit"] for row in expected]).reshape(-1, 7)
     return habits, [found[row["user_id"]] for row in expected]
 
 
-def test_every_member_seen_before_the_cut_gets_a_probability(spark, tables):
-    result = models.return_login_model(spark, tables.path)
+def test_every_member_seen_before_the_cut_gets_a_probability(results, tables):
+    result = results[models.return_login_model]
     expected = f"""SELECT user_id, bool_or(login_date - {CUT} BETWEEN 1 AND 7) AS returned
         FROM {LOGINS} GROUP BY user_id HAVING min(login_date) <= {CUT}"""
     assert_same_rows(result.drop("probability"), tables.sql(expected))
@@ -62,8 +70,8 @@ def test_the_return_model_beats_both_baselines(spark, large_sample):
     assert report.squared_error < report.baseline_squared_error
 
 
-def test_every_known_country_gets_a_forecast_for_every_day(spark, tables):
-    result = models.login_volume_forecast(spark, tables.path)
+def test_every_known_country_gets_a_forecast_for_every_day(results, tables):
+    result = results[models.login_volume_forecast]
     expected = f"""
         WITH grid AS (
             SELECT {days(f"({CUT} + 1)", f"({CUT} + 7)")} AS login_date, country
@@ -94,8 +102,8 @@ def test_later_logins_do_not_change_a_prediction(spark, sample, model, outcome):
     assert_same_rows(blind.drop(outcome), model(facts, dim, FORECAST_CUT).drop(outcome))
 
 
-def test_segment_distances_are_to_the_true_means(spark, tables):
-    habits, rows = segmented(spark, tables)
+def test_segment_distances_are_to_the_true_means(results, tables):
+    habits, rows = segmented(results[models.member_segments], tables)
     segments = np.array([row["segment"] for row in rows])
     assert set(segments) <= set(range(6))
     assert [row["n_logins"] for row in rows] == list(habits.sum(axis=1))
@@ -103,15 +111,15 @@ def test_segment_distances_are_to_the_true_means(spark, tables):
 
 
 def test_segments_are_stable_and_tighter_than_equal_cuts(spark, large_sample):
-    habits, rows = segmented(spark, large_sample)
+    habits, rows = segmented(models.member_segments(spark, large_sample.path), large_sample)
     to_all, to_own = distances_to_means(habits, np.array([row["segment"] for row in rows]))
     assert np.mean(to_own <= to_all.min(axis=1)) >= 0.97
     equal_cuts = np.arange(len(habits)) * 6 // len(habits)
     assert to_own.sum() <= 0.9 * distances_to_means(habits, equal_cuts)[1].sum()
 
 
-def test_every_member_outside_training_gets_a_known_native_language(spark, tables):
-    result = models.native_language_model(spark, tables.path)
+def test_every_member_outside_training_gets_a_known_native_language(results, tables):
+    result = results[models.native_language_model]
     trains = "len(natives) > 0 AND user_id % 5 <> 0"
     expected = f"SELECT user_id, len(natives) > 0 AS held_out FROM {members()} WHERE NOT ({trains})"
     assert_same_rows(result.drop("predicted"), tables.sql(expected))
@@ -129,10 +137,10 @@ def test_native_languages_beat_the_country_rule_without_seeing_the_answer(spark,
     assert report.accuracy > report.baseline_accuracy
 
 
-def test_every_profile_gets_three_languages_that_are_new_to_it(spark, tables):
+def test_every_profile_gets_three_languages_that_are_new_to_it(results, tables):
     profiles = dicts(tables.sql("FROM " + members(valid_on(f"DATE '{PAST_DAY}'"))))
     practised = {language for profile in profiles for language in profile["practises"]}
-    found = grouped(dicts(models.next_language_recommender(spark, tables.path)), "user_id")
+    found = grouped(dicts(results[models.next_language_recommender]), "user_id")
     for profile in profiles:
         rows = found.pop((profile["user_id"],), [])
         allowed = practised.difference(profile["natives"], profile["practises"])
@@ -149,8 +157,8 @@ def test_recommendations_beat_the_most_practised_languages(spark, large_sample):
     assert report.hits > 1.1 * report.baseline_hits
 
 
-def test_the_learned_ranking_fills_every_rank_with_a_candidate(spark, tables):
-    result = models.learned_partner_ranking(spark, tables.path)
+def test_the_learned_ranking_fills_every_rank_with_a_candidate(results, tables):
+    result = results[models.learned_partner_ranking]
     ranks = ("user_id", "partner_rank")
     assert tuples(result, *ranks) == tuples(tables.sql(PARTNER_MATCH), *ranks)
     pair = ("user_id", "partner_id")

@@ -22,8 +22,7 @@ def lose_last_commit(checkpoint):
     """Leave a checkpoint as if the job had stopped between storing a batch and committing it."""
     commits = Path(checkpoint.path) / "commits"
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    (commits / str(last)).unlink()
 
 
 @pytest.mark.parametrize(
