@@ -53,7 +53,7 @@ def test_communities_are_the_components_of_the_candidate_graph(results, tables):
     sizes = Counter(least.values())
     result = results[matching.match_communities]
     expected = [(user_id, root, sizes[root]) for user_id, root in least.items()]
-    assert tuples(result, *result.columns) == expected
+    assert tuples(result, *result.column_names) == expected
 
 
 def assert_good_interest_partners(result, tables):
