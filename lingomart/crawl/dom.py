@@ -41,21 +41,22 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# The elements that a piece of markup ends, and the name and attributes of one that it starts.
+_Tag = tuple[tuple[str, ...], str | None, dict[str, str]]
+
 # Pages of one site repeat the same few tags. (An lru_cache could not travel to the executors.)
-_KNOWN_TAGS: dict[str, tuple] = {}
+_KNOWN_TAGS: dict[str, _Tag] = {}
 _MAX_KNOWN_TAGS = 5000
+_MAX_KNOWN_LENGTH = 200
 
 
 def parse_html(html: str) -> Element:
     """The page as a tree. No element is implied, and a page that was cut off simply ends."""
     pieces = ["", *_MARKUP.split(html)]
     markup, texts = pieces[::2], pieces[1::2]
-    if len(_KNOWN_TAGS) > _MAX_KNOWN_TAGS:
-        _KNOWN_TAGS.clear()
     stack = [Element("#document")]
     for source, text in zip(markup, texts):
-        tag = _KNOWN_TAGS.get(source) or _KNOWN_TAGS.setdefault(source, _read_tag(source))
-        ended, name, attributes = tag
+        ended, name, attributes = _KNOWN_TAGS.get(source) or _learn_tag(source)
         if name:
             if ended:
                 _end_elements(stack, ended)
@@ -95,8 +96,16 @@ def attribute_values(elements: Iterable[Element], attribute: str) -> list[str]:
     return [element.get(attribute) for element in elements if attribute in element.attrib]
 
 
-def _read_tag(source: str) -> tuple[tuple[str, ...], str | None, dict[str, str]]:
-    """The elements that a piece of markup ends, and the name and attributes of one it starts."""
+def _learn_tag(source: str) -> _Tag:
+    tag = _read_tag(source)
+    if len(_KNOWN_TAGS) >= _MAX_KNOWN_TAGS:
+        _KNOWN_TAGS.clear()
+    if len(source) <= _MAX_KNOWN_LENGTH:
+        _KNOWN_TAGS[source] = tag
+    return tag
+
+
+def _read_tag(source: str) -> _Tag:
     tag = _TAG.fullmatch(source)
     if not tag:
         return (), None, {}

@@ -14,7 +14,7 @@ from lingomart.operators.listings import login_slice, stamps_of
 from lingomart.schemas import STAGING_SCHEMA
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
-from lingomart.sources.scratch import scratch_folder
+from lingomart.sources.scratch import materialize, scratch_folder
 from lingomart.sources.tables import read_partitions, replace_partitions, replace_table
 
 logger = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def stage_scraped(scraped: DataFrame, staging: Folder, quarantine: Folder) -> Da
     Returns every record with the verdict of ``cast_scraped``.
     """
     stamps = stamps_of(scraped)
-    checked = cast_scraped(scraped)
+    checked = materialize(cast_scraped(scraped), "scraped")
     sound = checked.where(F.col("reason").isNull()).select(*STAGING_SCHEMA.names)
     as_scraped = {"user_id": F.col("user_id_text"), "last_login": F.col("last_login_text")}
     faulty = checked.where(F.col("reason").isNotNull()).withColumns(as_scraped)

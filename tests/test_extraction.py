@@ -1,6 +1,8 @@
 """Field rules and irregular markup. All pages are made up for the tests."""
 
+import random
 from datetime import date, datetime, timezone
+from html.parser import HTMLParser
 
 import pytest
 
@@ -87,6 +89,24 @@ def test_list_links(html, expected):
     assert [href for (href,) in list_links(html)] == expected
 
 
+def test_links_agree_with_the_standard_parser_on_tag_soup():
+    class LinkParser(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            hrefs = [value or "" for name, value in attrs if name == "href"]
+            if tag == "a" and hrefs:
+                expected.append((hrefs[0],))
+
+    links = ["<a href=x/>", "<A\nHref = 'p>q'>", '<a id="href=no" href="&lt;&#65;"/>', "<a href>"]
+    others = ["<abbr href=1>", "<a data-href=2>", "<p title='<a href=3>'>", "</a>", "<!DOCTYPE x>"]
+    hiding = ["<!-- <a href=4> -->", "<SCRIPT>'<a href=5>'</script >", "<style><a href=6></style>"]
+    texts = ["1 < 2", "<3", " > ", "it's", '"', "&", "<?php ?>"]
+    rng = random.Random(2)
+    for _ in range(500):
+        html, expected = "".join(rng.choices(links + others + hiding + texts, k=20)), []
+        LinkParser().feed(html)
+        assert list_links(html) == expected
+
+
 def test_unclosed_and_grouped_options(spark):
     html = """<SELECT ID=top_selCountry><option value=1> A<option><optgroup><option value=2>B
     </optgroup><option value="">C &amp; D</select><select name=selOrder><option> x \n y<option>"""
