@@ -89,13 +89,10 @@ class Landing:
         folders = [folder for folder in map(self.location, wanted) if folder.exists()]
         paths = [folder.path for folder in folders]
         n_bytes = sum(folder.size() for folder in folders)
-        spark = self.folder.spark
-        reader = spark.read.option("recursiveFileLookup", True)
-        # Left alone, Spark starts a task, and so an output file, for every few dozen small files.
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
         files = reader.load(paths, "binaryFile", _FILE_SCHEMA)
-        small = self._records_of(self._bodies(files, large=False).coalesce(n_tasks))
-        if n_bytes <= self.whole_file_bytes:
+        small = self._records_of(_bundled(self._bodies(files, large=False), n_bytes))
+        if n_bytes <= self.whole_file_bytes or files.where(self._is_large()).isEmpty():
             return small
         if self.gzip:
             large = gzip_records(self._bodies(files, large=True), spread=True)
@@ -142,3 +139,13 @@ class Landing:
             compression="gzip" if self.gzip else "none",
             maxRecordsPerFile=_RECORDS_PER_FILE,
         )
+
+
+def _bundled(bodies: DataFrame, n_bytes: int) -> DataFrame:
+    """Regroup tiny files, for which Spark would start a task, and an output file, every few dozen.
+
+    The scan is sorted by file size, so ``coalesce`` would give one task all the largest.
+    """
+    n_tasks = max(bodies.sparkSession.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+    is_scattered = bodies.rdd.getNumPartitions() > 2 * n_tasks
+    return bodies.repartition(n_tasks, "file") if is_scattered else bodies

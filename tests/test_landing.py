@@ -85,6 +85,16 @@ def test_large_files_may_be_split_anywhere(folder, tmp_path, configure, compress
     assert list(found_records(numbered)) == list(expected_records(texts))
 
 
+def test_many_small_files_of_uneven_size_are_spread_over_few_tasks(spark, folder, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        land(tmp_path, june(1), f"{number}.csv", "x\n" * (100 if number < 100 else 1))
+    per_task = Landing(folder).records().groupBy(F.spark_partition_id()).count().collect()
+    sizes = [row["count"] for row in per_task]
+    assert len(sizes) <= cores
+    assert max(sizes) < sum(sizes) * (1 / cores + 0.25)
+
+
 def test_very_long_fields_are_read_whole(spark):
     description = 'a "b",\r\n' * 200_000
     body = landing_file([listing(1, june(1), description=description)]).encode()

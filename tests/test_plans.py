@@ -64,7 +64,7 @@ def test_pages_are_parsed_once(spark, awkward, query):
     assert plan_of(query(spark, awkward.path)).count("MapInArrow") == 1
 
 
-def test_staging_one_stamp_reads_only_its_files(spark, awkward):
+def test_a_filter_on_the_stamp_skips_whole_files(spark, awkward):
     landing = dataset.restored_landing(dataset.table(spark, awkward.path, "landing_files"))
     records = landing.records().where(F.col("file_stamp") == june(22))
     records.collect()
