@@ -1,7 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,11 +49,15 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def tuned_for_streams(spark: SparkSession) -> Iterator[None]:
+def tuned_for_streams(spark: SparkSession) -> AbstractContextManager[None]:
     """Lend a session from elsewhere the stream settings that it has not chosen itself."""
     local = LOCAL_DISK_SETTINGS if is_local(spark.sparkContext.master) else {}
-    wanted = STREAM_SETTINGS | local
+    return lent_settings(spark, STREAM_SETTINGS | local)
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session has not chosen itself."""
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])

@@ -31,9 +31,14 @@ class Folder:
         file_system, path = self._hadoop()
         file_system.mkdirs(path)
 
-    def uri(self) -> str:
+    def absolute_path(self) -> str:
         """The path with its scheme and authority spelled out."""
         file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
+    def uri(self) -> str:
+        """Like ``absolute_path``, with special characters escaped."""
+        file_system, path = self._hadoop()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
     def size(self) -> int:
