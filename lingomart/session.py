@@ -19,6 +19,9 @@ SETTINGS = {
 # Eviction can wait for the next batch with data; no job here emits rows when the watermark moves.
 STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# For loops that store every pass: Spark frees a query's shuffle files as soon as it has ended.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # On a local disk, listing needs no job of its own, and the default checkpoint manager would start
 # several processes for every file.
 LOCAL_DISK_SETTINGS = {
