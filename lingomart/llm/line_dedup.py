@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from lingomart.llm.columns import document_key, unused_name
 from lingomart.llm.line_runs import LINE_HASH, LineRuns
 from lingomart.operators.skew import join_summary
+from lingomart.sources.buckets import MAX_BUCKETS
 from lingomart.sources.scratch import materialize, scratch_folder
 
 LINES_PER_BUCKET = 4_000_000
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-# The most buckets that Spark allows a table by default.
-_MAX_BUCKETS = 100_000
 
 
 def dedupe_lines(
@@ -40,7 +39,7 @@ def dedupe_lines(
     cuts = [i / n_batches for i in range(n_batches)]
     n_lines, ids = lines.agg(F.count("*"), F.percentile_approx("document.doc_id", cuts)).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_buckets = min(max(cores, n_lines // LINES_PER_BUCKET), _MAX_BUCKETS)
+    n_buckets = min(max(cores, n_lines // LINES_PER_BUCKET), MAX_BUCKETS)
     runs = LineRuns(scratch_folder(docs.sparkSession, "line-runs"), n_buckets)
 
     batches = _descending_batches(lines, (ids or [])[1:])

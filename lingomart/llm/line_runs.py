@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lingomart.session import lent_settings
+from lingomart.sources.buckets import Bucketing
 from lingomart.sources.folders import Folder
 from lingomart.sources.manifest import Manifest
 
@@ -36,6 +37,7 @@ class LineRuns:
         self._runs_per_level = runs_per_level
         self._manifest = Manifest(folder / "manifest")
         self._state = self._manifest.read() or {"n_buckets": n_buckets, "levels": [], "batches": {}}
+        self._bucketing = Bucketing(tuple(LINE_HASH), self._state["n_buckets"])
 
     @property
     def levels(self) -> list[list[str]]:
@@ -77,29 +79,10 @@ class LineRuns:
         return [*levels, [run]]
 
     def _write(self, rows: DataFrame) -> str:
-        run, n_buckets = _table_name(), self._state["n_buckets"]
-        writer = rows.repartition(n_buckets, *LINE_HASH).write.format("parquet")
-        writer = writer.bucketBy(n_buckets, *LINE_HASH).sortBy(*LINE_HASH)
+        run = f"run-{uuid.uuid4().hex}"
         with lent_settings(self._folder.spark, _TRUST_SORTED_BUCKETS):
-            writer.saveAsTable(run, path=(self._folder / run).absolute_path())
-        self._forget(run)
+            self._bucketing.create_table(rows, self._folder / run)
         return run
 
     def _read(self, run: str) -> DataFrame:
-        table, columns = _table_name(), ", ".join(LINE_HASH)
-        location = (self._folder / run).absolute_path().replace("'", r"\'")
-        self._folder.spark.sql(
-            f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet CLUSTERED BY ({columns}) "
-            f"SORTED BY ({columns}) INTO {self._state['n_buckets']} BUCKETS LOCATION '{location}'"
-        )
-        rows = self._folder.spark.table(table)
-        self._forget(table)
-        return rows
-
-    def _forget(self, table: str) -> None:
-        """Spark learns of buckets only through its catalog. The files outlive the entry."""
-        self._folder.spark.sql(f"DROP TABLE {table}")
-
-
-def _table_name() -> str:
-    return f"line_run_{uuid.uuid4().hex}"
+        return self._bucketing.read_table(self._folder / run, _RUN_SCHEMA)

@@ -1,20 +1,68 @@
 """Each corpus operator applied to its whole table, as a function of ``(spark, data_dir)``."""
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lingomart.llm.chat import format_chats
+from lingomart.llm.exact_search import top_inner_products
+from lingomart.llm.graph_search import nearest_neighbours
 from lingomart.llm.language_id import identify_languages, train_language_model
 from lingomart.llm.line_dedup import dedupe_lines
 from lingomart.llm.mixing import mix_sources
+from lingomart.llm.pieces import PieceModel, sample_segmentations
+from lingomart.llm.pii import replace_personal_data
 from lingomart.llm.simhash import near_duplicate_groups
+from lingomart.llm.warc import archive_pages, list_pages
 from lingomart.sources.folders import Folder
+from lingomart.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
+
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.lingomart.surrogate.secret"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, data_dir) / f"{name}.parquet").path)
 
 
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the greatest integer inner product."""
+    vectors = table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten nearest others that a graph search finds."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, and list what the archives hold."""
+    archives = scratch_folder(spark, "warc")
+    archive_pages(table(spark, data_dir, "pages"), archives, datetime.now(UTC))
+    return list_pages(archives)
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three different encodings of every document, each checked by decoding it."""
+    return sample_segmentations(table(spark, data_dir, "documents"), PieceModel())
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, keyed by ``SURROGATE_KEY_SETTING``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if key is None:
+        log.warning("%s is not set, so anyone can recompute the surrogates.", SURROGATE_KEY_SETTING)
+        key = "public trial key"
+    replaced = replace_personal_data(table(spark, data_dir, "documents"), key.encode())
+    return replaced.select("doc_id", "text", "surrogate_spans")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned without the quarter that is marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
