@@ -55,20 +55,21 @@ class PieceModel:
         surfaces |= {i: bytes([byte]) for byte, i in enumerate(byte_ids)}
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
         self._surfaces = pa.array([surfaces.get(i, b"") for i in range(len(model))], pa.binary())
-        self._prefix = b" " if model.normalize("a").startswith(_SPACE_MARK) else b""
+        self._silent = {i for i in range(len(model)) if i not in surfaces}
+        self._literal = {model.unk_id(), *byte_ids}
+        self.prefix = b" " if model.normalize("a").startswith(_SPACE_MARK) else b""
 
     def processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._proto)
 
-    def decode(self, piece_ids: pa.ListArray) -> list[bytes | None]:
+    def decode(self, piece_ids: pa.ListArray) -> Iterator[bytes | None]:
         """The bytes that each list of ids spells, without the space that encoding put in front."""
         offsets = pc.subtract(piece_ids.offsets, piece_ids.offsets[0])
         surfaces = self._surfaces.take(piece_ids.values[piece_ids.offsets[0].as_py() :])
         spelled = pa.ListArray.from_arrays(offsets, surfaces, mask=piece_ids.is_null())
-        return [self.without_prefix(data) for data in pc.binary_join(spelled, b"").to_pylist()]
-
-    def without_prefix(self, data: bytes | None) -> bytes | None:
-        return data and data.removeprefix(self._prefix)
+        for ids, data in zip(piece_ids, pc.binary_join(spelled, b"").to_pylist()):
+            first = data and next(i.as_py() for i in ids.values if i.as_py() not in self._silent)
+            yield data.removeprefix(self.prefix) if data and first not in self._literal else data
 
 
 def sample_segmentations(
@@ -136,7 +137,7 @@ def _sample_rows(
     samples = [(i, n, *x) for i, row in enumerate(drawn) for n, x in enumerate(row, start=1)]
     owners, numbers, ids, masses, inclusions = zip(*samples)
     piece_ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
-    originals = (model.without_prefix(texts[owner]) for owner in owners)
+    originals = (texts[owner].removeprefix(model.prefix) for owner in owners)
     return pa.record_batch(
         {
             "key": keys.take(pa.array(owners)),
