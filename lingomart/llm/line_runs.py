@@ -1,7 +1,6 @@
 """The lines seen so far, as levelled runs of sorted hashes that batches are merged against."""
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,15 +56,15 @@ class LineRuns:
             state = self._state | {"levels": self._levels_with(run), "batches": batches}
             self._manifest.publish(state)
             self._state = state
-        return self._read(self._state["batches"][name])
+        return self._rows([self._state["batches"][name]])
 
     def _without_known_hashes(self, run: str) -> str:
         older_runs = [older for level in self.levels for older in level]
         if not older_runs:
             return run
-        unseen = self._read(run)
+        unseen = self._buckets(run)
         for older in older_runs:
-            unseen = unseen.join(self._read(older).hint("merge"), LINE_HASH, "left_anti")
+            unseen = unseen.join(self._buckets(older).hint("merge"), LINE_HASH, "left_anti")
         return self._write(unseen)
 
     def _levels_with(self, run: str) -> list[list[str]]:
@@ -74,7 +73,7 @@ class LineRuns:
             level.append(run)
             if len(level) < self._runs_per_level:
                 return levels
-            run = self._write(reduce(DataFrame.union, map(self._read, level)))
+            run = self._write(self._rows(level))
             level.clear()
         return [*levels, [run]]
 
@@ -84,5 +83,9 @@ class LineRuns:
             self._bucketing.create_table(rows, self._folder / run)
         return run
 
-    def _read(self, run: str) -> DataFrame:
+    def _rows(self, runs: list[str]) -> DataFrame:
+        reader = self._folder.spark.read.schema(_RUN_SCHEMA)
+        return reader.parquet(*((self._folder / run).path for run in runs))
+
+    def _buckets(self, run: str) -> DataFrame:
         return self._bucketing.read_table(self._folder / run, _RUN_SCHEMA)
