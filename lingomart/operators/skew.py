@@ -13,6 +13,8 @@ BROADCAST_BYTES = 10 * 2**20
 # Limits on the copies of a larger lookup: their number, and their size all together.
 MAX_COPIES = 256
 MAX_COPIED_BYTES = 32 * 2**30
+# A key with more than this share of the rows is salted.
+HOT_SHARE = 0.005
 
 _ALL_PARTITIONS = 2**24
 
@@ -63,6 +65,23 @@ def join_summary(
     return rows.join(summary.coalesce(_ALL_PARTITIONS), list(on), how)
 
 
+def join_salted(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``join_summary``, but every key with over ``HOT_SHARE`` of the rows is dealt out.
+
+    One pass over ``rows`` finds those keys, of which there can only be few. Their rows are salted
+    by the column ``spread_by``, and only their part of ``summary`` is copied.
+    """
+    key = F.xxhash64(*on)
+    (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_salts = F.when(key.isin(hot_keys), cores).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def first_row(columns: Sequence[str], by: Sequence[str], newest: Sequence[str] = ()) -> Column:
     """Aggregate to a struct with the ``columns`` of the group's first row.
 

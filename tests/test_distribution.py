@@ -10,6 +10,7 @@ from lingomart.operators import skew
 from lingomart.operators.graphs import connected_components, hops_from_starts
 from lingomart.operators.numbering import assign_ids, number_rows
 from lingomart.sources.scratch import scratch_folder
+from tests.support.tables import tuples
 
 
 def final_plan(result):
@@ -113,3 +114,12 @@ def test_scratch_space_is_never_local_to_one_machine_of_a_cluster(spark, monkeyp
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "test")
+
+
+def test_a_hot_key_is_dealt_out_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
+    joined = skew.join_salted(rows, rows.groupBy("key").count(), ["key"], spread_by="id")
+    found = tuples(joined.withColumn("task", F.spark_partition_id()), "id", "count", "task")
+    assert [row[:2] for row in found] == [(n, 6000 if n % 3 else 1) for n in range(9000)]
+    assert len({task for _, count, task in found if count > 1}) > 1
