@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lingomart.llm.nn_descent import NeighbourGraph, build_graph, directed_vectors
 from lingomart.llm.vectors import as_matrices
-from lingomart.operators.skew import join_summary, keep_top
+from lingomart.operators.skew import join_salted, keep_top
 from lingomart.session import PROMPT_CLEANUP, lent_settings
 from lingomart.sources.scratch import materialize
 
@@ -163,7 +163,7 @@ def _rank_members(graph: NeighbourGraph, walks: DataFrame, k: int) -> DataFrame:
     nodes = walks.select("query_id", "query", reach, "beam").select("*", F.inline("beam"))
     nodes = nodes.where(F.col("distance") <= F.col("reach")).select("query_id", "query", "node")
     first_members = keep_top(graph.members, ["node"], ["vec_id"], k + 1).drop("rank")
-    rows = join_summary(nodes, first_members, ["node"]).where("vec_id != query_id")
+    rows = join_salted(nodes, first_members, ["node"], "query_id").where("vec_id != query_id")
     scored = rows.select("query_id", "vec_id", _distance().alias("score"))
     ranked = keep_top(scored, ["query_id"], ["score", "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lingomart.llm.columns import document_key, unused_name
 from lingomart.llm.line_runs import LINE_HASH, LineRuns
-from lingomart.operators.skew import join_summary
+from lingomart.operators.skew import join_salted
 from lingomart.sources.buckets import MAX_BUCKETS
 from lingomart.sources.scratch import materialize, scratch_folder
 
@@ -47,7 +47,7 @@ def dedupe_lines(
     repeats = materialize(_repeats(lines, reduce(DataFrame.union, owned)), "repeated-lines")
     counts = repeats.groupBy(*LINE_HASH).agg(F.count_distinct("document").alias("n_others"))
     widespread = counts.where(F.col("n_others") + 1 >= min_documents)
-    return _without(docs, join_summary(repeats, widespread, LINE_HASH, "left_semi"))
+    return _without(docs, join_salted(repeats, widespread, LINE_HASH, "document", "left_semi"))
 
 
 def dedupe_batch(docs: DataFrame, runs: LineRuns, name: str, min_length: int = 40) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lingomart.llm.vectors import as_matrices, usable_vectors
-from lingomart.operators.skew import keep_top
+from lingomart.operators.skew import join_salted, keep_top
 from lingomart.session import PROMPT_CLEANUP, lent_settings
 from lingomart.sources.buckets import MAX_BUCKETS, Bucketing
 from lingomart.sources.scratch import materialize, scratch_folder
@@ -59,7 +59,7 @@ def build_graph(vectors: DataFrame, degree: int = 24, min_change: float = 0.2) -
         strangers = _compare(_random_meetings(nodes, n_nodes, degree), n_nodes // degree, degree)
         edges = start = _keep_nearest(strangers, degree)
         while edges.where("is_new").count() > min_change * degree * n_nodes:
-            meetings = _neighbourhoods(edges, degree).join(nodes, "node")
+            meetings = _neighbourhoods(edges, nodes, degree)
             proposals = _compare(meetings, n_nodes, _PROPOSALS)
             known = edges.drop("rank").withColumn("is_new", F.lit(False))
             edges = _keep_nearest(known.unionByName(proposals), degree)
@@ -83,12 +83,16 @@ def _random_meetings(nodes: DataFrame, n_nodes: int, degree: int) -> DataFrame:
     return nodes.withColumns({"pivot": F.explode(F.array(*pivots)), "is_new": F.lit(True)})
 
 
-def _neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
-    """Each ``pivot``'s neighbours, and as many of the nodes that list it, new ones first."""
-    order = [F.desc("is_new"), F.xxhash64("node", "other")]
-    reverse = keep_top(edges.select("other", "node", "is_new"), ["other"], order, degree)
-    both = edges.select("node", "other", "is_new").union(reverse.drop("rank"))
-    return both.toDF("pivot", "node", "is_new")
+def _neighbourhoods(edges: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
+    """Each ``pivot``'s neighbours, and as many of the nodes that list it, new ones first.
+
+    A hub can be the neighbour of every node, but it has no more neighbours than others.
+    """
+    forward = edges.selectExpr("node AS pivot", "other AS node", "is_new")
+    reverse = edges.selectExpr("other AS pivot", "node", "is_new")
+    chosen = keep_top(reverse, ["pivot"], [F.desc("is_new"), F.xxhash64("node", "pivot")], degree)
+    neighbours = join_salted(forward, nodes, ["node"], spread_by="pivot")
+    return neighbours.unionByName(chosen.drop("rank").join(nodes, "node"))
 
 
 def _compare(meetings: DataFrame, n_pivots: int, n_proposals: int) -> DataFrame:

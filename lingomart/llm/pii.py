@@ -10,7 +10,7 @@ from lingomart.llm.columns import unused_name
 from lingomart.llm.entities import EntityFinder
 from lingomart.llm.names import GIVEN_NAMES
 from lingomart.llm.surrogates import SurrogateMaker, spell_like
-from lingomart.operators.skew import keep_first
+from lingomart.operators.skew import join_salted, keep_first
 from lingomart.sources.scratch import materialize
 
 _ENTITY = ["kind", "value"]
@@ -45,7 +45,7 @@ def replace_personal_data(
     mentions = marked.select(row, F.inline(found))
     entities = mentions.groupBy(*_ENTITY).agg(F.min("gender").alias("gender"))
     edit = F.struct("start", "end", "kind", "surrogate")
-    per_row = mentions.join(assign_surrogates(entities, key), _ENTITY).groupBy(row)
+    per_row = join_salted(mentions, assign_surrogates(entities, key), _ENTITY, row).groupBy(row)
     changed = marked.join(per_row.agg(F.sort_array(F.collect_list(edit)).alias(edits)), row)
     changed = changed.withColumn(edits, _rewrite(edits)).withColumns(
         {"text": F.col(edits)["text"], "surrogate_spans": F.col(edits)["spans"]}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lingomart.llm.columns import document_key, unused_name
 from lingomart.llm.gray_index import link_fingerprints
 from lingomart.operators.graphs import connected_components
-from lingomart.operators.skew import join_summary
+from lingomart.operators.skew import join_salted
 from lingomart.sources.scratch import materialize
 
 HASH_SEED = 42
@@ -59,7 +59,7 @@ def near_duplicate_groups(
     ignored, and an empty table gives an empty result.
     """
     rows, leaders = _leaders(docs, shingle_words, max_distance)
-    return join_summary(rows, leaders, ["fingerprint"]).select(
+    return join_salted(rows, leaders, ["fingerprint"], spread_by="document").select(
         "document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -88,6 +88,7 @@ def _leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
 
     roots = connected_components(link_fingerprints(distinct, max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "roots")
     groups = rooted.groupBy("root").agg(F.min("first")["document"].alias("leader"))
-    return rows, join_summary(rooted, groups, ["root"]).select("fingerprint", "leader")
+    led = join_salted(rooted, groups, ["root"], spread_by="fingerprint")
+    return rows, led.select("fingerprint", "leader")

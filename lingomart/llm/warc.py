@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lingomart.llm.warc_source import COLUMNS, PARTITION_BYTES, WarcSource, schema_of
-from lingomart.operators.skew import join_summary
+from lingomart.operators.skew import join_salted
 from lingomart.sources.folders import Folder
 from lingomart.sources.scratch import materialize
 
@@ -65,16 +65,18 @@ def archive_pages(
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("content"))
-    shared = rows.where(F.length("html") >= min_revisit_bytes).groupBy("content")
-    shared = shared.agg(F.min("page_id").alias("original"), F.count("*").alias("n_pages"))
-    originals = materialize(shared.where("n_pages > 1").drop("n_pages"), "originals")
+    keys = rows.where(F.length("html") >= min_revisit_bytes).select("page_id", "content")
+    keys = materialize(keys.distinct(), "contents")
+    originals = keys.groupBy("content").agg(F.min("page_id").alias("original"))
+    copies = join_salted(keys, originals, ["content"], "page_id").where("page_id != original")
+    linked = rows.join(materialize(copies, "revisits"), ["page_id", "content"], "left")
 
-    is_revisit = F.col("page_id") != F.col("original")
+    is_revisit = F.col("original").isNotNull()
     headers = F.create_map(
         *(F.lit(PAGE_ID_FIELD), F.col("page_id").cast("string")),
         *(F.lit("WARC-Profile"), F.when(is_revisit, _REVISIT_PROFILE)),
     )
-    records = rows.join(originals, "content", "left").select(
+    records = linked.select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id("page_id").alias("record_id"),
         F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
@@ -109,7 +111,8 @@ def list_pages(archives: Folder) -> DataFrame:
         F.col("refers_to").alias("record_id"), page_id.alias("page_id"), "record_type"
     )
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    resolved = join_summary(revisits, originals, ["record_id"], "left")
+    revisits = materialize(revisits, "revisits")
+    resolved = join_salted(revisits, originals, ["record_id"], "page_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
 
