@@ -23,10 +23,13 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language, and label the unlabelled ones that stay.
 
-    The model is learned from the labels in ``docs``. Texts that are null or have no letter go, and
-    so does everything if no document has a label.
+    The model is learned from the labels in ``docs``. Texts that are null or have no letter always
+    go. If no document has a label, nothing can be learned and all others stay.
     """
-    identified = identify_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(DOCUMENT_COLUMNS)
+    identified = identify_languages(docs, model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     kept = identified.where(accepted).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return kept.select(DOCUMENT_COLUMNS)
