@@ -35,6 +35,11 @@ def test_only_texts_without_a_language_are_rejected(kept):
     assert all(list(rows[0]) == corpus_pipeline.DOCUMENT_COLUMNS for rows in kept[1:5])
 
 
+def test_without_any_label_every_text_with_a_letter_stays(spark):
+    docs = documents(spark, [(1, "word"), (2, "12"), (None, None)])
+    assert ids(dicts(corpus_pipeline.keep_identified(spark, docs, ""))) == {1}
+
+
 def test_a_widespread_line_stays_once(kept):
     assert len(kept[2]) == len(kept[1])
     assert [row["doc_id"] for row in kept[2] if NOTICE in row["text"].split("\n")] == [8]
