@@ -1,19 +1,27 @@
 """How many partners there are for each member and for each language pair."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from itertools import cycle
+from operator import or_
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lingomart.functions.sets import subsets
 from lingomart.matching.pairs import PAIR, as_seekers, current_members
 from lingomart.operators.skew import join_lookup
 from lingomart.sources.scratch import materialize
 
-# Profiles within these sizes are counted through their subsets. Longer lists have too many of
-# those and are compared directly instead; the counts are exact either way.
-USUAL_NATIVES = 3
-USUAL_PRACTISED = 24
+# Every subset that is counted lies within someone's native languages. A list longer than this has
+# too many, and its profile is compared with the others in blocks. The counts are exact either way.
+MAX_SUBSET_NATIVES = 8
+PROFILES_PER_BLOCK = 8192
 
 _PROFILE = ("natives", "practises")
+_COUNTS = ("n_candidates", "n_teachers")
 
 
 def supply_and_demand(dim: DataFrame) -> DataFrame:
@@ -42,70 +50,92 @@ def supply_and_demand(dim: DataFrame) -> DataFrame:
 def candidate_counts(dim: DataFrame) -> DataFrame:
     """Each member's exact number of candidates, and of teachers who want nothing in return."""
     members = current_members(dim)
-    profiles = materialize(
-        members.groupBy(*_PROFILE).agg(F.count("*").alias("n_members")), "profiles"
-    )
-    is_usual = (F.size("natives") <= USUAL_NATIVES) & (F.size("practises") <= USUAL_PRACTISED)
-    usual, unusual = profiles.where(is_usual), profiles.where(~is_usual)
-    most_natives, n_unusual = profiles.agg(
-        F.max(F.when(is_usual, F.size("natives"))), F.count_if(~is_usual)
-    ).collect()[0]
-    terms = _count_by_subsets(usual, most_natives or 0)
-    if n_unusual:
-        terms = terms.unionByName(_count_directly(unusual, profiles))
-        terms = terms.unionByName(_count_directly(usual, unusual))
-
-    names = ("n_candidates", "n_teachers")
-    totals = terms.groupBy(*_PROFILE).agg(*(F.sum(name).alias(name) for name in names))
+    profiles = members.groupBy(*_PROFILE).agg(F.count("*").alias("n_members"))
+    profiles = profiles.withColumn("profile", F.monotonically_increasing_id())
+    profiles = materialize(profiles, "profiles", spread_by="profile")
+    is_long = F.size("natives") > MAX_SUBSET_NATIVES
+    usual, long = profiles.where(~is_long), profiles.where(is_long)
+    terms = list(_count_by_subsets(usual))
+    if not long.isEmpty():
+        terms += [_count_in_blocks(long, profiles), _count_in_blocks(usual, long)]
+
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    totals = reduce(DataFrame.union, terms).groupBy("profile").agg(*sums).join(profiles, "profile")
     themselves = F.arrays_overlap("natives", "practises").cast("int")
     return join_lookup(members, totals, _PROFILE, spread_by="user_id", how="left").select(
-        "user_id", *((F.coalesce(name, F.lit(0)) - themselves).alias(name) for name in names)
+        "user_id", *((F.zeroifnull(name) - themselves).alias(name) for name in _COUNTS)
     )
 
 
-def _count_by_subsets(profiles: DataFrame, most_natives: int) -> DataFrame:
+def _count_by_subsets(profiles: DataFrame) -> Iterator[DataFrame]:
     """Signed terms that add up to each profile's counts, by inclusion and exclusion.
 
-    Those who fit through one language pair are added, those who fit through two at once are taken
-    away again, and so on. Each term is the number of members who are native in all of ``taught``
-    and practise all of ``learned``; the terms with nothing ``learned`` count the teachers. Both
-    sets lie within someone's native languages, which limits their size.
+    Those who fit through one language are added, those who fit through two at once are taken away
+    again, and so on. A subset names languages that the partner teaches, followed by any that they
+    learn; those with none of the latter count the teachers. Subsets grow one language at a time,
+    and only while both a seeker and an offer hold them.
     """
 
-    def subset_pairs(taught: str, learned: str) -> DataFrame:
-        return (
-            profiles.withColumn("taught", F.explode(subsets(taught, most_natives)))
-            .where(F.size("taught") > 0)
-            .withColumn("learned", F.explode(subsets(learned, most_natives)))
+    def side(taught: str, learned: str) -> Column:
+        # Taught languages get negative numbers, so that they sort first.
+        negative = F.transform(taught, lambda language: F.bitwise_not(_number(language)))
+        return F.sort_array(F.concat(negative, F.transform(learned, _number))).alias("rest")
+
+    seeking = F.struct(F.lit(0).cast("long").alias("n_offers"), side("practises", "natives"))
+    offering = F.struct(F.col("n_members").alias("n_offers"), side("natives", "practises"))
+    nothing = F.array().cast("array<long>").alias("subset")
+    held = profiles.select("profile", F.inline(F.array(seeking, offering)), nothing)
+    seeks, is_mutual = F.col("n_offers") == 0, F.element_at("subset", -1) >= 0
+    for sign in cycle((1, -1)):
+        grown = held.select("*", F.posexplode("rest")).select(
+            "profile",
+            "n_offers",
+            F.array_append("subset", F.col("col")).alias("subset"),
+            F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
         )
-
-    key = ("taught", "learned")
-    offered = subset_pairs("natives", "practises").groupBy(*key).agg(F.sum("n_members").alias("n"))
-    terms = join_lookup(subset_pairs("practises", "natives"), offered, key, spread_by="practises")
-    is_even = (F.size("taught") + F.size("learned")) % 2 == 0
-    signed = F.when(is_even, F.col("n")).otherwise(-F.col("n"))
-    mutual = F.size("learned") > 0
-    return terms.select(
-        *_PROFILE,
-        F.when(mutual, signed).alias("n_candidates"),
-        F.when(~mutual, -signed).alias("n_teachers"),
-    )
-
-
-def _count_directly(seeking: DataFrame, offering: DataFrame) -> DataFrame:
-    """One term for each two distinct profiles, found under the first language that links them."""
-    others = offering.select(
-        F.explode("natives").alias("language"), F.struct(*_PROFILE, "n_members").alias("other")
-    )
-    first_link = F.array_min(F.array_intersect("practises", "other.natives"))
-    mutual = F.arrays_overlap("natives", "other.practises")
-    return (
-        seeking.select(*_PROFILE, F.explode("practises").alias("language"))
-        .join(others, "language")
-        .where(F.col("language") == first_link)
-        .select(
-            *_PROFILE,
-            F.when(mutual, F.col("other.n_members")).alias("n_candidates"),
-            F.col("other.n_members").alias("n_teachers"),
+        grown = grown.where(F.get("subset", 0) < 0)
+        offered = F.when(F.bool_or(seeks), F.sum("n_offers")).alias("n")
+        shared = grown.groupBy("subset").agg(offered).where(F.col("n") > 0)
+        held = materialize(join_lookup(grown, shared, ["subset"], "profile"), "subsets", "profile")
+        yield held.where(seeks).select(
+            "profile",
+            F.when(is_mutual, -sign * F.col("n")).alias("n_candidates"),
+            F.when(~is_mutual, sign * F.col("n")).alias("n_teachers"),
         )
-    )
+        if held.where(seeks & (F.size("rest") > 0)).isEmpty():
+            return
+
+
+def _number(language: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(language), 1)
+
+
+def _count_in_blocks(seeking: DataFrame, offering: DataFrame) -> DataFrame:
+    """Terms from each block of seeking profiles against each block of offering ones."""
+
+    def count(seekers: pa.Table, offers: pa.Table) -> pa.Table:
+        speakers, learners = defaultdict(int), defaultdict(int)
+        for bit, offer in enumerate(offers.to_pylist()):
+            for masks, name in ((speakers, "natives"), (learners, "practises")):
+                for language in offer[name]:
+                    masks[language] |= 1 << bit
+        weights = offers["n_members"].to_numpy()
+
+        def n_members(mask: int) -> int:
+            packed = np.frombuffer(mask.to_bytes(len(weights) // 8 + 1, "little"), np.uint8)
+            return np.unpackbits(packed, count=len(weights), bitorder="little") @ weights
+
+        counts = np.zeros((2, len(seekers)), np.int64)
+        for row, seeker in enumerate(seekers.to_pylist()):
+            teachers = reduce(or_, (speakers[it] for it in seeker["practises"]), 0)
+            pupils = reduce(or_, (learners[it] for it in seeker["natives"]), 0)
+            counts[:, row] = n_members(teachers & pupils), n_members(teachers)
+        return pa.table([seekers["profile"], *counts], ["profile", *_COUNTS])
+
+    sizes = [rows.count() // PROFILES_PER_BLOCK + 1 for rows in (seeking, offering)]
+    own = [F.pmod(F.hash("profile"), F.lit(n_blocks)) for n_blocks in sizes]
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))) for n_blocks in sizes]
+    seekers = seeking.withColumns({"row": own[0], "column": every[1]}).groupBy("row", "column")
+    offers = offering.withColumns({"row": every[0], "column": own[1]}).groupBy("row", "column")
+    schema = "profile long, n_candidates long, n_teachers long"
+    return seekers.cogroup(offers).applyInArrow(count, schema)

@@ -1,28 +1,30 @@
 """Rank candidates by the words that their self-introductions share."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lingomart.functions.sets import jaccard, subsets
 from lingomart.functions.text import empty_if_null
-from lingomart.matching.pairs import (
-    PAIR,
-    as_offers,
-    as_seekers,
-    current_members,
-    rank_partners,
-    shortlist,
-)
+from lingomart.matching.pairs import PAIR, as_offers, as_seekers, current_members, rank_partners
 from lingomart.matching.recent import DEFAULT_PARTNERS
-from lingomart.operators.skew import join_summary
+from lingomart.operators.skew import Lookup, join_lookup, keep_top
 from lingomart.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # A word that more than one member in this many uses says nothing about interests.
 COMMON_WORD_RATIO = 20
 
-# Combinations of up to COMBINATION_SIZE words are formed from SIGNATURE_SIZE words of a text.
-SIGNATURE_SIZE = 5
-COMBINATION_SIZE = 3
+# A topic's seekers are dealt out in lots of this size, and a task gets about this many rows.
+_SEEKERS_PER_LOT = 2048
+_ROWS_PER_GROUP = 100_000
+# The most pairs of a seeker's word and an offer that a task looks at in one step.
+_CELLS_PER_STEP = 2**24
 
 
 def with_interests(members: DataFrame) -> DataFrame:
@@ -43,42 +45,126 @@ def with_interests(members: DataFrame) -> DataFrame:
     return materialize(worded.withColumn("words", telling), "words", spread_by="user_id")
 
 
-def match_by_interests(dim: DataFrame, k: int = DEFAULT_PARTNERS) -> DataFrame:
+def match_by_interests(
+    dim: DataFrame,
+    k: int = DEFAULT_PARTNERS,
+    list_size: int = 200,
+    min_share: float = 0.95,
+    n_checked: int = 300,
+) -> DataFrame:
     """Up to ``k`` candidates per member by the Jaccard similarity of their words.
 
-    Among the texts that share certain words with a member's, the shortest are the most similar.
-    So the shortest are shortlisted under each language pair and word, or combination of words,
-    and only those are compared in full. Similarities are exact, but a better candidate that
-    shares many words and is short in none of their lists can be missed.
+    A *topic* is a language pair and a word. Among the texts that share as many words with a
+    member's, the shortest are the most similar. So a member's whole text is compared with the
+    ``list_size`` shortest under each of their topics. Similarities are exact, but a better
+    candidate who is short in none of these lists can be missed.
+
+    How much that loses depends on the pool, so it is measured: ``n_checked`` members are compared
+    with all their candidates. The lists grow until these get ``min_share`` of their best sum.
     """
-    members = with_interests(current_members(dim, "description")).where(F.size("words") > 0)
-    topics = _with_topics(members)
-    topic = (*PAIR, "topic")
-    # Separate lists by magnitude let long texts meet each other as well.
-    offers = as_offers(topics).withColumn("magnitude", F.floor(F.log(8.0, "n_words")))
-    lists = shortlist(offers, [*topic, "magnitude"], ["n_words", "partner_id"], k)
-    candidates = (
-        join_summary(as_seekers(topics), lists.select(*topic, "partner_id"), topic)
-        .select("user_id", "partner_id")
-        .distinct()
-    )
-    partners = members.select(F.col("user_id").alias("partner_id"), F.col("words").alias("theirs"))
-    compared = candidates.join(partners, "partner_id").join(members, "user_id")
-    scored = compared.withColumn("similarity", jaccard("words", "theirs"))
-    return rank_partners(scored, [F.desc("similarity"), "partner_id"], k, ["similarity"])
+    members = with_interests(current_members(dim, "description"))
+    members = members.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
+    worded = members.withColumns({"n_words": F.size("words"), "word": F.explode("words")})
+    topic = F.xxhash64(*PAIR, "word").alias("topic")
+    seekers = as_seekers(worded).select(topic, "user_id", "word", "n_words")
+    offers = as_offers(worded).select(topic, F.col("partner_id").alias("user_id"), "n_words")
 
+    sides = seekers.select("topic", F.lit(True).alias("seeks"))
+    sides = sides.union(offers.select("topic", F.lit(False))).groupBy("topic")
+    seeks = F.col("seeks")
+    topics = sides.agg(F.count_if(seeks).alias("n_seekers"), F.count_if(~seeks).alias("n_offers"))
+    topics = materialize(topics.where("n_seekers > 0 AND n_offers > 0"), "topics")
+    n_rows, longest = (n or 0 for n in topics.agg(F.sum("n_seekers"), F.max("n_offers")).first())
+    lots = Lookup(topics.selectExpr("topic", f"ceil(n_seekers / {_SEEKERS_PER_LOT}) AS n_lots"))
+    n_groups = max(dim.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_GROUP)
 
-def _with_topics(members: DataFrame) -> DataFrame:
-    """One row per word of a member, and per combination of the words of their signature.
+    def deal(rows: DataFrame, lot: str) -> GroupedData:
+        """Send a text once to each group that has any of its topics."""
+        dealt = lots.join(rows, ["topic"], spread_by="user_id").withColumn("lot", F.expr(lot))
+        group = F.pmod(F.xxhash64("topic", "lot"), F.lit(n_groups)).alias("group")
+        bundles = dealt.groupBy("user_id", group).agg(F.collect_set("topic").alias("topics"))
+        return bundles.join(members.select("user_id", "words"), "user_id").groupBy("group")
 
-    The signature holds the words with the least hashes, so similar texts choose the same ones.
-    """
-    hashed = F.transform("words", lambda word: F.struct(F.xxhash64(word), word.alias("word")))
-    signature = F.slice(F.sort_array(hashed), 1, SIGNATURE_SIZE).getField("word")
-    combinations = F.filter(subsets(signature, COMBINATION_SIZE), lambda it: F.size(it) > 1)
-    topics = F.concat("words", F.transform(combinations, lambda it: F.array_join(it, " ")))
-    return (
-        members.withColumn("n_words", F.size("words"))
-        .withColumn("topic", F.explode(topics))
-        .drop("words")
+    while True:
+        listed = keep_top(offers, ["topic"], ["n_words", F.xxhash64("topic", "user_id")], list_size)
+        groups = deal(seekers, "pmod(xxhash64(user_id), n_lots)").cogroup(
+            deal(listed, "explode(sequence(0, n_lots - 1))")
+        )
+        schema = "user_id long, partner_id long, similarity double"
+        compared = groups.applyInArrow(lambda one, other: _compare(one, other, k), schema)
+        found = materialize(_best(compared, k), "partners")
+        if list_size >= longest:
+            return found
+        share = _share_of_best(found, seekers, offers, k, n_checked)
+        logger.info("Lists of %d texts reach %.3f of the best similarities.", list_size, share)
+        if share >= min_share:
+            return found
+        list_size *= 4
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return rank_partners(pairs, [F.desc("similarity"), "partner_id"], k, ["similarity"])
+
+
+def _share_of_best(
+    found: DataFrame, seekers: DataFrame, offers: DataFrame, k: int, n_checked: int
+) -> float:
+    drawn = seekers.select("user_id").distinct().orderBy(F.xxhash64("user_id")).head(n_checked)
+    is_checked = F.col("user_id").isin([row.user_id for row in drawn])
+    others = offers.toDF("topic", "partner_id", "n_theirs")
+    met = join_lookup(others, seekers.where(is_checked), ["topic"], spread_by="partner_id")
+    shared = F.count_distinct("word")
+    similarity = (shared / (F.col("n_words") + F.col("n_theirs") - shared)).alias("similarity")
+    best = _best(met.groupBy("user_id", "partner_id", "n_words", "n_theirs").agg(similarity), k)
+    reached, possible = (
+        rows.agg(F.sum("similarity")).first()[0] for rows in (found.where(is_checked), best)
     )
+    return (reached or 0) / possible if possible else 1.0
+
+
+def _compare(seekers: pa.Table, offers: pa.Table, k: int) -> pa.Table:
+    """Each seeker's ``k`` most similar among the offers that are listed under their topics."""
+    columns = ["user_id", "partner_id", "similarity"]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    mine, theirs = _Texts(seekers), _Texts(offers.sort_by("user_id"))
+    for topic, asking in mine.by_topic.items():
+        listed = theirs.by_topic[topic]
+        step = max(1, _CELLS_PER_STEP // mine.sizes[asking].sum())
+        for offered in np.split(listed, range(step, len(listed), step)):
+            shared = mine.shared_words(asking, theirs, offered)
+            similarity = shared / (mine.sizes[asking, None] + theirs.sizes[offered] - shared)
+            similarity[mine.ids[asking, None] == theirs.ids[offered]] = 0
+            for _ in range(min(k, len(offered))):
+                best = np.arange(len(asking)), similarity.argmax(axis=1)
+                found.append((mine.ids[asking], theirs.ids[offered[best[1]]], similarity[best]))
+                similarity[best] = 0
+    pairs = pa.table(list(map(np.concatenate, zip(*found))), columns)
+    return pairs.filter(pc.field("similarity") > 0)
+
+
+class _Texts:
+    """The members on one side of a group, with their rows under each topic."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.ids = rows["user_id"].to_numpy()
+        self.sizes = pc.list_value_length(rows["words"]).to_numpy()
+        self._words = [words.values.to_numpy() for words in rows["words"]]
+        by_topic = defaultdict(list)
+        for row, topics in enumerate(rows["topics"].to_pylist()):
+            for topic in topics:
+                by_topic[topic].append(row)
+        self.by_topic = {topic: np.array(found) for topic, found in by_topic.items()}
+
+    def shared_words(self, rows: np.ndarray, other: "_Texts", columns: np.ndarray) -> np.ndarray:
+        """How many words each of these rows shares with each of the other side's."""
+        words, places = np.unique(other.all_words(columns), return_inverse=True)
+        holders = np.zeros((len(words) + 1, len(columns)), np.uint8)
+        holders[places, np.arange(len(columns)).repeat(other.sizes[columns])] = 1
+        own = self.all_words(rows)
+        places = np.searchsorted(words, own)
+        places[words.take(places, mode="clip") != own] = len(words)
+        starts = self.sizes[rows].cumsum() - self.sizes[rows]
+        return np.add.reduceat(holders[places], starts, dtype=np.int32)
+
+    def all_words(self, rows: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._words[row] for row in rows])

@@ -1,11 +1,12 @@
 """Logistic regression that is fitted by MLlib and applied as a plain column expression."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,17 @@ class LogisticModel:
         return 1 / (1 + F.exp(-self.log_odds(features)))
 
 
-def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LogisticModel:
-    """Fit a boolean ``label``. Without examples of both outcomes the model is a constant."""
+def fit_logistic(
+    rows: DataFrame, features: Features, label: Column, not_negative: Collection[str] = ()
+) -> LogisticModel:
+    """Fit a boolean ``label``, optionally holding the weights of some features at or above zero.
+
+    Without examples of both outcomes the model is a constant.
+    """
+    estimator = LogisticRegression(regParam=1e-3, tol=1e-4)
+    if not_negative:
+        bounds = [0.0 if name in not_negative else -math.inf for name in features]
+        estimator.setLowerBoundsOnCoefficients(Matrices.dense(1, len(bounds), bounds))
     values = F.array(*(feature.cast("double") for feature in features.values()))
     columns = (array_to_vector(values).alias("features"), label.cast("double").alias("label"))
     with cached(rows.select(*columns)) as examples:
@@ -38,5 +48,5 @@ def fit_logistic(rows: DataFrame, features: Features, label: Column) -> Logistic
         if not positives or not negatives:
             odds = (positives + 1) / (negatives + 1)
             return LogisticModel(math.log(odds), dict.fromkeys(features, 0.0))
-        fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+        fitted = estimator.fit(examples)
     return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))

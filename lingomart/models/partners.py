@@ -8,7 +8,6 @@ between them. No bonus is negative. A member's best partners are therefore on th
 their language pair and the ties they share, and the ranking is exact over all candidates.
 """
 
-from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -31,7 +30,7 @@ from lingomart.models.activity import BASELINE_DAYS, WEEK
 from lingomart.models.logistic import Features, LogisticModel, fit_logistic
 from lingomart.operators.facts import member_facts
 from lingomart.operators.history import current_profiles, profiles_on
-from lingomart.operators.skew import join_summary
+from lingomart.operators.skew import Lookup, join_summary
 from lingomart.sources.scratch import materialize
 
 # One member in this many is left out of training and used for the report.
@@ -40,6 +39,7 @@ HOLD_OUT_EVERY = 5
 _PROFILE_FIELDS = (*LANGUAGE_FIELDS, "country", "description")
 _TRAITS = ("n_logins", "days_absent", "n_languages", "n_words")
 _TIES = ("first_language", "same_country", "shared_interest")
+_TIE_KEY = (*PAIR, "country", "word")
 
 
 class PartnerRanking(NamedTuple):
@@ -49,21 +49,26 @@ class PartnerRanking(NamedTuple):
 
 
 def learn_partner_ranking(
-    dim: DataFrame, facts: DataFrame, today: date, k: int = DEFAULT_PARTNERS
+    dim: DataFrame,
+    facts: DataFrame,
+    today: date,
+    k: int = DEFAULT_PARTNERS,
+    examples_per_tie: int = 2,
 ) -> PartnerRanking:
     """Train on the state of a week before ``today``, then rank the current profiles.
 
+    Every member is trained with about ``examples_per_tie`` random candidates for each language pair
+    and combination of ties. That bounds the training rows, which would otherwise be all pairs.
+
     The report tells how often held-out members met the model's first choice among a few random
     candidates, and how often they met the one who had logged in last.
     """
     cut = today - WEEK
     past = describe_members(profiles_on(dim, cut, *_PROFILE_FIELDS), dim, facts, cut)
-    examples = materialize(_shortlisted_pairs(past, F.xxhash64("partner_id"), k=1), "examples")
+    examples = materialize(random_pairs(past, examples_per_tie), "examples")
     met = F.col("me.next_week").bitwiseAND(F.col("partner.next_week")) != 0
     held_out = F.pmod(F.hash("user_id"), F.lit(HOLD_OUT_EVERY)) == 0
-    model = fit_logistic(examples.where(~held_out), _features(), met)
-    bonuses = {tie: max(model.weights[tie], 0.0) for tie in _TIES}
-    model = replace(model, weights={**model.weights, **bonuses})
+    model = fit_logistic(examples.where(~held_out), _features(), met, not_negative=_TIES)
 
     def first_choice_met(preference: Column) -> Column:
         return F.max_by(met.cast("int"), F.struct(preference, "partner_id"))
@@ -120,19 +125,58 @@ def describe_members(profiles: DataFrame, dim: DataFrame, facts: DataFrame, cut:
     return described.select(*kept, traits.alias("traits"))
 
 
-def _shortlisted_pairs(members: DataFrame, appeal: Column, k: int) -> DataFrame:
-    """Pair each member with the most appealing candidates for every combination of ties.
+def random_pairs(members: DataFrame, n_per_tie: int) -> DataFrame:
+    """Pair ``describe_members`` at random, so that every candidate is about as likely to be drawn.
 
-    ``''`` stands for any country or word. Whoever is on a wide list is also on the narrower
-    lists that they belong to, so all ties of a pair come to light.
+    Under each language pair and combination of ties, the offers are dealt into lots of about
+    ``n_per_tie``, and each seeker draws a lot of their own.
     """
+    tied, key = _with_ties(members), F.xxhash64(*_TIE_KEY).alias("key")
+    offers = as_offers(tied).select(key, "partner_id")
+    lots = Lookup(offers.groupBy("key").agg(F.ceil(F.count("*") / n_per_tie).alias("n_lots")))
+
+    def drawn(rows: DataFrame, member: str) -> DataFrame:
+        lot = F.pmod(F.xxhash64(F.lit(member), "key", member), "n_lots").alias("lot")
+        return lots.join(rows, ["key"], spread_by=member).select("key", lot, member)
+
+    seekers = drawn(as_seekers(tied).select(key, "user_id"), "user_id")
+    met = seekers.join(drawn(offers, "partner_id"), ["key", "lot"])
+    pairs = met.where("user_id != partner_id").select("user_id", "partner_id").distinct()
+    for member, side in (("partner_id", "them"), ("user_id", "us")):
+        profiles = members.select(F.col("user_id").alias(member), F.struct("*").alias(side))
+        pairs = pairs.join(profiles, member)
+    country = F.nullif("us.country", F.lit(""))
+    ties = (
+        F.array_contains("them.natives", F.col("us.first_listed")),
+        country == F.col("them.country"),
+        F.arrays_overlap("us.words", "them.words"),
+    )
+    return pairs.select(
+        "user_id",
+        "partner_id",
+        F.col("us.traits").alias("me"),
+        F.col("them.traits").alias("partner"),
+        *(tie.eqNullSafe(True).alias(name) for name, tie in zip(_TIES, ties)),
+    )
+
+
+def _with_ties(members: DataFrame) -> DataFrame:
+    """One row per ``country`` and ``word`` that a member can share; ``''`` stands for any."""
     countries = F.array_distinct(F.array(F.lit(""), empty_if_null("country")))
-    tied = (
+    return (
         members.withColumn("country", F.explode(countries))
         .withColumn("word", F.explode(F.array_append("words", "")))
         .drop("words")
     )
-    key = (*PAIR, "country", "word")
+
+
+def _shortlisted_pairs(members: DataFrame, appeal: Column, k: int) -> DataFrame:
+    """Pair each member with the most appealing candidates for every combination of ties.
+
+    Whoever is on a wide list is also on the narrower lists that they belong to, so all ties of a
+    pair come to light.
+    """
+    tied, key = _with_ties(members), _TIE_KEY
     offers = as_offers(tied).select(*key, "partner_id", F.col("traits").alias("partner"))
     lists = shortlist(offers, key, [appeal.desc(), "partner_id"], k)
     pairs = (

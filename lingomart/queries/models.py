@@ -1,14 +1,14 @@
-"""The models. Each stores its predictions and logs how they compare with a baseline."""
+"""The models. Each stores its predictions beside a report that compares them with a baseline."""
 
-import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lingomart.models import activity, languages, partners
+from lingomart.models.store import store_with_report
 from lingomart.queries.dataset import LAST_LOADED_DAY, PAST_DAY, dimension, facts
-from lingomart.sources.scratch import materialize
-
-logger = logging.getLogger(__name__)
+from lingomart.sources.scratch import scratch_folder
 
 # Forecasts start a week before the end of the facts, so that they can be checked.
 FORECAST_CUT = LAST_LOADED_DAY - activity.WEEK
@@ -20,9 +20,9 @@ def return_login_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Matching can use it to prefer members who will see a message soon.
     """
     logins, dim = facts(spark, data_dir), dimension(spark, data_dir)
-    predictions = materialize(activity.predict_returns(logins, dim, FORECAST_CUT), "returns")
-    _log_report("Return model", activity.return_report(predictions))
-    return predictions.select("user_id", "probability", "returned")
+    predictions = activity.predict_returns(logins, dim, FORECAST_CUT)
+    stored = _stored("return-model", predictions, activity.return_report)
+    return stored.select("user_id", "probability", "returned")
 
 
 def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,8 @@ def login_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     As a baseline for volume checks it is steadier than the day before.
     """
     logins, dim = facts(spark, data_dir), dimension(spark, data_dir)
-    forecasts = materialize(activity.forecast_logins(logins, dim, FORECAST_CUT), "forecasts")
-    _log_report("Volume forecast", activity.forecast_report(forecasts))
-    return forecasts.drop("baseline")
+    forecasts = activity.forecast_logins(logins, dim, FORECAST_CUT)
+    return _stored("volume-forecast", forecasts, activity.forecast_report).drop("baseline")
 
 
 def native_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +49,8 @@ def native_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Without a native language a member is nobody's candidate.
     """
     dim = dimension(spark, data_dir)
-    predictions = materialize(languages.infer_native_languages(dim), "natives")
-    _log_report("Native language model", languages.native_language_report(predictions, dim))
-    return predictions
+    report = partial(languages.native_language_report, dim=dim)
+    return _stored("native-language-model", languages.infer_native_languages(dim), report)
 
 
 def next_language_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +59,8 @@ def next_language_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     What members have taken up since that day measures the suggestions.
     """
     dim = dimension(spark, data_dir)
-    suggestions = materialize(languages.recommend_languages(dim, PAST_DAY), "suggestions")
-    _log_report("Recommender", languages.recommendation_report(suggestions, dim, PAST_DAY))
-    return suggestions
+    report = partial(languages.recommendation_report, dim=dim, day=PAST_DAY)
+    return _stored("recommender", languages.recommend_languages(dim, PAST_DAY), report)
 
 
 def learned_partner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +70,11 @@ def learned_partner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dim, logins = dimension(spark, data_dir), facts(spark, data_dir)
     ranking = partners.learn_partner_ranking(dim, logins, LAST_LOADED_DAY)
-    _log_report("Partner ranking", ranking.report)
-    return ranking.partners
+    return _stored("partner-ranking", ranking.partners, lambda _: ranking.report)
 
 
-def _log_report(model: str, report: DataFrame) -> None:
-    (figures,) = report.collect()
-    logger.info("%s: %s", model, figures.asDict())
+def _stored(
+    model: str, predictions: DataFrame, report_on: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    folder = scratch_folder(predictions.sparkSession, model)
+    return store_with_report(predictions, report_on, folder)

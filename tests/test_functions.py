@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lingomart.functions import casts, dates, languages, sets, text, urls
+from lingomart.functions import casts, dates, languages, text, urls
 
 
 @pytest.fixture
@@ -97,8 +97,3 @@ def test_local_date_ignores_the_session_time_zone(check, configure, zone):
     # Sydney's clocks go back at the very moment of this midnight in Shanghai.
     before, after = (datetime(2022, 4, 2, hour, 30, tzinfo=timezone.utc) for hour in (15, 16))
     check(dates.local_date, [(before, date(2022, 4, 2)), (after, date(2022, 4, 3))])
-
-
-def test_subsets(check):
-    expected = [[], ["a"], ["a", "b"], ["a", "c"], ["b"], ["b", "c"], ["c"]]
-    check(lambda items: F.sort_array(sets.subsets(items, 2)), [(["a", "b", "c"], expected)])

@@ -1,13 +1,21 @@
 """The matching jobs that SQL cannot state, against the full list of candidate pairs."""
 
 from collections import Counter
+from itertools import accumulate
+from random import Random
 
+from lingomart.matching import counts
 from lingomart.matching.circles import pair_one_to_one
+from lingomart.matching.interests import match_by_interests
 from lingomart.queries import dataset, matching
-from lingomart.queries.matching_sql import CANDIDATE_PAIRS, INTEREST_SIMILARITIES
+from lingomart.queries.matching_sql import (
+    CANDIDATE_PAIRS,
+    INTEREST_SIMILARITIES,
+    PARTNER_CANDIDATE_COUNTS,
+)
 from lingomart.queries.shared_sql import members
 from tests.support.plain_loads import grouped
-from tests.support.tables import assert_same_rows, dicts, tuples
+from tests.support.tables import assert_same_rows, dicts, june, tuples, version, write_tables
 
 QUERIES = [
     matching.one_to_one_pairing,
@@ -79,3 +87,32 @@ def test_interest_partners_come_close_to_the_best(results, tables):
 def test_interest_partners_stay_close_among_many_members(spark, large_sample):
     result = matching.approx_interest_partners(spark, large_sample.path)
     assert_good_interest_partners(result, large_sample)
+
+
+def with_members(folder, profiles):
+    names = ("native_language", "practicing_language", "description")
+    rows = [version(n, n, june(1), **dict(zip(names, it))) for n, it in enumerate(profiles)]
+    return write_tables(folder, {"dim_members": rows})
+
+
+def test_lists_that_are_too_short_for_a_pool_of_long_texts_grow(spark, tmp_path):
+    rng = Random(1)
+    words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(1000)]
+    zipf = list(accumulate(1 / rank for rank in range(1, len(words) + 1)))
+    texts = (rng.choices(words, cum_weights=zipf, k=rng.randint(20, 60)) for _ in range(1500))
+    tables = with_members(tmp_path, [("A", "A", " ".join(text)) for text in texts])
+    result = match_by_interests(dataset.dimension(spark, tables.path), list_size=1, min_share=0.97)
+    assert_good_interest_partners(result, tables)
+
+
+def test_candidate_counts_with_long_and_very_long_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counts, "PROFILES_PER_BLOCK", 16)
+    rng, languages = Random(2), [f"L{number}" for number in range(60)]
+
+    def some(*sizes):
+        return ",".join(["Shared"] * rng.randrange(2) + rng.sample(languages, rng.choice(sizes)))
+
+    profiles = [(some(0, 1, 4, 5, 30, 60), some(0, 2, 3, 3, 60)) for _ in range(80)]
+    tables = with_members(tmp_path, profiles + profiles[:20])
+    result = matching.partner_candidate_counts(spark, tables.path)
+    assert_same_rows(result, tables.sql(PARTNER_CANDIDATE_COUNTS))

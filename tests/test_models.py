@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lingomart.matching.pairs import LANGUAGE_FIELDS
 from lingomart.models import activity, languages, partners
-from lingomart.models.logistic import LogisticModel
+from lingomart.models.logistic import LogisticModel, fit_logistic
+from lingomart.models.store import store_with_report
 from lingomart.operators.history import current_profiles
 from lingomart.queries import dataset, models
 from lingomart.queries.dataset import LAST_LOADED_DAY, PAST_DAY
@@ -198,3 +199,23 @@ def test_members_meet_the_learned_choice_more_often_than_the_latest_login(spark,
     facts, dim = warehouse(spark, large_sample)
     report = partners.learn_partner_ranking(dim, facts, LAST_LOADED_DAY).report.first()
     assert report.met_share > report.baseline_met_share
+
+
+def test_training_partners_vary_by_seeker(spark, large_sample):
+    facts, dim = warehouse(spark, large_sample)
+    profiles = current_profiles(dim, *LANGUAGE_FIELDS, "country", "description")
+    members = partners.describe_members(profiles, dim, facts, LAST_LOADED_DAY)
+    pairs = partners.random_pairs(members, n_per_tie=2)
+    uses = [n for (n,) in tuples(pairs.groupBy("partner_id").count(), "count")]
+    assert sum(uses[-50:]) < 0.1 * sum(uses)
+
+
+def test_a_bounded_weight_is_fitted_and_not_cut_off(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS x", "id % 10 IN (0, 1, 2, 4, 6) AS y")
+    model = fit_logistic(rows, {"x": rows.x}, rows.y, not_negative=["x"])
+    assert model.weights == {"x": 0.0} and abs(model.intercept) < 0.01
+
+
+def test_a_report_is_stored_beside_its_predictions(spark, folder):
+    stored = store_with_report(spark.range(3), lambda rows: rows.groupBy().count(), folder)
+    assert stored.count() == spark.read.parquet((folder / "report").path).first()["count"] == 3
