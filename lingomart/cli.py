@@ -49,6 +49,7 @@ _PATHS = {
 }
 _OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "business day"},
+    "stamp": {"type": date.fromisoformat, "help": "the run's date stamp"},
     "name": {"help": "module and function, such as reports.active_members"},
     "--day": {"type": date.fromisoformat, "help": "only this business day"},
     "--as-of": {"type": date.fromisoformat, "help": "use the profiles and logins of a past day"},
@@ -84,7 +85,7 @@ def load(args: argparse.Namespace) -> bool:
 
 
 def watch(args: argparse.Namespace) -> None:
-    """Load runs as their files arrive."""
+    """Load runs as they are marked complete."""
     job = watch_landing(Landing(args.landing, args.gzip, args.run_name), _daily_load(args))
     if args.once:
         drain(job)
@@ -92,6 +93,12 @@ def watch(args: argparse.Namespace) -> None:
         job.trigger(processingTime="1 minute").start().awaitTermination()
 
 
+def mark_complete(args: argparse.Namespace) -> None:
+    """Tell the watching job that all files of a run have landed."""
+    args.landing.require()
+    Landing(args.landing).mark_complete([args.stamp])
+
+
 def reload(args: argparse.Namespace) -> bool:
     """Load a day again from corrected staging rows, undoing all later days."""
     listings = read_table(args.listings, STAGING_SCHEMA)
@@ -158,6 +165,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     load_pages: ("pages", "landing", "warehouse", "--stamp"),
     load: ("landing", "warehouse", "--day", "--gzip", "--run-name", *_CHECK_OPTIONS),
     watch: ("landing", "warehouse", "--once", "--gzip", "--run-name", *_CHECK_OPTIONS),
+    mark_complete: ("landing", "stamp"),
     reload: ("listings", "warehouse", "day", *_CHECK_OPTIONS),
     roll_back: ("warehouse", "day"),
     import_tables: ("dimension", "facts", "warehouse"),

@@ -22,7 +22,8 @@ def split_records(text: Column | str) -> Column:
 
 def split_fields(record: Column | str) -> Column:
     """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
 
 
 def field_value(field: Column) -> Column:

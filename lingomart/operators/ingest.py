@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from lingomart.functions.casts import parse_id, parse_login_date
 from lingomart.functions.text import collapse_spaces, null_if_empty, strip
 from lingomart.schemas import LISTING_FIELDS, STAGING_SCHEMA
+from lingomart.sources.csv_records import UNCLOSED_QUOTE
+
+PREVIEW_RECORDS = 5
 
 
 @dataclass(frozen=True)
@@ -27,26 +30,31 @@ class Rejection:
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Type CSV records, and give a ``reason`` to each record or file that would fail a load."""
+    """Type CSV records, and give a ``reason`` to each record or file that would fail a load.
+
+    A header may say anything, but not leave a quote open: it would swallow the file's records.
+    """
     typed = _with_types(records)
     reason = (
-        F.when(_bad_shape(), F.col("fault"))
+        F.when(_bad_shape() | (F.col("fault") == UNCLOSED_QUOTE), F.col("fault"))
         .when(_unreadable("user_id"), "bad_id")
         .when(_unreadable("last_login"), "bad_date")
     )
     return typed.select("file", "record_no", *STAGING_SCHEMA.names, reason.alias("reason"))
 
 
-def find_rejections(checked: DataFrame) -> dict[date, Rejection]:
-    """The stamps that ``check_records`` found fault with. One fault rejects a whole stamp."""
-    first_fault = F.min(F.struct("file", "record_no", "reason"))
-    per_stamp = (
-        checked.where(F.col("reason").isNotNull())
-        .groupBy("file_stamp")
-        .agg(F.count("*").alias("n_faults"), first_fault.alias("first"))
-        .select("file_stamp", "n_faults", "first.*")
-    )
-    return {row.file_stamp: Rejection(*row) for row in per_stamp.collect()}
+def summarize_runs(checked: DataFrame) -> tuple[dict[date, Rejection], dict[date, int]]:
+    """The stamps that ``check_records`` found fault with, and the size of every stamp's batch.
+
+    One fault rejects a whole stamp.
+    """
+    is_faulty = F.col("reason").isNotNull()
+    in_batch = (F.col("record_no") > 0) & (F.col("last_login") == F.date_sub("file_stamp", 1))
+    first_fault = F.min(F.when(is_faulty, F.struct("file", "record_no", "reason")))
+    per_stamp = checked.groupBy("file_stamp")
+    runs = per_stamp.agg(F.count_if(in_batch), F.count_if(is_faulty), first_fault).collect()
+    rejections = {stamp: Rejection(stamp, n, *first) for stamp, _, n, first in runs if n}
+    return rejections, {stamp: batch_rows for stamp, batch_rows, *_ in runs}
 
 
 def audit_files(records: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def audit_files(records: DataFrame) -> DataFrame:
     return counts.withColumn("loadable", F.greatest("n_bad_shape", "n_bad_id", "n_bad_date") == 0)
 
 
-def preview_files(records: DataFrame, n: int = 5) -> DataFrame:
+def preview_files(records: DataFrame, n: int = PREVIEW_RECORDS) -> DataFrame:
     """The first ``n`` records of each file as unvalidated text, with null for empty fields."""
     identity = records.drop("record_no", "fault", *LISTING_FIELDS).columns
     return records.where(F.col("record_no").between(1, n)).select(

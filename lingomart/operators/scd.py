@@ -128,6 +128,11 @@ def detect_changes(
 def day_changes(dim: DataFrame, rows: DataFrame, day: date, spec: Dimension = MEMBERS) -> DataFrame:
     """The change set of one day, against a dimension that has been rolled back to that day."""
     profiles = daily_profiles(rows.where(F.col(spec.observed_on) == day), spec)
+    return unknown_profiles(dim, profiles, spec)
+
+
+def unknown_profiles(dim: DataFrame, profiles: DataFrame, spec: Dimension = MEMBERS) -> DataFrame:
+    """Those of one day's ``daily_profiles`` that no current version matches."""
     return profiles.join(_current_profiles(dim, spec), [spec.key, *spec.tracked], "left_anti")
 
 
@@ -163,12 +168,8 @@ def versions_to_expire(dim: DataFrame, changes: DataFrame, spec: Dimension = MEM
 
 def expire_versions(dim: DataFrame, changes: DataFrame, spec: Dimension = MEMBERS) -> DataFrame:
     """The dimension with each changed key's current versions closed before its first change."""
-    first_changes = changes.groupBy(spec.key).agg(F.min("changed_date").alias("_changed"))
-    marked = join_summary(current_versions(dim), first_changes, [spec.key], "left")
-    replaced = F.col("_changed").isNotNull()
-    updated = _set_validity(marked, replaced, F.date_sub("_changed", 1), is_current=False)
-    # Closed versions bypass the join, so the history is never shuffled.
-    return updated.select(*dim.columns).union(dim.where(~F.col("is_current").eqNullSafe(True)))
+    first_changes = changes.groupBy(spec.key).agg(F.min("changed_date").alias("changed_date"))
+    return _expire(dim, first_changes, spec)
 
 
 def new_versions(changes: DataFrame, after_id: int = 0, spec: Dimension = MEMBERS) -> DataFrame:
@@ -189,6 +190,16 @@ def apply_changes(
     return expire_versions(dim, changes, spec).unionByName(new_versions(changes, after_id, spec))
 
 
+def apply_day(
+    dim: DataFrame, changes: DataFrame, after_id: int, spec: Dimension = MEMBERS
+) -> DataFrame:
+    """``apply_changes`` for at most one change per key, which spares two shuffles."""
+    validity = {"is_current": F.lit(True), "expiration_date": F.lit(OPEN_END)}
+    opened = changes.withColumnRenamed("changed_date", "effective_date").withColumns(validity)
+    numbered = assign_ids(opened, [spec.key, "effective_date"], after_id)
+    return _expire(dim, changes, spec).unionByName(numbered.select(*spec.columns))
+
+
 def backfill(rows: DataFrame, spec: Dimension = MEMBERS) -> DataFrame:
     """Build a whole dimension from observations of many days."""
     return new_versions(history_changes(daily_profiles(rows, spec), spec), spec=spec)
@@ -223,6 +234,15 @@ def _current_profiles(dim: DataFrame, spec: Dimension) -> DataFrame:
     return current_versions(dim).select(spec.key, *tracked).distinct()
 
 
+def _expire(dim: DataFrame, first_changes: DataFrame, spec: Dimension) -> DataFrame:
+    changed = first_changes.select(spec.key, F.col("changed_date").alias("_changed"))
+    marked = join_summary(current_versions(dim), changed, [spec.key], "left")
+    replaced = F.col("_changed").isNotNull()
+    updated = _set_validity(marked, replaced, F.date_sub("_changed", 1), is_current=False)
+    # Closed versions bypass the join, so the history is never shuffled.
+    return updated.select(*dim.columns).union(dim.where(~F.col("is_current").eqNullSafe(True)))
+
+
 def _set_validity(dim: DataFrame, where: Column, expires: Column, is_current: bool) -> DataFrame:
     return dim.withColumns(
         {

@@ -38,6 +38,12 @@ class Band:
         within = count.between(*self.bounds(baseline))
         return F.when(baseline == 0, NO_BASELINE).when(within, PASS).otherwise(FAIL)
 
+    def verdict(self, count: int, baseline: int) -> str:
+        """``status`` for two counts that are already known."""
+        if not baseline:
+            return NO_BASELINE
+        return PASS if baseline * self.low <= count <= baseline * self.high else FAIL
+
 
 DEFAULT_BAND = Band()
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from lingomart.functions.dates import ONE_DAY, business_day, stamp_for
 from lingomart.operators import scd
-from lingomart.operators.facts import key_by_current_version, observed_logins
-from lingomart.operators.volume import DEFAULT_BAND, NO_BASELINE, PASS, Band, volume_gate
-from lingomart.plans.staging import StagedRun, refresh_staging, validate
+from lingomart.operators.facts import key_by_current_version
+from lingomart.operators.listings import day_batch
+from lingomart.operators.volume import DEFAULT_BAND, NO_BASELINE, PASS, Band
+from lingomart.plans.staging import stage_batches, validate
 from lingomart.sources.landing import Landing
 from lingomart.sources.load_log import REJECTED, SKIPPED, UNCHECKED, Outcome
 from lingomart.sources.tables import replace_table
-from lingomart.sources.warehouse import Warehouse
+from lingomart.sources.warehouse import Warehouse, WarehouseDraft
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +31,8 @@ class DailyLoad:
     """Loads runs into a warehouse, creating its tables if they are absent.
 
     Every load begins by undoing its own day and hands out the same ids each time, so running it
-    again, after a success or after a stop at any step, gives the same tables.
+    again, after a success or after a stop at any step, gives the same tables. A new day reads
+    neither closed versions nor facts, and its versions and facts are published together.
 
     Attributes:
         band: The accepted volume relative to the day before; ``None`` turns the check off.
@@ -45,7 +47,7 @@ class DailyLoad:
         """Load one business day. It may be the last loaded day, but not an older one."""
         stamp = stamp_for(day)
         landing.location(stamp).require()
-        newest = self.warehouse.log.newest_loaded()
+        newest = self._newest_stamp()
         if stamp < newest:
             raise StaleDayError(f"Cannot load {day}: {business_day(newest)} is already loaded.")
         return self.load_stamps(landing.records([stamp]), [stamp])[0]
@@ -53,95 +55,77 @@ class DailyLoad:
     def catch_up(self, landing: Landing) -> list[Outcome]:
         """Load every landed stamp that has not been finished yet."""
         landing.folder.require()
-        done = {entry.file_stamp for entry in self.warehouse.log.outcomes() if entry.finished}
+        newest = self._newest_stamp()
+        finished = (entry for entry in self.warehouse.log.outcomes() if entry.finished)
+        # The log lags behind the tables if a job stopped right after undoing some days.
+        done = {it.file_stamp for it in finished if it.file_stamp <= newest or not it.loaded}
         waiting = [stamp for stamp in landing.stamps() if stamp not in done]
         return self.load_stamps(landing.records(waiting), waiting) if waiting else []
 
-    def load_stamps(self, records: DataFrame, stamps: Iterable[date]) -> list[Outcome]:
-        """Load the given stamps of ``Landing.records``, oldest first.
+    def load_stamps(self, records: DataFrame, stamps: Iterable[date] = ()) -> list[Outcome]:
+        """Load the stamps in ``Landing.records``, and any further empty ``stamps``, oldest first.
 
         A stamp that is rejected, fails the volume check or is older than the last loaded one
         changes neither table and does not hold up the others.
         """
-        self.warehouse.create()
-        newest = self.warehouse.log.newest_loaded()
-        listings, rejections = validate(records, self.warehouse.folder)
-        sizes = _TableSizes(self.warehouse)
+        newest = self._newest_stamp()
+        listings, rejections, batch_rows = validate(records, self.warehouse.staging)
+        profiles = stage_batches(listings, self.warehouse.staging)
         outcomes = []
-        for stamp in sorted(stamps):
+        for stamp in sorted({*stamps, *batch_rows}):
+            draft = self.warehouse.draft()
             if stamp < newest:
                 outcome = Outcome(stamp, SKIPPED, detail=f"stamp {newest} is already loaded")
             elif stamp in rejections:
                 outcome = Outcome(stamp, REJECTED, detail=str(rejections[stamp]))
             else:
-                outcome = self._load(listings, business_day(stamp))
-            outcomes.append(self._finish(outcome, sizes))
+                outcome = self._check_volume(draft, stamp, batch_rows.get(stamp, 0))
+            if outcome.loaded:
+                self._store(draft, profiles, business_day(stamp))
+            outcomes.append(self._finish(outcome, draft))
         return outcomes
 
     def reload_day(self, listings: DataFrame, day: date) -> Outcome:
         """Load any day again from corrected staging rows.
 
-        If the volume check passes, all later days are undone as well and wait to be loaded again.
+        Nothing is written, not even staging, unless the volume check passes. All later days are
+        then undone as well and wait to be loaded again.
         """
-        outcome = self._load(listings, day, undo_later_days=True)
-        return self._finish(outcome, _TableSizes(self.warehouse))
-
-    def _load(self, listings: DataFrame, day: date, undo_later_days: bool = False) -> Outcome:
-        warehouse, stamp = self.warehouse, stamp_for(day)
-        staged = refresh_staging(listings, stamp, warehouse.staging)
-        before = scd.rollback(warehouse.dimension(), day)
-        changes = scd.day_changes(before, staged.listings, day)
-        changes = replace_table(changes, warehouse.staging, "changes")
-
-        outcome = self._check_volume(staged, stamp)
-        if not outcome.loaded:
-            return outcome
-
-        replaced_days = [day]
-        if undo_later_days:
-            warehouse.log.undo_from(stamp + ONE_DAY)
-            replaced_days += [later for later in warehouse.fact_days() if later > day]
-        warehouse.log.append(outcome)
-        merged = scd.apply_changes(before, changes, reserved_id=warehouse.reserved_id())
-        dim = warehouse.dim_table.replace(merged)
-        facts = key_by_current_version(observed_logins(staged.logins), dim)
-        warehouse.replace_facts(facts, replaced_days)
-        return outcome
-
-    def _check_volume(self, staged: StagedRun, stamp: date) -> Outcome:
+        draft, stamp, staging = self.warehouse.draft(), stamp_for(day), self.warehouse.staging
+        outcome = self._check_volume(draft, stamp, day_batch(listings, day).count())
+        if outcome.loaded:
+            run = replace_table(listings.where(F.col("file_stamp") == stamp), staging, "listings")
+            draft.drop_days_from(day)
+            self._store(draft, stage_batches(run, staging), day)
+            self.warehouse.log.undo_from(stamp + ONE_DAY)
+        return self._finish(outcome, draft)
+
+    def _newest_stamp(self) -> date:
+        self.warehouse.create()
+        return self.warehouse.contents().newest_stamp()
+
+    def _check_volume(self, draft: WarehouseDraft, stamp: date, batch_rows: int) -> Outcome:
         if self.band is None:
-            return Outcome(stamp, UNCHECKED, staged.logins.count(), loaded=True)
-        day = business_day(stamp)
-        baseline = self.warehouse.facts_on(day - ONE_DAY)
-        (gate,) = volume_gate(staged.logins, baseline, day, self.band).collect()
-        admitted = gate.status == PASS or (gate.status == NO_BASELINE and not self.strict)
-        return Outcome(stamp, gate.status, gate.batch_rows, gate.baseline, loaded=admitted)
-
-    def _finish(self, outcome: Outcome, sizes: "_TableSizes") -> Outcome:
-        finished = replace(outcome, finished=True, **sizes.after(outcome))
+            return Outcome(stamp, UNCHECKED, batch_rows, loaded=True)
+        baseline = draft.contents.n_facts_on(business_day(stamp) - ONE_DAY)
+        status = self.band.verdict(batch_rows, baseline)
+        admitted = status == PASS or (status == NO_BASELINE and not self.strict)
+        return Outcome(stamp, status, batch_rows, baseline, loaded=admitted)
+
+    def _store(self, draft: WarehouseDraft, profiles: DataFrame, day: date) -> None:
+        seen = profiles.where(F.col("changed_date") == day)
+        changeable, highest_id = draft.check_out(day)
+        before = scd.rollback(changeable, day)
+        changes = scd.unknown_profiles(before, seen)
+        changes = replace_table(changes, self.warehouse.staging, "changes")
+        draft.write_versions(scd.apply_day(before, changes, highest_id))
+        logins = seen.select("user_id", F.col("changed_date").alias("login_date"))
+        draft.replace_facts(key_by_current_version(logins, draft.open_versions()), day)
+        draft.mark_loaded(day)
+        draft.publish()
+
+    def _finish(self, outcome: Outcome, draft: WarehouseDraft) -> Outcome:
+        finished = replace(outcome, finished=True, **draft.contents.row_counts())
         self.warehouse.log.append(finished)
         logger.log(logging.INFO if finished.loaded else logging.WARNING, "%s", finished)
         return finished
-
-
-class _TableSizes:
-    """Row counts for the log. The facts are counted once; after that, only days that changed."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-        self._dimension: dict[str, int] = {}
-        self._facts: dict[date, int] = {}
-
-    def after(self, outcome: Outcome) -> dict[str, int]:
-        if not self._dimension:
-            self._count(self._warehouse.facts())
-        elif outcome.loaded:
-            day = business_day(outcome.file_stamp)
-            self._facts.pop(day, None)
-            self._count(self._warehouse.facts_on(day))
-        return {**self._dimension, "fact_rows": sum(self._facts.values())}
-
-    def _count(self, facts: DataFrame) -> None:
-        self._facts.update(map(tuple, facts.groupBy("login_date").count().collect()))
-        counts = (F.count("*").alias("dim_rows"), F.count_if("is_current").alias("current_rows"))
-        self._dimension = self._warehouse.dimension().agg(*counts).collect()[0].asDict()

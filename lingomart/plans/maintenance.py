@@ -16,8 +16,8 @@ from lingomart.schemas import FACT_SCHEMA
 from lingomart.sources.folders import Folder
 from lingomart.sources.load_log import REBUILT, Outcome
 from lingomart.sources.scratch import materialize
-from lingomart.sources.tables import RevisedTable, empty_table, replace_table
-from lingomart.sources.warehouse import Warehouse, WarehouseDraft
+from lingomart.sources.tables import RevisedTable, replace_table
+from lingomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -72,39 +72,49 @@ def merge_backlog(
 
 def roll_back(warehouse: Warehouse, day: date) -> None:
     """Undo the loads of ``day`` and all later days, so that they can be loaded again."""
+    draft = warehouse.draft()
+    changeable, _ = draft.check_out(day)
+    draft.write_versions(scd.rollback(changeable, day))
+    draft.drop_days_from(day)
+    draft.publish()
     warehouse.log.undo_from(stamp_for(day))
-    undone_days = [loaded for loaded in warehouse.fact_days() if loaded >= day]
-    warehouse.replace_facts(empty_table(warehouse.folder.spark, FACT_SCHEMA), undone_days)
-    warehouse.dim_table.replace(scd.rollback(warehouse.dimension(), day))
 
 
 def reload_facts(warehouse: Warehouse, listings: DataFrame, day: date) -> None:
     """Replace the facts of one day from a run's staging rows, leaving the dimension as it is."""
     logins = fact_ops.observed_logins(logged_in_on(listings, day))
-    warehouse.replace_facts(fact_ops.key_by_current_version(logins, warehouse.dimension()), [day])
+    draft = warehouse.draft()
+    draft.replace_facts(fact_ops.key_by_current_version(logins, draft.open_versions()), day)
+    draft.publish()
 
 
 def add_late_logins(warehouse: Warehouse, listings: DataFrame, loaded_through: date) -> None:
     """Append the logins of already loaded days that only later crawls have shown."""
     late = fact_ops.observed_logins(listings.where(F.col("last_login") <= loaded_through))
-    keyed = fact_ops.key_by_valid_version(late, warehouse.dimension())
+    draft = warehouse.draft()
+    keyed = fact_ops.key_by_valid_version(late, draft.dimension())
     offered = keyed.where(F.col("id").isNotNull()).select(*FACT_SCHEMA.names)
-    warehouse.append_facts(fact_ops.absent_rows(warehouse.facts(), offered, FACT_SCHEMA.names))
+    draft.add_facts(fact_ops.absent_rows(draft.facts(), offered, FACT_SCHEMA.names))
+    draft.publish()
 
 
 def rebuild(listings: DataFrame, warehouse: Warehouse) -> None:
     """Replace both tables by what daily loads of all the given runs would have stored."""
     profiles = materialize(scd.daily_profiles(daily_batches(listings)), "profiles")
-    draft = WarehouseDraft(warehouse)
-    dim = draft.write_dimension(scd.new_versions(scd.history_changes(profiles)))
+    draft = warehouse.blank_draft()
+    draft.write_versions(scd.new_versions(scd.history_changes(profiles)))
+    dim = draft.dimension()
     logins = profiles.select("user_id", F.col("changed_date").alias("login_date"))
-    draft.write_facts(fact_ops.key_by_period(logins, fact_ops.sound_periods(dim)))
+    draft.add_facts(fact_ops.key_by_period(logins, fact_ops.sound_periods(dim)))
     _require_key(dim, ["id"])
     _require_key(draft.facts(), FACT_SCHEMA.names)
-    warehouse.log.undo_from(date.min)
+    last_day = max(map(date.fromisoformat, draft.contents.facts), default=None)
+    if last_day:
+        draft.mark_loaded(last_day)
     draft.publish()
-    if days := warehouse.fact_days():
-        warehouse.log.append(Outcome(stamp_for(days[-1]), REBUILT, loaded=True, finished=True))
+    warehouse.log.undo_from(date.min)
+    if last_day:
+        warehouse.log.append(Outcome(stamp_for(last_day), REBUILT, loaded=True, finished=True))
 
 
 def repair_history(dim: DataFrame, facts: DataFrame, warehouse: Warehouse) -> None:
@@ -113,15 +123,16 @@ def repair_history(dim: DataFrame, facts: DataFrame, warehouse: Warehouse) -> No
     The inputs may be the warehouse's own tables. Versions and facts that cannot be placed are
     kept in its quarantine, in one revision per repair.
     """
-    draft = WarehouseDraft(warehouse)
-    repaired = draft.write_dimension(history.repair_versions(dim))
+    draft = warehouse.blank_draft()
+    draft.write_versions(history.repair_versions(dim))
+    repaired = draft.dimension()
     logins = (
         fact_ops.member_facts(facts, dim)
         .groupBy("user_id", "login_date")
         .agg(F.max("id").alias("old_id"))
     )
     moved = materialize(fact_ops.key_by_period(logins, fact_ops.sound_periods(repaired)), "logins")
-    draft.write_facts(moved.where(F.col("id").isNotNull()))
+    draft.add_facts(moved.where(F.col("id").isNotNull()))
 
     ownerless = facts.join(dim.where(F.col("user_id").isNotNull()), "id", "left_anti")
     lost_facts = ownerless.select("id", "login_date", F.lit("no_member").alias("reason")).union(

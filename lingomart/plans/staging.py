@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lingomart.functions.dates import business_day
-from lingomart.operators.ingest import Rejection, cast_scraped, check_records, find_rejections
-from lingomart.operators.listings import login_slice, stamps_of
+from lingomart.operators.ingest import Rejection, cast_scraped, check_records, summarize_runs
+from lingomart.operators.listings import daily_batches, login_slice, stamps_of
+from lingomart.operators.scd import daily_profiles
 from lingomart.schemas import STAGING_SCHEMA
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
@@ -30,15 +31,29 @@ class Ingested(NamedTuple):
     rejections: dict[date, Rejection]
 
 
-def validate(records: DataFrame, workspace: Folder) -> Ingested:
+class Validated(NamedTuple):
+    listings: DataFrame
+    rejections: dict[date, Rejection]
+    batch_rows: dict[date, int]
+
+
+def validate(records: DataFrame, staging: Folder) -> Validated:
     """The typed listings of the stamps without a fault, and why the others are rejected.
 
-    The files are parsed once, into ``checked_records``, which also lists every fault.
+    The files are parsed once, into the raw staging table ``listings``. It has a partition per stamp
+    and also names every fault.
     """
-    checked = replace_table(check_records(records), workspace, "checked_records")
-    rejections = find_rejections(checked)
+    checked = replace_table(check_records(records), staging, "listings", "file_stamp")
+    rejections, batch_rows = summarize_runs(checked)
     accepted = checked.where((F.col("record_no") > 0) & ~F.col("file_stamp").isin(*rejections))
-    return Ingested(accepted.select(*STAGING_SCHEMA.names), rejections)
+    return Validated(accepted.select(*STAGING_SCHEMA.names), rejections, batch_rows)
+
+
+def stage_batches(listings: DataFrame, staging: Folder) -> DataFrame:
+    """Replace the login slice by that of some runs; return their stored ``scd.daily_profiles``."""
+    batches = daily_batches(listings)
+    replace_table(batches.select("user_id", "last_login"), staging, "logins")
+    return replace_table(daily_profiles(batches), staging, "profiles", "changed_date")
 
 
 def refresh_staging(listings: DataFrame, stamp: date, staging: Folder) -> StagedRun:
@@ -56,7 +71,7 @@ def ingest_landing(
     """
     stamps = landing.stamps() if stamps is None else stamps
     workspace = scratch_folder(staging.spark, "validation")
-    listings, rejections = validate(landing.records(stamps), workspace)
+    listings, rejections, _ = validate(landing.records(stamps), workspace)
     for stamp, rejection in rejections.items():
         logger.warning("Stamp %s is rejected: %s", stamp, rejection)
     accepted = [stamp for stamp in stamps if stamp not in rejections]

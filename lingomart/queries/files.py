@@ -58,7 +58,7 @@ def landing_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     A quick look shows shifted columns or a wrong spelling of dates before a load does.
     """
     files = dataset.documents(spark, data_dir, "gzip_files").select("file_id", "body")
-    return ingest.preview_files(gzip_records(files))
+    return ingest.preview_files(gzip_records(files, n_records=1 + ingest.PREVIEW_RECORDS))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,9 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a warehouse that has only a dimension; return each version, as yet without facts."""
     warehouse = dataset.new_warehouse(spark)
-    warehouse.dim_table.replace(dataset.dimension(spark, data_dir))
+    draft = warehouse.blank_draft()
+    draft.write_versions(dataset.dimension(spark, data_dir))
+    draft.publish()
     warehouse.create()
     return versions_with_facts(warehouse)
 

@@ -7,7 +7,7 @@ from lingomart.plans.daily_load import DailyLoad
 from lingomart.queries import dataset
 from lingomart.session import tuned_for_streams
 from lingomart.sources.scratch import scratch_folder
-from lingomart.streaming.feeds import drain, replay
+from lingomart.streaming.feeds import deliveries, drain, replay
 from lingomart.streaming.ingest import ExtractedRecords, watch_landing
 from lingomart.streaming.logins import ActivitySpells, CountryVolume, DistinctLogins
 from lingomart.streaming.profiles import LatestProfiles, NewcomerMatches, ProfileChanges
@@ -21,7 +21,10 @@ def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = dataset.warehouse_copy(spark, data_dir)
     landing = dataset.restored_landing(dataset.documents(spark, data_dir, "landing_files"))
     with tuned_for_streams(spark):
-        drain(watch_landing(landing, DailyLoad(warehouse)))
+        job = watch_landing(landing, DailyLoad(warehouse))
+        for stamps in deliveries(landing.stamps()):
+            landing.mark_complete(stamps)
+            drain(job)
     versions = warehouse.dimension().select(
         "id", "user_id", "practicing_language", "effective_date", "expiration_date"
     )

@@ -14,6 +14,7 @@ from lingomart.queries.loads import versions_with_facts
 from lingomart.schemas import DIMENSION_SCHEMA, FACT_SCHEMA
 from lingomart.sources.scratch import scratch_folder
 from lingomart.sources.tables import RevisedTable, replace_table
+from lingomart.sources.warehouse import Warehouse
 
 # The first day that ``scd2_rollback`` undoes.
 ROLLBACK_DAY = date(2022, 6, 13)
@@ -169,7 +170,7 @@ def fact_reload_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The dimension and all other days are left alone.
     """
-    warehouse = dataset.warehouse_copy(spark, data_dir)
+    warehouse = _copy_with_each_fact_once(spark, data_dir)
     batch = day_batch(dataset.listings(spark, data_dir), LAST_LOADED_DAY)
     maintenance.reload_facts(warehouse, batch, LAST_LOADED_DAY)
     return warehouse.facts()
@@ -180,7 +181,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Later crawls list logins that their own day's run missed. Adding them twice does no harm.
     """
-    warehouse = dataset.warehouse_copy(spark, data_dir)
+    warehouse = _copy_with_each_fact_once(spark, data_dir)
     maintenance.add_late_logins(warehouse, dataset.listings(spark, data_dir), LAST_LOADED_DAY)
     given = dataset.facts(spark, data_dir).distinct().withColumn("is_new", F.lit(False))
     return warehouse.facts().join(given, FACT_SCHEMA.names, "left").fillna({"is_new": True})
@@ -193,8 +194,15 @@ def _dimension_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def _merge(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
-    warehouse = dataset.new_warehouse(spark)
+    output = scratch_folder(spark, "merge")
     dim = dataset.dimension(spark, data_dir)
     batch = day_batch(dataset.listings(spark, data_dir), day)
-    keyless = warehouse.quarantine / "keyless_rows"
-    return maintenance.merge_day(dim, batch, day, warehouse.dim_table, keyless).dimension
+    target = RevisedTable(output / "dimension", DIMENSION_SCHEMA)
+    return maintenance.merge_day(dim, batch, day, target, output / "keyless_rows").dimension
+
+
+def _copy_with_each_fact_once(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = dataset.new_warehouse(spark)
+    logins = dataset.facts(spark, data_dir).distinct()
+    warehouse.import_tables(dataset.dimension(spark, data_dir), logins)
+    return warehouse

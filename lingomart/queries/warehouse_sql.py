@@ -174,12 +174,12 @@ WHERE {valid_on("last_login")} GROUP BY ALL
 """
 
 FACT_RELOAD_DAY = f"""
-SELECT * FROM fct_logins WHERE login_date <> {LAST_LOADED_DAY}
+SELECT DISTINCT * FROM fct_logins WHERE login_date <> {LAST_LOADED_DAY}
 UNION ALL SELECT * FROM ({FACT_KEY_LOOKUP}) WHERE login_date = {LAST_LOADED_DAY}
 """
 
 INSERT_IF_ABSENT = f"""
-SELECT id, login_date, false AS is_new FROM fct_logins
+SELECT DISTINCT id, login_date, false AS is_new FROM fct_logins
 UNION ALL
 SELECT id, login_date, true FROM ({FACT_KEY_AS_OF}) ANTI JOIN fct_logins USING (id, login_date)
 WHERE login_date <= {LAST_LOADED_DAY}

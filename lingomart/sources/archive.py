@@ -1,44 +1,27 @@
 """Landing files that are archived as the rows of a table."""
 
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lingomart.sources.landing import Landing
+from lingomart.sources.raw_files import replacing
 
 
 def restore_files(archive: DataFrame, landing: Landing) -> None:
-    """Write each ``body`` back, byte for byte, as the file ``file_id`` of its ``file_stamp``.
-
-    Spark has no writer for raw bytes, so the tasks write through Arrow's file systems.
-    """
+    """Write each ``body`` back, byte for byte, as the file ``file_id`` of its ``file_stamp``."""
     landing.folder.create()
-    root_uri = re.sub(r"\As3[an]:", "s3:", landing.folder.uri())
-    name = landing.run_name.format("%s") + ("/%d.csv.gz" if landing.gzip else "/%d.csv")
-    files = archive.select(
-        F.format_string(name, F.col("file_stamp").cast("string"), "file_id").alias("name"),
-        F.col("body").cast("binary"),
-    )
-    written = files.mapInArrow(lambda batches: _write_files(batches, root_uri), "name string")
-    written.write.format("noop").mode("append").save()
+    name = F.format_string("/%d.csv.gz" if landing.gzip else "/%d.csv", "file_id")
+    uri = F.concat(landing.run_uri(F.col("file_stamp")), name)
+    files = archive.select(uri.alias("uri"), F.col("body").cast("binary"))
+    files.mapInArrow(_write_files, "uri string").write.format("noop").mode("append").save()
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(root_uri)
+def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, body in zip(batch["name"].to_pylist(), batch["body"]):
-            target = posixpath.join(root, name)
-            folder = posixpath.dirname(target)
-            # Spark ignores dot files, so a lost task leaves nothing that a load would read.
-            unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}")
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(unfinished, compression=None) as stream:
+        for uri, body in zip(batch["uri"].to_pylist(), batch["body"]):
+            with replacing(uri) as stream:
                 stream.write(body.as_buffer())
-            file_system.move(unfinished, target)
-        yield batch.select(["name"])
+        yield batch.select(["uri"])

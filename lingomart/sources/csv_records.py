@@ -3,135 +3,39 @@
 Every reader returns the columns that identify the file, followed by:
 
 - ``record_no``: the position in the file. The header is 0; an empty file has one row with null.
-- the nine listing fields as text, bound by position.
+- the fields as text, bound by position. By default they are the nine of a listing.
 - ``fault``: ``damaged_file``, ``unclosed_quote``, ``field_count`` or null. A damaged file has
   one row and no records.
 """
 
-import codecs
-import gzip
-import io
-import zlib
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lingomart.functions.csv import field_value, quote_parity, split_fields, split_records
 from lingomart.schemas import LISTING_FIELDS
+from lingomart.sources.csv_chunks import CHUNK_BYTES, unpacked_chunks, whole_chunks
 
 DAMAGED_FILE = "damaged_file"
 UNCLOSED_QUOTE = "unclosed_quote"
 FIELD_COUNT = "field_count"
 
-CHUNK_BYTES = 8 * 2**20
-
 
 def text_records(files: DataFrame) -> DataFrame:
     """The records of plain files. ``body`` holds a file; the other columns identify it."""
-    chunks = files.withColumns(
-        {
-            "first_record": F.lit(0).cast("bigint"),
-            "text": F.try_validate_utf8(F.col("body").cast("string")),
-        }
-    )
-    return _chunk_records(chunks.drop("body"))
+    return parse_chunks(whole_chunks(files))
 
 
 def gzip_records(
-    files: DataFrame, chunk_bytes: int = CHUNK_BYTES, spread: bool = False
+    files: DataFrame, chunk_bytes: int = CHUNK_BYTES, n_records: int | None = None
 ) -> DataFrame:
-    """The records of gzip files, which are unpacked in chunks so that none has to fit in memory.
-
-    Only one task can unpack a file. With ``spread``, the chunks are dealt out to all tasks for the
-    much slower splitting.
-    """
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            identities = batch.drop_columns(["body"])
-            for row, body in enumerate(batch["body"]):
-                for first_record, text in _unpack(body.as_py(), chunk_bytes):
-                    yield (
-                        identities.slice(row, 1)
-                        .append_column("first_record", pa.array([first_record], pa.int64()))
-                        .append_column("text", pa.array([text], pa.string()))
-                    )
-
-    schema = StructType(list(files.drop("body").schema))
-    schema.add("first_record", "long").add("text", "string")
-    chunks = files.mapInArrow(unpack, schema)
-    return _chunk_records(chunks.repartition(*chunks.drop("text").columns) if spread else chunks)
-
-
-def large_file_records(lines: DataFrame) -> DataFrame:
-    """The records of plain files that the text source has split into blocks of lines.
-
-    ``lines`` comes straight from the scan, with each line's ``value`` and the offset ``block``.
-    A line starts a record if an even number of quotes precedes it in the file. Each block counts
-    its own quotes and record starts, and a running sum over the blocks completes both counts.
-    """
-    identity = lines.drop("block", "value").columns
-    block = [*identity, "block"]
-    lines_so_far = _rows_so_far(block, "line_no")
-    blocks_so_far = _rows_so_far(identity, "block")
-
-    lines = (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .withColumn("flips", quote_parity("value"))
-        .withColumn("parity", (F.sum("flips").over(lines_so_far) - F.col("flips")) % 2)
-        .withColumns(
-            {
-                "starts_if_quoted": F.sum("parity").over(lines_so_far),
-                "starts_if_unquoted": F.sum(1 - F.col("parity")).over(lines_so_far),
-            }
-        )
-    )
-    starts = F.when(F.col("quoted"), F.col("starts_if_quoted")).otherwise(
-        F.col("starts_if_unquoted")
-    )
-    whole_file = Window.partitionBy(*identity)
-    blocks = (
-        lines.groupBy(*block)
-        .agg(
-            F.sum("flips").alias("flips"),
-            F.max("starts_if_quoted").alias("starts_if_quoted"),
-            F.max("starts_if_unquoted").alias("starts_if_unquoted"),
-        )
-        .withColumn("quoted", (F.sum("flips").over(blocks_so_far) - F.col("flips")) % 2 == 1)
-        .select(
-            *block,
-            "quoted",
-            (F.sum(starts).over(blocks_so_far) - starts).alias("records_before"),
-            F.when(
-                F.sum("flips").over(whole_file) % 2 == 1, F.sum(starts).over(whole_file) - 1
-            ).alias("unclosed_record"),
-        )
-    )
-    # An unclosed record can run on for most of the file, so a lone quote stands in for its text.
-    closed = ~F.col("record_no").eqNullSafe(F.col("unclosed_record"))
-    parts = F.sort_array(F.collect_list(F.when(closed, F.struct("block", "line_no", "value"))))
-    text = F.try_validate_utf8(F.array_join(parts.getField("value"), "\n"))
-    record = F.when(F.size(parts) > 0, F.regexp_replace(text, r"\r\z", "")).otherwise('"')
-    records = (
-        lines.join(blocks, block)
-        .withColumn("record_no", F.col("records_before") + starts - 1)
-        .groupBy(*identity, "record_no")
-        .agg(record.alias("record"))
-    )
-    return _bind_fields(records.withColumn("damaged", F.col("record").isNull()))
-
-
-def _rows_so_far(partition: list[str], order: str):
-    window = Window.partitionBy(*partition).orderBy(order)
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Like ``text_records`` for gzip files. ``n_records`` stops parsing, but not the check."""
+    return parse_chunks(unpacked_chunks(files, chunk_bytes, n_records))
 
 
-def _chunk_records(chunks: DataFrame) -> DataFrame:
-    """Split ``text``, which holds whole records or is null for a damaged file."""
+def parse_chunks(chunks: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
+    """The records of the chunks that ``csv_chunks`` has cut."""
     identity = chunks.drop("first_record", "text").columns
     # Projecting first keeps the text of the chunk out of the exploded rows.
     split = chunks.select(
@@ -141,57 +45,14 @@ def _chunk_records(chunks: DataFrame) -> DataFrame:
         split_records("text").alias("records"),
     )
     records = split.select("*", F.posexplode_outer("records").alias("position", "record"))
-    record_no = (F.col("first_record") + F.col("position")).alias("record_no")
-    return _bind_fields(records.select(*identity, record_no, "record", "damaged"))
-
-
-def _bind_fields(records: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("damaged"), DAMAGED_FILE)
         .when(quote_parity(F.element_at("fields", -1)) == 1, UNCLOSED_QUOTE)
-        .when(F.array_size("fields") != len(LISTING_FIELDS), FIELD_COUNT)
+        .when(F.array_size("fields") != len(fields), FIELD_COUNT)
     )
     return records.withColumn("fields", split_fields("record")).select(
-        *records.drop("record", "damaged").columns,
-        *(field_value(F.get("fields", i)).alias(name) for i, name in enumerate(LISTING_FIELDS)),
+        *identity,
+        (F.col("first_record") + F.col("position")).alias("record_no"),
+        *(field_value(F.get("fields", i)).alias(name) for i, name in enumerate(fields)),
         fault.alias("fault"),
     )
-
-
-def _unpack(archive: bytes, chunk_bytes: int) -> Iterator[tuple[int, bytes | None]]:
-    """Yield runs of whole records with the number of the first, or one null run if damaged."""
-    if not _is_intact(archive, chunk_bytes):
-        yield 0, None
-        return
-    first_record, pending, quoted = 0, [], 0
-    for chunk in _inflate(archive, chunk_bytes):
-        codes = np.frombuffer(chunk, np.uint8)
-        quotes = np.flatnonzero(codes == ord('"'))
-        line_ends = np.flatnonzero(codes == ord("\n"))
-        record_ends = line_ends[np.searchsorted(quotes, line_ends) % 2 == quoted]
-        quoted = (quoted + len(quotes)) % 2
-        cut = record_ends[-1] + 1 if len(record_ends) else 0
-        if cut:
-            yield first_record, b"".join([*pending, chunk[:cut]])
-            first_record, pending = first_record + len(record_ends), []
-        pending.append(chunk[cut:])
-    rest = b"".join(pending)
-    if rest or not first_record:
-        yield first_record, rest
-
-
-def _is_intact(archive: bytes, chunk_bytes: int) -> bool:
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    try:
-        for chunk in _inflate(archive, chunk_bytes):
-            decoder.decode(chunk)
-        decoder.decode(b"", final=True)
-    except (EOFError, OSError, UnicodeDecodeError, zlib.error):
-        return False
-    return bool(archive)
-
-
-def _inflate(archive: bytes, chunk_bytes: int) -> Iterator[bytes]:
-    with gzip.GzipFile(fileobj=io.BytesIO(archive)) as stream:
-        while chunk := stream.read(chunk_bytes):
-            yield chunk

@@ -73,6 +73,13 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_note(self, name: str, text: str) -> None:
+        """Like ``write_note``, for a folder that is watched: the file appears with all its text."""
+        self.write_note(f".{name}", text)
+        file_system, hidden = (self / f".{name}")._hadoop()
+        if not file_system.rename(hidden, (self / name)._hadoop()[1]):
+            raise OSError(f"Could not create {(self / name).path}.")
+
     def read_note(self, name: str) -> str:
         file_system, path = (self / name)._hadoop()
         stream = file_system.open(path)

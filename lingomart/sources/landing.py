@@ -1,25 +1,34 @@
-"""The landing folder: CSV files of listings, in one ``file_stamp=<date>`` folder per run."""
+"""The landing folder: CSV files, in one ``file_stamp=<date>`` folder or one named file per run."""
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from gzip import compress
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lingomart.functions.casts import format_login_date
 from lingomart.schemas import LISTING_FIELDS, SCRAPED_SCHEMA
-from lingomart.sources.csv_records import gzip_records, large_file_records, text_records
+from lingomart.sources import csv_chunks
+from lingomart.sources.csv_records import parse_chunks
 from lingomart.sources.folders import Folder
+from lingomart.sources.raw_files import concatenate, files_below
+from lingomart.sources.scratch import scratch_folder
 from lingomart.sources.tables import replace_partitions
 
 RUN_FOLDER = "file_stamp={}"
 
+_COMPLETE = "_complete"
 _STAMP_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_RUN_FILE_SCHEMA = "file_stamp date, file string"
 _TASK_BYTES = 16 * 2**20
-# Files of this many ordinary records can be read whole, which is much cheaper than splitting them.
+# Files of this many ordinary records can be read whole, which is cheaper than splitting them.
 _RECORDS_PER_FILE = 200_000
 _CSV_OPTIONS = {
     "header": True,
@@ -34,22 +43,34 @@ _CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder of plain or of gzip files.
+    """A landing folder of plain or of gzip files, whose records have the given ``fields``.
 
-    ``run_name`` is the name of a run's folder or single file, with ``{}`` for the stamp. Change it
-    to read what other tools have landed, such as ``members_{}.csv``.
+    ``run_name`` is the name of a run's folder or single file, with ``{}`` for the stamp. Under any
+    other name than the default, such as ``members_{}.csv``, a run is written as a single file.
 
-    Files of up to ``whole_file_bytes`` are read by one task each, without a shuffle. Larger ones
-    are split among tasks.
+    Files of up to ``whole_file_bytes`` are parsed by one task each. Larger ones are first cut into
+    chunks for many tasks, with the same result.
     """
 
     folder: Folder
     gzip: bool = False
     run_name: str = RUN_FOLDER
     whole_file_bytes: int = 64 * 2**20
+    fields: tuple[str, ...] = LISTING_FIELDS
+
+    @classmethod
+    def of_template(
+        cls, spark: SparkSession, template: str, fields: Iterable[str] = LISTING_FIELDS
+    ) -> "Landing":
+        """For a path whose last part holds ``{stamp}``. The fields go in alphabetical order."""
+        folder, _, name = template.rpartition("/")
+        if name.count("{stamp}") != 1:
+            raise ValueError(f"The file name in {template} must hold {{stamp}} once.")
+        run_name, ordered = name.replace("{stamp}", "{}"), tuple(sorted(fields))
+        return cls(Folder(spark, folder or "."), name.endswith(".gz"), run_name, fields=ordered)
 
     def stamps(self) -> list[date]:
-        """The stamps that have a folder, oldest first."""
+        """The stamps that have a folder or file, oldest first."""
         prefix, suffix = self.run_name.split("{}")
         names = self.folder.names(self.run_name.format(_STAMP_GLOB))
         return [date.fromisoformat(it.removeprefix(prefix).removesuffix(suffix)) for it in names]
@@ -57,22 +78,32 @@ class Landing:
     def location(self, stamp: date) -> Folder:
         return self.folder / self.run_name.format(stamp)
 
+    def run_uri(self, stamp: Column) -> Column:
+        """``location`` for use within tasks."""
+        prefix, suffix = (quote(part, safe="=") for part in self.run_name.split("{}"))
+        return F.concat(F.lit(f"{self.folder.uri()}/{prefix}"), stamp.cast("string"), F.lit(suffix))
+
     def write(self, records: DataFrame, stamps: Iterable[date] = ()) -> None:
         """Land text records under their ``file_stamp``, replacing earlier attempts.
 
         Each of ``stamps`` is replaced even if it has no records. Other stamps are left alone.
         """
-        if self.run_name != RUN_FOLDER:
-            raise ValueError(f"Runs can be written only as {RUN_FOLDER}.")
-        rows = records.select("file_stamp", *LISTING_FIELDS)
-        replace_partitions(rows, self.folder, "file_stamp", stamps, self._writer)
+        rows = records.select("file_stamp", *self.fields)
+        if self.run_name == RUN_FOLDER:
+            replace_partitions(rows, self.folder, "file_stamp", stamps, self._writer)
+        else:
+            self._write_single_files(rows, stamps)
 
     def write_typed(self, staging: DataFrame) -> None:
         """Land typed staging rows, with login dates spelled as the site spells them."""
         self.write(staging.withColumn("last_login", format_login_date("last_login")))
 
+    def mark_complete(self, stamps: Iterable[date]) -> None:
+        """Tell ``stream_records`` that all files of these runs are there, for now or anew."""
+        (self.folder / _COMPLETE).publish_note(uuid.uuid4().hex, "\n".join(map(str, stamps)))
+
     def read_text(self) -> DataFrame:
-        """The listings as text, with null for empty fields, from files that ``write`` has made.
+        """The listings as text, with null for empty fields, from folders that ``write`` has made.
 
         This uses Spark's own reader, which is faster than ``records`` but notices no faults.
         """
@@ -87,50 +118,63 @@ class Landing:
         """
         wanted = self.stamps() if stamps is None else stamps
         folders = [folder for folder in map(self.location, wanted) if folder.exists()]
-        paths = [folder.path for folder in folders]
         n_bytes = sum(folder.size() for folder in folders)
         reader = self.folder.spark.read.option("recursiveFileLookup", True)
-        files = reader.load(paths, "binaryFile", _FILE_SCHEMA)
-        small = self._records_of(_bundled(self._bodies(files, large=False), n_bytes))
-        if n_bytes <= self.whole_file_bytes or files.where(self._is_large()).isEmpty():
-            return small
+        files = reader.load([folder.path for folder in folders], "binaryFile", _FILE_SCHEMA)
+        identity = self._identity(F.col("_metadata.file_path"))
+        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
+
+        small = files.where(~is_large).select(*identity, F.col("content").alias("body"))
+        small = _bundled(small, n_bytes)
         if self.gzip:
-            large = gzip_records(self._bodies(files, large=True), spread=True)
+            chunks = csv_chunks.unpacked_chunks(small.union(self._empty_files(files)))
         else:
-            lines = reader.load(paths, "text", "value string", lineSep="\n").where(self._is_large())
-            block = F.col("_metadata.file_block_start").alias("block")
-            large = large_file_records(lines.select(*self._identity(), block, "value"))
-        return small.unionByName(large)
+            chunks = csv_chunks.whole_chunks(small)
+        large = files.where(is_large).select(*identity, "length")
+        if n_bytes > self.whole_file_bytes and not large.isEmpty():
+            chunks = chunks.unionByName(self._large_chunks(large, n_bytes))
+        return parse_chunks(chunks, self.fields)
 
     def stream_records(self) -> DataFrame:
-        """``records`` as a stream. A file that ``is_large`` is not read and has a single row."""
-        reader = self.folder.spark.readStream.option("recursiveFileLookup", True)
-        runs = self.folder / self.run_name.format(_STAMP_GLOB)
-        files = reader.load(runs.path, "binaryFile", _FILE_SCHEMA)
-        small = self._records_of(self._bodies(files, large=False))
-        large = self._bodies(files, large=True).drop("body").withColumn("is_large", F.lit(True))
-        return small.unionByName(large, allowMissingColumns=True)
-
-    def _is_large(self) -> Column:
-        return F.col("_metadata.file_size") > self.whole_file_bytes
-
-    def _identity(self) -> tuple[Column, Column]:
+        """``records`` as a stream. A run comes whole, in one batch, when it is marked complete.
+
+        A run without files has one row without a record.
+        """
+        spark, notes = self.folder.spark, self.folder / _COMPLETE
+        notes.create()
+        marks = spark.readStream.text(notes.path).select(F.to_date("value").alias("file_stamp"))
+        runs = marks.withColumn("uri", self.run_uri(F.col("file_stamp")))
+        cores = spark.sparkContext.defaultParallelism
+        files = runs.repartition(cores, "uri").mapInArrow(_list_runs, _RUN_FILE_SCHEMA)
+        chunks = csv_chunks.streamed_chunks(files.repartition(cores, "file"), self.gzip)
+        return parse_chunks(chunks.repartition(cores, "file", "first_record"), self.fields)
+
+    def _identity(self, file: Column) -> tuple[Column, Column]:
         """``file_stamp`` and ``file``, taken from the path.
 
         Filters on them skip whole files, and unlike a partition column they exist even while the
         folder is still empty.
         """
-        file = F.col("_metadata.file_path")
         run = f"({_STAMP_GLOB})".join(map(re.escape, self.run_name.split("{}")))
-        stamp = F.regexp_extract(file, rf".*/{run}(?:/|\z)", 1).cast("date")
+        stamp = F.regexp_extract(decoded_path(file), rf".*/{run}(?:/|\z)", 1).cast("date")
         return stamp.alias("file_stamp"), file.alias("file")
 
-    def _bodies(self, files: DataFrame, large: bool) -> DataFrame:
-        chosen = files.where(self._is_large() == large)
-        return chosen.select(*self._identity(), F.col("content").alias("body"))
-
-    def _records_of(self, bodies: DataFrame) -> DataFrame:
-        return gzip_records(bodies) if self.gzip else text_records(bodies)
+    def _empty_files(self, files: DataFrame) -> DataFrame:
+        """A scan passes over the files of zero bytes, but its listing has them."""
+        listed = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+        scanned = files.select(F.col("_metadata.file_path").alias("uri"))
+        uri = F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("uri")
+        empty = self.folder.spark.createDataFrame(listed).select(uri).subtract(scanned.select(uri))
+        return empty.select(*self._identity(F.col("uri")), F.lit(b"").alias("body"))
+
+    def _large_chunks(self, files: DataFrame, n_bytes: int) -> DataFrame:
+        chunk_bytes = max(1, min(self.whole_file_bytes, csv_chunks.CHUNK_BYTES))
+        if not self.gzip:
+            return csv_chunks.split_chunks(files, n_bytes, chunk_bytes)
+        # Only one task can unpack an archive, but all can share the much slower parsing.
+        n_tasks = max(self.folder.spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+        chunks = csv_chunks.streamed_chunks(files.drop("length"), True, chunk_bytes)
+        return chunks.repartition(n_tasks, "file", "first_record")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(
@@ -140,6 +184,31 @@ class Landing:
             maxRecordsPerFile=_RECORDS_PER_FILE,
         )
 
+    def _write_single_files(self, rows: DataFrame, stamps: Iterable[date]) -> None:
+        """All tasks format and compress; one per run then only strings the bytes together."""
+        spark, parts = self.folder.spark, scratch_folder(self.folder.spark, "csv-parts")
+        self._writer(rows).option("header", False).save(parts.path, partitionBy="file_stamp")
+        header = f"{','.join(self.fields)}\n".encode()
+        head = compress(header) if self.gzip else header
+        runs = [
+            (parts.partition("file_stamp", stamp).uri(), self.location(stamp).uri())
+            for stamp in {*stamps, *parts.partition_dates("file_stamp")}
+        ]
+        jobs = spark.createDataFrame(runs, "parts string, target string")
+        jobs.foreach(lambda run: concatenate(head, run.parts, run.target))
+
+
+def decoded_path(uri: Column | str) -> Column:
+    """A ``file`` as it is spelled on disk."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _list_runs(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    """The files of each run, once however often it was marked."""
+    for stamp, uri in {tuple(run.values()) for batch in batches for run in batch.to_pylist()}:
+        files = pa.array(files_below(uri) or [None], pa.string())
+        yield pa.record_batch({"file_stamp": [stamp] * len(files), "file": files})
+
 
 def _bundled(bodies: DataFrame, n_bytes: int) -> DataFrame:
     """Regroup tiny files, for which Spark would start a task, and an output file, every few dozen.

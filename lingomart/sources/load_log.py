@@ -27,9 +27,8 @@ _SCHEMA = """
 class Outcome:
     """What became of one stamp.
 
-    ``loaded`` is logged before the first write to the warehouse and ``finished`` after the last,
-    so an entry with only the former marks a load that was stopped and has to be run again. The
-    three row counts describe the tables after the stamp.
+    ``loaded`` says that it changed the tables, and ``finished`` that it no longer waits. It is
+    logged after the tables are published, and the three row counts describe them at that point.
     """
 
     file_stamp: date
@@ -79,16 +78,5 @@ class LoadLog:
             return []
         return [Outcome(*row) for row in sorted(self.report().collect())]
 
-    def newest_loaded(self) -> date:
-        """The newest stamp that has changed the tables and has not been undone, else ``date.min``.
-
-        A stamp stays loaded when a later attempt at it is refused.
-        """
-        if not self._entry_numbers():
-            return date.min
-        writes = self.entries().where(F.col("loaded") | (F.col("status") == UNDONE))
-        states = writes.groupBy("file_stamp").agg(F.max_by("loaded", "entry_no")).collect()
-        return max((stamp for stamp, loaded in states if loaded), default=date.min)
-
     def _entry_numbers(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self.folder.names("*.json")]

@@ -22,9 +22,9 @@ def read_table(folder: Folder, schema: StructType) -> DataFrame:
 def read_partitions(
     folder: Folder, schema: StructType, column: str, values: Iterable[object]
 ) -> DataFrame:
-    """Read some partitions without listing the others. Those that do not exist are empty."""
-    partitions = (folder.partition(column, value) for value in values)
-    paths = [partition.path for partition in partitions if partition.exists()]
+    """Read some partitions without opening the others. Those that do not exist are empty."""
+    present = set(folder.partition_values(column))
+    paths = [folder.partition(column, value).path for value in values if str(value) in present]
     if not paths:
         return empty_table(folder.spark, schema)
     reader = folder.spark.read.schema(schema).option("basePath", folder.path)
@@ -52,9 +52,11 @@ def create_table(rows: DataFrame, folder: Folder) -> DataFrame:
     return read_table(folder, rows.schema)
 
 
-def replace_table(rows: DataFrame, parent: Folder, name: str) -> DataFrame:
+def replace_table(
+    rows: DataFrame, parent: Folder, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Create or replace the table ``name`` in a folder, and return it as stored."""
-    rows.write.mode("overwrite").parquet((parent / name).path)
+    rows.write.parquet((parent / name).path, mode="overwrite", partitionBy=partition_by)
     return read_table(parent / name, rows.schema)
 
 

@@ -1,116 +1,237 @@
 """The warehouse folder: the member dimension, the login facts, staging and the load log."""
 
+import uuid
 from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lingomart.schemas import DIMENSION_SCHEMA, FACT_SCHEMA
+from lingomart.functions.dates import ONE_DAY, stamp_for
+from lingomart.schemas import DIMENSION_SCHEMA, FACT_SCHEMA, OPEN_END
 from lingomart.sources.folders import Folder
 from lingomart.sources.load_log import LoadLog
-from lingomart.sources.tables import (
-    RevisedTable,
-    empty_table,
-    read_partitions,
-    read_table,
-    replace_partitions,
-)
+from lingomart.sources.manifest import Manifest
+from lingomart.sources.tables import empty_table
 
-_RESERVED_ID = "_RESERVED_ID"
+_VERSIONS = "dim_members"
+_FACTS = "fct_logins"
+
+
+@dataclass(frozen=True)
+class Versions:
+    """A folder of versions, and what a load needs to know without reading it. Dates are ISO."""
+
+    path: str
+    n_rows: int
+    n_current: int
+    highest_id: int
+    last_start: str
+    last_end: str
+    # The versions that undoing this day has dropped or reopened no longer count.
+    undone_from: str | None = None
+
+
+@dataclass
+class Contents:
+    """What the manifest names. Written folders never change, so this describes one moment."""
+
+    open_versions: list[Versions] = field(default_factory=list)
+    closed_versions: list[Versions] = field(default_factory=list)
+    # Per login date, the number of facts in each of its folders.
+    facts: dict[str, dict[str, int]] = field(default_factory=dict)
+    loaded_stamps: list[str] = field(default_factory=list)
+    # The highest id among imported facts. A new version must not adopt their orphans.
+    reserved_id: int = 0
+
+    def n_facts_on(self, day: date) -> int:
+        return sum(self.facts.get(str(day), {}).values())
+
+    def newest_stamp(self) -> date:
+        return max(map(date.fromisoformat, self.loaded_stamps), default=date.min)
+
+    def row_counts(self) -> dict[str, int]:
+        return {
+            "dim_rows": sum(part.n_rows for part in self.open_versions + self.closed_versions),
+            "current_rows": sum(part.n_current for part in self.open_versions),
+            "fact_rows": sum(sum(folders.values()) for folders in self.facts.values()),
+        }
 
 
 class Warehouse:
-    """The tables below one folder.
+    """The tables below one folder. One manifest names the files of both, so they change together.
 
-    Every change to the dimension is a new revision. The facts are partitioned by ``login_date``
-    and change one day at a time; only a rebuild or repair gives them a new revision. One job
-    may write at a time.
+    Changes are made through a ``WarehouseDraft``, by one job at a time.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self.dim_table = RevisedTable(folder / "dim_members", DIMENSION_SCHEMA)
-        self.fact_table = RevisedTable(folder / "fct_logins", FACT_SCHEMA)
+        self.manifest = Manifest(folder / "manifest")
         self.staging = folder / "staging"
         self.quarantine = folder / "quarantine"
         self.log = LoadLog(folder / "load_log")
 
     def create(self) -> None:
-        """Create whichever of the two tables is absent, empty."""
-        spark = self.folder.spark
-        if self.dim_table.current() is None:
-            self.dim_table.replace(empty_table(spark, DIMENSION_SCHEMA))
-        if self.fact_table.current() is None:
-            self.fact_table.publish(self.fact_table.draft())
+        """Make both tables readable. One that nothing has been written to is empty."""
+        if self.manifest.read() is None:
+            self.blank_draft().publish()
 
     def import_tables(self, dim: DataFrame, facts: DataFrame) -> None:
         """Start from copies of an existing dimension and fact table."""
-        draft = WarehouseDraft(self)
-        draft.write_dimension(dim)
-        draft.write_facts(facts)
-        draft.reserve_ids(facts.agg(F.max("id")).collect()[0][0] or 0)
-        self.log.undo_from(date.min)
+        draft = self.blank_draft()
+        draft.write_versions(dim)
+        draft.contents.reserved_id = draft.add_facts(facts)
         draft.publish()
+        self.log.undo_from(date.min)
+
+    def contents(self) -> Contents:
+        stored = self.manifest.read()
+        if stored is None:
+            raise FileNotFoundError(f"{self.folder.path} holds no warehouse.")
+        for name in ("open_versions", "closed_versions"):
+            stored[name] = [Versions(**part) for part in stored[name]]
+        return Contents(**stored)
+
+    def draft(self) -> "WarehouseDraft":
+        return WarehouseDraft(self, self.contents())
+
+    def blank_draft(self) -> "WarehouseDraft":
+        return WarehouseDraft(self, Contents())
 
     def dimension(self) -> DataFrame:
-        return self.dim_table.read()
+        return self.draft().dimension()
 
     def facts(self) -> DataFrame:
-        return self.fact_table.read()
+        return self.draft().facts()
 
     def facts_on(self, day: date) -> DataFrame:
         """The facts of one day, without listing the files of the others."""
-        return read_partitions(self.fact_table.location(), FACT_SCHEMA, "login_date", [day])
+        return self.draft().facts([day])
 
-    def fact_days(self) -> list[date]:
-        return self.fact_table.location().partition_dates("login_date")
 
-    def replace_facts(self, facts: DataFrame, days: Iterable[date]) -> None:
-        """Make ``facts`` the whole content of the given days, even where none is left."""
-        replace_partitions(facts, self.fact_table.location(), "login_date", days)
+class WarehouseDraft:
+    """Changes to both tables, which readers do not see until they are published.
 
-    def append_facts(self, facts: DataFrame) -> None:
-        _fact_writer(facts).parquet(self.fact_table.location().path, mode="append")
+    Closed versions and the facts of other days stay where they are, so the cost of a day follows
+    the number of members and not the length of their history.
+    """
 
-    def reserved_id(self) -> int:
-        """The highest id among the imported facts. A new version must not adopt their orphans."""
-        location = self.fact_table.location()
-        return int(location.read_note(_RESERVED_ID)) if (location / _RESERVED_ID).exists() else 0
+    def __init__(self, warehouse: Warehouse, contents: Contents) -> None:
+        self._warehouse = warehouse
+        self.contents = contents
 
+    def dimension(self) -> DataFrame:
+        return self._read_versions(self.contents.open_versions + self.contents.closed_versions)
+
+    def open_versions(self) -> DataFrame:
+        """The current versions, and any others that have no end."""
+        return self._read_versions(self.contents.open_versions)
+
+    def facts(self, days: Iterable[date] | None = None) -> DataFrame:
+        wanted = self.contents.facts if days is None else map(str, days)
+        paths = [path for day in wanted for path in self.contents.facts.get(day, ())]
+        return self._read(_FACTS, FACT_SCHEMA, paths)
+
+    def check_out(self, day: date) -> tuple[DataFrame, int]:
+        """The versions that undoing or loading ``day`` can change, and the highest id that stays.
+
+        Hand them back through ``write_versions``. Closed ones are read only if the day was loaded.
+        """
+        changeable, closed = self.open_versions(), self.contents.closed_versions
+        taken, self.contents.open_versions = self.contents.open_versions, []
+        undoes = any(part.last_start >= str(day) for part in taken)
+        for index, part in enumerate(closed):
+            if part.last_start >= str(day) or part.last_end >= str(day - ONE_DAY):
+                versions, undoes = self._read_versions([part]), True
+                changeable = changeable.union(versions.where(_is_undone(day)))
+                figures = versions.agg(*_figures(~_is_undone(day))).first()
+                closed[index] = Versions(part.path, *figures, undone_from=str(day))
+        ids = [part.highest_id for part in taken]
+        if undoes:
+            staying = changeable.where(~(F.col("effective_date") >= day).eqNullSafe(True))
+            ids = [staying.agg(F.max("id")).first()[0] or 0]
+        return changeable, max([self.contents.reserved_id, *ids, *(p.highest_id for p in closed)])
+
+    def write_versions(self, versions: DataFrame) -> None:
+        """Add versions. The closed ones among them are never written again."""
+        is_open = (F.col("is_current") | (F.col("expiration_date") == OPEN_END)).eqNullSafe(True)
+        name, observed = _unused_name(), Observation()
+        sides = {"true": is_open, "false": ~is_open}
+        figures = (F.struct(*_figures(side)).alias(key) for key, side in sides.items())
+        rows = versions.select(*DIMENSION_SCHEMA.names, is_open.alias("is_open"))
+        writer = rows.observe(observed, *figures).write.partitionBy("is_open")
+        writer.parquet((self._warehouse.folder / _VERSIONS / name).path)
+        for key, parts in zip(sides, (self.contents.open_versions, self.contents.closed_versions)):
+            part = Versions(f"{name}/is_open={key}", *observed.get[key])
+            parts += [part] if part.n_rows else []
+
+    def add_facts(self, facts: DataFrame) -> int:
+        """Add facts of any days, and return their highest id."""
+        spark, name = facts.sparkSession, _unused_name()
+        # Ranges give each task few days, and so few files, while a peak day spans several tasks.
+        n_shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_shuffled)
+        ranged = facts.select(*FACT_SCHEMA.names).repartitionByRange(n_tasks, "login_date", "id")
+        writer = ranged.write.partitionBy("login_date")
+        writer.parquet((self._warehouse.folder / _FACTS / name).path)
+        written = self._read(_FACTS, FACT_SCHEMA, [name]).groupBy("login_date")
+        days = written.agg(F.count("*"), F.zeroifnull(F.max("id"))).collect()
+        for day, n_rows, _ in days:
+            self.contents.facts.setdefault(str(day), {})[f"{name}/login_date={day}"] = n_rows
+        return max((highest_id for *_, highest_id in days), default=0)
+
+    def replace_facts(self, facts: DataFrame, day: date) -> None:
+        """Make the ids of ``facts`` the whole content of one day, even if there are none."""
+        path, observed = f"{_unused_name()}/login_date={day}", Observation()
+        ids = facts.select("id").observe(observed, F.count("*").alias("n_rows"))
+        ids.write.parquet((self._warehouse.folder / _FACTS / path).path)
+        self.contents.facts[str(day)] = {path: observed.get["n_rows"]}
+
+    def drop_days_from(self, day: date) -> None:
+        """Forget the facts of ``day`` and all later days, and that they were loaded."""
+        contents, first_stamp = self.contents, str(stamp_for(day))
+        contents.facts = {kept: paths for kept, paths in contents.facts.items() if kept < str(day)}
+        contents.loaded_stamps = [stamp for stamp in contents.loaded_stamps if stamp < first_stamp]
+
+    def mark_loaded(self, day: date) -> None:
+        self.contents.loaded_stamps = sorted({*self.contents.loaded_stamps, str(stamp_for(day))})
 
-class WarehouseDraft:
-    """New revisions of both tables, which readers do not see until they are published."""
+    def publish(self) -> None:
+        self._warehouse.manifest.publish(asdict(self.contents))
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-        self._dim = warehouse.dim_table.draft()
-        self._facts = warehouse.fact_table.draft()
+    def _read_versions(self, parts: list[Versions]) -> DataFrame:
+        whole = [part.path for part in parts if not part.undone_from]
+        rows = self._read(_VERSIONS, DIMENSION_SCHEMA, whole)
+        for part in parts:
+            if part.undone_from and part.n_rows:
+                stays = ~_is_undone(date.fromisoformat(part.undone_from))
+                rows = rows.union(self._read(_VERSIONS, DIMENSION_SCHEMA, [part.path]).where(stays))
+        return rows
 
-    def write_dimension(self, dim: DataFrame) -> DataFrame:
-        dim.select(*DIMENSION_SCHEMA.names).write.parquet(self._dim.path)
-        return read_table(self._dim, DIMENSION_SCHEMA)
+    def _read(self, table: str, schema: StructType, paths: list[str]) -> DataFrame:
+        root = self._warehouse.folder / table
+        if not paths:
+            return empty_table(root.spark, schema)
+        reader = root.spark.read.schema(schema).option("basePath", root.path)
+        return reader.parquet(*((root / path).path for path in paths)).select(*schema.names)
 
-    def write_facts(self, facts: DataFrame) -> None:
-        _fact_writer(facts).parquet(self._facts.path)
 
-    def facts(self) -> DataFrame:
-        return read_table(self._facts, FACT_SCHEMA)
+def _unused_name() -> str:
+    return f"write=w{uuid.uuid4().hex}"
 
-    def reserve_ids(self, up_to: int) -> None:
-        self._facts.write_note(_RESERVED_ID, str(up_to))
 
-    def publish(self) -> None:
-        # Facts go first: after a repair they are valid under the old dimension as well.
-        self._warehouse.fact_table.publish(self._facts)
-        self._warehouse.dim_table.publish(self._dim)
+def _is_undone(day: date) -> Column:
+    """Whether undoing ``day`` drops a version or reopens it."""
+    touched = (F.col("effective_date") >= day) | (F.col("expiration_date") >= day - ONE_DAY)
+    return touched.eqNullSafe(True)
 
 
-def _fact_writer(facts: DataFrame) -> DataFrameWriter:
-    """Ranges give each task few days, and so few files, while a peak day spans several tasks."""
-    spark = facts.sparkSession
-    n_tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _figures(counted: Column) -> list[Column]:
+    """Aggregates for the fields of ``Versions``, from ``n_rows`` to ``last_end``."""
+    highest_id, *last_dates = (
+        F.max(F.when(counted, F.col(name))) for name in ("id", "effective_date", "expiration_date")
     )
-    ranged = facts.select(*FACT_SCHEMA.names).repartitionByRange(n_tasks, "login_date", "id")
-    return ranged.write.partitionBy("login_date")
+    counts = [F.count_if(counted), F.count_if(counted & F.col("is_current"))]
+    return [*counts, F.zeroifnull(highest_id), *(F.concat_ws("", day) for day in last_dates)]

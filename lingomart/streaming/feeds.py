@@ -1,6 +1,7 @@
 """Feed folders of Parquet files, and the replay of a stored table through one."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
+def deliveries(stamps: list[date], n_deliveries: int = 3) -> list[list[date]]:
+    """Cut stamps into at most ``n_deliveries`` runs of neighbours."""
+    size = max(1, -(-len(stamps) // n_deliveries))
+    return [stamps[start : start + size] for start in range(0, len(stamps), size)]
+
+
 def replay(
     rows: DataFrame,
     feed: Folder,
@@ -32,11 +39,8 @@ def replay(
 
     The job is drained after each delivery, so it never sees part of a stamp.
     """
-    stamps = stamps_of(rows)
     writer = job(read_feed(feed, rows.schema))
-    size = max(1, -(-len(stamps) // n_deliveries))
-    for start in range(0, len(stamps), size):
-        delivery = stamps[start : start + size]
+    for delivery in deliveries(stamps_of(rows), n_deliveries):
         due = rows.where(F.col("file_stamp").between(delivery[0], delivery[-1]))
         due.write.parquet(feed.path, mode="append")
         drain(writer)

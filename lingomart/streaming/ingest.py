@@ -10,7 +10,6 @@ from lingomart.plans.daily_load import DailyLoad
 from lingomart.schemas import LISTING_FIELDS
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
-from lingomart.sources.scratch import cached
 from lingomart.sources.tables import read_table
 
 
@@ -50,20 +49,9 @@ class ExtractedRecords:
 
 
 def watch_landing(landing: Landing, load: DailyLoad) -> DataStreamWriter:
-    """A job that loads each stamp as its files arrive, by the rules of ``DailyLoad.load_stamps``.
+    """A job that loads each run once it is marked complete, as ``DailyLoad.load_stamps`` does.
 
-    A new stamp is loaded from the streamed records. Its folder is read again as a whole if files
-    join a stamp that has been seen before, or if a file is too large to be streamed in one piece.
+    Until then its files are left alone, so half a run is never loaded.
     """
-
-    def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as records:
-            is_large = dict(records.groupBy("file_stamp").agg(F.max("is_large")).collect())
-            stamps = list(is_large)
-            seen = {outcome.file_stamp for outcome in load.warehouse.log.outcomes()}
-            is_complete = seen.isdisjoint(stamps) and not any(is_large.values())
-            load.load_stamps(records if is_complete else landing.records(stamps), stamps)
-
-    landing.folder.create()
-    job = landing.stream_records().writeStream.foreachBatch(load_batch)
+    job = landing.stream_records().writeStream.foreachBatch(lambda runs, _: load.load_stamps(runs))
     return job.option("checkpointLocation", (load.warehouse.folder / "landing_checkpoint").path)

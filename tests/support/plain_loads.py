@@ -91,7 +91,8 @@ def ingest(files):
     runs = {}
     for (stamp,), of_stamp in sorted(grouped(files, "file_stamp").items()):
         texts = [file_text(file["body"]) for file in of_stamp]
-        records = [record for text in texts for record in read_csv(text or "")[1:]]
+        numbered = (pair for text in texts for pair in enumerate(read_csv(text or "")))
+        records = [record for number, record in numbered if number or not record[1]]
         runs[stamp] = None if None in texts else typed_run(stamp, records)
     return runs
 

@@ -1,6 +1,7 @@
 """The daily load under reruns, stops and refusals."""
 
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 
@@ -8,9 +9,10 @@ from lingomart.operators.volume import Band
 from lingomart.plans import maintenance
 from lingomart.plans.daily_load import DailyLoad, StaleDayError
 from lingomart.schemas import OPEN_END
+from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
-from lingomart.sources.tables import RevisedTable
-from lingomart.sources.warehouse import Warehouse
+from lingomart.sources.manifest import Manifest
+from lingomart.sources.warehouse import Warehouse, WarehouseDraft
 from tests.support.tables import (
     dimension_frame,
     fact_frame,
@@ -84,12 +86,12 @@ def test_catch_up_resumes_after_a_stop_at_any_step(new_warehouse, landing, monke
 
     warehouse = new_warehouse("stopped")
     untouched = contents(warehouse)
-    steps = [(RevisedTable, "publish"), (Warehouse, "replace_facts"), (DailyLoad, "_finish")]
+    steps = [(WarehouseDraft, "replace_facts"), (Manifest, "publish"), (DailyLoad, "_finish")]
     for owner, step in steps:
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(owner, step, stop)
             DailyLoad(warehouse).catch_up(landing)
-        assert (contents(warehouse) == untouched) == (step == "publish")
+        assert (contents(warehouse) == untouched) == (step != "_finish")
     assert DailyLoad(warehouse).catch_up(landing) == report == warehouse.log.outcomes()
     assert contents(warehouse) == contents(undisturbed)
 
@@ -140,3 +142,51 @@ def test_reloading_an_older_day_undoes_the_later_ones(spark, new_warehouse, land
     assert tuples(warehouse.dimension(), "id", "is_current") == [(1, True), (2, True)]
     assert contents(warehouse)[1] == [(n, june(day)) for n in (1, 2) for day in (1, 2)]
     assert [outcome.file_stamp for outcome in load.catch_up(landing)] == [june(4)]
+
+
+def test_a_refused_reload_does_not_even_stage(spark, new_warehouse):
+    warehouse = new_warehouse()
+    assert not DailyLoad(warehouse).reload_day(staging_frame(spark), june(2)).loaded
+    assert not warehouse.staging.exists()
+
+
+def test_a_new_day_reads_and_rewrites_no_history(new_warehouse, landing, monkeypatch):
+    warehouse = new_warehouse()
+    DailyLoad(warehouse).load_day(landing, june(2))
+    before, opened, read = warehouse.contents(), [], WarehouseDraft._read
+
+    def record(draft, table, schema, paths):
+        opened.extend(paths)
+        return read(draft, table, schema, paths)
+
+    monkeypatch.setattr(WarehouseDraft, "_read", record)
+    outcome = DailyLoad(warehouse).load_day(landing, june(3))
+    assert opened and all(path.endswith("is_open=true") for path in opened)
+    after = warehouse.contents()
+    assert after.closed_versions[:-1] == before.closed_versions != []
+    assert all(after.facts[day] == folders for day, folders in before.facts.items())
+    assert (outcome.dim_rows, outcome.fact_rows) == tuple(map(len, contents(warehouse))) == (5, 6)
+
+
+def test_readers_see_both_old_tables_or_both_new_ones(spark, new_warehouse, monkeypatch):
+    warehouse, write_note = new_warehouse(), Folder.write_note
+    doubled = dimension_frame(spark, version(8, 7, june(1)), version(9, 7, june(2)))
+    jobs = [
+        lambda: warehouse.import_tables(doubled, fact_frame(spark, (9, june(2)))),
+        lambda: maintenance.repair_history(warehouse.dimension(), warehouse.facts(), warehouse),
+        lambda: maintenance.rebuild(staging_frame(spark, listing(5, june(3))), warehouse),
+        lambda: maintenance.roll_back(warehouse, june(3)),
+    ]
+
+    def look_around_each_note(folder, name, text=""):
+        """A stop could come before or after any of them."""
+        seen.append(contents(warehouse))
+        write_note(folder, name, text)
+        seen.append(contents(warehouse))
+
+    monkeypatch.setattr(Folder, "write_note", look_around_each_note)
+    for job in jobs:
+        seen = [contents(warehouse)]
+        job()
+        old, new = (tables for tables, _ in groupby([*seen, contents(warehouse)]))
+        assert old[0] != new[0] and old[1] != new[1]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lingomart.plans.staging import ingest_landing, refresh_staging, stage_scraped
 from lingomart.schemas import GZIP_ARCHIVE_SCHEMA, LISTING_FIELDS, SCRAPED_SCHEMA, STAGING_SCHEMA
+from lingomart.sources import csv_chunks
 from lingomart.sources.csv_records import gzip_records, text_records
 from lingomart.sources.landing import Landing
 from tests.support import plain_loads as plain
@@ -157,6 +158,64 @@ def test_one_fault_rejects_its_stamp_and_is_reported(folder, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("compress", [False, True])
+@pytest.mark.parametrize("whole_file_bytes", [5, 1000])
+def test_the_verdict_depends_on_neither_size_nor_compression(
+    folder, tmp_path, compress, whole_file_bytes
+):
+    verdicts = {
+        b"h\n,,,,,,,,2\r": "bad_id",
+        b"h\xff\n,,,,,,,,2\n": "damaged_file",
+        b"h\n,,,,,,,,2\n\xf0\x9f\x98": "damaged_file",
+        b"h\n,,," + b"\x80" * 2 + b",,,,,2": "damaged_file",
+        b'h"\n,,,,,,,,2\n': "unclosed_quote",
+        'h\n😀😀😀,"é\r\n",,,,,,,2'.encode(): None,
+    }
+    for day, body in enumerate(verdicts, start=1):
+        land(tmp_path / "a b", june(day), "run.csv", gzip.compress(body) if compress else body)
+    land(tmp_path / "a b", june(7), "broken off.csv", b"")
+    landing = Landing(folder / "a b", compress, whole_file_bytes=whole_file_bytes)
+    staged, rejections = ingest_landing(landing, folder / "staging")
+    reasons = [getattr(rejections.get(june(day)), "reason", None) for day in range(1, 8)]
+    assert reasons == [*verdicts.values(), "damaged_file" if compress else None]
+    assert tuples(staged, "city", "country", "user_id") == [("😀😀😀", "é\r\n", 2)]
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_stray_quotes_far_apart_are_a_fault_and_not_one_huge_record(
+    folder, tmp_path, monkeypatch, compress
+):
+    monkeypatch.setattr(csv_chunks, "MAX_RECORD_BYTES", 50)
+    body = b'h\n"' + b"a,b\n" * 30 + b'"\n,,,,,,,,1\n'
+    land(tmp_path, june(1), "run.csv", gzip.compress(body) if compress else body)
+    records = Landing(folder, compress, whole_file_bytes=20).records().where("record_no > 0")
+    assert tuples(records, "record_no", "fault") == [(1, "unclosed_quote"), (2, None)]
+
+
+def test_a_preview_parses_only_its_records_but_checks_the_whole_archive(spark):
+    archive = gzip.compress("".join(f"{number}\n" for number in range(5000)).encode())
+    records = gzip_records(bodies(spark, [archive, archive[:-3]]), chunk_bytes=5, n_records=3)
+    found = tuples(records, "file_id", "record_no", "city")
+    assert found == [(0, 0, "0"), (0, 1, "1"), (0, 2, "2"), (1, None, None)]
+
+
+@pytest.mark.parametrize("suffix", ["csv", "csv.gz"])
+def test_a_named_run_is_one_file_that_a_retry_replaces(spark, tmp_path, suffix):
+    def records(*pairs):
+        rows = [{"file_stamp": june(day), "name": name, "city": "c"} for day, name in pairs]
+        return frame(spark, rows, SCRAPED_SCHEMA).repartition(3)
+
+    landing = Landing.of_template(spark, f"{tmp_path}/my run_{{stamp}}.{suffix}", ["name", "city"])
+    landing.write(records((1, ' "a",\r\n'), (1, "b\\"), (2, "old"), (3, "old")))
+    landing.write(records((2, "new")), stamps=[june(3)])
+    files = sorted(tmp_path.iterdir())
+    assert [file.name for file in files] == [f"my run_{june(day)}.{suffix}" for day in (1, 2, 3)]
+    unpack = gzip.decompress if landing.gzip else bytes
+    assert [unpack(it.read_bytes()) for it in files[1:]] == [b"city,name\nc,new\n", b"city,name\n"]
+    landed = tuples(landing.records().where("record_no > 0"), "file_stamp", "name")
+    assert landed == [(june(1), ' "a",\r\n'), (june(1), "b\\"), (june(2), "new")]
+
+
 def test_runs_may_be_single_files_with_the_stamp_in_their_name(folder, tmp_path):
     for name in ("members_2022-06-02.csv", "members_2022-06-03.csv.tmp", "notes.txt"):
         (tmp_path / name).write_bytes(landing_file([listing(1, june(1))]).encode())
