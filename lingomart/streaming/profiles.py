@@ -1,7 +1,7 @@
 """Streams over member profiles.
 
-These remember every member for good, so their state is a table that can be queried and that each
-batch reduces with ordinary aggregates, rather than rows in the state store.
+These remember every member for good, so their state is a table that can be queried, rather than
+rows in the state store. A batch shuffles and writes only the rows of its own members.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,30 +21,26 @@ from lingomart.matching.recent import DEFAULT_PARTNERS, by_recency, recent_short
 from lingomart.operators import scd
 from lingomart.operators.facts import latest_logins
 from lingomart.operators.listings import daily_batches, identified
-from lingomart.operators.skew import Lookup, keep_first
+from lingomart.operators.skew import Lookup, keep_first, keep_greatest
 from lingomart.schemas import STAGING_SCHEMA, TEXT_FIELDS, TRACKED_FIELDS
 from lingomart.sources.folders import Folder
+from lingomart.sources.scratch import scratch_folder
+from lingomart.streaming.keyed_table import KeyedTable
 from lingomart.streaming.logins import LOOKAHEAD_DAYS
-from lingomart.streaming.table import StreamTable
 
 
 class LatestProfiles:
     """Each member's latest listing with all its fields. Rows may arrive in any order."""
 
     def __init__(self, folder: Folder) -> None:
-        self._table = StreamTable(folder, STAGING_SCHEMA)
+        self._table = KeyedTable(folder, STAGING_SCHEMA, _latest_listings)
 
     def job(self, listings: DataFrame) -> DataStreamWriter:
         plausible = F.datediff("last_login", "file_stamp") <= LOOKAHEAD_DAYS
-        return self._table.maintain(identified(listings).where(plausible), self._upsert)
+        return self._table.maintain(identified(listings).where(plausible), _latest_listings)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _upsert(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        rows = self._table.live(batch_id).unionByName(arrived)
-        latest = keep_first(rows, ["user_id"], by=TEXT_FIELDS, newest=["last_login", "file_stamp"])
-        return latest.withColumn("settled", F.lit(False))
+        return self._table.state()
 
 
 class ProfileChanges:
@@ -54,18 +50,17 @@ class ProfileChanges:
         schema = StructType.fromDDL("user_id bigint, changed_date date, change_type string")
         for name in (*TRACKED_FIELDS, "previous_practicing"):
             schema.add(name, "string")
-        self._table = StreamTable(folder, schema)
+        self._table = KeyedTable(folder, schema, _last_entries)
 
     def job(self, listings: DataFrame) -> DataStreamWriter:
         return self._table.maintain(daily_batches(listings), self._changes)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.changes()
 
-    def _changes(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        # A member's last entry in the feed is the profile to compare with.
-        published = self._table.read(before=batch_id)
-        rows = published.unionByName(scd.daily_profiles(arrived), allowMissingColumns=True)
+    def _changes(self, arrived: DataFrame) -> DataFrame:
+        profiles = scd.daily_profiles(arrived)
+        rows = self._table.look_up(profiles).unionByName(profiles, allowMissingColumns=True)
         profile = F.struct(*TRACKED_FIELDS)
         previous = F.lag(profile).over(Window.partitionBy("user_id").orderBy("changed_date"))
         return (
@@ -75,7 +70,6 @@ class ProfileChanges:
                 {
                     "change_type": F.when(F.col("previous").isNull(), "new").otherwise("changed"),
                     "previous_practicing": F.col("previous.practicing_language"),
-                    "settled": F.lit(True),
                 }
             )
         )
@@ -91,28 +85,38 @@ class NewcomerMatches:
         self, folder: Folder, dim: DataFrame, facts: DataFrame, k: int = DEFAULT_PARTNERS
     ) -> None:
         schema = "user_id bigint, first_stamp date, partner_rank int, partner_id bigint"
-        self._table = StreamTable(folder, StructType.fromDDL(schema))
+        self._table = KeyedTable(folder, StructType.fromDDL(schema), lambda matches: matches)
         self._dim, self._facts, self._k = dim, facts, k
 
     def job(self, listings: DataFrame) -> DataStreamWriter:
         logins = latest_logins(self._facts, self._dim)
         shortlists = Lookup(recent_shortlists(current_members(self._dim), logins, self._k))
+        bucketing, folder = self._table.bucketing(), scratch_folder(listings.sparkSession, "known")
+        bucketing.create_table(self._dim.select("user_id").distinct(), folder)
+        members = bucketing.read_table(folder, "user_id bigint")
         sightings = listings.where(F.col("user_id").isNotNull()).select(
             "user_id", F.col("file_stamp").alias("first_stamp"), *LANGUAGE_FIELDS
         )
-        return self._table.maintain(
-            sightings, lambda arrived, batch_id: self._match(arrived, batch_id, shortlists)
-        )
+        return self._table.maintain(sightings, lambda rows: self._match(rows, members, shortlists))
 
     def read(self) -> DataFrame:
-        return self._table.read().where(F.col("partner_id").isNotNull())
+        return self._table.changes().where(F.col("partner_id").isNotNull())
 
-    def _match(self, arrived: DataFrame, batch_id: int, shortlists: Lookup) -> DataFrame:
-        known = self._table.read(before=batch_id).select("user_id")
-        known = known.union(self._dim.select("user_id")).distinct()
+    def _match(self, arrived: DataFrame, members: DataFrame, shortlists: Lookup) -> DataFrame:
         first_rows = keep_first(arrived, ["user_id"], by=["first_stamp", *LANGUAGE_FIELDS])
+        known = members.join(first_rows.select("user_id").hint("shuffle_hash"), "user_id", "semi")
+        known = known.union(self._table.look_up(first_rows).select("user_id"))
         newcomers = with_language_sets(first_rows.join(known, "user_id", "left_anti"))
         offers = shortlists.join(as_seekers(newcomers), PAIR, spread_by="user_id")
         matches = rank_partners(offers, by_recency(), self._k, ["partner_login"])
         # A newcomer without a match keeps a row, so that later listings change nothing.
-        return newcomers.join(matches, "user_id", "left").withColumn("settled", F.lit(True))
+        return newcomers.join(matches, "user_id", "left")
+
+
+def _latest_listings(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, ["user_id"], by=TEXT_FIELDS, newest=["last_login", "file_stamp"])
+
+
+def _last_entries(feed: DataFrame) -> DataFrame:
+    """A member's last entry in the feed is the profile to compare with."""
+    return keep_greatest(feed, ["user_id"], by=["changed_date"])

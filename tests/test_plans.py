@@ -6,11 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lingomart.queries import crawl, dataset, files, matching, quality, reports, warehouse
-from tests.support.tables import june
-
-
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.support.tables import june, plan_of
 
 
 @pytest.fixture(autouse=True)

@@ -1,9 +1,12 @@
 """Streams give the same tables whatever the batch boundaries, and when a batch is replayed."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
+from lingomart.operators.skew import keep_greatest
 from lingomart.plans.daily_load import DailyLoad
 from lingomart.queries import dataset, streams_sql
 from lingomart.schemas import PAGE_SCHEMA, STAGING_SCHEMA
@@ -12,10 +15,19 @@ from lingomart.sources.warehouse import Warehouse
 from lingomart.streaming import feeds
 from lingomart.streaming.feeds import drain, read_feed, replay
 from lingomart.streaming.ingest import ExtractedRecords, watch_landing
+from lingomart.streaming.keyed_table import KeyedTable
 from lingomart.streaming.logins import ActivitySpells, CountryVolume, DistinctLogins
 from lingomart.streaming.profiles import LatestProfiles, NewcomerMatches, ProfileChanges
 from tests.support.markup import landing_file, result_page, result_row
-from tests.support.tables import assert_same_rows, frame, june, listing, staging_frame, tuples
+from tests.support.tables import (
+    assert_same_rows,
+    frame,
+    june,
+    listing,
+    plan_of,
+    staging_frame,
+    tuples,
+)
 
 
 def lose_last_commit(checkpoint):
@@ -88,21 +100,48 @@ def test_unreadable_rows_are_quarantined_as_pages_arrive(spark, folder):
 
 def test_watching_the_landing_folder(folder, tmp_path):
     warehouse = Warehouse(folder / "warehouse")
-    landing = Landing(folder / "landing", whole_file_bytes=1000)
+    warehouse.create()
+    landing = Landing(folder / "landing")
     job = watch_landing(landing, DailyLoad(warehouse, band=None))
 
-    def arrive(user_id, day, **fields):
+    def arrive(user_id, day, complete=True, body=None):
         target = tmp_path / "landing" / f"file_stamp={june(day + 1)}" / f"{user_id}.csv"
         target.parent.mkdir(exist_ok=True)
-        target.write_bytes(landing_file([listing(user_id, june(day), **fields)]).encode())
+        target.write_text(landing_file([listing(user_id, june(day))]) if body is None else body)
+        if complete:
+            landing.mark_complete([june(day + 1)] * 2)
         drain(job)
         logins = warehouse.facts().join(warehouse.dimension(), "id")
         return [(user_id, day.day) for user_id, day in tuples(logins, "user_id", "login_date")]
 
     assert arrive(1, day=5) == [(1, 5)]
-    assert arrive(2, day=5) == [(1, 5), (2, 5)], "a late file joins its stamp"
+    loaded = [(1, 5), (2, 5)]
+    assert arrive(2, day=5) == loaded, "a late file joins its stamp"
     lose_last_commit(warehouse.folder / "landing_checkpoint")
-    assert arrive(3, day=4) == [(1, 5), (2, 5)], "an older stamp is skipped"
-    assert arrive(4, day=6, name="x" * 2000) == [(1, 5), (2, 5), (4, 6)], "a large file is split"
-    statuses = [outcome.status for outcome in warehouse.log.outcomes()]
-    assert statuses == ["skipped", "unchecked", "unchecked"]
+    assert arrive(3, day=4) == loaded, "an older stamp is skipped"
+    assert arrive(4, day=6, complete=False) == loaded, "half a run waits"
+    assert arrive("bad id", day=6) == loaded, "and is rejected with its other half"
+    assert arrive(5, day=7, body="") == loaded, "an empty run is logged too"
+    landing.mark_complete([june(9)])
+    drain(job)
+    assert [(outcome.status, outcome.batch_rows) for outcome in warehouse.log.outcomes()] == [
+        ("skipped", None),
+        ("unchecked", 2),
+        ("rejected", None),
+        ("unchecked", 0),
+        ("unchecked", 0),
+    ]
+
+
+def test_a_batch_neither_shuffles_nor_rewrites_what_is_stored(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    schema = StructType.fromDDL("user_id bigint, day int")
+    table = KeyedTable(folder, schema, lambda rows: keep_greatest(rows, ["user_id"], ["day"]), 8)
+    for day in [*range(30), 29]:
+        table.add(spark.range(day * 50, day * 50 + 100).selectExpr("id user_id", f"{day} day"), day)
+    assert (table.changes().count(), table.state().count()) == (3000, 1550)
+
+    found = table.look_up(spark.range(49, 51).toDF("user_id"))
+    assert not re.search(r"Exchange.*\n(.*(Filter|Project).*\n)*.*FileScan", plan_of(found))
+    assert plan_of(found).count("FileScan") == plan_of(found).count("Bucketed: true") <= 8
+    assert tuples(found, "user_id", "day") == [(49, 0), (50, 1)]
