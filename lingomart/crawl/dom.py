@@ -6,6 +6,7 @@ also differs between Python versions.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
 from xml.etree.ElementTree import Element, SubElement
@@ -29,7 +30,7 @@ _ENDED_BY = {
 # A comment, a script or style with its content, a tag or a declaration. Each may be cut off.
 _MARKUP = re.compile(
     r"""(<(?:
-        !--.*?(?:-->|\Z)
+        !--(?:-?>|.*?(?:--!?>|\Z))
         | (?i:script[\s/>].*?(?:</script\s*>|\Z) | style[\s/>].*?(?:</style\s*>|\Z))
         | /?[a-zA-Z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?
         | [!?/][^>]*+>?
@@ -55,18 +56,21 @@ def parse_html(html: str) -> Element:
     pieces = ["", *_MARKUP.split(html)]
     markup, texts = pieces[::2], pieces[1::2]
     stack = [Element("#document")]
+    # Where on the stack the open elements of each name are, so that no tag has to search it.
+    depths = defaultdict(list)
     for source, text in zip(markup, texts):
         ended, name, attributes = _KNOWN_TAGS.get(source) or _learn_tag(source)
         if name:
             if ended:
-                _end_elements(stack, ended)
+                _end_elements(stack, depths, ended)
             element = SubElement(stack[-1], name, attributes)
             if name not in _VOID:
+                depths[name].append(len(stack))
                 stack.append(element)
         elif stack[-1].tag in ended:
-            stack.pop()
+            depths[stack.pop().tag].pop()
         elif ended:
-            _end_elements(stack, ended, innermost_only=True)
+            _end_elements(stack, depths, ended)
         if text:
             SubElement(stack[-1], _TEXT).text = unescape(text) if "&" in text else text
     return stack[0]
@@ -117,13 +121,10 @@ def _read_tag(source: str) -> _Tag:
     return _ENDED_BY.get(name, ()), name, attributes
 
 
-def _end_elements(
-    stack: list[Element], names: tuple[str, ...], innermost_only: bool = False
-) -> None:
-    """End the open elements with these names. A stray tag never reaches out of a table."""
-    for depth in range(len(stack) - 1, 0, -1):
-        name = stack[depth].tag
-        if name in names:
-            del stack[depth:]
-        if name == "table" or (innermost_only and name in names):
-            return
+def _end_elements(stack: list[Element], depths: dict[str, list[int]], names: Iterable[str]) -> None:
+    """End the innermost open element of each name. A stray tag never reaches out of a table."""
+    table = depths["table"][-1] if depths["table"] else 0
+    for name in names:
+        if depths[name] and (depth := depths[name][-1]) >= table:
+            while len(stack) > depth:
+                depths[stack.pop().tag].pop()

@@ -1,5 +1,8 @@
 """The search form: its options, the searches that they lead to and the labels of result pages."""
 
+from collections.abc import Mapping
+from urllib.parse import quote_plus
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,28 @@ PLACEHOLDER_LABEL = "- All -"
 PLACEHOLDER_VALUE = "null"
 LOGIN_SORT_LABEL = "Login Date"
 
+# Every control of the site's search form, in order, with the value that it has when left alone.
+WHOLE_FORM = {
+    "selX3": "null",
+    "selX6": "null",
+    COUNTRY_PARAMETER: None,
+    "txtCity": "",
+    "txtAgeMin": "",
+    "txtAgeMax": "",
+    "selGender": "null",
+    "selIsClass": "null",
+    "selX4": "null",
+    "selTxtChat": "null",
+    "selX13": "null",
+    "selFace": "null",
+    "txtFName": "",
+    "txtDesc": "",
+    SORT_PARAMETER: None,
+    "txtSrchName": "",
+    PAGE_SIZE_PARAMETER: None,
+    "BtnSubSrch": "Search",
+}
+
 # Stands for a country or page size that a URL does not reveal.
 UNDEFINED = "undefined"
 
@@ -29,6 +54,8 @@ COUNTRY, SORT = "country", "sort"
 _SELECTS = {COUNTRY: ("id", COUNTRY_PARAMETER), SORT: ("name", SORT_PARAMETER)}
 _OPTION_SCHEMA = "control string, pos int, option_label string, option_value string"
 
+Parameters = Mapping[str, str | None]
+
 
 def form_options(forms: DataFrame) -> DataFrame:
     """The country and sort options of every form, in document order."""
@@ -38,11 +65,16 @@ def form_options(forms: DataFrame) -> DataFrame:
     return options.withColumn("option_label", tidied.otherwise(F.col("option_label")))
 
 
-def real_options(options: DataFrame) -> DataFrame:
-    """The options without the "any country" placeholder, whether known by label or by value."""
-    label, value = F.col("option_label"), F.col("option_value")
-    placeholder = label.eqNullSafe(PLACEHOLDER_LABEL) | value.eqNullSafe(PLACEHOLDER_VALUE)
-    return options.where((F.col("control") != COUNTRY) | ~placeholder)
+def searchable_countries(options: DataFrame) -> DataFrame:
+    """The country options to start a search for: all but the one labelled as any country."""
+    is_placeholder = F.col("option_label").eqNullSafe(PLACEHOLDER_LABEL)
+    return options.where((F.col("control") == COUNTRY) & ~is_placeholder)
+
+
+def coded_countries(options: DataFrame) -> DataFrame:
+    """The country options that a URL can name: all but those with the placeholder's value."""
+    is_placeholder = F.col("option_value").eqNullSafe(PLACEHOLDER_VALUE)
+    return options.where((F.col("control") == COUNTRY) & ~is_placeholder)
 
 
 def option_dictionary(options: DataFrame) -> DataFrame:
@@ -78,24 +110,28 @@ def run_dictionaries(forms: DataFrame) -> DataFrame:
     return option_dictionary(options).join(latest, "form_id")
 
 
-def search_frontier(forms: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """The URLs that start each run's crawl: one search per country, newest logins first."""
+def search_frontier(
+    forms: DataFrame, rows_per_page: int = ROWS_PER_PAGE, fixed: Parameters | None = None
+) -> DataFrame:
+    """The URLs that start each run's crawl: one search per country, newest logins first.
+
+    ``fixed`` holds further URL parameters, in order. Country, sort order and page size come last,
+    unless it gives them a place. The column ``option_value`` is the country's value in the form.
+    """
     control, label, value = F.col("control"), F.col("option_label"), F.col("option_value")
     login_sort = F.when((control == SORT) & (label == LOGIN_SORT_LABEL), value)
-    url = F.concat(
-        without_query("url"),
-        F.lit(f"?{COUNTRY_PARAMETER}="),
-        value,
-        F.lit(f"&{SORT_PARAMETER}="),
-        F.max(login_sort).over(Window.partitionBy("form_id")),
-        F.lit(f"&{PAGE_SIZE_PARAMETER}={rows_per_page}"),
-    )
-    return (
-        run_dictionaries(forms)
-        .withColumn("url", url)
-        .where((control == COUNTRY) & (label != PLACEHOLDER_LABEL) & F.col("url").isNotNull())
-        .select("file_stamp", label.alias("country"), "url")
+    parameters = {name: F.lit(quote_plus(text or "")) for name, text in (fixed or {}).items()} | {
+        COUNTRY_PARAMETER: value,
+        SORT_PARAMETER: F.max(login_sort).over(Window.partitionBy("form_id")),
+        PAGE_SIZE_PARAMETER: F.lit(str(rows_per_page)),
+    }
+    query = (
+        F.concat(F.lit(f"{'&' if position else '?'}{quote_plus(name)}="), text)
+        for position, (name, text) in enumerate(parameters.items())
     )
+    searches = run_dictionaries(forms).withColumn("url", F.concat(without_query("url"), *query))
+    usable = searchable_countries(searches).where(F.col("url").isNotNull())
+    return usable.select("file_stamp", label.alias("country"), "url", "option_value")
 
 
 def url_parameters(pages: DataFrame) -> DataFrame:
@@ -115,7 +151,7 @@ def url_parameters(pages: DataFrame) -> DataFrame:
 
 def label_pages(pages: DataFrame, forms: DataFrame) -> DataFrame:
     """``url_parameters`` with the country's name, taken from the form of the page's own run."""
-    countries = run_dictionaries(forms).where("owns_code")
+    countries = coded_countries(run_dictionaries(forms)).where("owns_code")
     labelled = join_lookup(
         url_parameters(pages),
         countries.select("file_stamp", "code", "option_label"),

@@ -5,10 +5,12 @@ crawl's cutoff. All functions take the output of ``parse_result_pages``; those t
 than once expect it stored.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lingomart.crawl.forms import PAGE_PARAMETER
+from lingomart.crawl.forms import COUNTRY_PARAMETER, PAGE_PARAMETER
 from lingomart.functions.casts import parse_code
 from lingomart.functions.dates import crawl_cutoff
 from lingomart.functions.urls import query_parameter
@@ -17,6 +19,7 @@ from lingomart.operators.skew import join_summary, keep_greatest
 from lingomart.sources.scratch import materialize
 
 SEARCH = ("file_stamp", "search_id")
+RECRAWL_REASONS = ("unreadable", "unfollowed", "unsearched")
 _LATEST_FETCH = ("fetched_at", "page_id")
 
 
@@ -81,6 +84,31 @@ def crawl_reachability(parsed: DataFrame) -> DataFrame:
     )
 
 
+def missing_fetches(parsed: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The URLs that would complete each run, with the first of ``RECRAWL_REASONS`` that applies.
+
+    They are those of needed pages whose last login cannot be read, of next links that were never
+    fetched, and of the searches in ``search_frontier`` whose country no fetch names.
+    """
+    kept = pages_within_cutoff(parsed).where("kept").select("page_id")
+    needed = parsed.join(kept, "page_id", "left_semi")
+    unreadable = needed.where(F.col("tail_login").isNull())
+
+    links = needed.select("file_stamp", _next_url().alias("url")).where(F.col("url").isNotNull())
+    fetched = parsed.select("file_stamp", "url").distinct()
+    unfollowed = links.distinct().join(fetched, ["file_stamp", "url"], "left_anti")
+
+    country = query_parameter("url", COUNTRY_PARAMETER).alias("option_value")
+    searched = parsed.select("file_stamp", country).distinct()
+    planned = frontier.join(searched.select("file_stamp").distinct(), "file_stamp", "left_semi")
+    unsearched = planned.join(searched, ["file_stamp", "option_value"], "left_anti")
+
+    groups = enumerate((unreadable, unfollowed, unsearched))
+    ranked = (urls.select("file_stamp", "url", F.lit(rank).alias("rank")) for rank, urls in groups)
+    reason = F.get(F.lit(list(RECRAWL_REASONS)), F.min("rank")).alias("reason")
+    return reduce(DataFrame.union, ranked).groupBy("file_stamp", "url").agg(reason)
+
+
 def _next_url() -> Column:
     return F.when(F.col("tail_login") >= crawl_cutoff("fetched_at"), F.col("last_link"))
 

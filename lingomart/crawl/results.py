@@ -4,7 +4,6 @@ Python only locates the text nodes of each result row. Which node is which field
 cleaned, is decided by column expressions.
 """
 
-from urllib.parse import urljoin
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lingomart.crawl.dom import attribute_values, children, having, parse_html, text_nodes
 from lingomart.crawl.extract import extract_pages
+from lingomart.crawl.links import resolve
 from lingomart.functions.casts import parse_login_date
 from lingomart.functions.languages import join_languages
 from lingomart.functions.text import collapse_spaces, id_from_link, split_location, strip
@@ -110,7 +110,7 @@ def _read_page(html: str, url: str) -> list[dict]:
     page = parse_html(html)
     rows = children(page, having(page, "table", "class", RESULT_TABLE_CLASS), "tr")
     paging_links = attribute_values(having(page, "a", "class", PAGING_LINK_CLASS), "href")
-    last_link = _resolve(url, paging_links[-1]) if paging_links else None
+    last_link = resolve(url or "", paging_links[-1]) if paging_links else None
     return [{"rows": [_row_parts(row) for row in rows], "last_link": last_link}]
 
 
@@ -133,10 +133,3 @@ def _row_parts(row: Element) -> dict[str, list[str]]:
                 inner_cells = list(cell.iter("td"))[1:]
                 parts[part] += text_nodes(cell, children(cell, inner_cells, "div"))
     return parts
-
-
-def _resolve(base: str, link: str) -> str | None:
-    try:
-        return urljoin(base, link)
-    except ValueError:
-        return None

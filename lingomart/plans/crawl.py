@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lingomart.crawl.extract import Extractor, extract_pages, failed_pages, page_records
-from lingomart.crawl.forms import search_frontier
-from lingomart.crawl.paging import kept_pages
+from lingomart.crawl.forms import Parameters, search_frontier
+from lingomart.crawl.paging import kept_pages, missing_fetches
 from lingomart.crawl.results import parse_result_pages, records_and_failures
 from lingomart.operators.listings import stamps_of
 from lingomart.plans.daily_load import DailyLoad
+from lingomart.schemas import LISTING_FIELDS
 from lingomart.sources.folders import Folder
 from lingomart.sources.landing import Landing
 from lingomart.sources.load_log import Outcome
 from lingomart.sources.scratch import materialize
-from lingomart.sources.tables import RevisedTable, read_table, replace_partitions
+from lingomart.sources.tables import RevisedTable, read_partitions, read_table, replace_partitions
 from lingomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -30,10 +32,10 @@ class Frontier(NamedTuple):
     unusable_stamps: list[date]
 
 
-def plan_searches(forms: DataFrame, frontier: Folder) -> Frontier:
+def plan_searches(forms: DataFrame, frontier: Folder, fixed: Parameters | None = None) -> Frontier:
     """Write each run's start URLs for the fetcher, and report the stamps whose form gave none."""
     stamps = stamps_of(forms)
-    urls = search_frontier(forms)
+    urls = search_frontier(forms, fixed=fixed).drop("option_value")
     # A stamp's URLs come from a single form, so one task can write them.
     by_stamp = urls.repartition(forms.sparkSession.sparkContext.defaultParallelism, "file_stamp")
     unusable = replace_partitions(by_stamp, frontier, "file_stamp", stamps)
@@ -42,6 +44,24 @@ def plan_searches(forms: DataFrame, frontier: Folder) -> Frontier:
     return Frontier(read_table(frontier, urls.schema), unusable)
 
 
+def plan_recrawl(
+    pages: DataFrame, forms: DataFrame, plan: Folder, fixed: Parameters | None = None
+) -> Frontier:
+    """Write the URLs that each run in ``pages`` still lacks, replacing its earlier list.
+
+    Also reports the runs whose form is missing or unusable: their lost countries cannot be named.
+    """
+    stamps = stamps_of(pages)
+    own_forms = forms.where(F.col("file_stamp").isin(stamps))
+    frontier = materialize(search_frontier(own_forms, fixed=fixed), "frontier")
+    unusable = sorted(set(stamps).difference(stamps_of(frontier)))
+    for stamp in unusable:
+        logger.warning("The search form of %s is missing or unusable.", stamp)
+    urls = missing_fetches(materialize(parse_result_pages(pages).drop("rows"), "pages"), frontier)
+    replace_partitions(urls, plan, "file_stamp", stamps)
+    return Frontier(read_partitions(plan, urls.schema, "file_stamp", stamps), unusable)
+
+
 def land_pages(
     pages: DataFrame, landing: Landing, quarantine: Folder, stamps: Sequence[date] | None = None
 ) -> dict[date, str]:
@@ -62,11 +82,43 @@ def land_pages(
     return {stamp: landing.location(stamp).path for stamp in sorted(stamps)}
 
 
+def land_records(
+    pages: DataFrame,
+    landing: Landing,
+    quarantine: Folder,
+    stamps: Sequence[date] | None = None,
+    *,
+    extractor: Extractor,
+    record_schema: StructType | str,
+) -> dict[date, str]:
+    """Like ``land_pages`` with your own extractor, which sees every page, needed or not.
+
+    The landing's fields are taken from ``record_schema``, the pages' own columns and ``pos``, a
+    record's position in its page. See ``Landing.of_template`` for one named file per run.
+    """
+    stamps = stamps_of(pages) if stamps is None else stamps
+    wanted = pages.where(F.col("file_stamp").isin(list(stamps)))
+    landing.write(run_extractor(wanted, extractor, record_schema, quarantine), stamps)
+    return {stamp: landing.location(stamp).path for stamp in sorted(stamps)}
+
+
 def crawl_to_warehouse(
-    pages: DataFrame, landing: Landing, warehouse: Warehouse, stamps: Sequence[date] | None = None
+    pages: DataFrame,
+    landing: Landing,
+    warehouse: Warehouse,
+    stamps: Sequence[date] | None = None,
+    extractor: Extractor | None = None,
 ) -> list[Outcome]:
-    """The whole daily job: land the fetched pages, then load the landed files, oldest run first."""
-    landed = list(land_pages(pages, landing, warehouse.quarantine / "result_rows", stamps))
+    """The whole daily job: land the fetched pages, then load the landed files, oldest run first.
+
+    For another site, pass an ``extractor`` that returns the nine fields of a listing as text.
+    """
+    land, unreadable = land_pages, warehouse.quarantine / "result_rows"
+    if extractor:
+        schema = ", ".join(f"{name} string" for name in LISTING_FIELDS)
+        land = partial(land_records, extractor=extractor, record_schema=schema)
+        unreadable = warehouse.quarantine / "pages"
+    landed = list(land(pages, landing, unreadable, stamps))
     return DailyLoad(warehouse).load_stamps(landing.records(landed), landed)
 
 

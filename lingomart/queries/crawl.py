@@ -7,9 +7,15 @@ from lingomart.crawl import forms, paging, results
 from lingomart.crawl.extract import LINK_SCHEMA, list_links
 from lingomart.crawl.runs import run_calendar
 from lingomart.functions import languages, text
-from lingomart.plans.crawl import land_pages, plan_searches, run_extractor
+from lingomart.plans.crawl import (
+    land_pages,
+    land_records,
+    plan_recrawl,
+    plan_searches,
+    run_extractor,
+)
 from lingomart.queries import dataset
-from lingomart.sources.landing import Landing
+from lingomart.sources.landing import Landing, decoded_path
 from lingomart.sources.scratch import materialize, scratch_folder
 
 
@@ -24,6 +30,35 @@ def crawl_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_text()
 
 
+def land_extracted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the links of each run's pages as one named CSV file, and read them back.
+
+    It shows the export for any site: a caller's extractor, record schema and path template.
+    """
+    output, fields = scratch_folder(spark, "export"), ("href", "page_id", "pos")
+    landing = Landing.of_template(spark, (output / "links_{stamp}.csv").path, fields)
+    pages = dataset.documents(spark, data_dir, "result_pages")
+    land_records(pages, landing, output / "failed", extractor=list_links, record_schema=LINK_SCHEMA)
+    records = landing.records().where(F.col("record_no") > 0)
+    return records.select(
+        "file_stamp",
+        F.substring_index(decoded_path("file"), "/", -1).alias("file_name"),
+        F.col("page_id").cast("bigint"),
+        F.col("pos").cast("int"),
+        "href",
+    )
+
+
+def recrawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the URLs that would complete each run for the fetcher, and read them back.
+
+    Fetching only these is far cheaper than crawling again. New searches send the whole form.
+    """
+    pages = dataset.documents(spark, data_dir, "result_pages")
+    search_forms = dataset.documents(spark, data_dir, "search_forms")
+    return plan_recrawl(pages, search_forms, scratch_folder(spark, "plan"), forms.WHOLE_FORM).urls
+
+
 def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One member record per result row, with unreadable rows flagged.
 
@@ -107,8 +142,13 @@ def form_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_placeholder_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The options of every search form, without the one that stands for any country."""
-    return forms.real_options(form_options(spark, data_dir))
+    """The country options that searches start from, and those that label result pages.
+
+    The first use knows the "any country" placeholder by its label, the second by its value.
+    """
+    options = materialize(form_options(spark, data_dir), "options")
+    searched = forms.searchable_countries(options).withColumn("used_for", F.lit("search"))
+    return searched.union(forms.coded_countries(options).withColumn("used_for", F.lit("label")))
 
 
 def option_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

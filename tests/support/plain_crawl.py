@@ -25,9 +25,18 @@ def links(html, start='<a href="'):
 
 def records(html):
     """The nine fields of each result row; None for an unreadable row."""
+    return [_record(row) for row in result_rows(html)]
+
+
+def result_rows(html):
     table = _visible(html).partition('TblSrchResults">')[2]
     table = re.sub(r"(?s)<(thead|tbody)>.*?</\1>", "", table)
-    return [_record(row) for row in re.split(r"(?i)(?<!<table>)<tr>", table)[1:]]
+    return re.split(r"(?i)(?<!<table>)<tr>", table)[1:]
+
+
+def cell_lines(row, heading):
+    cell = row.partition(f'data-th="{heading}"')[2].partition("data-th=")[0]
+    return [node.strip() for node in _nodes("<div>(.*?)</div>", cell)]
 
 
 def summaries(pages):
@@ -128,11 +137,8 @@ def _nodes(pattern, html):
 
 
 def _record(row):
-    def lines(heading):
-        cell = row.partition(f'data-th="{heading}"')[2].partition("data-th=")[0]
-        return [node.strip() for node in _nodes("<div>(.*?)</div>", cell)]
-
-    names, location = _nodes('<a href="MemberInfo[^>]*>(.*?)</a>', row), lines("Country(City)")
+    names = _nodes('<a href="MemberInfo[^>]*>(.*?)</a>', row)
+    location = cell_lines(row, "Country(City)")
     if len(names) < 2 or not location:
         return None
     values = (
@@ -142,8 +148,8 @@ def _record(row):
         [*links(row, '<img src="'), None][0],
         [*_nodes("<small><font>(.*?)</font>", row), None][0],
         names[1].strip(),
-        ",".join(lines("Native Language")),
-        ",".join(lines("Practicing Language")),
+        ",".join(cell_lines(row, "Native Language")),
+        ",".join(cell_lines(row, "Practicing Language")),
         links(row)[0].split("=")[-1],
     )
     return dict(zip(LISTING_FIELDS, values))

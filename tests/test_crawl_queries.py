@@ -2,10 +2,11 @@
 
 import pytest
 
+from lingomart.crawl.extract import list_links
 from lingomart.queries import crawl, streams
 from lingomart.schemas import LISTING_FIELDS
 from tests.support import plain_crawl as plain
-from tests.support.tables import assert_same_rows, dicts
+from tests.support.tables import assert_same_rows, dicts, tuples
 
 QUERIES = [
     crawl.extract_profiles,
@@ -25,6 +26,8 @@ QUERIES = [
     crawl.search_frontier,
     crawl.page_country_lookup,
     crawl.custom_extractor,
+    crawl.land_extracted_records,
+    crawl.recrawl_plan,
 ]
 
 
@@ -64,6 +67,23 @@ def test_single_field_rules_agree_with_whole_records(results, tables, query):
         assert all(row[name] == record[name] for name in row.keys() & LISTING_FIELDS)
 
 
+def test_location_and_languages_of_every_row_readable_or_not(results, tables):
+    expected = [
+        {
+            "page_id": page["page_id"],
+            "row_pos": position,
+            "country": [*plain.cell_lines(row, "Country(City)"), None][0],
+            "city": [*plain.cell_lines(row, "Country(City)")[1:], "not provided"][0],
+            "native_language": ",".join(plain.cell_lines(row, "Native Language")),
+            "practicing_language": ",".join(plain.cell_lines(row, "Practicing Language")),
+        }
+        for page in tables.rows("result_pages")
+        for position, row in enumerate(plain.result_rows(page["html"]), start=1)
+    ]
+    assert_columns_match(results[crawl.split_location], expected)
+    assert_columns_match(results[crawl.join_languages], expected)
+
+
 def test_page_tail_login(results, tables):
     pages = plain.summaries(tables.rows("result_pages"))
     expected = [{**page, "n_rows": len(page["rows"])} for page in pages]
@@ -113,13 +133,10 @@ def test_form_options(results, tables):
         for pos, (label, value) in enumerate(pairs, start=1)
     ]
     assert_columns_match(results[crawl.form_options], options)
-    real = [
-        it
-        for it in options
-        if it["control"] == "sort"
-        or (it["option_label"] != "- All -" and it["option_value"] != "null")
-    ]
-    assert_columns_match(results[crawl.drop_placeholder_options], real)
+    countries = [it for it in options if it["control"] == "country"]
+    searched = [{**it, "used_for": "search"} for it in countries if it["option_label"] != "- All -"]
+    coded = [{**it, "used_for": "label"} for it in countries if it["option_value"] != "null"]
+    assert_columns_match(results[crawl.drop_placeholder_options], searched + coded)
 
 
 def test_option_dictionary(results, tables):
@@ -177,3 +194,38 @@ def test_custom_extractor(results, tables):
         for pos, href in enumerate(plain.links(page["html"]), start=1)
     ]
     assert_same_rows(results[crawl.custom_extractor], expected)
+
+
+def test_land_extracted_records(results, tables):
+    expected = [
+        {**page, "file_name": f"links_{page['file_stamp']}.csv", "pos": pos, "href": href or None}
+        for page in tables.rows("result_pages")
+        for pos, (href,) in enumerate(list_links(page["html"] or ""), start=1)
+    ]
+    assert_columns_match(results[crawl.land_extracted_records], expected)
+
+
+def test_recrawl_plan(results, tables):
+    whole_form = (
+        "?selX3=null&selX6=null&selCountry={}&txtCity=&txtAgeMin=&txtAgeMax=&selGender=null"
+        "&selIsClass=null&selX4=null&selTxtChat=null&selX13=null&selFace=null&txtFName=&txtDesc="
+        "&selOrder={}&txtSrchName=&nRows=250&BtnSubSrch=Search"
+    )
+    pages = tables.rows("result_pages")
+    fetched = {(page["file_stamp"], page["url"]) for page in pages}
+    reasons = {}
+    for form in latest_forms(tables):
+        stamp, (by_label, _) = form["file_stamp"], plain.dictionaries(form["html"])
+        searched = {plain.parameter(url, "selCountry") for day, url in fetched if day == stamp}
+        order = by_label["sort"].get("Login Date") if searched else None
+        for label, value in by_label["country"].items():
+            if label != "- All -" and None not in (value, order) and value not in searched:
+                url = form["url"].split("?")[0] + whole_form.format(value, order)
+                reasons[stamp, url] = "unsearched"
+    for page in (page for page in plain.within_cutoff(pages) if page["kept"]):
+        if page["next_url"] and (page["file_stamp"], page["next_url"]) not in fetched:
+            reasons[page["file_stamp"], page["next_url"]] = "unfollowed"
+        if page["tail_login"] is None:
+            reasons[page["file_stamp"], page["url"]] = "unreadable"
+    found = tuples(results[crawl.recrawl_plan], "file_stamp", "url", "reason")
+    assert found == sorted((*key, reason) for key, reason in reasons.items())

@@ -1,6 +1,7 @@
 """Field rules and irregular markup. All pages are made up for the tests."""
 
 import random
+import time
 from datetime import date, datetime, timezone
 from html.parser import HTMLParser
 
@@ -9,9 +10,10 @@ import pytest
 from lingomart.crawl.extract import list_links
 from lingomart.crawl.forms import form_options
 from lingomart.crawl.results import member_records, parse_result_pages
-from lingomart.plans.crawl import land_pages, plan_searches, run_extractor
+from lingomart.plans.crawl import crawl_to_warehouse, land_pages, plan_searches, run_extractor
 from lingomart.schemas import FORM_SCHEMA, LISTING_FIELDS, PAGE_SCHEMA
 from lingomart.sources.landing import Landing
+from lingomart.sources.warehouse import Warehouse
 from tests.support.markup import SEARCH_URL, result_page, result_row, search_form
 from tests.support.tables import frame, tuples
 
@@ -154,3 +156,27 @@ def test_a_form_without_the_login_order_is_reported(spark, folder):
     urls, unusable = plan_searches(frame(spark, forms, FORM_SCHEMA), folder)
     assert tuples(urls, "url") == [(f"{SEARCH_URL}?selCountry=7&selOrder=4&nRows=250",)]
     assert unusable == [later]
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!---->", "<!-- <a href=no> --!>"])
+def test_a_short_or_odd_comment_hides_no_link(comment):
+    assert list_links(f'{comment}<a href="a">x</a><!-- -->') == [("a",)]
+
+
+@pytest.mark.parametrize("stray", ["<p>x</span>", "<div><option>", "<b><td></table>"])
+def test_a_megabyte_of_stray_tags_is_parsed_in_linear_time(stray):
+    started = time.process_time()
+    assert list_links(stray * (2**20 // len(stray)) + "<a href=end>") == [("end",)]
+    assert time.process_time() - started < 10
+
+
+def test_the_daily_job_takes_an_extractor_and_a_name_template(spark, folder, tmp_path):
+    def members(html):
+        return [{"user_id": str(int(text)), "last_login": "2022-07-31"} for text in html.split()]
+
+    landing = Landing.of_template(spark, f"{tmp_path}/members_{{stamp}}.csv")
+    warehouse = Warehouse(folder / "warehouse")
+    fetched = pages(spark, "1 2", "no number", "3")
+    (outcome,) = crawl_to_warehouse(fetched, landing, warehouse, extractor=members)
+    assert outcome.fact_rows == 3 and (tmp_path / "members_2022-08-01.csv").is_file()
+    assert tuples(spark.read.parquet((warehouse.quarantine / "pages").path), "page_id") == [(1,)]
