@@ -57,22 +57,27 @@ def best_partners(
     order: Sequence[Column | str],
     k: int,
     columns: Sequence[str] = (),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Each seeker's best ``k`` distinct partners from the shortlists of all their pairs.
 
     The result is exact as long as ``order`` ranks the offers of a shortlist alike for everyone
     who looks it up. Returns ``user_id``, ``partner_rank``, ``partner_id`` and ``columns``, which
-    must include what ``order`` needs.
+    must include what ``order`` needs. A seeker is ranked anew ``per`` value of further columns.
     """
     matches = join_lookup(seekers, shortlisted, on, spread_by="user_id")
-    return rank_partners(matches, order, k, columns)
+    return rank_partners(matches, order, k, columns, per)
 
 
 def rank_partners(
-    matches: DataFrame, order: Sequence[Column | str], k: int, columns: Sequence[str] = ()
+    matches: DataFrame,
+    order: Sequence[Column | str],
+    k: int,
+    columns: Sequence[str] = (),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Number each member's distinct partners, other than themselves, and keep the first ``k``."""
     others = matches.where(F.col("user_id") != F.col("partner_id"))
-    distinct = others.select("user_id", "partner_id", *columns).distinct()
-    ranked = keep_top(distinct, ["user_id"], order, k, rank="partner_rank")
-    return ranked.select("user_id", "partner_rank", "partner_id", *columns)
+    distinct = others.select("user_id", *per, "partner_id", *columns).distinct()
+    ranked = keep_top(distinct, ["user_id", *per], order, k, rank="partner_rank")
+    return ranked.select("user_id", *per, "partner_rank", "partner_id", *columns)

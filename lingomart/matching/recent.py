@@ -17,6 +17,7 @@ from lingomart.matching.pairs import (
 )
 from lingomart.operators.facts import latest_logins, member_logins
 from lingomart.operators.history import profiles_on, timeline
+from lingomart.operators.intervals import BLOCK, blocks_of_days, blocks_of_spans
 from lingomart.operators.skew import join_summary
 from lingomart.sources.scratch import materialize
 
@@ -80,38 +81,38 @@ def match_churn(
 
 
 def first_day_matches(dim: DataFrame, facts: DataFrame, k: int = DEFAULT_PARTNERS) -> DataFrame:
-    """The partners that each member would have been offered on the day they first appeared.
+    """The partners that each member would have been offered on the day they first appeared."""
+    periods = language_periods(dim)
+    first_days = dim.groupBy("user_id").agg(F.min("effective_date").alias("day"))
+    newcomers = periods.join(first_days, "user_id").where(F.col("valid_from") == F.col("day"))
+    matches = match_on_days(newcomers, periods, member_logins(facts, dim), k)
+    return matches.withColumnRenamed("day", "first_day")
+
+
+def language_periods(dim: DataFrame) -> DataFrame:
+    """The stored ``timeline`` of every member's language sets."""
+    return materialize(with_language_sets(timeline(dim, *LANGUAGE_FIELDS)), "periods")
+
+
+def match_on_days(members: DataFrame, periods: DataFrame, logins: DataFrame, k: int) -> DataFrame:
+    """``match_partners_on`` for members who each come with their own ``day`` and its languages.
 
     This needs a shortlist for every day, but copying every member into every day would multiply
     the data by the length of the history. Instead, each spell in which a member's profile and
-    latest login stay the same is cut into aligned blocks of 1, 2, 4, ... days, and shortlists are
-    kept per block. A day lies in one block of each size, and its shortlist is the best of theirs.
+    latest login stay the same is cut into aligned blocks of days, and shortlists are kept per
+    block. A day's shortlist is the best of those of its blocks.
     """
-    periods = materialize(with_language_sets(timeline(dim, *LANGUAGE_FIELDS)), "periods")
-    first_days = dim.groupBy("user_id").agg(F.min("effective_date").alias("first_day"))
-    newcomers = periods.join(first_days, "user_id").where(F.col("valid_from") == F.col("first_day"))
-    seekers = as_seekers(newcomers)
+    days = members.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
+    first, last = (day or 0 for day in days)
+    seekers, offer = as_seekers(members), ("partner_id", "partner_login")
+    in_block, on_day = (*PAIR, *BLOCK), (*PAIR, "day")
 
-    starts = F.unix_date("effective_date")
-    first, last = (day or 0 for day in dim.agg(F.min(starts), F.max(starts)).collect()[0])
-    offer = ("partner_id", "partner_login")
-    in_block, on_day = (*PAIR, "level", "block"), (*PAIR, "first_day")
-
-    blocks = as_offers(_aligned_blocks(_spells(periods, member_logins(facts, dim), last)))
+    blocks = as_offers(blocks_of_spans(_spells(periods, logins, first, last)))
     block_lists = shortlist(blocks.select(*in_block, *offer), in_block, by_recency(), k)
-    levels = F.sequence(F.lit(0), F.lit((last - first + 1).bit_length() - 1))
-    wanted = (
-        seekers.select(*on_day)
-        .distinct()
-        .withColumn("level", F.explode(levels))
-        .withColumn("block", _shift(F.unix_date("first_day"), F.col("level")))
-    )
+    wanted = blocks_of_days(seekers.select(*on_day).distinct(), "day", F.lit(last - first + 1))
     day_offers = wanted.join(block_lists, list(in_block)).select(*on_day, *offer)
     day_lists = shortlist(day_offers, on_day, by_recency(), k)
-    matches = best_partners(
-        seekers, day_lists, on_day, by_recency(), k, ["first_day", "partner_login"]
-    )
-    return matches.select("user_id", "first_day", "partner_rank", *offer)
+    return best_partners(seekers, day_lists, on_day, by_recency(), k, ["partner_login"], ["day"])
 
 
 def _match(members: DataFrame, logins: DataFrame, k: int) -> DataFrame:
@@ -119,7 +120,7 @@ def _match(members: DataFrame, logins: DataFrame, k: int) -> DataFrame:
     return best_partners(as_seekers(members), lists, PAIR, by_recency(), k, ["partner_login"])
 
 
-def _spells(periods: DataFrame, logins: DataFrame, last_day: int) -> DataFrame:
+def _spells(periods: DataFrame, logins: DataFrame, first_day: int, last_day: int) -> DataFrame:
     """Split periods at each login. ``start`` and the exclusive ``stop`` are day numbers."""
     events = periods.select(
         "user_id",
@@ -134,31 +135,10 @@ def _spells(periods: DataFrame, logins: DataFrame, last_day: int) -> DataFrame:
         F.last("period", ignorenulls=True).over(in_order).alias("period"),
         F.max("login_date").over(in_order).alias("partner_login"),
     )
+    start = F.greatest("start", F.lit(first_day))
     stop = F.least("next_start", F.unix_date("period.valid_to") + 1, F.lit(last_day + 1))
     return (
-        states.where(F.col("period").isNotNull() & (F.col("start") < stop))
-        .withColumn("stop", stop)
+        states.where(F.col("period").isNotNull() & (start < stop))
+        .withColumns({"start": start, "stop": stop})
         .select("user_id", "period.natives", "period.practises", "partner_login", "start", "stop")
     )
-
-
-def _aligned_blocks(spells: DataFrame) -> DataFrame:
-    """Tile each spell with the fewest blocks. Day ``n`` lies in the block ``n >> level``."""
-    top_level = F.length(F.bin(F.col("stop") - F.col("start"))) - 1
-    level = F.col("level")
-    lowest = -_shift(-F.col("start"), level)
-    highest = _shift(F.col("stop"), level) - 1
-    # An outermost block is needed unless its sibling lies inside as well, making a larger block.
-    outermost = F.array(
-        F.when(lowest.bitwiseAND(1) == 1, lowest), F.when(highest.bitwiseAND(1) == 0, highest)
-    )
-    return (
-        spells.withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
-        .where(lowest <= highest)
-        .withColumn("block", F.explode(outermost))
-        .where(F.col("block").isNotNull())
-    )
-
-
-def _shift(number: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", number, bits)

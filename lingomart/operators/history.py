@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lingomart.functions.text import empty_if_null
 from lingomart.operators import scd
+from lingomart.operators.intervals import BLOCK, blocks_of_days, blocks_of_spans
 from lingomart.operators.skew import keep_greatest
 from lingomart.schemas import TRACKED_FIELDS
 
@@ -45,16 +46,14 @@ def timeline(dim: DataFrame, *columns: str) -> DataFrame:
     """
     covering = dim.where(F.col("effective_date") <= F.col("expiration_date"))
     spans = _winners(covering, ["user_id", "effective_date", "expiration_date"], columns)
-    # The winner can only change where a span starts or has just ended.
-    edges = F.array("effective_date", F.date_add("expiration_date", 1))
-    next_cut = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
-    periods = (
-        covering.select("user_id", F.explode(edges).alias("valid_from"))
-        .distinct()
-        .withColumn("valid_to", F.date_sub(next_cut, 1))
-    )
-    contenders = periods.join(spans, "user_id").where(scd.is_valid_on(F.col("valid_from")))
-    return _winners(contenders, ["user_id", "valid_from", "valid_to"], columns)
+    spans = spans.toDF("user_id", "valid_from", "valid_to", "id", *columns)
+    in_order = Window.partitionBy("user_id").orderBy("valid_from", "valid_to")
+    reach = F.max("valid_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("valid_from").over(in_order)
+    overlaps = (F.col("valid_from") <= reach) | (next_start <= F.col("valid_to"))
+    marked = spans.withColumn("overlaps", overlaps.eqNullSafe(True))
+    alone = marked.where(~F.col("overlaps")).drop("overlaps")
+    return alone.union(_settle_overlaps(marked.where(F.col("overlaps")), columns))
 
 
 def untracked_history(
@@ -121,6 +120,24 @@ def repair_versions(dim: DataFrame) -> DataFrame:
     return scd.chain_versions(survivors).select(*scd.MEMBERS.columns)
 
 
+def _settle_overlaps(spans: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The winner can only change where a span starts or has just ended, so look it up there."""
+    edges = F.explode(F.array("valid_from", F.date_add("valid_to", 1))).alias("valid_from")
+    member = Window.partitionBy("user_id")
+    cuts = spans.select("user_id", edges).distinct()
+    periods = cuts.withColumns(
+        {
+            "valid_to": F.date_sub(F.lead("valid_from").over(member.orderBy("valid_from")), 1),
+            "n_days": F.datediff(*(end("valid_from").over(member) for end in (F.max, F.min))),
+        }
+    )
+    days = {"start": F.unix_date("valid_from"), "stop": F.unix_date("valid_to") + 1}
+    in_block = ["user_id", *BLOCK]
+    leaders = _winners(blocks_of_spans(spans.withColumns(days)), in_block, columns)
+    contenders = blocks_of_days(periods, "valid_from", F.col("n_days")).join(leaders, in_block)
+    return _winners(contenders, ["user_id", "valid_from", "valid_to"], columns)
+
+
 def _winners(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     owned = versions.where(F.col("user_id").isNotNull())
     return keep_greatest(owned.select(*keys, "id", *columns), keys, by=["id"])

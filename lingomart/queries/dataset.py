@@ -31,6 +31,7 @@ SCHEMAS = {
     "staged_listings": schemas.STAGING_SCHEMA,
     "dim_members": schemas.DIMENSION_SCHEMA,
     "fct_logins": schemas.FACT_SCHEMA,
+    "member_contacts": schemas.CONTACT_SCHEMA,
 }
 
 

@@ -4,8 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lingomart.matching import circles, counts, interests, recent, weekdays
-from lingomart.queries.dataset import LAST_LOADED_DAY, PAST_DAY, dimension, facts
+from lingomart.matching import backtest, circles, counts, interests, recent, weekdays
+from lingomart.queries.dataset import LAST_LOADED_DAY, PAST_DAY, dimension, facts, table
 
 # Weekday habits are taken from the last four loaded weeks.
 FIRST_HABIT_DAY = LAST_LOADED_DAY - timedelta(days=27)
@@ -35,6 +35,15 @@ def first_day_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.first_day_matches(dimension(spark, data_dir), facts(spark, data_dir))
 
 
+def match_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly contacts and their answers, by how well the two members matched the day before.
+
+    It shows whether members write to the partners they would be offered, and whether those answer.
+    """
+    contacts = table(spark, data_dir, "member_contacts")
+    return backtest.backtest_matches(contacts, dimension(spark, data_dir), facts(spark, data_dir))
+
+
 def match_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of a past day against today's.
 

@@ -54,6 +54,40 @@ JOIN profiles b ON a.day = b.day AND {ARE_CANDIDATES}
 QUALIFY partner_rank <= 3
 """
 
+MATCH_BACKTEST = f"""
+WITH contacts AS (
+    SELECT sender_id, receiver_id, sent_date, sent_date - 1 AS day, bool_or(answered) AS answered
+    FROM member_contacts WHERE sender_id <> receiver_id AND sent_date IS NOT NULL GROUP BY ALL
+), versions AS (
+    SELECT day, user_id, {languages("native_language")} AS natives,
+        {languages("practicing_language")} AS practises
+    FROM (SELECT DISTINCT day FROM contacts) JOIN dim_members ON {valid_on("day")}
+    QUALIFY id = max(id) OVER (PARTITION BY user_id, day)
+), profiles AS (
+    SELECT *, (
+        SELECT max(login_date) FROM {LOGINS} l WHERE l.user_id = v.user_id AND login_date <= day
+    ) AS latest
+    FROM versions v
+), offers AS (
+    SELECT a.user_id AS sender_id, b.user_id AS receiver_id, a.day, true AS offered
+    FROM (FROM profiles p SEMI JOIN contacts c ON sender_id = user_id AND c.day = p.day) a
+    JOIN profiles b ON a.day = b.day AND {ARE_CANDIDATES}
+    QUALIFY row_number() OVER (
+        PARTITION BY a.user_id, a.day ORDER BY b.latest DESC NULLS LAST, b.user_id
+    ) <= 3
+)
+SELECT date_trunc('week', sent_date)::DATE AS week_start,
+    CASE WHEN a.user_id IS NULL OR b.user_id IS NULL THEN 'no_profile' WHEN offered THEN 'offered'
+        WHEN {ARE_CANDIDATES} THEN 'candidate'
+        WHEN list_has_any(a.practises, b.natives) THEN 'teacher' ELSE 'no_fit' END AS fit,
+    count(*) AS n_contacts, count(answered) AS n_known, count(*) FILTER (answered) AS n_answered,
+    n_answered / nullif(n_known, 0) AS answer_rate
+FROM contacts c LEFT JOIN offers USING (sender_id, receiver_id, day)
+LEFT JOIN profiles a ON a.user_id = sender_id AND a.day = c.day
+LEFT JOIN profiles b ON b.user_id = receiver_id AND b.day = c.day
+GROUP BY week_start, fit
+"""
+
 MATCH_CHURN = f"""
 WITH old_matches AS ({PARTNER_MATCH_AS_OF}), new_matches AS ({PARTNER_MATCH}),
 profiles AS {members()}, pairs AS (

@@ -44,8 +44,10 @@ _NON_TEXT_TYPES = {
         ("file_stamp", "last_login", "login_date", "effective_date", "expiration_date"), DateType()
     ),
     **dict.fromkeys(("fetched_at", "landed_at", "interval_start", "started_at"), TimestampType()),
+    **dict.fromkeys(("contact_id", "sender_id", "receiver_id"), LongType()),
+    **dict.fromkeys(("is_current", "answered"), BooleanType()),
     "attempt": IntegerType(),
-    "is_current": BooleanType(),
+    "sent_date": DateType(),
 }
 
 
@@ -71,6 +73,9 @@ SCRAPED_SCHEMA = _schema(
 )
 STAGING_SCHEMA = _schema("file_stamp", *LISTING_FIELDS)
 
+# Messages that ask another member to practise.
+CONTACT_SCHEMA = _schema("contact_id", "sender_id", "receiver_id", "sent_date", "answered")
+
 # The warehouse.
 DIMENSION_SCHEMA = _schema(
     "id",

@@ -72,6 +72,7 @@ def tables(seed):
             {"page_id": 1, "html": '<a href="x?a=1&amp;b=2">one<a href="">two</a>'},
             {"page_id": 2, "html": None},
         ],
+        "member_contacts": [_contact(rng, number) for number in range(3000)],
     }
 
 
@@ -141,6 +142,17 @@ def _facts(rng, dim):
     return [{"id": version_id, "login_date": day} for version_id, day in pairs]
 
 
+def _contact(rng, contact_id):
+    people = [*USER_IDS, None, *NEWCOMERS[:3], *[7] * 20]
+    return {
+        "contact_id": contact_id,
+        "sender_id": rng.choice(people),
+        "receiver_id": rng.choice(people),
+        "sent_date": rng.choice([None, *(_day(3, 28, offset) for offset in range(0, 110, 3))]),
+        "answered": rng.choice([None, True, False]),
+    }
+
+
 def _run(rng, profiles, stamp, n_on_business_day):
     """One run's rows. A third belong to one member."""
     others = [0, 0, 1, 1, 2, -2, -2, -3, -15, -40, -70, 4000, None]

@@ -63,6 +63,7 @@ CASES = [
     (matching.partner_match, matching_sql.PARTNER_MATCH),
     (matching.partner_match_as_of, matching_sql.PARTNER_MATCH_AS_OF),
     (matching.first_day_matches, matching_sql.FIRST_DAY_MATCHES),
+    (matching.match_backtest, matching_sql.MATCH_BACKTEST),
     (matching.match_churn, matching_sql.MATCH_CHURN),
     (matching.partner_match_by_weekday, matching_sql.PARTNER_MATCH_BY_WEEKDAY),
     (matching.partner_candidate_counts, matching_sql.PARTNER_CANDIDATE_COUNTS),
