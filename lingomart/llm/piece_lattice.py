@@ -3,6 +3,7 @@
 import heapq
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,11 @@ import pyarrow.compute as pc
 
 # Ends each word in the lattice. No UTF-8 text, and so no piece, holds this byte.
 _WORD_END = 0xFF
-# No Gumbel variate made from 53 random bits is greater.
-_MAX_GUMBEL = 37.0
-_LOOK_AHEAD = _MAX_GUMBEL + 5
+# The ways to leave a path are perturbed for this many of its steps at a time.
+_STEPS_PER_LOOK = 32
+_BEYOND = -1
+# Texts are walked in groups of about this size, which stay within the processor's cache.
+_BYTES_PER_WALK = 2**17
 
 
 class PieceTrie:
@@ -54,19 +57,19 @@ class PieceTrie:
         found = []
         walking, states, length = np.arange(len(characters)), np.ones(len(characters), np.int32), 0
         while len(walking):
-            states = self._table.take(states * 256 + data[characters[walking] + length])
+            states = self._table.take(states * 256 + data[length:].take(characters.take(walking)))
             length += 1
-            ids = self._piece_ids[states]
+            ids = self._piece_ids.take(states)
             hits, ids = walking.compress(ids >= 0), ids.compress(ids >= 0)
-            is_piece[hits.compress(widths[hits] == length)] = True
-            found.append((characters[hits], np.full(len(hits), length), ids))
+            is_piece[hits.compress(widths.take(hits) == length)] = True
+            found.append((characters.take(hits), np.full(len(hits), length, np.int16), ids))
             goes_on = np.flatnonzero((states > 0) & (states < self._n_inner))
-            walking, states = walking[goes_on], states[goes_on]
+            walking, states = walking.take(goes_on), states.take(goes_on)
         loose = np.flatnonzero(np.repeat(~is_piece, widths))
-        found.insert(0, (loose, np.ones_like(loose), self._byte_ids[data[loose]]))
+        found.insert(0, (loose, np.ones(len(loose), np.int16), self._byte_ids[data[loose]]))
         starts, lengths, ids = map(np.concatenate, zip(*reversed(found)))
         order = np.argsort(starts, kind="stable")
-        return starts[order], lengths[order], ids[order]
+        return starts.take(order), lengths.take(order), ids.take(order)
 
 
 class Lattice:
@@ -95,23 +98,28 @@ class Lattice:
 
         self._source, self._length, self._piece = trie.matches(nodes)
         self._target = self._source + self._length
+        self._stays_in_word = nodes.take(self._target) != _WORD_END
         self._degree = np.bincount(self._source, minlength=len(nodes))
         self._first_edge = np.cumsum(self._degree) - self._degree
-        self._log_prob = self._condition(scores[self._piece], first_nodes, word_ends)
+        self._log_prob = self._condition(scores.take(self._piece), first_nodes, word_ends)
         self._cumulative = self._accumulate(np.exp(self._log_prob))
 
     def sample(
         self, seeds: Sequence[int], k: int
     ) -> Iterator[list[tuple[np.ndarray, float, float]]]:
         """Per text, up to ``k`` distinct segmentations: ids, log probability and log inclusion."""
-        randoms = [np.random.default_rng(seed) for seed in seeds]
-        sizes = np.diff(self._text_starts)
-        walks = [
-            self._walk(np.concatenate([random.random(n) for random, n in zip(randoms, sizes)]))
-            for _ in range(k)
-        ]
-        for random, start, size in zip(randoms, self._text_starts, sizes):
-            yield self._search([walk[start : start + size] for walk in walks], random)
+        groups = self._text_starts[:-1] // _BYTES_PER_WALK
+        for texts in np.split(np.arange(len(groups)), np.flatnonzero(np.diff(groups)) + 1):
+            bounds = self._text_starts[texts[0] : texts[-1] + 2]
+            spans = [slice(*span) for span in pairwise((bounds - bounds[0]).tolist())]
+            randoms = [np.random.default_rng(seeds[text]) for text in texts]
+            draws, walks = np.empty(spans[-1].stop), []
+            for _ in range(k):
+                for random, span in zip(randoms, spans):
+                    random.random(out=draws[span])
+                walks.append(self._walk(bounds[0], draws))
+            for random, span in zip(randoms, spans):
+                yield self._search([walk[span] for walk in walks], random)
 
     def _search(
         self, walks: Sequence[np.ndarray], random: np.random.Generator
@@ -128,12 +136,12 @@ class Lattice:
         while agenda and len(samples) < len(walks):
             negated_key, prefix = heapq.heappop(agenda)
             path = self._complete(prefix, walks[len(samples)], random)
-            masses = np.append(0.0, self._log_prob[path]).cumsum()
+            masses = np.concatenate([[0.0], self._log_prob.take(path)]).cumsum()
             n_wanted = len(walks) - len(samples)
             for key, step, edge in self._branches(path, masses, len(prefix), n_wanted, random):
                 branch = [*path[:step].tolist(), edge]
                 heapq.heappush(agenda, (np.logaddexp(negated_key, -key), branch))
-            samples.append((self._piece[path], masses[-1]))
+            samples.append((self._piece.take(path), masses[-1]))
         threshold = -agenda[0][0] if agenda else -np.inf
         return [(ids, mass, _log_inclusion(mass - threshold)) for ids, mass in samples]
 
@@ -142,21 +150,29 @@ class Lattice:
     ) -> list[tuple[float, int, int]]:
         """Perturbed mass, step and edge of the ``n`` best ways to leave a path.
 
-        Masses fall along the path, so its far end is looked at only if it could still win.
+        All ways beyond the next few steps are perturbed as one, and told apart only if that one is
+        among the best. Their keys are then drawn given its key as their greatest.
         """
-        best = []
-        while start < len(path) and (len(best) < n or masses[start] + _MAX_GUMBEL > best[-1][0]):
-            stop = start + 1 + np.count_nonzero(masses[start + 1 :] > masses[start] - _LOOK_AHEAD)
-            nodes = self._source[path[start:stop]]
-            edges, _ = self._edges_of(nodes)
-            steps = np.arange(start, start + len(nodes)).repeat(self._degree[nodes])
-            (leaving,) = (edges != path[steps]).nonzero()
-            steps, edges = steps[leaving], edges[leaving]
-            noise = -np.log(-np.log(random.random(len(edges))))
-            keys = masses[steps] + self._log_prob[edges] + noise
-            top = keys.argsort()[-n:]
-            found = zip(keys[top].tolist(), steps[top].tolist(), edges[top].tolist())
-            best, start = sorted([*best, *found], reverse=True)[:n], stop
+        best, greatest = [], None
+        for first in range(start, len(path), _STEPS_PER_LOOK):
+            nodes = self._source.take(path[first : first + _STEPS_PER_LOOK])
+            edges, counts = self._edges_of(nodes)
+            stop = first + len(nodes)
+            steps = np.arange(first, stop).repeat(counts)
+            noise = random.gumbel(size=len(edges) + 1)
+            keys = masses.take(steps) + self._log_prob.take(edges) + noise[1:]
+            keys[edges == path.take(steps)] = -np.inf
+            beyond = _log_difference(masses[stop], masses[-1]) + noise[0]
+            found = [(keys[i], int(steps[i]), int(edges[i])) for i in keys.argsort()[-n:].tolist()]
+            found = [way for way in [*found, (beyond, stop, _BEYOND)] if way[0] > -np.inf]
+            if found and greatest is not None:
+                drawn = max(found)[0]
+                found = [(_given_greatest(key, drawn, greatest), *way) for key, *way in found]
+            best = sorted([*best, *found], reverse=True)
+            greatest = next((key for key, _, edge in best[:n] if edge == _BEYOND), None)
+            best = [way for way in best if way[2] != _BEYOND][:n]
+            if greatest is None:
+                break
         return best
 
     def _complete(
@@ -169,45 +185,48 @@ class Lattice:
             while self._cumulative[edge] <= draw:
                 edge += 1
             path.append(edge)
-        rest = walk[self._length[path].sum() :]
-        return np.concatenate([np.array(path, np.int64), rest.compress(rest >= 0)])
+        head = np.array(path, np.int64)
+        rest = walk[sum(self._length.take(head).tolist()) :]
+        return np.concatenate([head, rest.compress(rest >= 0)])
 
-    def _walk(self, draws: np.ndarray) -> np.ndarray:
-        """Draw a path through all words at once: per byte, the edge that starts there, or -1."""
+    def _walk(self, start: int, draws: np.ndarray) -> np.ndarray:
+        """Draw a path through many words at once: per byte, the edge that starts there, or -1."""
         taken = np.full(len(draws), -1, np.int32)
-        nodes, places = self._word_nodes, self._word_starts[:-1]
+        words = slice(*self._word_starts.searchsorted([start, start + len(draws)]))
+        nodes, places = self._word_nodes[words], self._word_starts[words] - start
         while len(nodes):
-            edges, drawn = self._first_edge[nodes], draws[places]
-            passing = np.flatnonzero(self._cumulative[edges] <= drawn)
+            edges, drawn = self._first_edge.take(nodes), draws.take(places)
+            (passing,) = (self._cumulative.take(edges) <= drawn).nonzero()
             while len(passing):
-                edges[passing] += 1
-                passing = passing.compress(self._cumulative[edges[passing]] <= drawn[passing])
+                edges[passing] = onward = edges.take(passing) + 1
+                passing = passing.compress(self._cumulative.take(onward) <= drawn.take(passing))
             taken[places] = edges
-            targets = self._target[edges]
-            goes_on = np.flatnonzero(self._degree[targets] > 0)
-            nodes, places = targets[goes_on], (places + targets - nodes)[goes_on]
+            (goes_on,) = self._stays_in_word.take(edges).nonzero()
+            lengths = self._length.take(edges.take(goes_on))
+            nodes, places = nodes.take(goes_on) + lengths, places.take(goes_on) + lengths
         return taken
 
     def _edges_of(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The edges that leave the nodes, and where each node's begin among them."""
-        counts = self._degree[nodes]
-        begins = counts.cumsum() - counts
-        shifts = (self._first_edge[nodes] - begins).repeat(counts)
-        return shifts + np.arange(len(shifts)), begins
+        """The edges that leave the nodes, and how many each has."""
+        counts = self._degree.take(nodes)
+        shifts = (self._first_edge.take(nodes) + counts - counts.cumsum()).repeat(counts)
+        return shifts + np.arange(len(shifts)), counts
 
     def _condition(self, scores: np.ndarray, firsts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The backward algorithm, from the ends of all words at once."""
         remaining = np.zeros(len(self._degree))
         while len(nodes):
             nodes = nodes - 1
-            branching = nodes[self._degree[nodes] > 0]
-            edges, begins = self._edges_of(branching)
-            ahead = scores[edges] + remaining[self._target[edges]]
-            peak = np.maximum.reduceat(ahead, begins)
-            shares = np.exp(ahead - peak.repeat(self._degree[branching]))
-            remaining[branching] = peak + np.log(np.add.reduceat(shares, begins))
-            nodes, firsts = nodes[nodes > firsts], firsts[nodes > firsts]
-        return scores + remaining[self._target] - remaining[self._source]
+            branching = nodes.compress(self._degree.take(nodes) > 0)
+            edges, counts = self._edges_of(branching)
+            owners = np.arange(len(branching)).repeat(counts)
+            ahead = scores.take(edges) + remaining.take(self._target.take(edges))
+            peak = np.full(len(branching), -np.inf)
+            np.maximum.at(peak, owners, ahead)
+            shares = np.exp(ahead - peak.take(owners))
+            remaining[branching] = peak + np.log(np.bincount(owners, shares))
+            nodes, firsts = nodes.compress(nodes > firsts), firsts.compress(nodes > firsts)
+        return scores + remaining.take(self._target) - remaining.take(self._source)
 
     def _accumulate(self, shares: np.ndarray) -> np.ndarray:
         """Running sums node by node, so that rounding does not depend on the rest of the batch."""
@@ -220,6 +239,15 @@ class Lattice:
         return shares
 
 
+def _log_difference(larger: float, smaller: float) -> float:
+    return larger + math.log(-math.expm1(smaller - larger)) if larger > smaller else -math.inf
+
+
+def _given_greatest(key: float, drawn: float, wanted: float) -> float:
+    """Turn one of some Gumbel keys, whose greatest was ``drawn``, into one given ``wanted``."""
+    return -np.logaddexp(-wanted, _log_difference(-key, -drawn))
+
+
 def _log_inclusion(lead: float) -> float:
     """The log probability that ``lead`` plus a Gumbel variate is positive."""
-    return lead if lead < -_MAX_GUMBEL else math.log(-math.expm1(-math.exp(min(lead, _MAX_GUMBEL))))
+    return min(lead, 0.0) if abs(lead) > 40 else math.log(-math.expm1(-math.exp(lead)))

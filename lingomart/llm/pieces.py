@@ -17,7 +17,7 @@ from lingomart.llm.piece_lattice import Lattice, PieceTrie
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
-_BYTES_PER_LATTICE = 2**19
+_BYTES_PER_LATTICE = 2**21
 _SAMPLE_COLUMNS = (
     "sample int, piece_ids array<int>, log_probability double, log_inclusion double, "
     "decodes_back boolean"
