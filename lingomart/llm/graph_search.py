@@ -100,12 +100,11 @@ def measure_recall(
 
 
 def _distance() -> Column:
-    def square(a: Column, b: Column) -> Column:
-        difference = F.coalesce(a, F.lit(0.0)) - F.coalesce(b, F.lit(0.0))
-        return difference * difference
+    def subtract(a: Column, b: Column) -> Column:
+        return F.coalesce(a, F.lit(0.0)) - F.coalesce(b, F.lit(0.0))
 
-    squares = F.zip_with("query", "embedding", square)
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    differences = F.zip_with("query", "embedding", subtract)
+    return F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, x: total + x * x))
 
 
 def _start(graph: NeighbourGraph, queries: DataFrame, n_entries: int) -> DataFrame:
@@ -130,8 +129,9 @@ def _hop(graph: NeighbourGraph, walks: DataFrame, width: int) -> DataFrame:
     probes = probes.withColumn("node", F.explode("frontier"))
     reached = probes.join(graph.nodes.hint("shuffle_hash"), "node")
     scored = reached.withColumn("distance", _distance())
-    nearer = scored.where(F.col("distance") <= F.col("bound")).groupBy("query_id")
-    nearer = nearer.agg(F.collect_list(F.struct("distance", "node", "links")).alias("nearer"))
+    # As a filter, the test would move into the join and compute each distance a second time.
+    entry = F.when(F.col("distance") <= F.col("bound"), F.struct("distance", "node", "links"))
+    nearer = scored.groupBy("query_id").agg(F.collect_list(entry).alias("nearer"))
 
     candidates = F.coalesce(F.concat("beam", "nearer"), F.col("beam"))
     unfollowed = F.filter("beam", lambda entry: entry["links"].isNotNull())
