@@ -1,7 +1,8 @@
 """From raw documents to training ids: identify, deduplicate, mix and tokenise.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return ``DOCUMENT_COLUMNS``; other columns are left behind.
+the last return ``DOCUMENT_COLUMNS``; other columns are left behind, whatever their names. Texts are
+read whole, however long, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents in no recognisable language, and label the unlabelled ones that stay.
 
     The model is learned from the labels in ``docs``. Texts that are null or have no letter always
-    go. If no document has a label, nothing can be learned and all others stay.
+    go. If no document has a label, nothing can be learned and all others stay. Repeated rows stay.
     """
     model = train_language_model(docs)
     if not model.families:
@@ -36,23 +37,36 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each widespread line in one document. All documents stay, with ``n_chars`` recounted."""
+    """Keep each widespread line in the greatest id that holds it, and recount ``n_chars``.
+
+    All rows stay, even if no line does. Null texts stay null, and repeated rows count as one.
+    """
     kept = dedupe_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
     return kept.select(DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates. Texts without words are one group."""
+    """Keep one row of each group of near duplicates: that with the least id, nulls last.
+
+    Null and empty texts are one group, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One shuffled epoch with tempered source shares. Copies of a document keep its id."""
+    """One shuffled epoch with tempered source shares. Copies of a document keep its id.
+
+    A null source is a source of its own, a null text counts as one character, and repeated rows
+    are each copied alike.
+    """
     return mix_sources(docs).select(DOCUMENT_COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Three different encodings of every row. A null or empty text has one, without pieces."""
+    """Three different encodings of every row, seeded by its id, null or not.
+
+    Copies get the same ones. A null or empty text has a single encoding, without pieces.
+    """
     return sample_segmentations(docs, PieceModel())
 
 
@@ -68,6 +82,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, with Parquet between one and the next."""
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
