@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from lingomart.crawl.forms import WHOLE_FORM
 from lingomart.matching.recent import DEFAULT_PARTNERS, match_partners, match_partners_on
 from lingomart.operators.audits import fact_audit, interval_audit, key_violations
 from lingomart.operators.volume import Band
@@ -71,11 +72,17 @@ def plan_searches(args: argparse.Namespace) -> bool:
     return bool(frontier.unusable_stamps)
 
 
+def plan_recrawl(args: argparse.Namespace) -> bool:
+    """Write the URLs that would complete each run's crawl."""
+    pages, forms = read_table(args.pages, PAGE_SCHEMA), read_table(args.forms, FORM_SCHEMA)
+    return bool(crawl.plan_recrawl(pages, forms, args.frontier, WHOLE_FORM).unusable_stamps)
+
+
 def load_pages(args: argparse.Namespace) -> bool:
     """Land fetched pages as CSV and load them."""
     pages, warehouse = read_table(args.pages, PAGE_SCHEMA), Warehouse(args.warehouse)
-    outcomes = crawl.crawl_to_warehouse(pages, Landing(args.landing), warehouse, args.stamp)
-    return _any_refused(outcomes)
+    landing = Landing(args.landing, args.gzip, args.run_name)
+    return _any_refused(crawl.crawl_to_warehouse(pages, landing, warehouse, args.stamp))
 
 
 def load(args: argparse.Namespace) -> bool:
@@ -162,7 +169,8 @@ def query(args: argparse.Namespace) -> None:
 
 COMMANDS: dict[Command, Sequence[str]] = {
     plan_searches: ("forms", "frontier"),
-    load_pages: ("pages", "landing", "warehouse", "--stamp"),
+    plan_recrawl: ("pages", "forms", "frontier"),
+    load_pages: ("pages", "landing", "warehouse", "--stamp", "--gzip", "--run-name"),
     load: ("landing", "warehouse", "--day", "--gzip", "--run-name", *_CHECK_OPTIONS),
     watch: ("landing", "warehouse", "--once", "--gzip", "--run-name", *_CHECK_OPTIONS),
     mark_complete: ("landing", "stamp"),

@@ -13,6 +13,7 @@ from lingomart.functions.text import empty_if_null
 from lingomart.matching.pairs import PAIR, as_offers, as_seekers, current_members, rank_partners
 from lingomart.matching.recent import DEFAULT_PARTNERS
 from lingomart.operators.skew import Lookup, join_lookup, keep_top
+from lingomart.session import lent_settings
 from lingomart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -23,8 +24,10 @@ COMMON_WORD_RATIO = 20
 # A topic's seekers are dealt out in lots of this size, and a task gets about this many rows.
 _SEEKERS_PER_LOT = 2048
 _ROWS_PER_GROUP = 100_000
-# The most pairs of a seeker's word and an offer that a task looks at in one step.
+# The most pairs of a word and an offer that a task looks at in one step.
 _CELLS_PER_STEP = 2**24
+# Up to this length, Spark cuts a list within every task before it shuffles it.
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def with_interests(members: DataFrame) -> DataFrame:
@@ -74,9 +77,28 @@ def match_by_interests(
     seeks = F.col("seeks")
     topics = sides.agg(F.count_if(seeks).alias("n_seekers"), F.count_if(~seeks).alias("n_offers"))
     topics = materialize(topics.where("n_seekers > 0 AND n_offers > 0"), "topics")
-    n_rows, longest = (n or 0 for n in topics.agg(F.sum("n_seekers"), F.max("n_offers")).first())
+    longest = topics.agg(F.max("n_offers")).first()[0] or 0
+    while True:
+        with lent_settings(dim.sparkSession, {_EARLY_LIMIT: str(max(list_size, k))}):
+            order = ["n_words", F.xxhash64("topic", "user_id")]
+            listed = materialize(keep_top(offers, ["topic"], order, list_size), "lists")
+        found = materialize(_best(_compare_topics(members, topics, seekers, listed, k), k), "found")
+        if list_size >= longest:
+            return found
+        share = _share_of_best(found, seekers, offers, k, n_checked)
+        logger.info("Lists of %d texts reach %.3f of the best similarities.", list_size, share)
+        if share >= min_share:
+            return found
+        list_size *= 4
+
+
+def _compare_topics(
+    members: DataFrame, topics: DataFrame, seekers: DataFrame, listed: DataFrame, k: int
+) -> DataFrame:
+    """Deal each topic's seekers into lots, and give every lot a copy of the topic's list."""
     lots = Lookup(topics.selectExpr("topic", f"ceil(n_seekers / {_SEEKERS_PER_LOT}) AS n_lots"))
-    n_groups = max(dim.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_GROUP)
+    n_rows = (topics.agg(F.sum("n_seekers")).first()[0] or 0) + listed.count()
+    n_groups = max(members.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_GROUP)
 
     def deal(rows: DataFrame, lot: str) -> GroupedData:
         """Send a text once to each group that has any of its topics."""
@@ -85,21 +107,10 @@ def match_by_interests(
         bundles = dealt.groupBy("user_id", group).agg(F.collect_set("topic").alias("topics"))
         return bundles.join(members.select("user_id", "words"), "user_id").groupBy("group")
 
-    while True:
-        listed = keep_top(offers, ["topic"], ["n_words", F.xxhash64("topic", "user_id")], list_size)
-        groups = deal(seekers, "pmod(xxhash64(user_id), n_lots)").cogroup(
-            deal(listed, "explode(sequence(0, n_lots - 1))")
-        )
-        schema = "user_id long, partner_id long, similarity double"
-        compared = groups.applyInArrow(lambda one, other: _compare(one, other, k), schema)
-        found = materialize(_best(compared, k), "partners")
-        if list_size >= longest:
-            return found
-        share = _share_of_best(found, seekers, offers, k, n_checked)
-        logger.info("Lists of %d texts reach %.3f of the best similarities.", list_size, share)
-        if share >= min_share:
-            return found
-        list_size *= 4
+    asking = deal(seekers, "pmod(xxhash64(user_id), n_lots)")
+    offered = deal(listed, "explode(sequence(0, n_lots - 1))")
+    schema = "user_id long, partner_id long, similarity double"
+    return asking.cogroup(offered).applyInArrow(lambda one, other: _compare(one, other, k), schema)
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
@@ -129,7 +140,7 @@ def _compare(seekers: pa.Table, offers: pa.Table, k: int) -> pa.Table:
     mine, theirs = _Texts(seekers), _Texts(offers.sort_by("user_id"))
     for topic, asking in mine.by_topic.items():
         listed = theirs.by_topic[topic]
-        step = max(1, _CELLS_PER_STEP // mine.sizes[asking].sum())
+        step = max(1, _CELLS_PER_STEP // (mine.sizes[asking].sum() + theirs.sizes[listed].sum()))
         for offered in np.split(listed, range(step, len(listed), step)):
             shared = mine.shared_words(asking, theirs, offered)
             similarity = shared / (mine.sizes[asking, None] + theirs.sizes[offered] - shared)

@@ -71,9 +71,9 @@ def split_chunks(files: DataFrame, n_bytes: int, chunk_bytes: int = CHUNK_BYTES)
     n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, n_bytes // (8 * CHUNK_BYTES))
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(chunk_bytes)))
     blocks = files.withColumns({"uri": F.col("file"), "at": offsets})
-    surveyed = expand_rows(
+    inspected = expand_rows(
         blocks.repartition(n_tasks, "uri", "at"),
-        lambda uri, offset: [_survey_block(uri, offset, chunk_bytes)],
+        lambda uri, offset: [_inspect_block(uri, offset, chunk_bytes)],
         ["uri", "at"],
         f"block long, is_text boolean, n_quotes long, ends array<{_ENDS}>",
     )
@@ -84,7 +84,7 @@ def split_chunks(files: DataFrame, n_bytes: int, chunk_bytes: int = CHUNK_BYTES)
         return F.zeroifnull(total.over(earlier))
 
     ranges = (
-        surveyed.withColumn("is_text", F.bool_and("is_text").over(whole_file))
+        inspected.withColumn("is_text", F.bool_and("is_text").over(whole_file))
         .withColumn("ends", F.get("ends", (before(F.sum("n_quotes")) % 2).cast("int")))
         .withColumns({"number": before(F.sum("ends.n")), "start": before(F.max("ends.last"))})
         .where(F.when(F.col("is_text"), F.col("ends.n") > 0).otherwise(F.col("block") == 0))
@@ -122,7 +122,7 @@ def _record_ends(block: bytes) -> tuple[int, list[np.ndarray]]:
     return len(quotes), [line_ends[parities == quoted] + 1 for quoted in (0, 1)]
 
 
-def _survey_block(uri: str, offset: int, size: int) -> tuple:
+def _inspect_block(uri: str, offset: int, size: int) -> tuple:
     with open_file(uri) as file:
         data, length = file.read_at(size + 3, offset), file.size()
 

@@ -56,7 +56,8 @@ def replace_table(
     rows: DataFrame, parent: Folder, name: str, partition_by: str | None = None
 ) -> DataFrame:
     """Create or replace the table ``name`` in a folder, and return it as stored."""
-    rows.write.parquet((parent / name).path, mode="overwrite", partitionBy=partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet((parent / name).path, mode="overwrite", partitionBy=partition_by)
     return read_table(parent / name, rows.schema)
 
 

@@ -26,9 +26,8 @@ class StreamTable:
     folder: Folder
     schema: StructType
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        batches = self._batches(before)
+    def read(self) -> DataFrame:
+        batches = self._batches(before=None)
         newest = F.col("batch") == max(batches, default=None)
         return self._read(batches).where(F.col("settled") | newest).select(*self.schema.names)
 

@@ -34,3 +34,9 @@ def test_any_query_can_be_written_out(spark, awkward, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "reports.login_streaks", awkward.path, output]) == 0
     assert_same_rows(spark.read.parquet(output), awkward.sql(reports_sql.LOGIN_STREAKS))
+
+
+def test_a_recrawl_plan_reports_runs_without_a_form(spark, awkward, empty, tmp_path):
+    pages, forms = f"{awkward.path}/result_pages.parquet", f"{empty.path}/search_forms.parquet"
+    assert main(["plan-recrawl", pages, forms, str(tmp_path)]) == 1
+    assert not spark.read.parquet(str(tmp_path)).where("reason = 'unreadable'").isEmpty()

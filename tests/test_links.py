@@ -26,7 +26,7 @@ from lingomart.crawl.links import resolve
         ("https://x/y/../z#", "https://x/z#"),
     ],
 )
-def test_references(link, expected):
+def test_links_against_one_base(link, expected):
     assert resolve("http://a/b/c/d;p?q", link) == expected
 
 
