@@ -1,6 +1,6 @@
 """Identify languages in two steps: the family first, then the language within it.
 
-Each step is a round of one-versus-one contests between linear support vector machines over hashed
+Each step is a set of one-versus-one contests between linear support vector machines over hashed
 letter n-grams. A machine that separates two close relatives is trained on those two alone, so it
 can spend all its weight on what tells them apart.
 """
@@ -40,6 +40,8 @@ LONGEST_NGRAM = 4
 MAX_MODEL_BYTES = 256 * 2**20
 
 _N_FEATURES = 2**FEATURE_BITS
+# How a training example stores each of its features.
+_ENTRY = np.dtype([("index", np.min_scalar_type(_N_FEATURES - 1)), ("value", np.float16)])
 _CHARS_PER_STEP = 2**20
 # An odd multiplier near 2**32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -104,7 +106,7 @@ def train_language_model(
         return LanguageModel(found, {})
 
     def fit(rows: pa.Table) -> pa.Table:
-        weights = _fit_machine(rows.sort_by([("order", "ascending"), ("sign", "ascending")]), cost)
+        weights = _fit_machine(rows, cost)
         return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()]})
 
     entered = examples.select("*", F.posexplode(_signs(contests)).alias("contest", "sign"))
@@ -174,28 +176,27 @@ def _examples(docs: DataFrame, bound: int) -> DataFrame:
     distinct = thinned.where(F.col("text").rlike(r"\p{L}")).select("lang", "text").distinct()
     sample = keep_top(distinct.withColumn("order", F.xxhash64("text")), ["lang"], ["order"], bound)
 
-    @F.arrow_udf("indices array<int>, values array<float>")
+    @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        vectors = [ngram_features(text.as_py()) for text in texts]
-        indices = pa.array([i.astype(np.int32) for i, _ in vectors], pa.list_(pa.int32()))
-        values = pa.array([v.astype(np.float32) for _, v in vectors], pa.list_(pa.float32()))
-        return pa.StructArray.from_arrays([indices, values], ["indices", "values"])
+        vectors = (np.rec.fromarrays(ngram_features(text.as_py()), _ENTRY) for text in texts)
+        return pa.array((vector.tobytes() for vector in vectors), pa.binary())
 
-    return sample.withColumn("vector", features("text")).select("lang", "order", "vector.*")
+    return sample.select("lang", "order", features("text").alias("vector"))
 
 
 def _fit_machine(rows: pa.Table, cost: float) -> np.ndarray:
     """Dual coordinate descent for squared hinge loss (Hsieh et al., 2008), with balanced sides."""
-    signs = rows["sign"].to_pylist()
-    columns = ([cell.values.to_numpy() for cell in rows[name]] for name in ("indices", "values"))
-    vectors = list(zip(*columns))
+    order = np.lexsort([rows["sign"].to_numpy(), rows["order"].to_numpy()])
+    signs = rows["sign"].take(order).to_pylist()
+    vectors = [np.frombuffer(rows["vector"][row].as_buffer(), _ENTRY) for row in order]
     ridge = {sign: signs.count(sign) / (cost * len(signs)) for sign in (1, -1)}
     weights, duals = np.zeros(_N_FEATURES), np.zeros(len(signs))
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         before = duals.copy()
         for row in random.permutation(len(signs)):
-            (indices, values), sign = vectors[row], signs[row]
+            sign, vector = signs[row], vectors[row]
+            indices, values = vector["index"].astype(np.intp), vector["value"].astype(float)
             gradient = sign * (weights[indices] @ values) - 1 + ridge[sign] * duals[row]
             if step := max(-gradient / (1 + ridge[sign]), -duals[row]):
                 duals[row] += step
