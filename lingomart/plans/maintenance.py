@@ -121,9 +121,11 @@ def repair_history(dim: DataFrame, facts: DataFrame, warehouse: Warehouse) -> No
     """Publish a repaired dimension, with each login moved to the version that now covers it.
 
     The inputs may be the warehouse's own tables. Versions and facts that cannot be placed are
-    kept in its quarantine, in one revision per repair.
+    kept in its quarantine, in one revision per repair. Loaded days stay loaded.
     """
+    warehouse.create()
     draft = warehouse.blank_draft()
+    draft.contents.loaded_stamps = warehouse.contents().loaded_stamps
     draft.write_versions(history.repair_versions(dim))
     repaired = draft.dimension()
     logins = (

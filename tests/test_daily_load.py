@@ -119,6 +119,13 @@ def test_daily_loads_carry_on_where_a_rebuild_ends(spark, folder, landing):
         DailyLoad(warehouse).load_day(landing, june(2))
 
 
+def test_a_repair_does_not_make_loaded_days_wait_again(new_warehouse, landing):
+    warehouse = new_warehouse()
+    DailyLoad(warehouse).catch_up(landing)
+    maintenance.repair_history(warehouse.dimension(), warehouse.facts(), warehouse)
+    assert DailyLoad(warehouse).catch_up(landing) == []
+
+
 def test_a_failed_check_changes_nothing(new_warehouse, landing):
     warehouse = new_warehouse()
     before = contents(warehouse)
