@@ -2,9 +2,11 @@
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,8 +83,11 @@ class Warehouse:
     def import_tables(self, dim: DataFrame, facts: DataFrame) -> None:
         """Start from copies of an existing dimension and fact table."""
         draft = self.blank_draft()
-        draft.write_versions(dim)
-        draft.contents.reserved_id = draft.add_facts(facts)
+        write_versions = inheritable_thread_target(self.folder.spark)(draft.write_versions)
+        with ThreadPoolExecutor(max_workers=1) as beside:
+            versions = beside.submit(write_versions, dim)
+            draft.contents.reserved_id = draft.add_facts(facts)
+            versions.result()
         draft.publish()
         self.log.undo_from(date.min)
 
