@@ -74,8 +74,9 @@ def drop_near_duplicates(
     key = unused_name(docs, "key")
     _, leaders = _leaders(docs, shingle_words, max_distance)
     wanted = materialize(leaders.select(F.col("leader").alias(key)).distinct(), "leaders")
-    kept = docs.withColumn(key, document_key()).join(wanted, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # With the very same type on both sides, the join's shuffle also serves to drop repeats.
+    keyed = docs.withColumn(key, document_key().cast(wanted.schema[key].dataType))
+    return keyed.join(wanted, key).dropDuplicates([key]).drop(key)
 
 
 def _leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

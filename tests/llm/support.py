@@ -4,7 +4,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql.types import StructType
 
-from tests.support.tables import frame
+from tests.support.tables import frame, plan_of
 
 
 def table(spark, schema, rows):
@@ -33,5 +33,4 @@ def stated_result(tables, name, statement):
 
 
 def runs_python(rows):
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return any(word in plan for word in ("EvalPython", "InPandas", "InArrow"))
+    return any(word in plan_of(rows) for word in ("EvalPython", "InPandas", "InArrow"))

@@ -9,7 +9,7 @@ from lingomart.llm import queries
 from lingomart.llm.gray_index import close_pages, link_fingerprints
 from lingomart.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.llm.support import documents, table, with_clashes
-from tests.support.tables import tuples
+from tests.support.tables import plan_of, tuples
 
 BITS = 2**64 - 1
 
@@ -72,13 +72,15 @@ def test_query_matches_brute_force(spark, sample):
     assert tuples(found, *found.columns) == sorted((i, f"{codes[i]:016x}", roots[i]) for i in codes)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     text = " ".join(f"word{n}" for n in range(3000))
     rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text.upper())]
     rows += [(5, None), (4, ""), (None, "all by itself")]
     docs = with_clashes(documents(spark, rows), "fingerprint", "_key")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("Exchange") == 2, "one for the texts and one for the leaders"
     assert tuples(kept, "doc_id", "text") == [(None, "all by itself"), (3, text + " more"), (4, "")]
 
 
