@@ -134,7 +134,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     guess = unused_name(docs, "guess")
     fields = {name: F.col(guess)[name] for name in ("lang_pred", "score")}
-    return docs.withColumn(guess, predict("text")).withColumns(fields).drop(guess)
+    # Otherwise a filter on the result would get a prediction, and a Python worker, of its own.
+    predicted = docs.withColumn(guess, predict.asNondeterministic()("text"))
+    return predicted.withColumns(fields).drop(guess)
 
 
 def ngram_features(text: str) -> tuple[np.ndarray, np.ndarray]:

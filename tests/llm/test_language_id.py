@@ -6,7 +6,7 @@ import pytest
 from lingomart.llm import queries
 from lingomart.llm.language_id import identify_languages, train_language_model
 from tests.llm.support import documents, with_clashes
-from tests.support.tables import dicts, tuples
+from tests.support.tables import dicts, plan_of, tuples
 
 # The two Scandinavian lists differ in only a few words.
 WORDS = {
@@ -52,6 +52,11 @@ def test_odd_rows(spark, model):
     assert all(0 <= row["score"] <= 1 and row["_guess"] == "mine" for row in found)
 
 
+def test_a_filter_on_the_result_does_not_predict_again(spark, model):
+    sure = identify_languages(documents(spark, [(1, "og")]), model).where("score > 0.5")
+    assert plan_of(sure).count("EvalPython") == 1
+
+
 def test_one_language_and_none(spark):
     single = train_language_model(documents(spark, [(1, "word", "en")]))
     assert single.predict("other") == ("en", 1.0)
