@@ -17,7 +17,6 @@ from lingomart.llm.piece_lattice import Lattice, PieceTrie
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
-_BYTES_PER_LATTICE = 2**21
 _SAMPLE_COLUMNS = (
     "sample int, piece_ids array<int>, log_probability double, log_inclusion double, "
     "decodes_back boolean"
@@ -79,6 +78,7 @@ def sample_segmentations(
     alpha: float = 1.0,
     seed: int = 0,
     key: Sequence[str] = ("doc_id",),
+    lattice_bytes: int = 2**21,
 ) -> DataFrame:
     """Encode each whole ``text`` in ``n_samples`` different ways, drawn without replacement.
 
@@ -94,13 +94,16 @@ def sample_segmentations(
     The draws depend only on ``seed``, the key and the text, so retries and repeated rows give the
     same samples. Keys may be null, and other columns are ignored. A text with fewer segmentations
     gets them all; a null or empty one has one, without pieces. An empty table gives no rows.
+
+    A lattice covers about ``lattice_bytes`` of text. Fewer take less memory and more time, and give
+    the same samples.
     """
     if n_samples < 1:
         raise ValueError("n_samples must be at least 1.")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalize, scores = model.processor().normalize, alpha * model.log_probabilities
-        for rows in chain.from_iterable(map(_slices, batches)):
+        for rows in chain.from_iterable(_slices(batch, lattice_bytes) for batch in batches):
             marked = map(normalize, rows["text"].to_pylist())
             texts = [text.replace(_SPACE_MARK, " ").encode() for text in marked]
             drawn = Lattice(texts, model.trie, scores).sample(rows["seed"].to_pylist(), n_samples)
@@ -150,9 +153,9 @@ def _sample_rows(
     )
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that a lattice is only as large as one long text makes it."""
     sizes = pc.binary_length(batch["text"]).to_numpy()
-    lattices = sizes.cumsum() // _BYTES_PER_LATTICE
+    lattices = sizes.cumsum() // n_bytes
     _, starts, counts = np.unique(lattices, return_index=True, return_counts=True)
     return map(batch.slice, starts, counts)

@@ -88,7 +88,7 @@ def test_odd_texts_round_trip_alike_under_any_partitioning(spark, model):
     samples = tuples(found, "doc_id", "sample", "piece_ids", "log_inclusion")
     assert [row for row in samples if row[0] in (0, 1)] == [(0, 1, [], 0.0), (1, 1, [], 0.0)]
     assert len({tuple(row[2]) for row in samples if row[0] in (20, 21)}) > 3
-    twice = sample_segmentations(docs.union(docs).repartition(3), model)
+    twice = sample_segmentations(docs.union(docs).repartition(3), model, lattice_bytes=100)
     assert tuples(twice, "doc_id", "sample", "piece_ids", "log_inclusion")[::2] == samples
 
 
