@@ -20,6 +20,11 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Guessing both the family and the language within it scores 0.25.
 MIN_LANGUAGE_SCORE = 0.3
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+# The earlier stages have filled the executors' heaps, which leaves less room for Python.
+_LATTICE_BYTES = 2**19
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language, and label the unlabelled ones that stay.
@@ -27,6 +32,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     The model is learned from the labels in ``docs``. Texts that are null or have no letter always
     go. If no document has a label, nothing can be learned and all others stay. Repeated rows stay.
     """
+    _use_small_batches(spark)
     model = train_language_model(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(DOCUMENT_COLUMNS)
@@ -50,6 +56,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and empty texts are one group, and a repeated row stays once.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
@@ -67,7 +74,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Copies get the same ones. A null or empty text has a single encoding, without pieces.
     """
-    return sample_segmentations(docs, PieceModel())
+    _use_small_batches(spark)
+    return sample_segmentations(docs, PieceModel(), lattice_bytes=_LATTICE_BYTES)
 
 
 STAGES = [
@@ -86,3 +94,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Bound the text that a Python worker holds at once, unless the session has its own bound."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
