@@ -124,14 +124,20 @@ def _start(graph: NeighbourGraph, queries: DataFrame, n_entries: int) -> DataFra
 
 def _hop(graph: NeighbourGraph, walks: DataFrame, width: int) -> DataFrame:
     """Score the frontier, then follow the nearest entries of the beam that still have links."""
+
+    @F.arrow_udf("double")
+    def distances(queries: pa.Array, embeddings: pa.Array) -> pa.Array:
+        offsets = np.subtract(*as_matrices(queries, embeddings), dtype=np.float64)
+        return pa.array(np.sqrt(np.einsum("ij,ij->i", offsets, offsets)))
+
     bound = F.coalesce(F.get("beam.distance", width - 1), F.lit(float("inf"))).alias("bound")
     probes = walks.select("query_id", "query", bound, "frontier")
     probes = probes.withColumn("node", F.explode("frontier"))
     reached = probes.join(graph.nodes.hint("shuffle_hash"), "node")
-    scored = reached.withColumn("distance", _distance())
-    # As a filter, the test would move into the join and compute each distance a second time.
-    entry = F.when(F.col("distance") <= F.col("bound"), F.struct("distance", "node", "links"))
-    nearer = scored.groupBy("query_id").agg(F.collect_list(entry).alias("nearer"))
+    # Otherwise the filter would move into the join and compute each distance a second time.
+    scored = reached.withColumn("distance", distances.asNondeterministic()("query", "embedding"))
+    entries = F.collect_list(F.struct("distance", "node", "links")).alias("nearer")
+    nearer = scored.where(F.col("distance") <= F.col("bound")).groupBy("query_id").agg(entries)
 
     candidates = F.coalesce(F.concat("beam", "nearer"), F.col("beam"))
     unfollowed = F.filter("beam", lambda entry: entry["links"].isNotNull())

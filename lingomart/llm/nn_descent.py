@@ -2,26 +2,32 @@
 
 A neighbour of a neighbour is likely to be a neighbour too (Dong et al., "Efficient K-Nearest
 Neighbor Graph Construction for Generic Similarity Measures", 2011). Every pass joins each node's
-forward and reverse neighbours to their vectors and lets them meet at that node, the pivot. A vector
-thus travels once per edge, not once per pair, and no pivot hosts more than twice the degree.
+forward and reverse neighbours to their vectors and lets them meet at that node, the pivot. No pivot
+hosts more than twice the degree. A task takes a group of pivots, and a vector travels once to each
+group that needs it, so even a hub that every node lists is no hot key.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lingomart.llm.vectors import as_matrices, usable_vectors
-from lingomart.operators.skew import join_salted, keep_top
+from lingomart.operators.skew import keep_top
 from lingomart.session import PROMPT_CLEANUP, lent_settings
 from lingomart.sources.buckets import MAX_BUCKETS, Bucketing
 from lingomart.sources.scratch import materialize, scratch_folder
 
 NODES_PER_BUCKET = 50_000
 
-_PIVOTS_PER_GROUP = 512
+# A group of pivots is as large as both limits allow, whatever the length of the vectors.
+_SEATS_PER_GROUP = 2**18
+_COMPONENTS_PER_GROUP = 2**24
+_PIVOTS_PER_STEP = 32
 # How many of the others at a pivot each member proposes as its own neighbours.
 _PROPOSALS = 2
 # Links kept from the random start. They lead out of clusters that near neighbours never leave.
@@ -53,14 +59,17 @@ def build_graph(vectors: DataFrame, degree: int = 24, min_change: float = 0.2) -
     spark = vectors.sparkSession
     members = materialize(directed_vectors(vectors), "members")
     nodes = materialize(members.groupBy("node").agg(F.min("embedding").alias("embedding")), "nodes")
-    n_nodes = nodes.count()
+    n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    seats = min(_SEATS_PER_GROUP, _COMPONENTS_PER_GROUP // (width or 1) + 1)
 
     with lent_settings(spark, PROMPT_CLEANUP):
-        strangers = _compare(_random_meetings(nodes, n_nodes, degree), n_nodes // degree, degree)
+        meetings = _random_meetings(nodes, n_nodes, degree)
+        guests = nodes.withColumn("reach", F.lit(np.inf))
+        strangers = _compare(meetings, guests, 2 * n_nodes // seats + 1, degree)
         edges = start = _keep_nearest(strangers, degree)
         while edges.where("is_new").count() > min_change * degree * n_nodes:
-            meetings = _neighbourhoods(edges, nodes, degree)
-            proposals = _compare(meetings, n_nodes, _PROPOSALS)
+            meetings, guests = _neighbourhoods(edges, degree), _with_reach(nodes, edges, degree)
+            proposals = _compare(meetings, guests, 2 * degree * n_nodes // seats + 1, _PROPOSALS)
             known = edges.drop("rank").withColumn("is_new", F.lit(False))
             edges = _keep_nearest(known.unionByName(proposals), degree)
 
@@ -80,10 +89,11 @@ def _random_meetings(nodes: DataFrame, n_nodes: int, degree: int) -> DataFrame:
     """Send every node to two pivots drawn by hash, each of which gets about 2 * degree nodes."""
     n_pivots = F.lit(n_nodes // (2 * degree) + 1)
     pivots = (F.pmod(F.xxhash64(F.lit(draw), "node"), n_pivots) * 2 + draw for draw in (0, 1))
-    return nodes.withColumns({"pivot": F.explode(F.array(*pivots)), "is_new": F.lit(True)})
+    pivot = F.explode(F.array(*pivots)).alias("pivot")
+    return nodes.select(pivot, "node", F.lit(True).alias("is_new"))
 
 
-def _neighbourhoods(edges: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
+def _neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
     """Each ``pivot``'s neighbours, and as many of the nodes that list it, new ones first.
 
     A hub can be the neighbour of every node, but it has no more neighbours than others.
@@ -91,39 +101,78 @@ def _neighbourhoods(edges: DataFrame, nodes: DataFrame, degree: int) -> DataFram
     forward = edges.selectExpr("node AS pivot", "other AS node", "is_new")
     reverse = edges.selectExpr("other AS pivot", "node", "is_new")
     chosen = keep_top(reverse, ["pivot"], [F.desc("is_new"), F.xxhash64("node", "pivot")], degree)
-    neighbours = join_salted(forward, nodes, ["node"], spread_by="pivot")
-    return neighbours.unionByName(chosen.drop("rank").join(nodes, "node"))
+    return forward.unionByName(chosen.drop("rank"))
 
 
-def _compare(meetings: DataFrame, n_pivots: int, n_proposals: int) -> DataFrame:
-    """Propose edges from each node to the nearest others at its pivot, if either is new."""
+def _with_reach(nodes: DataFrame, edges: DataFrame, degree: int) -> DataFrame:
+    """Add the distance that a new neighbour has to match: that of the last one in a full list."""
+    last = edges.where(F.col("rank") == degree).selectExpr("node", "distance AS reach")
+    return nodes.join(last, "node", "left").fillna(np.inf, "reach")
+
+
+def _compare(meetings: DataFrame, guests: DataFrame, n_groups: int, n_proposals: int) -> DataFrame:
+    """Propose edges from each node to the nearest others at its pivots, if either is new.
+
+    Edges beyond a node's ``reach`` could not enter its list, so they do not leave the task.
+    """
 
     def propose(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("pivot", "node", "is_new")])
-        pivots, nodes, is_new = (rows[name].to_numpy() for name in ("pivot", "node", "is_new"))
+        rows = rows.sort_by("node")
+        nodes, reach = rows["node"].to_numpy(), rows["reach"].to_numpy()
         (points,) = as_matrices(rows["embedding"])
-        others = np.zeros((len(rows), n_proposals), np.int64)
-        distances = np.full(others.shape, np.inf)
-        _, starts, sizes = np.unique(pivots, return_index=True, return_counts=True)
-        for met in map(slice, starts, starts + sizes):
-            offsets = points[met] - points[met.start].astype(np.float64)
-            products = offsets @ offsets.T
-            squares = products.diagonal() + products.diagonal()[:, None] - 2 * products
-            squares[(nodes[met] == nodes[met, None]) | ~(is_new[met] | is_new[met, None])] = np.inf
-            for choice in range(n_proposals):
-                nearest = nodes[met][squares.argmin(axis=1)]
-                others[met, choice], distances[met, choice] = nearest, squares.min(axis=1)
-                squares[nodes[met] == nearest[:, None]] = np.inf
-        found = np.isfinite(distances)
-        edges = [np.repeat(nodes, found.sum(axis=1)), others[found], distances[found]]
+        seated, is_new = _seating(rows["visits"].combine_chunks())
+        found = []
+        for first in range(0, len(seated), _PIVOTS_PER_STEP):
+            step = slice(first, first + _PIVOTS_PER_STEP)
+            for one, other, square in _nearest(points, seated[step], is_new[step], n_proposals):
+                close = square <= reach[one]
+                found.append((one[close], other[close], square[close]))
+        one, other, square = map(np.concatenate, zip(*found))
+        _, distinct = np.unique(one * len(nodes) + other, return_index=True)
+        edges = [nodes[one[distinct]], nodes[other[distinct]], square[distinct]]
         return pa.table(edges, ["node", "other", "distance"])
 
-    group = F.pmod(F.xxhash64("pivot"), F.lit(n_pivots // _PIVOTS_PER_GROUP + 1))
-    grouped = meetings.withColumn("group", group).groupBy("group")
+    group = F.pmod(F.xxhash64("pivot"), F.lit(n_groups)).alias("group")
+    visits = F.collect_list(F.struct("pivot", "is_new")).alias("visits")
+    grouped = meetings.groupBy(group, "node").agg(visits).join(guests, "node").groupBy("group")
     proposed = grouped.applyInArrow(propose, "node long, other long, distance double")
     return proposed.withColumn("is_new", F.lit(True))
 
 
+def _seating(visits: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Per pivot, the rows that visit it, padded with -1, and which of them are new there."""
+    guests, flat = pc.list_parent_indices(visits).to_numpy(), visits.flatten()
+    _, pivots = np.unique(flat.field("pivot").to_numpy(), return_inverse=True)
+    places, place_of_visit = np.unique(pivots * len(visits) + guests, return_inverse=True)
+    pivots, guests = np.divmod(places, len(visits))
+    seats = np.arange(len(places)) - np.searchsorted(pivots, pivots)
+    seated = np.full((pivots[-1] + 1, seats.max() + 1), -1)
+    seated[pivots, seats] = guests
+    is_new = np.zeros(seated.shape, bool)
+    new_places = place_of_visit[np.asarray(flat.field("is_new"))]
+    is_new[pivots[new_places], seats[new_places]] = True
+    return seated, is_new
+
+
+def _nearest(
+    points: np.ndarray, seated: np.ndarray, is_new: np.ndarray, n_choices: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Choice by choice: the rows, their next nearest at the same pivot, and squared distances."""
+    offsets = points[seated] - points[seated[:, :1]].astype(np.float64)
+    squares = offsets @ offsets.transpose(0, 2, 1)
+    lengths = np.where(seated < 0, np.inf, squares.diagonal(axis1=1, axis2=2))
+    squares = lengths[:, :, None] + lengths[:, None, :] - 2 * squares
+    have_met = ~(is_new[:, :, None] | is_new[:, None, :]) | np.eye(seated.shape[1], dtype=bool)
+    squares[have_met] = np.inf
+    pivots, seats = np.indices(seated.shape)
+    for _ in range(n_choices):
+        choice = squares.argmin(axis=2)
+        least = squares[pivots, seats, choice]
+        squares[pivots, seats, choice] = np.inf
+        found = np.isfinite(least)
+        yield seated[found], seated[pivots, choice][found], least[found]
+
+
 def _keep_nearest(edges: DataFrame, degree: int) -> DataFrame:
     distinct = edges.groupBy("node", "other").agg(
         F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new")

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from lingomart.llm import graph_search
+from lingomart.llm import graph_search, nn_descent
 from lingomart.llm.graph_search import measure_recall, nearest_neighbours, search_graph
 from lingomart.llm.nn_descent import build_graph
 from tests.llm.support import vectors, with_clashes
@@ -37,6 +37,14 @@ def test_descent_links_nearly_every_node_to_its_true_neighbours(graph):
     assert sum(node_of[j] in links[node_of[i]] for i, j in edges) > 0.9 * len(edges)
 
 
+def test_the_graph_is_the_same_however_pivots_are_grouped(rows, graph, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_SEATS_PER_GROUP", 2000)
+    regrouped = build_graph(rows, degree=12)
+    links = [dict(tuples(it.nodes, "node", "links")) for it in (graph, regrouped)]
+    assert links[0].keys() == links[1].keys()
+    assert all(set(links[0][node]) == set(links[1][node]) for node in links[0])
+
+
 def test_a_narrow_beam_reaches_the_recall_that_is_measured(rows, graph):
     asked = rows.where("vec_id % 50 = 0")
     found = search_graph(graph, asked, k=10, beam_width=32)
