@@ -30,7 +30,7 @@ from lingomart.models.activity import BASELINE_DAYS, WEEK
 from lingomart.models.logistic import Features, LogisticModel, fit_logistic
 from lingomart.operators.facts import member_facts
 from lingomart.operators.history import current_profiles, profiles_on
-from lingomart.operators.skew import Lookup, join_summary
+from lingomart.operators.skew import Lookup, join_summary, never_broadcast
 from lingomart.sources.scratch import materialize
 
 # One member in this many is left out of training and used for the report.
@@ -133,18 +133,20 @@ def random_pairs(members: DataFrame, n_per_tie: int) -> DataFrame:
     """
     tied, key = _with_ties(members), F.xxhash64(*_TIE_KEY).alias("key")
     offers = as_offers(tied).select(key, "partner_id")
-    lots = Lookup(offers.groupBy("key").agg(F.ceil(F.count("*") / n_per_tie).alias("n_lots")))
+    sizes = offers.groupBy("key").agg(F.ceil(F.count("*") / n_per_tie).alias("n_lots"))
+    # Most keys have a single lot, and need no entry.
+    lots, n_lots = Lookup(sizes.where("n_lots > 1")), F.coalesce("n_lots", F.lit(1))
 
     def drawn(rows: DataFrame, member: str) -> DataFrame:
-        lot = F.pmod(F.xxhash64(F.lit(member), "key", member), "n_lots").alias("lot")
-        return lots.join(rows, ["key"], spread_by=member).select("key", lot, member)
+        lot = F.pmod(F.xxhash64(F.lit(member), "key", member), n_lots).alias("lot")
+        return lots.join(rows, ["key"], spread_by=member, how="left").select("key", lot, member)
 
     seekers = drawn(as_seekers(tied).select(key, "user_id"), "user_id")
-    met = seekers.join(drawn(offers, "partner_id"), ["key", "lot"])
+    met = seekers.join(never_broadcast(drawn(offers, "partner_id")), ["key", "lot"])
     pairs = met.where("user_id != partner_id").select("user_id", "partner_id").distinct()
     for member, side in (("partner_id", "them"), ("user_id", "us")):
         profiles = members.select(F.col("user_id").alias(member), F.struct("*").alias(side))
-        pairs = pairs.join(profiles, member)
+        pairs = pairs.join(never_broadcast(profiles), member)
     country = F.nullif("us.country", F.lit(""))
     ties = (
         F.array_contains("them.natives", F.col("us.first_listed")),
@@ -180,8 +182,10 @@ def _shortlisted_pairs(members: DataFrame, appeal: Column, k: int) -> DataFrame:
     offers = as_offers(tied).select(*key, "partner_id", F.col("traits").alias("partner"))
     lists = shortlist(offers, key, [appeal.desc(), "partner_id"], k)
     pairs = (
-        join_summary(as_seekers(tied), lists, key)
+        join_summary(as_seekers(tied), never_broadcast(lists), key)
         .where(F.col("user_id") != F.col("partner_id"))
+        # This one shuffle serves both the grouping and the ranking that follows.
+        .repartition("user_id")
         .groupBy("user_id", "partner_id", F.col("traits").alias("me"), "partner")
     )
     return pairs.agg(

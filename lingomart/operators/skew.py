@@ -43,7 +43,16 @@ class Lookup:
         salts = F.sequence(F.lit(0), F.lit(n_salts - 1))
         dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
         copies = self._table.withColumn("_salt", F.explode(salts))
-        return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+        return dealt.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
+
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark one side of a join of two growing tables, so that neither passes through the driver.
+
+    The planner sizes a table by its compressed files, even after each row was exploded into many,
+    and so takes millions of rows for a small table.
+    """
+    return side.hint("merge")
 
 
 def join_lookup(

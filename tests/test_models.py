@@ -11,6 +11,7 @@ from lingomart.matching.pairs import LANGUAGE_FIELDS
 from lingomart.models import activity, languages, partners
 from lingomart.models.logistic import LogisticModel, fit_logistic
 from lingomart.models.store import store_with_report
+from lingomart.operators import skew
 from lingomart.operators.history import current_profiles
 from lingomart.queries import dataset, models
 from lingomart.queries.dataset import LAST_LOADED_DAY, PAST_DAY
@@ -18,7 +19,7 @@ from lingomart.queries.matching_sql import CANDIDATE_PAIRS, PARTNER_MATCH
 from lingomart.queries.models import FORECAST_CUT
 from lingomart.queries.shared_sql import LOGINS, days, members, valid_on
 from tests.support.plain_loads import grouped
-from tests.support.tables import assert_same_rows, dicts, tuples
+from tests.support.tables import assert_same_rows, dicts, plan_of, tuples
 
 QUERIES = [
     models.learned_partner_ranking,
@@ -219,3 +220,13 @@ def test_a_bounded_weight_is_fitted_and_not_cut_off(spark):
 def test_a_report_is_stored_beside_its_predictions(spark, folder):
     stored = store_with_report(spark.range(3), lambda rows: rows.groupBy().count(), folder)
     assert stored.count() == spark.read.parquet((folder / "report").path).first()["count"] == 3
+
+
+def test_members_and_their_ties_are_never_broadcast(spark, awkward, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    dim, facts = dataset.dimension(spark, awkward.path), dataset.facts(spark, awkward.path)
+    profiles = current_profiles(dim, *LANGUAGE_FIELDS, "country", "description")
+    described = partners.describe_members(profiles, dim, facts, LAST_LOADED_DAY)
+    model = LogisticModel(0.0, dict.fromkeys(partners._features(), 1.0))
+    assert "Broadcast" not in plan_of(partners.random_pairs(described, n_per_tie=2))
+    assert "Broadcast" not in plan_of(partners.rank_by_model(described, model, k=3))
