@@ -1,9 +1,10 @@
 """Run a page-to-records function over a table of pages."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -15,6 +16,11 @@ Extractor = Callable[..., Iterable[tuple | dict]]
 
 LINK_SCHEMA = "href string"
 
+# Until they are sent back, a page's records take many times the memory of its html. So a worker
+# holds those of only so many pages, or of so much html, however large Spark's batches are.
+_PAGES_PER_SLICE = 128
+_BYTES_PER_SLICE = 2 * 2**20
+
 
 def extract_pages(
     pages: DataFrame,
@@ -40,7 +46,7 @@ def extract_pages(
             return pa.array([], record_type), repr(error)
 
     def extract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             inputs = zip(*(batch[name].to_pylist() for name in ("html", *arguments)))
             records, errors = zip(*(extract_one(*values) for values in inputs))
             offsets = list(accumulate(map(len, records), initial=0))
@@ -71,3 +77,13 @@ def failed_pages(extracted: DataFrame) -> DataFrame:
 def list_links(html: str) -> list[tuple[str]]:
     """An extractor for ``LINK_SCHEMA``: the target of every link, as it is written."""
     return [(href,) for href in attribute_values(parse_html(html).iter("a"), "href")]
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """All pages of a batch, in runs that end as soon as they reach either limit."""
+    start = n_bytes = 0
+    for stop, size in enumerate(pc.binary_length(batch["html"]).to_pylist(), 1):
+        n_bytes += size or 0
+        if n_bytes >= _BYTES_PER_SLICE or stop in (start + _PAGES_PER_SLICE, batch.num_rows):
+            yield batch.slice(start, stop - start)
+            start, n_bytes = stop, 0
