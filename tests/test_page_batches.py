@@ -68,3 +68,8 @@ def test_the_daily_job_lands_a_large_crawl_in_slices(spark, large_crawl, page_id
     landing, warehouse = Landing(folder / "landing"), dataset.warehouse_copy(spark, large_crawl)
     crawl_to_warehouse(dataset.documents(spark, large_crawl, "result_pages"), landing, warehouse)
     assert tuples(landing.read_text(), "user_id") == sorted((str(n),) for n in page_ids)
+
+
+def test_a_large_crawl_is_replayed_in_slices(spark, large_crawl, page_ids):
+    reached = crawl.crawl_reachability(spark, large_crawl)
+    assert tuples(reached, "page_id", "hops", "dead_link") == [(n, 0, False) for n in page_ids]
