@@ -73,3 +73,8 @@ def test_the_daily_job_lands_a_large_crawl_in_slices(spark, large_crawl, page_id
 def test_a_large_crawl_is_replayed_in_slices(spark, large_crawl, page_ids):
     reached = crawl.crawl_reachability(spark, large_crawl)
     assert tuples(reached, "page_id", "hops", "dead_link") == [(n, 0, False) for n in page_ids]
+
+
+def test_the_ids_of_a_large_crawl_are_read_in_slices(spark, large_crawl, page_ids):
+    ids = crawl.id_from_link(spark, large_crawl)
+    assert tuples(ids, "page_id", "user_id") == [(n, str(n)) for n in page_ids]
