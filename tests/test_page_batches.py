@@ -78,3 +78,8 @@ def test_a_large_crawl_is_replayed_in_slices(spark, large_crawl, page_ids):
 def test_the_ids_of_a_large_crawl_are_read_in_slices(spark, large_crawl, page_ids):
     ids = crawl.id_from_link(spark, large_crawl)
     assert tuples(ids, "page_id", "user_id") == [(n, str(n)) for n in page_ids]
+
+
+def test_the_profiles_of_a_large_crawl_are_read_in_slices(spark, large_crawl, page_ids):
+    found = tuples(crawl.extract_profiles(spark, large_crawl), "page_id", "user_id", "name")
+    assert found == [(n, str(n), "Ann") for n in page_ids]
