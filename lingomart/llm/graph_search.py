@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by greedy search over a neighbour graph.
 
-All queries walk at once. Each keeps a beam of the nearest nodes it has seen, and every hop is one
-join of the nodes that the queries want to look at with the graph, which stays in its buckets.
+Spark brings each block of queries together with each shard of the graph. There a query walks with a
+beam of the nearest nodes it has seen. Only its best few leave the task, to be merged across shards.
 """
 
 import logging
@@ -10,10 +10,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lingomart.llm.nn_descent import NeighbourGraph, build_graph, directed_vectors
+from lingomart.llm.nn_descent import NeighbourGraph, build_graph, directed_vectors, shard_waves
 from lingomart.llm.vectors import as_matrices
 from lingomart.operators.skew import join_salted, keep_top
 from lingomart.session import PROMPT_CLEANUP, lent_settings
@@ -23,10 +24,8 @@ log = logging.getLogger(__name__)
 
 BEAM_WIDTH = 320
 
-# Each query starts at a few nodes of a larger pool, so that no node gets every query at once.
-_ENTRY_POOL = 1024
 _ENTRIES = 32
-_BEAM = "array<struct<distance: double, node: long, links: array<long>>>"
+_HITS = "query_id long, node long, first_id long, score double"
 
 
 def nearest_neighbours(
@@ -61,15 +60,27 @@ def search_graph(
     graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam_width: int = BEAM_WIDTH
 ) -> DataFrame:
     """Search once; see ``nearest_neighbours``. A walk ends when its whole beam is followed."""
-    width = max(beam_width, k + 1)
-    finished = []
-    with lent_settings(queries.sparkSession, PROMPT_CLEANUP):
-        walks = materialize(_start(graph, queries, max(_ENTRIES, k + 1)), "walks")
-        while not finished or not walks.isEmpty():
-            hopped = materialize(_hop(graph, walks, width), "walks")
-            finished.append(hopped.where("is_done").select("query_id", "query", "beam"))
-            walks = hopped.where("NOT is_done")
-    return materialize(_rank_members(graph, reduce(DataFrame.union, finished), k), "neighbours")
+    spark, width = queries.sparkSession, max(beam_width, k + 1)
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k + 1, width)
+
+    def best_of(hits: DataFrame) -> DataFrame:
+        return keep_top(hits, ["query_id"], ["score", "first_id"], k + 1).drop("rank")
+
+    with lent_settings(spark, PROMPT_CLEANUP):
+        asked = materialize(directed_vectors(queries), "queries")
+        blocks = range(asked.count() // graph.capacity + 1)
+        asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(len(blocks))))
+        found = []
+        for wave in shard_waves(graph.n_shards, spark.sparkContext.defaultParallelism, len(blocks)):
+            shards = graph.nodes.where(F.col("shard").between(wave[0], wave[-1]))
+            walked = _by_task(shards.withColumn("block", _each(blocks)), wave, blocks)
+            walking = _by_task(asked.withColumn("shard", _each(wave)), wave, blocks)
+            hits = walked.cogroup(walking).applyInArrow(search, _HITS)
+            found.append(materialize(best_of(hits), "hits"))
+        nodes = best_of(reduce(DataFrame.union, found))
+        return materialize(_rank_members(graph, nodes, k), "neighbours")
 
 
 def measure_recall(
@@ -99,77 +110,84 @@ def measure_recall(
     return n_hits / n_true if n_true else 1.0
 
 
-def _distance() -> Column:
-    def subtract(a: Column, b: Column) -> Column:
-        return F.coalesce(a, F.lit(0.0)) - F.coalesce(b, F.lit(0.0))
-
-    differences = F.zip_with("query", "embedding", subtract)
-    return F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, x: total + x * x))
-
-
-def _start(graph: NeighbourGraph, queries: DataFrame, n_entries: int) -> DataFrame:
-    """A walk first looks at some entry nodes and at the query's own node, if there is one."""
-    pool = graph.nodes.select("node").orderBy("node").head(max(_ENTRY_POOL, n_entries))
-    pool_array = F.from_json(F.lit(str([row.node for row in pool])), "array<long>")
-    first = F.pmod(F.hash("vec_id"), F.lit(max(len(pool) - n_entries, 0) + 1)) + 1
-    frontier = F.array_union(F.slice(pool_array, first, n_entries), F.array("node"))
-    return directed_vectors(queries).select(
-        F.col("vec_id").alias("query_id"),
-        F.col("embedding").alias("query"),
-        F.array().cast(_BEAM).alias("beam"),
-        frontier.alias("frontier"),
-        F.array().cast("array<long>").alias("visited"),
-    )
-
-
-def _hop(graph: NeighbourGraph, walks: DataFrame, width: int) -> DataFrame:
-    """Score the frontier, then follow the nearest entries of the beam that still have links."""
-
-    @F.arrow_udf("double")
-    def distances(queries: pa.Array, embeddings: pa.Array) -> pa.Array:
-        offsets = np.subtract(*as_matrices(queries, embeddings), dtype=np.float64)
-        return pa.array(np.sqrt(np.einsum("ij,ij->i", offsets, offsets)))
-
-    bound = F.coalesce(F.get("beam.distance", width - 1), F.lit(float("inf"))).alias("bound")
-    probes = walks.select("query_id", "query", bound, "frontier")
-    probes = probes.withColumn("node", F.explode("frontier"))
-    reached = probes.join(graph.nodes.hint("shuffle_hash"), "node")
-    # Otherwise the filter would move into the join and compute each distance a second time.
-    scored = reached.withColumn("distance", distances.asNondeterministic()("query", "embedding"))
-    entries = F.collect_list(F.struct("distance", "node", "links")).alias("nearer")
-    nearer = scored.where(F.col("distance") <= F.col("bound")).groupBy("query_id").agg(entries)
-
-    candidates = F.coalesce(F.concat("beam", "nearer"), F.col("beam"))
-    unfollowed = F.filter("beam", lambda entry: entry["links"].isNotNull())
-
-    def spend_links(entry: Column) -> Column:
-        is_chosen = F.array_contains("chosen_nodes", entry["node"])
-        return entry.withField("links", F.when(~is_chosen, entry["links"]))
-
-    return (
-        walks.join(nearer, "query_id", "left")
-        .withColumn("beam", F.slice(F.sort_array(candidates), 1, width))
-        .withColumn("visited", F.concat("visited", "frontier"))
-        .withColumn("chosen", F.slice(unfollowed, 1, width // 2))
-        .withColumn("chosen_nodes", F.sort_array("chosen.node"))
-        .select(
-            "query_id",
-            "query",
-            F.transform("beam", spend_links).alias("beam"),
-            F.array_except(F.flatten("chosen.links"), "visited").alias("frontier"),
-            "visited",
-            (F.size("chosen_nodes") == 0).alias("is_done"),
-        )
-    )
-
-
-def _rank_members(graph: NeighbourGraph, walks: DataFrame, k: int) -> DataFrame:
+def _each(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+
+def _by_task(rows: DataFrame, shards: range, blocks: range) -> GroupedData:
+    numbered = rows.withColumn("task", (F.col("shard") * len(blocks) + F.col("block")).cast("int"))
+    return numbered.repartitionById(len(shards) * len(blocks), "task").groupBy("task")
+
+
+def _search_shard(shard: pa.Table, block: pa.Table, n_hits: int, width: int) -> pa.Table:
+    """Each query's ``n_hits`` nearest nodes found in one shard, with their exact distances."""
+    hits = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
+    if shard.num_rows and block.num_rows:
+        shard = shard.sort_by("node")
+        nodes, first_ids = shard["node"].to_numpy(), shard["first_id"].to_numpy()
+        points, queries = _in_safe_precision(*as_matrices(shard["embedding"], block["embedding"]))
+        links = _linked_rows(shard)
+        # Nodes are hashes, so the first ones lie anywhere. A query's own node is an entry too.
+        entries = np.arange(min(max(_ENTRIES, n_hits), len(nodes)))
+        own_rows = np.asarray(pc.index_in(block["node"], shard["node"]).fill_null(0))
+        for query_id, query, own in zip(block["vec_id"].to_numpy(), queries, own_rows):
+            beam = _walk(points, links, query, np.union1d(entries, own), width)
+            offsets = points[beam] - query.astype(np.float64)
+            # Summed from left to right, a score does not depend on how far its shard is padded.
+            scores = np.sqrt(np.square(offsets).cumsum(axis=1)[:, -1])
+            best = np.lexsort((first_ids[beam], scores))[:n_hits]
+            rows = beam[best]
+            hits.append((np.full(len(rows), query_id), nodes[rows], first_ids[rows], scores[best]))
+    return pa.table([*map(np.concatenate, zip(*hits))], ["query_id", "node", "first_id", "score"])
+
+
+def _in_safe_precision(*matrices: np.ndarray) -> list[np.ndarray]:
+    """Walks keep to single precision, which is faster, unless a square could leave its range."""
+
+    def is_tame(matrix: np.ndarray) -> bool:
+        sizes = np.abs(matrix)
+        return sizes.max() < 1e11 and not ((sizes > 0) & (sizes < 1e-11)).any()
+
+    is_safe = all(matrix.dtype == np.float32 and is_tame(matrix) for matrix in matrices)
+    return [np.asarray(matrix, np.float32 if is_safe else np.float64) for matrix in matrices]
+
+
+def _linked_rows(shard: pa.Table) -> np.ndarray:
+    """Per node, the rows that it links to, padded with row 0, which every walk has seen."""
+    links = shard["links"].combine_chunks()
+    rows = pc.index_in(links.values, shard["node"])
+    return as_matrices(pa.ListArray.from_arrays(links.offsets, rows))[0]
+
+
+def _walk(
+    points: np.ndarray, links: np.ndarray, query: np.ndarray, frontier: np.ndarray, width: int
+) -> np.ndarray:
+    """Score the frontier, then follow the nearest open entries of the beam, until none is left."""
+    unseen, places = np.ones(len(points), bool), np.empty(len(points), np.int32)
+    beam, squares, is_open = frontier[:0], np.empty(0, points.dtype), np.empty(0, bool)
+    while True:
+        unseen[frontier] = False
+        offsets = points.take(frontier, axis=0)
+        offsets -= query
+        squares = np.concatenate([squares, np.einsum("ij,ij->i", offsets, offsets)])
+        kept = np.argsort(squares)[:width]
+        beam, squares = np.concatenate([beam, frontier])[kept], squares[kept]
+        is_open = np.concatenate([is_open, np.ones(len(frontier), bool)])[kept]
+        chosen = is_open.nonzero()[0][: (width + 1) // 2]
+        if not len(chosen):
+            return beam
+        is_open[chosen] = False
+        reached = links.take(beam[chosen], axis=0).ravel()
+        reached = reached[unseen.take(reached)]
+        # A node that is reached twice keeps only one of its places.
+        places[reached] = numbers = np.arange(len(reached))
+        frontier = reached[places.take(reached) == numbers]
+
+
+def _rank_members(graph: NeighbourGraph, nodes: DataFrame, k: int) -> DataFrame:
     """From nodes to rows. One more than ``k`` of each is enough, as only one row is passed over."""
-    reach = F.coalesce(F.get("beam.distance", k), F.lit(float("inf"))).alias("reach")
-    nodes = walks.select("query_id", "query", reach, "beam").select("*", F.inline("beam"))
-    nodes = nodes.where(F.col("distance") <= F.col("reach")).select("query_id", "query", "node")
-    first_members = keep_top(graph.members, ["node"], ["vec_id"], k + 1).drop("rank")
+    ids = graph.members.select("node", "vec_id")
+    first_members = keep_top(ids, ["node"], ["vec_id"], k + 1).drop("rank").hint("merge")
     rows = join_salted(nodes, first_members, ["node"], "query_id").where("vec_id != query_id")
-    scored = rows.select("query_id", "vec_id", _distance().alias("score"))
-    ranked = keep_top(scored, ["query_id"], ["score", "vec_id"], k)
+    ranked = keep_top(rows, ["query_id"], ["score", "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")

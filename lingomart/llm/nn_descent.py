@@ -1,33 +1,39 @@
 """Build a graph of near neighbours over all vectors by NN-descent.
 
 A neighbour of a neighbour is likely to be a neighbour too (Dong et al., "Efficient K-Nearest
-Neighbor Graph Construction for Generic Similarity Measures", 2011). Every pass joins each node's
-forward and reverse neighbours to their vectors and lets them meet at that node, the pivot. No pivot
-hosts more than twice the degree. A task takes a group of pivots, and a vector travels once to each
-group that needs it, so even a hub that every node lists is no hot key.
+Neighbor Graph Construction for Generic Similarity Measures", 2011). In every pass, each node's
+forward and reverse neighbours meet at that node, the pivot. Meetings across tasks would shuffle
+dozens of copies of every vector in each pass. So Spark deals the distinct vectors into shards of
+bounded size, and links stay within a shard: no vector is copied, and no pass touches the disk.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lingomart.llm.vectors import as_matrices, usable_vectors
-from lingomart.operators.skew import keep_top
 from lingomart.session import PROMPT_CLEANUP, lent_settings
-from lingomart.sources.buckets import MAX_BUCKETS, Bucketing
-from lingomart.sources.scratch import materialize, scratch_folder
+from lingomart.sources.scratch import materialize
 
-NODES_PER_BUCKET = 50_000
+# A shard is at most about as large as both limits allow, whatever the length of the vectors.
+NODES_PER_SHARD = 50_000
+_COMPONENTS_PER_SHARD = 2**24
+# Idle cores are no reason to cut shards smaller than this, as every query walks every shard.
+_SMALLEST_SHARD = 8192
+# About one in this many nodes is in shuffle files at a time.
+_WAVES = 4
 
-# A group of pivots is as large as both limits allow, whatever the length of the vectors.
+# Repeated proposals are dropped after each group of pivots.
 _SEATS_PER_GROUP = 2**18
-_COMPONENTS_PER_GROUP = 2**24
 _PIVOTS_PER_STEP = 32
+_LISTS_PER_MERGE = 255
 # How many of the others at a pivot each member proposes as its own neighbours.
 _PROPOSALS = 2
 # Links kept from the random start. They lead out of clusters that near neighbours never leave.
@@ -38,11 +44,22 @@ _FAR_LINKS = 4
 class NeighbourGraph:
     """Equal vectors share one node, so that a crowd of copies cannot fill a neighbourhood."""
 
-    # ``node``, ``embedding`` and ``links``, bucketed by node.
+    # ``shard``, ``node``, its least id ``first_id``, ``embedding`` and ``links``.
     nodes: DataFrame
     # ``vec_id``, ``embedding`` and ``node`` of every indexed row.
     members: DataFrame
     n_nodes: int
+    n_shards: int
+    # How many vectors of this length a task can take.
+    capacity: int
+
+
+class _Lists(NamedTuple):
+    """A row per node: its neighbours, nearest first and padded with -1."""
+
+    others: np.ndarray
+    squares: np.ndarray
+    is_new: np.ndarray
 
 
 def directed_vectors(rows: DataFrame) -> DataFrame:
@@ -52,129 +69,158 @@ def directed_vectors(rows: DataFrame) -> DataFrame:
 
 
 def build_graph(vectors: DataFrame, degree: int = 24, min_change: float = 0.2) -> NeighbourGraph:
-    """Link every distinct vector to ``degree`` near ones, and back from as many.
-
-    Passes go on until fewer than the share ``min_change`` of the edges are new.
-    """
-    spark = vectors.sparkSession
-    members = materialize(directed_vectors(vectors), "members")
-    nodes = materialize(members.groupBy("node").agg(F.min("embedding").alias("embedding")), "nodes")
-    n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    seats = min(_SEATS_PER_GROUP, _COMPONENTS_PER_GROUP // (width or 1) + 1)
+    """Link every distinct vector to ``degree`` near ones of its shard, and back from as many.
 
-    with lent_settings(spark, PROMPT_CLEANUP):
-        meetings = _random_meetings(nodes, n_nodes, degree)
-        guests = nodes.withColumn("reach", F.lit(np.inf))
-        strangers = _compare(meetings, guests, 2 * n_nodes // seats + 1, degree)
-        edges = start = _keep_nearest(strangers, degree)
-        while edges.where("is_new").count() > min_change * degree * n_nodes:
-            meetings, guests = _neighbourhoods(edges, degree), _with_reach(nodes, edges, degree)
-            proposals = _compare(meetings, guests, 2 * degree * n_nodes // seats + 1, _PROPOSALS)
-            known = edges.drop("rank").withColumn("is_new", F.lit(False))
-            edges = _keep_nearest(known.unionByName(proposals), degree)
-
-    back = keep_top(edges.drop("rank"), ["other"], ["distance", "node"], degree)
-    links = edges.union(start.where(F.col("rank") <= _FAR_LINKS)).select("node", "other")
-    links = links.union(back.select("other", "node")).groupBy("node")
-    linked = nodes.join(links.agg(F.collect_set("other").alias("links")), "node", "left")
-
-    n_buckets = max(spark.sparkContext.defaultParallelism, n_nodes // NODES_PER_BUCKET)
-    bucketing = Bucketing(("node",), min(n_buckets, MAX_BUCKETS))
-    folder = scratch_folder(spark, "graph")
-    bucketing.create_table(linked, folder)
-    return NeighbourGraph(bucketing.read_table(folder, linked.schema.toDDL()), members, n_nodes)
-
-
-def _random_meetings(nodes: DataFrame, n_nodes: int, degree: int) -> DataFrame:
-    """Send every node to two pivots drawn by hash, each of which gets about 2 * degree nodes."""
-    n_pivots = F.lit(n_nodes // (2 * degree) + 1)
-    pivots = (F.pmod(F.xxhash64(F.lit(draw), "node"), n_pivots) * 2 + draw for draw in (0, 1))
-    pivot = F.explode(F.array(*pivots)).alias("pivot")
-    return nodes.select(pivot, "node", F.lit(True).alias("is_new"))
-
-
-def _neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
-    """Each ``pivot``'s neighbours, and as many of the nodes that list it, new ones first.
-
-    A hub can be the neighbour of every node, but it has no more neighbours than others.
+    Passes go on until fewer than the share ``min_change`` of a shard's edges are new.
     """
-    forward = edges.selectExpr("node AS pivot", "other AS node", "is_new")
-    reverse = edges.selectExpr("other AS pivot", "node", "is_new")
-    chosen = keep_top(reverse, ["pivot"], [F.desc("is_new"), F.xxhash64("node", "pivot")], degree)
-    return forward.unionByName(chosen.drop("rank"))
 
+    def link(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("node")
+        one, other = _descend(*as_matrices(shard["embedding"]), degree, min_change)
+        offsets = np.searchsorted(one, np.arange(shard.num_rows + 1))
+        links = pa.ListArray.from_arrays(offsets, shard["node"].to_numpy()[other])
+        return shard.append_column("links", links)
 
-def _with_reach(nodes: DataFrame, edges: DataFrame, degree: int) -> DataFrame:
-    """Add the distance that a new neighbour has to match: that of the last one in a full list."""
-    last = edges.where(F.col("rank") == degree).selectExpr("node", "distance AS reach")
-    return nodes.join(last, "node", "left").fillna(np.inf, "reach")
+    spark = vectors.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    with lent_settings(spark, PROMPT_CLEANUP):
+        members = materialize(directed_vectors(vectors), "members")
+        n_nodes, width = members.agg(F.count_distinct("node"), F.max(F.size("embedding"))).first()
+        capacity = min(NODES_PER_SHARD, _COMPONENTS_PER_SHARD // (width or 1) + 1)
+        n_shards = max(n_nodes // capacity + 1, min(cores, n_nodes // _SMALLEST_SHARD))
+
+        dealt = members.withColumn("shard", F.pmod("node", F.lit(n_shards)).cast("int"))
+        nodes = dealt.groupBy("shard", "node").agg(
+            F.min("vec_id").alias("first_id"), F.min("embedding").alias("embedding")
+        )
+        schema, parts = f"{nodes.schema.toDDL()}, links array<long>", []
+        for wave in shard_waves(n_shards, cores):
+            shards = nodes.where(F.col("shard").between(wave[0], wave[-1]))
+            tasks = shards.repartitionById(len(wave), "shard").groupBy("shard")
+            parts.append(materialize(tasks.applyInArrow(link, schema), "graph"))
+    return NeighbourGraph(reduce(DataFrame.union, parts), members, n_nodes, n_shards, capacity)
+
+
+def shard_waves(n_shards: int, cores: int, tasks_per_shard: int = 1) -> list[range]:
+    """Runs of shards to shuffle one after another, no more than the cores need turns anyway."""
+    n_turns = math.ceil(n_shards * tasks_per_shard / cores)
+    n_waves = min(_WAVES * tasks_per_shard, n_turns, n_shards)
+    return [range(i * n_shards // n_waves, (i + 1) * n_shards // n_waves) for i in range(n_waves)]
+
+
+def _descend(points: np.ndarray, degree: int, min_change: float) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct links among ``points`` as pairs of rows, in the order of the first."""
+    n, rng = len(points), np.random.default_rng(0)
+    strangers = _random_meetings(n, degree, rng)
+    lists = start = _compare(points, _empty_lists(n, degree), strangers, strangers >= 0, degree)
+    while lists.is_new.sum() > min_change * degree * n:
+        # A hub can be the neighbour of every node, but it hosts no more of them than others do.
+        back = _reversed(lists, rng.random(lists.others.shape) - lists.is_new)
+        lists = _compare(points, lists, *_seating(lists, back), _PROPOSALS)
+
+    back = _reversed(lists, lists.squares)
+    links = np.sort(np.hstack([lists.others, back.others, start.others[:, :_FAR_LINKS]]))
+    distinct = np.diff(links, prepend=-1) > 0
+    return distinct.nonzero()[0], links[distinct]
+
+
+def _empty_lists(n: int, degree: int) -> _Lists:
+    return _Lists(*(np.full((n, degree), blank) for blank in (np.int32(-1), np.inf, False)))
+
+
+def _random_meetings(n: int, degree: int, rng: np.random.Generator) -> np.ndarray:
+    """Seat every node at two pivots, each of which gets about 2 * degree nodes."""
+    n_pivots = n // (2 * degree) + 1
+    vacant = np.full(n_pivots * 2 * degree - n, -1)
+    draws = (np.append(rng.permutation(n), vacant) for _ in range(2))
+    return np.vstack([draw.reshape(-1, n_pivots).T for draw in draws])
+
+
+def _seating(forward: _Lists, back: _Lists) -> tuple[np.ndarray, np.ndarray]:
+    """Per pivot, the rows that visit it, each once and padded with -1, and which are new there."""
+    visits = np.hstack([side.others * 2 + side.is_new for side in (forward, back)])
+    seated, is_new = np.divmod(-np.sort(-visits), 2)
+    seated[:, 1:][np.diff(seated) == 0] = -1
+    return seated, is_new == 1
+
+
+def _reversed(lists: _Lists, preference: np.ndarray) -> _Lists:
+    """Per node, the nodes that list it; those of least ``preference`` if there are too many."""
+    listed = lists.others >= 0
+    edges = (listed.nonzero()[0], lists.squares[listed], lists.is_new[listed])
+    return _keep_least(lists.others[listed], preference[listed], edges, *listed.shape)
+
+
+def _keep_least(
+    owners: np.ndarray, keys: np.ndarray, edges: tuple[np.ndarray, ...], n: int, degree: int
+) -> _Lists:
+    """Fill each owner's list with those of its ``edges`` that have the least ``keys``."""
+    order = np.argsort(keys)
+    # Short integers are sorted by radix.
+    order = order[np.argsort(owners.astype(np.min_scalar_type(n))[order], kind="stable")]
+    counts = np.bincount(owners, minlength=n)
+    filled = np.arange(degree) < counts[:, None]
+    chosen = order[((counts.cumsum() - counts)[:, None] + np.arange(degree))[filled]]
+    lists = _empty_lists(n, degree)
+    for column, values in zip(lists, edges):
+        column[filled] = values[chosen]
+    return lists
+
+
+def _compare(
+    points: np.ndarray, lists: _Lists, seated: np.ndarray, is_new: np.ndarray, n_proposals: int
+) -> _Lists:
+    """Improve ``lists`` by the nearest others at each node's pivots, if either is new there."""
+    n, degree = lists.others.shape
+    listed, reach = lists.others >= 0, lists.squares[:, -1].copy()
+    runs = [(listed.nonzero()[0] * n + lists.others[listed], lists.squares[listed])]
+    for group in np.array_split(np.arange(len(seated)), seated.size // _SEATS_PER_GROUP + 1):
+        found = []
+        for first in range(0, len(group), _PIVOTS_PER_STEP):
+            step = group[first : first + _PIVOTS_PER_STEP]
+            for one, other, square in _nearest(points, seated[step], is_new[step], n_proposals):
+                close = square < reach[one]
+                found.append((one[close] * np.int64(n) + other[close], square[close]))
+        pairs, squares = map(np.concatenate, zip(*found))
+        pairs, distinct = np.unique(pairs, return_index=True)
+        runs.append((pairs, squares[distinct]))
+    spans = (range(n)[first : first + _LISTS_PER_MERGE] for first in range(0, n, _LISTS_PER_MERGE))
+    return _Lists(*map(np.vstack, zip(*(_merge(runs, span, n, degree) for span in spans))))
 
 
-def _compare(meetings: DataFrame, guests: DataFrame, n_groups: int, n_proposals: int) -> DataFrame:
-    """Propose edges from each node to the nearest others at its pivots, if either is new.
+def _merge(runs: list[tuple[np.ndarray, np.ndarray]], span: range, n: int, degree: int) -> _Lists:
+    """The lists of a ``span`` of nodes. Edges that the first of the ``runs`` lacks are new.
 
-    Edges beyond a node's ``reach`` could not enter its list, so they do not leave the task.
+    A run holds ascending edges, each as ``one * n + other``, and their squared lengths.
     """
-
-    def propose(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("node")
-        nodes, reach = rows["node"].to_numpy(), rows["reach"].to_numpy()
-        (points,) = as_matrices(rows["embedding"])
-        seated, is_new = _seating(rows["visits"].combine_chunks())
-        found = []
-        for first in range(0, len(seated), _PIVOTS_PER_STEP):
-            step = slice(first, first + _PIVOTS_PER_STEP)
-            for one, other, square in _nearest(points, seated[step], is_new[step], n_proposals):
-                close = square <= reach[one]
-                found.append((one[close], other[close], square[close]))
-        one, other, square = map(np.concatenate, zip(*found))
-        _, distinct = np.unique(one * len(nodes) + other, return_index=True)
-        edges = [nodes[one[distinct]], nodes[other[distinct]], square[distinct]]
-        return pa.table(edges, ["node", "other", "distance"])
-
-    group = F.pmod(F.xxhash64("pivot"), F.lit(n_groups)).alias("group")
-    visits = F.collect_list(F.struct("pivot", "is_new")).alias("visits")
-    grouped = meetings.groupBy(group, "node").agg(visits).join(guests, "node").groupBy("group")
-    proposed = grouped.applyInArrow(propose, "node long, other long, distance double")
-    return proposed.withColumn("is_new", F.lit(True))
-
-
-def _seating(visits: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Per pivot, the rows that visit it, padded with -1, and which of them are new there."""
-    guests, flat = pc.list_parent_indices(visits).to_numpy(), visits.flatten()
-    _, pivots = np.unique(flat.field("pivot").to_numpy(), return_inverse=True)
-    places, place_of_visit = np.unique(pivots * len(visits) + guests, return_inverse=True)
-    pivots, guests = np.divmod(places, len(visits))
-    seats = np.arange(len(places)) - np.searchsorted(pivots, pivots)
-    seated = np.full((pivots[-1] + 1, seats.max() + 1), -1)
-    seated[pivots, seats] = guests
-    is_new = np.zeros(seated.shape, bool)
-    new_places = place_of_visit[np.asarray(flat.field("is_new"))]
-    is_new[pivots[new_places], seats[new_places]] = True
-    return seated, is_new
+    pieces = []
+    for pairs, squares in runs:
+        within = slice(*pairs.searchsorted([span.start * n, span.stop * n]))
+        pieces.append((pairs[within], squares[within]))
+    pairs, squares = map(np.concatenate, zip(*pieces))
+    pairs, distinct = np.unique(pairs, return_index=True)
+    one, other = np.divmod(pairs, n)
+    squares, is_new = squares[distinct], distinct >= len(pieces[0][0])
+    return _keep_least(one - span.start, squares, (other, squares, is_new), len(span), degree)
 
 
 def _nearest(
     points: np.ndarray, seated: np.ndarray, is_new: np.ndarray, n_choices: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Choice by choice: the rows, their next nearest at the same pivot, and squared distances."""
-    offsets = points[seated] - points[seated[:, :1]].astype(np.float64)
-    squares = offsets @ offsets.transpose(0, 2, 1)
-    lengths = np.where(seated < 0, np.inf, squares.diagonal(axis1=1, axis2=2))
-    squares = lengths[:, :, None] + lengths[:, None, :] - 2 * squares
-    have_met = ~(is_new[:, :, None] | is_new[:, None, :]) | np.eye(seated.shape[1], dtype=bool)
-    squares[have_met] = np.inf
-    pivots, seats = np.indices(seated.shape)
+    n_seats, guests, places = seated.shape[1], seated.ravel(), np.arange(seated.size)
+    pivots, seats = np.divmod(places, n_seats)
+    offsets = points.take(seated, axis=0).astype(np.float64)
+    offsets -= offsets[:, :1].copy()
+    products = offsets @ offsets.transpose(0, 2, 1)
+    halves = np.where(seated < 0, np.inf, products.diagonal(axis1=1, axis2=2) / 2)
+    # Half of each square, less the guest's own part of it. Two old guests have met before.
+    gaps = np.stack([np.where(is_new, halves, np.inf), halves])[is_new.ravel().astype(int), pivots]
+    gaps -= products.reshape(-1, n_seats)
+    gaps[places, seats] = np.inf
     for _ in range(n_choices):
-        choice = squares.argmin(axis=2)
-        least = squares[pivots, seats, choice]
-        squares[pivots, seats, choice] = np.inf
+        choice = gaps.argmin(axis=1)
+        least = 2 * (gaps[places, choice] + halves.ravel())
+        gaps[places, choice] = np.inf
         found = np.isfinite(least)
-        yield seated[found], seated[pivots, choice][found], least[found]
-
-
-def _keep_nearest(edges: DataFrame, degree: int) -> DataFrame:
-    distinct = edges.groupBy("node", "other").agg(
-        F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new")
-    )
-    return materialize(keep_top(distinct, ["node"], ["distance", "other"], degree), "edges")
+        yield guests[found], seated[pivots, choice][found], least[found]

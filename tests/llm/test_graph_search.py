@@ -7,6 +7,7 @@ from lingomart.llm import graph_search, nn_descent
 from lingomart.llm.graph_search import measure_recall, nearest_neighbours, search_graph
 from lingomart.llm.nn_descent import build_graph
 from tests.llm.support import vectors, with_clashes
+from tests.support.metrics import shuffled_bytes
 from tests.support.tables import dicts, tuples
 
 # Random points, of which the last third are copies of one.
@@ -78,3 +79,21 @@ def test_odd_rows_and_fewer_candidates_than_wanted(spark):
 
 def test_empty_table(spark):
     assert nearest_neighbours(vectors(spark, []), vectors(spark, [])).isEmpty()
+
+
+def test_a_search_shuffles_only_a_few_times_its_input(spark, rows):
+    before = shuffled_bytes(spark)
+    assert nearest_neighbours(rows, rows.where("vec_id % 100 = 0")).count() == 300
+    assert 0 < shuffled_bytes(spark) - before < 8 * POINTS.nbytes
+
+
+def test_every_query_meets_every_shard_across_waves_and_blocks(rows, monkeypatch):
+    monkeypatch.setattr(nn_descent, "NODES_PER_SHARD", 120)
+    sharded = build_graph(rows)
+    assert (sharded.n_shards, sharded.nodes.count()) == (17, 2001)
+    found = search_graph(sharded, rows.where("vec_id % 20 = 0"), k=10)
+    assert tuples(found, "query_id", "rank", "vec_id") == [
+        (query_id, rank, vec_id)
+        for query_id in range(0, len(POINTS), 20)
+        for rank, vec_id in enumerate(true_neighbours(query_id, 10), 1)
+    ]
