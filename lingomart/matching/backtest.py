@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lingomart.matching.recent import DEFAULT_PARTNERS, language_periods, match_on_days
 from lingomart.operators.facts import key_by_period, member_logins
-from lingomart.operators.skew import join_summary
+from lingomart.operators.skew import join_summary, never_broadcast, salt_hot_keys
 from lingomart.sources.scratch import materialize
 
 
@@ -33,32 +33,42 @@ def judge_contacts(
     """
     real = contacts.where((F.col("sender_id") != F.col("receiver_id")) & F.isnotnull("sent_date"))
     messages = real.groupBy("sender_id", "receiver_id", "sent_date")
-    sent = messages.agg(F.max("answered").alias("answered"))
-    sent = materialize(sent.withColumn("day", F.date_sub("sent_date", 1)), "contacts")
+    sent = materialize(messages.agg(F.max("answered").alias("answered")), "contacts")
 
-    people = sent.select(F.posexplode(F.array("sender_id", "receiver_id")), "day")
-    people = people.groupBy(F.col("col").alias("user_id"), F.col("day").alias("login_date"))
     periods = language_periods(dim)
-    versions = periods.select("id", "natives", "practises").distinct()
-    placed = key_by_period(people.agg((F.min("pos") == 0).alias("sends")), periods)
-    profiles = placed.withColumnRenamed("login_date", "day").join(versions, "id")
-    profiles = materialize(profiles, "profiles")
-
-    matches = match_on_days(profiles.where("sends"), periods, member_logins(facts, dim), k)
-    offers = matches.groupBy("user_id", "day").agg(F.collect_list("partner_id").alias("offered"))
-    for role, side in (
-        ("sender", profiles.join(offers, ["user_id", "day"], "left")),
-        ("receiver", profiles),
-    ):
-        named = side.select(F.col("user_id").alias(f"{role}_id"), "day", F.struct("*").alias(role))
-        sent = join_summary(sent, named, [f"{role}_id", "day"], "left")
-
+    addressed = materialize(_with_languages(sent, periods, "receiver", "sender_id"), "contacts")
     teaches = F.arrays_overlap("sender.practises", "receiver.natives")
-    fit = (
+    language_fit = (
         F.when(F.isnull("sender") | F.isnull("receiver"), "no_profile")
-        .when(F.array_contains("sender.offered", F.col("receiver_id")), "offered")
         .when(teaches & F.arrays_overlap("sender.natives", "receiver.practises"), "candidate")
         .when(teaches, "teacher")
         .otherwise("no_fit")
     )
-    return sent.select("sender_id", "receiver_id", "sent_date", "answered", fit.alias("fit"))
+    both = _with_languages(addressed, periods, "sender", "receiver_id")
+    judged = materialize(both.withColumn("fit", language_fit).drop("receiver"), "contacts")
+
+    # Only candidates are ever offered, so a day without a message to one needs no matching.
+    asking = judged.where(F.col("fit") == "candidate").select(
+        F.col("sender_id").alias("user_id"), F.date_sub("sent_date", 1).alias("day"), "sender.*"
+    )
+    senders = materialize(asking.distinct(), "senders")
+    matches = match_on_days(senders, periods, member_logins(facts, dim), k)
+    offers = matches.groupBy("user_id", "day").agg(F.collect_list("partner_id").alias("offered"))
+    offers = offers.select(
+        F.col("user_id").alias("sender_id"), F.date_add("day", 1).alias("sent_date"), "offered"
+    )
+    was_offered = F.array_contains("offered", F.col("receiver_id"))
+    fit = F.when(was_offered, "offered").otherwise(F.col("fit"))
+    judged = join_summary(judged, never_broadcast(offers), ["sender_id", "sent_date"], "left")
+    return judged.select("sender_id", "receiver_id", "sent_date", "answered", fit.alias("fit"))
+
+
+def _with_languages(sent: DataFrame, periods: DataFrame, role: str, spread_by: str) -> DataFrame:
+    """Add the struct ``role``: that member's language sets on the day before, or else null."""
+    days = sent.withColumnRenamed(f"{role}_id", "user_id")
+    days = days.withColumn("login_date", F.date_sub("sent_date", 1)).drop("sent_date")
+    languages = periods.withColumn(role, F.struct("natives", "practises"))
+    dealt, copies = salt_hot_keys(days, languages, ["user_id"], spread_by)
+    placed = key_by_period(dealt, copies, role, member=["user_id", "_salt"])
+    restored = {f"{role}_id": F.col("user_id"), "sent_date": F.date_add("login_date", 1)}
+    return placed.withColumns(restored).select(*sent.columns, role)

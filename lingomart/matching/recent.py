@@ -12,13 +12,14 @@ from lingomart.matching.pairs import (
     as_seekers,
     best_partners,
     current_members,
+    rank_partners,
     shortlist,
     with_language_sets,
 )
 from lingomart.operators.facts import latest_logins, member_logins
 from lingomart.operators.history import profiles_on, timeline
 from lingomart.operators.intervals import BLOCK, blocks_of_days, blocks_of_spans
-from lingomart.operators.skew import join_summary
+from lingomart.operators.skew import join_summary, never_broadcast
 from lingomart.sources.scratch import materialize
 
 DEFAULT_PARTNERS = 3
@@ -110,9 +111,14 @@ def match_on_days(members: DataFrame, periods: DataFrame, logins: DataFrame, k:
     blocks = as_offers(blocks_of_spans(_spells(periods, logins, first, last)))
     block_lists = shortlist(blocks.select(*in_block, *offer), in_block, by_recency(), k)
     wanted = blocks_of_days(seekers.select(*on_day).distinct(), "day", F.lit(last - first + 1))
-    day_offers = wanted.join(block_lists, list(in_block)).select(*on_day, *offer)
+    day_offers = wanted.join(never_broadcast(block_lists), list(in_block)).select(*on_day, *offer)
     day_lists = shortlist(day_offers, on_day, by_recency(), k)
-    return best_partners(seekers, day_lists, on_day, by_recency(), k, ["partner_login"], ["day"])
+
+    # A list travels as one row, and is unpacked only in the task that ranks it.
+    packed = day_lists.groupBy(*on_day).agg(F.collect_list(F.struct(*offer)).alias("offers"))
+    met = join_summary(seekers, never_broadcast(packed), on_day).select("user_id", "day", "offers")
+    matches = met.repartition("user_id", "day").select("user_id", "day", F.inline("offers"))
+    return rank_partners(matches, by_recency(), k, ["partner_login"], ["day"])
 
 
 def _match(members: DataFrame, logins: DataFrame, k: int) -> DataFrame:

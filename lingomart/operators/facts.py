@@ -29,20 +29,26 @@ def key_by_valid_version(logins: DataFrame, dim: DataFrame) -> DataFrame:
     return key_by_period(logins, timeline(dim))
 
 
-def key_by_period(logins: DataFrame, periods: DataFrame) -> DataFrame:
+def key_by_period(
+    logins: DataFrame,
+    periods: DataFrame,
+    column: str = "id",
+    member: Sequence[str] = ("user_id",),
+) -> DataFrame:
     """As-of join of distinct logins to periods that do not overlap within a member.
 
     Logins and period starts are sorted together and each login looks back to the latest start,
-    so the work is their sum per member and not their product.
+    so the work is their sum per member and not their product. A login gets its period's
+    ``column``, or null if it lies in none.
     """
     starts = periods.select(
-        "user_id",
+        *member,
         F.col("valid_from").alias("login_date"),
-        F.struct("id", "valid_to").alias("period"),
+        F.struct(column, "valid_to").alias("period"),
     )
     is_login = F.col("period").isNull()
     so_far = (
-        Window.partitionBy("user_id")
+        Window.partitionBy(*member)
         .orderBy("login_date", is_login)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -51,7 +57,7 @@ def key_by_period(logins: DataFrame, periods: DataFrame) -> DataFrame:
         logins.unionByName(starts, allowMissingColumns=True)
         .withColumn("latest", F.last("period", ignorenulls=True).over(so_far))
         .where(is_login)
-        .select(*logins.columns, F.when(covered, F.col("latest.id")).alias("id"))
+        .select(*logins.columns, F.when(covered, F.col("latest")[column]).alias(column))
     )
 
 

@@ -82,13 +82,21 @@ def join_salted(
     One pass over ``rows`` finds those keys, of which there can only be few. Their rows are salted
     by the column ``spread_by``, and only their part of ``summary`` is copied.
     """
+    dealt, copies = salt_hot_keys(rows, summary, on, spread_by)
+    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def salt_hot_keys(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of ``join_salted``, each with the column ``_salt`` that completes its key."""
     key = F.xxhash64(*on)
     (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_salts = F.when(key.isin(hot_keys), cores).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+    return dealt, copies
 
 
 def first_row(columns: Sequence[str], by: Sequence[str], newest: Sequence[str] = ()) -> Column:

@@ -14,6 +14,7 @@ from lingomart.queries.matching_sql import (
     PARTNER_CANDIDATE_COUNTS,
 )
 from lingomart.queries.shared_sql import members
+from tests.support.metrics import shuffled_bytes
 from tests.support.plain_loads import grouped
 from tests.support.tables import assert_same_rows, dicts, june, tuples, version, write_tables
 
@@ -116,3 +117,21 @@ def test_candidate_counts_with_long_and_very_long_lists(spark, tmp_path, monkeyp
     tables = with_members(tmp_path, profiles + profiles[:20])
     result = matching.partner_candidate_counts(spark, tables.path)
     assert_same_rows(result, tables.sql(PARTNER_CANDIDATE_COUNTS))
+
+
+def test_backtest_moves_few_bytes_for_contacts_that_cannot_be_offered(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # Odd members suit even ones in 36 ways, but everyone writes only to their own kind.
+    lists, ids = ("A,B,C,D,E,F", "G,H,I,J,K,L"), range(600)
+    dim = [
+        version(n, n, june(1), native_language=lists[n % 2], practicing_language=lists[1 - n % 2])
+        for n in ids
+    ]
+    messages = [(n, (n + 2) % len(ids), june(day)) for n in ids for day in range(6, 13)]
+    columns = ("contact_id", "sender_id", "receiver_id", "sent_date")
+    contacts = [dict(zip(columns, (i, *message))) for i, message in enumerate(messages)]
+    tables = write_tables(tmp_path, {"dim_members": dim, "member_contacts": contacts})
+    before = shuffled_bytes(spark)
+    report = matching.match_backtest(spark, tables.path)
+    assert tuples(report, "week_start", "fit", "n_contacts") == [(june(6), "no_fit", 4200)]
+    assert 0 < shuffled_bytes(spark) - before < 128 * len(contacts)
