@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from lingomart.crawl.dom import attribute_values, parse_html
+from lingomart.session import SMALL_BATCHES, apply_defaults
 
 Extractor = Callable[..., Iterable[tuple | dict]]
 
@@ -33,7 +34,11 @@ def extract_pages(
     ``extractor`` gets the html, followed by the columns named in ``arguments``, and returns
     tuples or dicts that fit ``record_schema``. A page without html has no records. Nor has a page
     on which the extractor fails; its ``error`` says why, and the other pages carry on.
+
+    A session without a byte limit of its own for Arrow batches is given ``SMALL_BATCHES``. The
+    limit stays set, because Spark reads it only when the result is computed.
     """
+    apply_defaults(pages.sparkSession, SMALL_BATCHES)
     if isinstance(record_schema, str):
         record_schema = StructType.fromDDL(record_schema)
     record_type = to_arrow_type(record_schema)

@@ -22,6 +22,9 @@ STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # For loops that store every pass: Spark frees a query's shuffle files as soon as it has ended.
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A Python worker holds one batch while it receives the next, and Spark's default is 64 MiB each.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # On a local disk, listing needs no job of its own, and the default checkpoint manager would start
 # several processes for every file.
 LOCAL_DISK_SETTINGS = {
@@ -58,12 +61,18 @@ def tuned_for_streams(spark: SparkSession) -> AbstractContextManager[None]:
     return lent_settings(spark, STREAM_SETTINGS | local)
 
 
-@contextmanager
-def lent_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+def apply_defaults(spark: SparkSession, wanted: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has not chosen itself, and return their keys."""
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])
+    return unset
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+    unset = apply_defaults(spark, wanted)
     try:
         yield
     finally:

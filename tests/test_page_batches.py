@@ -1,4 +1,4 @@
-"""How many pages' records a Python worker holds at once. All pages are made up for the tests."""
+"""How many pages and records a Python worker holds at once. All pages are made up for the tests."""
 
 from datetime import UTC, date, datetime
 
@@ -17,6 +17,7 @@ FETCH = {
     "url": SEARCH_URL,
     "fetched_at": datetime(2022, 8, 2, 1, tzinfo=UTC),
 }
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -56,6 +57,37 @@ def large_crawl(tmp_path, page_ids, allow_pages):
     return write_tables(tmp_path, {"result_pages": pages}).path
 
 
+@pytest.fixture
+def untuned(spark):
+    """The session as a caller brings it, without a batch size of its own."""
+    before = spark.conf.get(BATCH_BYTES, None)
+    spark.conf.unset(BATCH_BYTES)
+    yield spark
+    spark.conf.unset(BATCH_BYTES)
+    if before is not None:
+        spark.conf.set(BATCH_BYTES, before)
+
+
+@pytest.fixture
+def heavy_crawl(spark, tmp_path, page_ids, monkeypatch):
+    """One member per page, and for each core twice as much html as it may be sent at once."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def admit(batch):
+        if batch.nbytes > 5_000_000:
+            raise MemoryError(f"{batch.nbytes} bytes of pages arrived at once.")
+        return batch
+
+    def map_guarded(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(admit, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_guarded)
+    htmls = (result_page([result_row(str(n))]).ljust(25_000) for n in page_ids)
+    pages = [{**FETCH, "page_id": n, "search_id": n, "html": html} for n, html in enumerate(htmls)]
+    return write_tables(tmp_path, {"result_pages": pages}).path
+
+
 def test_long_pages_are_held_only_a_few_at_a_time(spark, allow_pages):
     allow_pages(4)
     html = "concat('<a href=', id, '>', repeat('x', 1000000)) AS html"
@@ -83,3 +115,14 @@ def test_the_ids_of_a_large_crawl_are_read_in_slices(spark, large_crawl, page_id
 def test_the_profiles_of_a_large_crawl_are_read_in_slices(spark, large_crawl, page_ids):
     found = tuples(crawl.extract_profiles(spark, large_crawl), "page_id", "user_id", "name")
     assert found == [(n, str(n), "Ann") for n in page_ids]
+
+
+def test_a_callers_own_batch_size_is_kept(untuned):
+    untuned.conf.set(BATCH_BYTES, "32m")
+    extract_pages(untuned.sql("SELECT '<a href=x>' AS html"), list_links, LINK_SCHEMA)
+    assert untuned.conf.get(BATCH_BYTES) == "32m"
+
+
+def test_a_heavy_crawl_is_replayed_from_small_batches(untuned, heavy_crawl, page_ids):
+    reached = crawl.crawl_reachability(untuned, heavy_crawl)
+    assert tuples(reached, "page_id", "hops", "dead_link") == [(n, 0, False) for n in page_ids]
