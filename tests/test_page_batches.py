@@ -126,3 +126,8 @@ def test_a_callers_own_batch_size_is_kept(untuned):
 def test_a_heavy_crawl_is_replayed_from_small_batches(untuned, heavy_crawl, page_ids):
     reached = crawl.crawl_reachability(untuned, heavy_crawl)
     assert tuples(reached, "page_id", "hops", "dead_link") == [(n, 0, False) for n in page_ids]
+
+
+def test_the_ids_of_a_heavy_crawl_are_read_from_small_batches(untuned, heavy_crawl, page_ids):
+    ids = crawl.id_from_link(untuned, heavy_crawl)
+    assert tuples(ids, "page_id", "user_id") == [(n, str(n)) for n in page_ids]
