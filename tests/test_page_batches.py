@@ -131,3 +131,8 @@ def test_a_heavy_crawl_is_replayed_from_small_batches(untuned, heavy_crawl, page
 def test_the_ids_of_a_heavy_crawl_are_read_from_small_batches(untuned, heavy_crawl, page_ids):
     ids = crawl.id_from_link(untuned, heavy_crawl)
     assert tuples(ids, "page_id", "user_id") == [(n, str(n)) for n in page_ids]
+
+
+def test_the_profiles_of_a_heavy_crawl_are_read_from_small_batches(untuned, heavy_crawl, page_ids):
+    found = tuples(crawl.extract_profiles(untuned, heavy_crawl), "page_id", "user_id", "name")
+    assert found == [(n, str(n), "Ann") for n in page_ids]
