Rank only contacts that can be offers in match_backtest

Symptom: match_backtest wrote 586 MB of shuffle and read 595 MB for 0.03 GB of input.
Evidence: Every sender who wrote to a candidate was ranked (883,074 sender days, 6.8 million offers), all 2.2 million contacts were shuffled again to meet the result, and the day shortlists were reshuffled by block and twice by day.
Fix: Build the day shortlists once, finishing each language pair in one task, and mark listed receivers while their languages are looked up; only those contacts are ranked and joined back, and the languages travel as text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1481 -> 1140 s, shuffle 5.07 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.33 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 1611 -> 738 MB; at 6 GB of input CPU 6453 -> 4087 s, shuffle 27.58 -> 15.53 GB, spill 15.79 -> 3.14 GB, read 7.38 -> 7.94 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 3590 -> 1611 MB; with hot keys, at 1 GB of input CPU 1183 -> 1128 s, shuffle 4.11 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.20 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 872 -> 738 MB.

@@ -1,13 +1,20 @@
 """Hold the matches of past days against the messages that members really sent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lingomart.matching.recent import DEFAULT_PARTNERS, language_periods, match_on_days
+from lingomart.matching.recent import (
+    DEFAULT_PARTNERS,
+    day_shortlists,
+    language_periods,
+    match_on_days,
+)
 from lingomart.operators.facts import key_by_period, member_logins
 from lingomart.operators.skew import join_summary, never_broadcast, salt_hot_keys
 from lingomart.sources.scratch import materialize
 
+_SETS = ("natives", "practises")
+
 
 def backtest_matches(
     contacts: DataFrame, dim: DataFrame, facts: DataFrame, k: int = DEFAULT_PARTNERS
@@ -35,40 +42,81 @@ def judge_contacts(
     messages = real.groupBy("sender_id", "receiver_id", "sent_date")
     sent = materialize(messages.agg(F.max("answered").alias("answered")), "contacts")
 
-    periods = language_periods(dim)
-    addressed = materialize(_with_languages(sent, periods, "receiver", "sender_id"), "contacts")
-    teaches = F.arrays_overlap("sender.practises", "receiver.natives")
-    language_fit = (
-        F.when(F.isnull("sender") | F.isnull("receiver"), "no_profile")
-        .when(teaches & F.arrays_overlap("sender.natives", "receiver.practises"), "candidate")
-        .when(teaches, "teacher")
-        .otherwise("no_fit")
-    )
-    both = _with_languages(addressed, periods, "sender", "receiver_id")
-    judged = materialize(both.withColumn("fit", language_fit).drop("receiver"), "contacts")
+    periods, logins = language_periods(dim), member_logins(facts, dim)
+    signed = materialize(_with_languages(sent, periods, "sender", "receiver_id"), "contacts")
+    lists = day_shortlists(_senders(signed), periods, logins, k)
+    judged = materialize(_with_language_fit(signed, periods, lists), "contacts")
 
-    # Only candidates are ever offered, so a day without a message to one needs no matching.
-    asking = judged.where(F.col("fit") == "candidate").select(
-        F.col("sender_id").alias("user_id"), F.date_sub("sent_date", 1).alias("day"), "sender.*"
-    )
-    senders = materialize(asking.distinct(), "senders")
-    matches = match_on_days(senders, periods, member_logins(facts, dim), k)
+    contenders = judged.where("may_be_offered")
+    asking = contenders.select("sender_id", "sent_date", "sender").distinct()
+    matches = match_on_days(_senders(asking), periods, logins, k, lists)
     offers = matches.groupBy("user_id", "day").agg(F.collect_list("partner_id").alias("offered"))
     offers = offers.select(
         F.col("user_id").alias("sender_id"), F.date_add("day", 1).alias("sent_date"), "offered"
     )
+    checked = join_summary(contenders, never_broadcast(offers), ["sender_id", "sent_date"], "left")
+    judged = checked.unionByName(judged.where(~F.col("may_be_offered")), allowMissingColumns=True)
     was_offered = F.array_contains("offered", F.col("receiver_id"))
     fit = F.when(was_offered, "offered").otherwise(F.col("fit"))
-    judged = join_summary(judged, never_broadcast(offers), ["sender_id", "sent_date"], "left")
     return judged.select("sender_id", "receiver_id", "sent_date", "answered", fit.alias("fit"))
 
 
-def _with_languages(sent: DataFrame, periods: DataFrame, role: str, spread_by: str) -> DataFrame:
-    """Add the struct ``role``: that member's language sets on the day before, or else null."""
+def _with_language_fit(signed: DataFrame, periods: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the ``fit`` by languages alone, and whether the receiver ``may_be_offered``.
+
+    That takes a candidate who is on one of the day's shortlists. No other contact needs a ranking,
+    so the others do not keep their ``sender``.
+    """
+    entries = lists.select(F.explode("offers.partner_id").alias("user_id"), "day")
+    listed = entries.groupBy("user_id").agg(F.collect_set("day").alias("listed_on"))
+    receivers = periods.join(never_broadcast(listed), "user_id", "left").withColumn(
+        "listed_on",
+        F.filter("listed_on", lambda day: day.between(F.col("valid_from"), F.col("valid_to"))),
+    )
+    both = _with_languages(signed, receivers, "receiver", "sender_id", "listed_on")
+
+    teaches = F.arrays_overlap(_as_set("sender.practises"), _as_set("receiver.natives"))
+    learns = F.arrays_overlap(_as_set("sender.natives"), _as_set("receiver.practises"))
+    language_fit = (
+        F.when(F.isnull("sender") | F.isnull("receiver"), "no_profile")
+        .when(~teaches, "no_fit")
+        .when(learns, "candidate")
+        .otherwise("teacher")
+    )
+    is_listed = F.array_contains("receiver.listed_on", F.date_sub("sent_date", 1)).eqNullSafe(True)
+    return (
+        both.withColumn("fit", language_fit)
+        .withColumn("may_be_offered", (F.col("fit") == "candidate") & is_listed)
+        .withColumn("sender", F.when(F.col("may_be_offered"), F.col("sender")))
+        .drop("receiver")
+    )
+
+
+def _senders(signed: DataFrame) -> DataFrame:
+    """The sender of each contact, as a member on the ``day`` before."""
+    return signed.where(F.isnotnull("sender")).select(
+        F.col("sender_id").alias("user_id"),
+        F.date_sub("sent_date", 1).alias("day"),
+        *(_as_set(f"sender.{name}").alias(name) for name in _SETS),
+    )
+
+
+def _with_languages(
+    sent: DataFrame, periods: DataFrame, role: str, spread_by: str, *columns: str
+) -> DataFrame:
+    """Add the struct ``role``: that member's languages and ``columns`` on the day before, or null.
+
+    The language sets are comma-joined, because short arrays take far more room in a shuffle.
+    """
     days = sent.withColumnRenamed(f"{role}_id", "user_id")
     days = days.withColumn("login_date", F.date_sub("sent_date", 1)).drop("sent_date")
-    languages = periods.withColumn(role, F.struct("natives", "practises"))
+    joined = (F.array_join(name, ",").alias(name) for name in _SETS)
+    languages = periods.withColumn(role, F.struct(*joined, *columns))
     dealt, copies = salt_hot_keys(days, languages, ["user_id"], spread_by)
     placed = key_by_period(dealt, copies, role, member=["user_id", "_salt"])
     restored = {f"{role}_id": F.col("user_id"), "sent_date": F.date_add("login_date", 1)}
     return placed.withColumns(restored).select(*sent.columns, role)
+
+
+def _as_set(joined: str) -> Column:
+    return F.array_remove(F.split(joined, ","), "")

@@ -20,6 +20,7 @@ from lingomart.operators.facts import latest_logins, member_logins
 from lingomart.operators.history import profiles_on, timeline
 from lingomart.operators.intervals import BLOCK, blocks_of_days, blocks_of_spans
 from lingomart.operators.skew import join_summary, never_broadcast
+from lingomart.session import JOIN_IN_PLACE, lent_settings
 from lingomart.sources.scratch import materialize
 
 DEFAULT_PARTNERS = 3
@@ -95,30 +96,50 @@ def language_periods(dim: DataFrame) -> DataFrame:
     return materialize(with_language_sets(timeline(dim, *LANGUAGE_FIELDS)), "periods")
 
 
-def match_on_days(members: DataFrame, periods: DataFrame, logins: DataFrame, k: int) -> DataFrame:
+def match_on_days(
+    members: DataFrame,
+    periods: DataFrame,
+    logins: DataFrame,
+    k: int,
+    lists: DataFrame | None = None,
+) -> DataFrame:
     """``match_partners_on`` for members who each come with their own ``day`` and its languages.
 
-    This needs a shortlist for every day, but copying every member into every day would multiply
-    the data by the length of the history. Instead, each spell in which a member's profile and
-    latest login stay the same is cut into aligned blocks of days, and shortlists are kept per
-    block. A day's shortlist is the best of those of its blocks.
+    Pass ``lists`` to reuse ``day_shortlists`` that were made for these members, or for more.
+    """
+    if lists is None:
+        lists = day_shortlists(members, periods, logins, k)
+    # A list travels as one row, and is unpacked only in the task that ranks it.
+    met = join_summary(as_seekers(members), never_broadcast(lists), [*PAIR, "day"])
+    gathered = met.select("user_id", "day", "offers").repartition("user_id", "day")
+    matches = gathered.select("user_id", "day", F.inline("offers"))
+    return rank_partners(matches, by_recency(), k, ["partner_login"], ["day"])
+
+
+def day_shortlists(members: DataFrame, periods: DataFrame, logins: DataFrame, k: int) -> DataFrame:
+    """The stored shortlist, as ``offers``, of each pair and ``day`` that a member seeks.
+
+    Copying every member into every day would multiply the data by the length of the history.
+    Instead, each spell in which a member's profile and latest login stay the same is cut into
+    aligned blocks of days, and shortlists are kept per block. A day's shortlist is the best of
+    those of its blocks.
     """
     days = members.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
     first, last = (day or 0 for day in days)
-    seekers, offer = as_seekers(members), ("partner_id", "partner_login")
-    in_block, on_day = (*PAIR, *BLOCK), (*PAIR, "day")
+    offer, in_block, on_day = ("partner_id", "partner_login"), (*PAIR, *BLOCK), (*PAIR, "day")
 
     blocks = as_offers(blocks_of_spans(_spells(periods, logins, first, last)))
     block_lists = shortlist(blocks.select(*in_block, *offer), in_block, by_recency(), k)
-    wanted = blocks_of_days(seekers.select(*on_day).distinct(), "day", F.lit(last - first + 1))
+    sought = as_seekers(members).select(*on_day).distinct()
+
+    # By now the calendar bounds the rows of even the commonest pair, so one task can finish it.
+    block_lists, sought = block_lists.repartition(*PAIR), sought.repartition(*PAIR)
+    wanted = blocks_of_days(sought, "day", F.lit(last - first + 1))
     day_offers = wanted.join(never_broadcast(block_lists), list(in_block)).select(*on_day, *offer)
     day_lists = shortlist(day_offers, on_day, by_recency(), k)
-
-    # A list travels as one row, and is unpacked only in the task that ranks it.
     packed = day_lists.groupBy(*on_day).agg(F.collect_list(F.struct(*offer)).alias("offers"))
-    met = join_summary(seekers, never_broadcast(packed), on_day).select("user_id", "day", "offers")
-    matches = met.repartition("user_id", "day").select("user_id", "day", F.inline("offers"))
-    return rank_partners(matches, by_recency(), k, ["partner_login"], ["day"])
+    with lent_settings(members.sparkSession, JOIN_IN_PLACE):
+        return materialize(packed, "shortlists")
 
 
 def _match(members: DataFrame, logins: DataFrame, k: int) -> DataFrame:

@@ -22,6 +22,9 @@ STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # For loops that store every pass: Spark frees a query's shuffle files as soon as it has ended.
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Two tables that are partitioned alike by a part of their join key are joined where they lie.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 # A Python worker holds one batch while it receives the next, and Spark's default is 64 MiB each.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
