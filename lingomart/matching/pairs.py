Rank fewer offers in partner_match_by_weekday

Symptom: For 13 times the input, partner_match_by_weekday shuffled 17 times the bytes and took 15 times the CPU.
Evidence: Every weekday set was ranked against all offers of its language pair (0.4 million rows growing to 6.2 million), and all matches were then shuffled twice, to drop repeats and to rank them.
Fix: Cut what cannot be among the best before it is sorted or moved: where offers that cover all days of a set fill its list, only those are ranked, and rank_partners limits each member's partners ahead of a single shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 340 -> 286 s, shuffle 0.39 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 672 -> 343 MB; at 6 GB of input CPU 732 -> 527 s, shuffle 2.21 -> 1.15 GB, spill 0.59 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 912 -> 554 MB; with hot keys, at 1 GB of input CPU 334 -> 291 s, shuffle 0.37 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 605 -> 343 MB.

@@ -78,6 +78,6 @@ def rank_partners(
 ) -> DataFrame:
     """Number each member's distinct partners, other than themselves, and keep the first ``k``."""
     others = matches.where(F.col("user_id") != F.col("partner_id"))
-    distinct = others.select("user_id", *per, "partner_id", *columns).distinct()
-    ranked = keep_top(distinct, ["user_id", *per], order, k, rank="partner_rank")
-    return ranked.select("user_id", *per, "partner_rank", "partner_id", *columns)
+    seeker, partner = ["user_id", *per], ["partner_id", *columns]
+    ranked = keep_top(others, seeker, [*order, *partner], k, rank="partner_rank", distinct=True)
+    return ranked.select(*seeker, "partner_rank", *partner)

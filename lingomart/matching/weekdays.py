@@ -15,8 +15,11 @@ from lingomart.matching.pairs import (
 )
 from lingomart.matching.recent import DEFAULT_PARTNERS
 from lingomart.operators.facts import member_facts
+from lingomart.operators.skew import never_broadcast
 from lingomart.sources.scratch import materialize
 
+_HABIT = (*PAIR, "weekdays")
+
 
 def weekday_bit(day: Column | str) -> Column:
     """1 for a Monday, 2 for a Tuesday, and so on to 64 for a Sunday."""
@@ -41,17 +44,32 @@ def weekday_partners(members: DataFrame, k: int) -> DataFrame:
     There are only 127 such sets, and members with the same pair and set rank everyone alike. So
     sets are compared with each other, however many members there are.
     """
-    habit = (*PAIR, "weekdays")
-    offers = shortlist(as_offers(members).select(*habit, "partner_id"), habit, ["partner_id"], k)
-    seekers = as_seekers(members).select("user_id", *habit)
+    offers = shortlist(as_offers(members).select(*_HABIT, "partner_id"), _HABIT, ["partner_id"], k)
+    seekers = as_seekers(members).select("user_id", *_HABIT)
+    compared = _contenders(seekers.select(*_HABIT).distinct(), offers, k)
+    order = [F.desc("shared_weekdays"), "partner_id"]
+    lists = shortlist(compared, _HABIT, order, k)
+    return best_partners(seekers, lists, _HABIT, order, k, ["shared_weekdays"])
+
+
+def _contenders(habits: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """The offers that may reach each habit's shortlist, with their ``shared_weekdays``.
+
+    Nobody shares more than all of a habit's days. So if the offers that cover them all can fill
+    the list, as they mostly do in a large pair, the others need not be ranked.
+    """
+    offers = never_broadcast(offers.withColumnRenamed("weekdays", "partner_weekdays"))
     shared = F.bit_count(F.col("weekdays").bitwiseAND(F.col("partner_weekdays")))
-    compared = (
-        seekers.select(*habit)
-        .distinct()
-        .join(offers.withColumnRenamed("weekdays", "partner_weekdays"), list(PAIR))
-        .select(*habit, "partner_id", shared.alias("shared_weekdays"))
-        .where(F.col("shared_weekdays") > 0)
+    covers = shared == F.bit_count("weekdays")
+    same_pair = [F.col(f"habit.{name}") == F.col(f"offer.{name}") for name in PAIR]
+    counted = (
+        habits.alias("habit")
+        .join(offers.alias("offer"), [*same_pair, covers], "left")
+        .groupBy(*(f"habit.{name}" for name in _HABIT))
+        .agg(F.count("partner_id").alias("n_covering"))
+    )
+    return (
+        counted.join(offers, list(PAIR))
+        .where((shared > 0) & (covers | (F.col("n_covering") <= k)))
+        .select(*_HABIT, "partner_id", shared.alias("shared_weekdays"))
     )
-    order = [F.desc("shared_weekdays"), "partner_id"]
-    lists = shortlist(compared, habit, order, k)
-    return best_partners(seekers, lists, habit, order, k, ["shared_weekdays"])

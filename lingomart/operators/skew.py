@@ -128,12 +128,22 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Da
 
 
 def keep_top(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    k: int,
+    rank: str = "rank",
+    distinct: bool = False,
 ) -> DataFrame:
     """The first ``k`` rows per key, numbered from 1 in the column ``rank``.
 
-    Spark applies a limit on ``row_number`` before the shuffle, so each task sends at most ``k``
-    rows per key.
+    With ``distinct``, rows that tie in ``order`` are repeats, of which one is kept. Spark applies
+    the limit before the shuffle, so each task sends at most ``k`` rows per key, and their repeats.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    position = F.row_number().over(in_order)
+    if not distinct:
+        return rows.withColumn(rank, position).where(F.col(rank) <= k)
+    is_repeat = position > F.rank().over(in_order)
+    ranked = rows.withColumns({rank: F.dense_rank().over(in_order), "_repeat": is_repeat})
+    return ranked.where((F.col(rank) <= k) & ~F.col("_repeat")).drop("_repeat")

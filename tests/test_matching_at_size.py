@@ -5,10 +5,12 @@ from random import Random
 
 import pytest
 
+from lingomart.matching import weekdays
+from lingomart.matching.pairs import rank_partners, shortlist
 from lingomart.queries import matching, matching_sql
 from lingomart.schemas import OPEN_END
 from tests.support.metrics import shuffled_bytes
-from tests.support.tables import assert_same_rows, june, version, write_tables
+from tests.support.tables import assert_same_rows, june, plan_of, tuples, version, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -58,6 +60,9 @@ def faulty_crowd():
     ("query", "statement"),
     [
         pytest.param(matching.match_backtest, matching_sql.MATCH_BACKTEST, id="backtest"),
+        pytest.param(
+            matching.partner_match_by_weekday, matching_sql.PARTNER_MATCH_BY_WEEKDAY, id="weekday"
+        ),
     ],
 )
 def test_faulty_and_repeated_rows_are_matched_exactly(spark, tmp_path_factory, query, statement):
@@ -78,3 +83,44 @@ def test_backtest_ranks_only_for_receivers_on_a_shortlist(spark, tmp_path):
     report = matching.match_backtest(spark, tables.path)
     assert_same_rows(report, tables.sql(matching_sql.MATCH_BACKTEST))
     assert 0 < shuffled_bytes(spark) - before < 128 * len(contacts)
+
+
+def test_a_large_pair_does_not_rank_all_offers_for_all_weekday_sets(spark, tmp_path, monkeypatch):
+    # Each side has every set of weekdays four times.
+    dim = two_sides(2 * 4 * 127, ("A", "B"))
+    logins = [
+        {"id": n, "login_date": june(6 + day)}
+        for n in range(len(dim))
+        for day in range(7)
+        if (n % 127 + 1) >> day & 1
+    ]
+    tables = write_tables(tmp_path, {"dim_members": dim, "fct_logins": logins})
+    ranked = []
+
+    def counting_shortlist(offers, *arguments):
+        ranked.append(offers.count())
+        return shortlist(offers, *arguments)
+
+    monkeypatch.setattr(weekdays, "shortlist", counting_shortlist)
+    result = matching.partner_match_by_weekday(spark, tables.path)
+    assert_same_rows(result, tables.sql(matching_sql.PARTNER_MATCH_BY_WEEKDAY))
+    assert max(ranked) < 20 * len(dim)
+
+
+def test_a_member_does_not_fill_their_own_weekday_list(spark):
+    members = spark.sql(
+        "SELECT *, array('A') AS natives, array('A') AS practises "
+        "FROM VALUES (1, 3), (2, 3), (3, 1) AS t(user_id, weekdays)"
+    )
+    found = weekdays.weekday_partners(members, k=2).where("user_id = 1")
+    assert tuples(found, "partner_rank", "partner_id", "shared_weekdays") == [(1, 2, 2), (2, 3, 1)]
+
+
+def test_repeated_partners_are_ranked_in_one_shuffle_after_an_early_cut(spark):
+    matches = spark.range(60, numPartitions=3).selectExpr(
+        "id % 2 AS user_id", "nullif(id % 5, 4) AS partner_id"
+    )
+    ranked = rank_partners(matches, ["partner_id"], k=2)
+    _, *before_shuffles = plan_of(ranked).split("Exchange")
+    assert ["WindowGroupLimit" in stage for stage in before_shuffles] == [True]
+    assert tuples(ranked, *ranked.columns) == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2)]
