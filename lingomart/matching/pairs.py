@@ -42,11 +42,18 @@ def as_offers(members: DataFrame) -> DataFrame:
 
 
 def shortlist(
-    offers: DataFrame, on: Sequence[str], order: Sequence[Column | str], k: int
+    offers: DataFrame,
+    on: Sequence[str],
+    order: Sequence[Column | str],
+    k: int,
+    key_hash: Column | None = None,
 ) -> DataFrame:
-    """The offers that can be among anyone's best ``k``: one more, since a seeker may be one."""
+    """The offers that can be among anyone's best ``k``: one more, since a seeker may be one.
+
+    Lists enter the shuffle in the order of ``key_hash``, a number that must depend only on ``on``.
+    """
     # With a hash in front, sorting seldom has to compare the texts of the key.
-    hashed = offers.withColumn("_hash", F.xxhash64(*on))
+    hashed = offers.withColumn("_hash", F.xxhash64(*on) if key_hash is None else key_hash)
     return keep_top(hashed, ["_hash", *on], order, k + 1).drop("_hash", "rank")
 
 

@@ -87,6 +87,7 @@ def first_day_matches(dim: DataFrame, facts: DataFrame, k: int = DEFAULT_PARTNER
     periods = language_periods(dim)
     first_days = dim.groupBy("user_id").agg(F.min("effective_date").alias("day"))
     newcomers = periods.join(first_days, "user_id").where(F.col("valid_from") == F.col("day"))
+    newcomers = materialize(newcomers.select("user_id", "day", "natives", "practises"), "newcomers")
     matches = match_on_days(newcomers, periods, member_logins(facts, dim), k)
     return matches.withColumnRenamed("day", "first_day")
 
@@ -129,7 +130,9 @@ def day_shortlists(members: DataFrame, periods: DataFrame, logins: DataFrame, k:
     offer, in_block, on_day = ("partner_id", "partner_login"), (*PAIR, *BLOCK), (*PAIR, "day")
 
     blocks = as_offers(blocks_of_spans(_spells(periods, logins, first, last)))
-    block_lists = shortlist(blocks.select(*in_block, *offer), in_block, by_recency(), k)
+    # A pair's blocks stay next to each other, so the shuffle compresses their languages away.
+    by_pair = F.hash(*PAIR).cast("long") + F.col("block")
+    block_lists = shortlist(blocks.select(*in_block, *offer), in_block, by_recency(), k, by_pair)
     sought = as_seekers(members).select(*on_day).distinct()
 
     # By now the calendar bounds the rows of even the commonest pair, so one task can finish it.

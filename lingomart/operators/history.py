@@ -15,6 +15,7 @@ from lingomart.operators import scd
 from lingomart.operators.intervals import BLOCK, blocks_of_days, blocks_of_spans
 from lingomart.operators.skew import keep_greatest
 from lingomart.schemas import TRACKED_FIELDS
+from lingomart.sources.scratch import materialize
 
 
 def in_version_order() -> WindowSpec:
@@ -51,7 +52,8 @@ def timeline(dim: DataFrame, *columns: str) -> DataFrame:
     reach = F.max("valid_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     next_start = F.lead("valid_from").over(in_order)
     overlaps = (F.col("valid_from") <= reach) | (next_start <= F.col("valid_to"))
-    marked = spans.withColumn("overlaps", overlaps.eqNullSafe(True))
+    # Three branches read the spans, and would each shuffle them again.
+    marked = materialize(spans.withColumn("overlaps", overlaps.eqNullSafe(True)), "spans")
     alone = marked.where(~F.col("overlaps")).drop("overlaps")
     return alone.union(_settle_overlaps(marked.where(F.col("overlaps")), columns))
 

@@ -60,6 +60,7 @@ def faulty_crowd():
     ("query", "statement"),
     [
         pytest.param(matching.match_backtest, matching_sql.MATCH_BACKTEST, id="backtest"),
+        pytest.param(matching.first_day_matches, matching_sql.FIRST_DAY_MATCHES, id="first_day"),
         pytest.param(
             matching.partner_match_by_weekday, matching_sql.PARTNER_MATCH_BY_WEEKDAY, id="weekday"
         ),
@@ -124,3 +125,27 @@ def test_repeated_partners_are_ranked_in_one_shuffle_after_an_early_cut(spark):
     _, *before_shuffles = plan_of(ranked).split("Exchange")
     assert ["WindowGroupLimit" in stage for stage in before_shuffles] == [True]
     assert tuples(ranked, *ranked.columns) == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2)]
+
+
+def test_first_day_matches_move_few_bytes_for_many_small_pairs(spark, tmp_path):
+    rng, languages = Random(4), [f"Language {number}" for number in range(30)]
+    dim = [
+        version(
+            n,
+            n,
+            june(rng.randint(1, 28)),
+            native_language=",".join(rng.sample(languages, 2)),
+            practicing_language=",".join(rng.sample(languages, 3)),
+        )
+        for n in range(1500)
+    ]
+    logins = [
+        {"id": row["id"], "login_date": june(day)}
+        for row in dim
+        for day in rng.sample(range(1, 29), 8)
+    ]
+    tables = write_tables(tmp_path, {"dim_members": dim, "fct_logins": logins})
+    before = shuffled_bytes(spark)
+    result = matching.first_day_matches(spark, tables.path)
+    assert_same_rows(result, tables.sql(matching_sql.FIRST_DAY_MATCHES))
+    assert 0 < shuffled_bytes(spark) - before < 3000 * len(dim)
